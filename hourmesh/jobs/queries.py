@@ -16,7 +16,7 @@ from hourmesh.config import AIR_QUALITY, SOURCES, WEATHER, Region, Settings, Sou
 from hourmesh.functions.values import finite_sum
 from hourmesh.geo.labels import Gazetteer
 from hourmesh.ingest.responses import Landing
-from hourmesh.jobs import combined, extracts, master, setup
+from hourmesh.jobs import combined, extracts, master, publish, setup
 from hourmesh.jobs.backfill import Backfill
 from hourmesh.operators.merge import merge_outcomes, union_by_name
 from hourmesh.schemas import FACT_KEY
@@ -224,3 +224,8 @@ def harden_store(spark: SparkSession, data_dir: str) -> DataFrame:
     warehouse.grid_master.write(tables.grid_master())
     setup.import_loads(warehouse, tables)
     return setup.harden(warehouse)
+
+
+def database_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The dimension and all loads upserted into the session's database, and each load's fate."""
+    return publish.publish_loads(publish.configured_database(spark), Tables(spark, data_dir))
