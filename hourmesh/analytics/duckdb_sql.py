@@ -54,7 +54,7 @@ FROM (SELECT state, {local_day()} AS local_day,
                   WHEN code BETWEEN 95 AND 99 THEN 'thunderstorm' ELSE 'unknown' END
                  AS weather_class,
              count(*) AS n_hours
-      FROM (SELECT *, round(weather_code::DOUBLE) AS code FROM {WEATHER_HISTORY})
+      FROM (SELECT *, round({finite("weather_code")}) AS code FROM {WEATHER_HISTORY})
       JOIN grid_master USING (cell_id) GROUP BY ALL)
 """
 

@@ -16,6 +16,12 @@ _FEATURE = struct(
 _MULTIPOLYGON = "array<array<array<array<double>>>>"
 
 
+def read_areas(spark: SparkSession, path: str) -> DataFrame:
+    """Areas from a `.geojson` document, or from any other path as one feature per line."""
+    read = read_feature_collection if path.endswith(".geojson") else read_features
+    return read(spark, path)
+
+
 def read_features(spark: SparkSession, path: str) -> DataFrame:
     """Areas from files with one feature per line, which Spark can split among tasks."""
     features = spark.read.json(path, _FEATURE, mode="FAILFAST")

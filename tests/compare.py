@@ -50,9 +50,9 @@ def _columns(table: pa.Table) -> list[tuple[str, str]]:
 
 
 def stated_queries(queries: ModuleType, statements: ModuleType) -> dict[str, tuple[Callable, str]]:
-    """The functions of a module that have SQL under their name in capitals."""
+    """The public functions of a module that have SQL under their name in capitals."""
     return {
         name: (query, getattr(statements, name.upper()))
         for name, query in inspect.getmembers(queries, inspect.isfunction)
-        if query.__module__ == queries.__name__ and hasattr(statements, name.upper())
+        if not name.startswith("_") and hasattr(statements, name.upper())
     }
