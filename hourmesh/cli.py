@@ -8,6 +8,7 @@ import logging
 from collections.abc import Callable, Iterable, Sequence
 from dataclasses import dataclass
 from datetime import date, datetime
+from functools import partial
 from importlib import import_module
 
 from pyspark.sql import DataFrame
@@ -19,10 +20,13 @@ from hourmesh.ingest.responses import Landing
 from hourmesh.jobs import combined, extracts, master, publish, setup
 from hourmesh.jobs.backfill import DEFAULT_WAVES, Backfill
 from hourmesh.learning.forecaster import GridForecaster
+from hourmesh.schemas import FETCH_RESPONSES
 from hourmesh.session import build_session
 from hourmesh.sources import geojson, postal
 from hourmesh.sources.tables import Tables
 from hourmesh.storage.warehouse import Warehouse
+from hourmesh.streaming.feeds import read_feed
+from hourmesh.streaming.stores import ResponseIntake
 
 _REPORT_PACKAGES = ("analytics", "geo", "ingest", "learning", "plans", "quality")
 
@@ -96,6 +100,15 @@ class _Commands:
         job.run(self.args.waves)
         self._deliver(job.progress().groupBy("done").count())
 
+    def intake(self) -> None:
+        """Turn the responses that landed in a folder since the last call into checked facts."""
+        spark, args = self.tables.spark, self.args
+        responses = read_feed(spark, args.folder, FETCH_RESPONSES, args.data_format)
+        asked = self.tables.requests(), self.tables.request_cells()
+        landing = Landing(*asked, responses, self.settings.sources)
+        job = ResponseIntake(spark, f"{self.warehouse.root}/intake")
+        job.start(landing, self.warehouse.grid_master.read()).awaitTermination()
+
     def publish(self) -> None:
         """Upsert the dimension and the delivered loads into the configured database."""
         database = publish.configured_database(self.tables.spark)
@@ -104,9 +117,9 @@ class _Commands:
     def predict(self) -> None:
         """Train or refresh the mesh-wide model on the stores, and publish its forecast."""
         stores = [self.warehouse.facts(source).read() for source in self.settings.sources]
-        root = f"{self.warehouse.root}/forecaster"
-        forecaster = GridForecaster(root, *stores, self.warehouse.grid_master.read())
-        forecaster.train(self.args.revised_from)
+        root, cells = f"{self.warehouse.root}/forecaster", self.warehouse.grid_master.read()
+        forecaster = GridForecaster(root, *stores, cells, self.args.revised_from)
+        forecaster.train()
         self._deliver(forecaster.serve(self.args.days_ahead))
 
     def sql(self) -> None:
@@ -115,7 +128,10 @@ class _Commands:
 
     def report(self) -> None:
         """Run a report, audit or plan over the input tables."""
-        self._deliver(reports()[self.args.name](self.tables.spark, self.tables.folder))
+        report = reports()[self.args.name]
+        if "settings" in inspect.signature(report).parameters:
+            report = partial(report, settings=self.settings)
+        self._deliver(report(self.tables.spark, self.tables.folder))
 
     def _job(self) -> tuple[Landing, Warehouse]:
         return Landing.from_tables(self.tables, self.settings.sources), self.warehouse
@@ -169,6 +185,7 @@ def _parser() -> argparse.ArgumentParser:
     option("historical", "--chunk-months", type=int, default=1)
     option("historical", "--rewrite", action="store_true", help="also redo finished chunks")
     option("backfill", "--waves", type=int, default=DEFAULT_WAVES, help="points of saved progress")
+    option("intake", "folder", help="where response files land")
     option("predict", "--revised-from", type=day, help="first day changed since the last training")
     option("predict", "--days-ahead", type=int, default=3)
     option("sql", "statement")

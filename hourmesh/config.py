@@ -175,3 +175,6 @@ class Settings:
                 fields["bounds"] = tuple(Bounds(c, *ends) for c, ends in fields["bounds"].items())
             sources[name] = replace(cls().source(name), **fields)
         return cls(tuple(sources.values()), Region(**given.pop("region", {})), **given)
+
+
+DEFAULTS = Settings()

@@ -7,7 +7,7 @@ import math
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hourmesh.config import CELLS_PER_REQUEST, Region, Settings
+from hourmesh.config import CELLS_PER_REQUEST, DEFAULTS, Region, Settings
 from hourmesh.functions.cost import calls, cost_units
 from hourmesh.geo.boundaries import Boundaries
 from hourmesh.geo.containment import in_country, near_country
@@ -47,7 +47,7 @@ def region_cells(spark: SparkSession, region: Region, boundaries: Boundaries) ->
     return in_country(cells, boundaries)
 
 
-def summarise_meshes(cells: DataFrame, settings: Settings = Settings()) -> DataFrame:
+def summarise_meshes(cells: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
     """Per `resolution_deg`: the cells `kept`, their extent, and what one run over them takes."""
     extent = [
         bound(F.when(F.col("kept"), F.col(axis))).alias(f"{axis}_{end}")

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType
 
-from hourmesh.config import AIR_QUALITY, WEATHER, Source
+from hourmesh.config import AIR_QUALITY, DEFAULTS, WEATHER, Settings, Source
 from hourmesh.ingest import loads
 from hourmesh.ingest.conform import to_store_types
 from hourmesh.ingest.lineage import Run
@@ -28,16 +28,17 @@ from hourmesh.storage.warehouse import csv_dataset, fact_table, from_csv_names
 logger = logging.getLogger(__name__)
 
 
-def _matched_responses(spark: SparkSession, data_dir: str, source: Source) -> DataFrame:
-    landing = Landing.from_tables(Tables(spark, data_dir))
-    return landing.of_requests(F.col("source") == source.name).matched()
+def _matched_responses(tables: Tables, source: Source) -> DataFrame:
+    landing = Landing.from_tables(tables, [source])
+    return once_each(landing.of_requests(F.col("source") == source.name).matched())
 
 
 def flatten_responses(
-    spark: SparkSession, data_dir: str, source: Source = AIR_QUALITY
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
 ) -> DataFrame:
-    """One row per landed response and hour. Malformed responses are reported and left out."""
-    responses = materialize(once_each(_matched_responses(spark, data_dir, source)))
+    """One row per landed air response and hour. Malformed responses are reported and left out."""
+    source = settings.source(AIR_QUALITY.name)
+    responses = materialize(_matched_responses(Tables(spark, data_dir), source))
     malformed = responses.where("malformed")
     count, first = malformed.agg(F.count("*"), F.min(F.struct(*RESPONSE_KEY))).first()
     if count:
@@ -45,16 +46,19 @@ def flatten_responses(
     return hour_rows(responses.where("NOT malformed"), source, "double").drop("data_type")
 
 
-def conform_weather_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+def conform_weather_rows(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
+) -> DataFrame:
     """All landed weather responses as stamped rows in the store's schema, one per fact key."""
-    responses = _matched_responses(spark, data_dir, WEATHER).where("NOT malformed")
-    rows = to_store_types(Run().stamp(latest_hour_rows(responses, WEATHER), WEATHER))
-    return rows.to(fact_schema(WEATHER.variables))
+    source = settings.source(WEATHER.name)
+    responses = _matched_responses(Tables(spark, data_dir), source).where("NOT malformed")
+    rows = to_store_types(Run().stamp(latest_hour_rows(responses, source), source))
+    return rows.to(fact_schema(source.variables))
 
 
-def response_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+def response_audit(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Requests reconciled with responses, to show what matching by position would hide."""
-    return Landing.from_tables(Tables(spark, data_dir)).audit()
+    return Landing.from_tables(Tables(spark, data_dir), settings.sources).audit()
 
 
 def upsert_last_write(
@@ -96,7 +100,7 @@ def store_as_of(
 
 
 def load_all_or_nothing(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """Both stores written from flawless loads only, with the verdict on every load."""
     tables = Tables(spark, data_dir)
@@ -107,10 +111,12 @@ def load_all_or_nothing(
         rules = store_rules(source)
         return loads.accept_whole_loads(table, tables.loads(source), rules, tables.grid_master())
 
-    return tables.per_source(store_accepted)
+    return tables.per_source(store_accepted, settings.sources)
 
 
-def quarantine_rows(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def quarantine_rows(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, settings: Settings = DEFAULTS
+) -> DataFrame:
     """The delivered rows that break store rules, after writing them apart from the valid ones."""
     tables = Tables(spark, data_dir)
     root = output_dir or scratch_folder(spark, "quarantine")
@@ -125,4 +131,4 @@ def quarantine_rows(spark: SparkSession, data_dir: str, output_dir: str | None =
         )
         return quarantine.read().select("load_id", *FACT_KEY, "broken_rules")
 
-    return tables.per_source(split)
+    return tables.per_source(split, settings.sources)

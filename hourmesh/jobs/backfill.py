@@ -5,6 +5,7 @@ from __future__ import annotations
 import logging
 import uuid
 from collections.abc import Iterator
+from dataclasses import replace
 from datetime import date
 
 from pyspark.sql import DataFrame
@@ -66,16 +67,16 @@ class Backfill:
             self.manifest.read(), "batch_id", "left_anti"
         )
         for wave in consecutive_ranges(pending, "batch_id", count):
-            yield self._write(self._landing.of_batches(wave), pending.where(wave))
+            yield self._write(replace(self._landing, requests=pending).of_batches(wave))
 
-    def _write(self, landing: Landing, batches: DataFrame) -> str:
-        responses = materialize(once_each(landing.matched().join(batches, "batch_id", "left_semi")))
+    def _write(self, wave: Landing) -> str:
+        responses = materialize(once_each(wave.matched()))
         spoilt = responses.where("malformed").select("batch_id")
         sound = responses.join(spoilt, "batch_id", "left_anti").hint("rebalance", "batch_id")
         attempt = str(uuid.uuid4())
         rows = hour_rows(sound, self._source).drop("ordinal", "data_type")
         rows.write.partitionBy("batch_id").parquet(f"{self._batches}/attempt={attempt}")
-        done = batches.join(spoilt, "batch_id", "left_anti")
+        done = wave.requests.join(spoilt, "batch_id", "left_anti")
         self.manifest.write(done.select(F.lit(attempt).alias("attempt"), "batch_id"))
         return attempt
 

@@ -9,7 +9,7 @@ from datetime import date
 
 from pyspark.sql import functions as F
 
-from hourmesh.config import HISTORICAL, SOURCES, Settings, Source
+from hourmesh.config import DEFAULTS, HISTORICAL, SOURCES, Settings, Source
 from hourmesh.ingest.lineage import Run
 from hourmesh.ingest.pulls import Pull, deliveries
 from hourmesh.ingest.responses import Landing
@@ -30,7 +30,7 @@ class Extract:
 
 
 def extract_trailing_history(
-    landing: Landing, warehouse: Warehouse, run_day: date, settings: Settings = Settings()
+    landing: Landing, warehouse: Warehouse, run_day: date, settings: Settings = DEFAULTS
 ) -> list[Extract]:
     """Write each source's trailing window, by the lag and span in `settings`, under daily/."""
     pulls = [Pull.trailing_history(source, run_day, settings) for source in settings.sources]
@@ -42,7 +42,7 @@ def extract_forecasts(
     warehouse: Warehouse,
     run_day: date,
     horizons: Mapping[str, int | None] | None = None,
-    settings: Settings = Settings(),
+    settings: Settings = DEFAULTS,
 ) -> list[Extract]:
     """Write each source's forecast under forecast/, beside those of other issue days."""
     pulls = [Pull.forecast(s, run_day, (horizons or {}).get(s.name)) for s in settings.sources]

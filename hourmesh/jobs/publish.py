@@ -7,7 +7,7 @@ from urllib.parse import urlparse
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hourmesh.config import Settings, Source
+from hourmesh.config import DEFAULTS, Settings, Source
 from hourmesh.operators.joins import lookup
 from hourmesh.quality.rules import load_verdicts, store_rules
 from hourmesh.session import materialize, runs_on_one_machine, scratch_folder
@@ -38,7 +38,7 @@ def embedded_database(spark: SparkSession, path: str) -> Database:
     return Database(spark, f"jdbc:derby:{path};create=true")
 
 
-def publish_loads(database: Database, tables: Tables, settings: Settings = Settings()) -> DataFrame:
+def publish_loads(database: Database, tables: Tables, settings: Settings = DEFAULTS) -> DataFrame:
     """Upsert the dimension, then every load that keeps the store rules, and report on each load.
 
     The database would refuse the other loads one failed transaction at a time. Spark finds them

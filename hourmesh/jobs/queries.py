@@ -12,7 +12,7 @@ from datetime import date
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hourmesh.config import AIR_QUALITY, SOURCES, WEATHER, Region, Settings, Source
+from hourmesh.config import AIR_QUALITY, DEFAULTS, SOURCES, WEATHER, Region, Source
 from hourmesh.functions.values import finite_sum
 from hourmesh.geo.labels import Gazetteer
 from hourmesh.ingest.responses import Landing
@@ -50,7 +50,7 @@ def run_combined(
 
     def report(day: date, load: combined.LoadResult) -> DataFrame:
         entry = load.entry
-        store = warehouse.facts(Settings().source(entry.source)).read(version=load.version)
+        store = warehouse.facts(DEFAULTS.source(entry.source)).read(version=load.version)
         return store.agg(
             *_constants(run_day=day, source=entry.source, phase=entry.phase, status=load.status),
             F.lit(entry.rows_written).cast("bigint").alias("rows_written"),
@@ -151,8 +151,8 @@ def backfill_batches(
 ) -> DataFrame:
     """A weather backfill that is stopped halfway and restarted: what each batch's output holds."""
     _, landing, warehouse = _open(spark, data_dir)
-    next(Backfill(landing, warehouse, Region().name, start, end).waves(2))
-    resumed = Backfill(landing, warehouse, Region().name, start, end)
+    next(Backfill(landing, warehouse, DEFAULTS.region.name, start, end).waves(2))
+    resumed = Backfill(landing, warehouse, DEFAULTS.region.name, start, end)
     resumed.run(waves=1)
     contents = (
         resumed.rows()
@@ -166,7 +166,7 @@ def backfill_batches(
     return resumed.progress().join(contents, "batch_id", "left").fillna(0)
 
 
-def build_master(spark: SparkSession, data_dir: str, region: Region = Region()) -> DataFrame:
+def build_master(spark: SparkSession, data_dir: str, region: Region = DEFAULTS.region) -> DataFrame:
     """The location dimension built from scratch: mesh, country filter and labels."""
     warehouse = Warehouse.scratch(spark)
     master.build_dimension(warehouse, Gazetteer.from_tables(Tables(spark, data_dir)), region)

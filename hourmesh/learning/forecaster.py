@@ -14,10 +14,10 @@ from __future__ import annotations
 from collections.abc import Mapping
 from dataclasses import dataclass
 from datetime import date, timedelta
+from functools import cached_property
 from itertools import combinations_with_replacement
 
 import numpy as np
-import pandas as pd
 from pyspark.sql import Column, DataFrame, Row, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import (
@@ -89,12 +89,17 @@ _FORECASTS = struct(
 
 @dataclass(frozen=True)
 class GridForecaster:
-    """The model kept under `root`, over two fact stores and the location dimension."""
+    """The model kept under `root`, over two fact stores and the location dimension.
+
+    After a run, give the first day of its history window as `revised_from`. Without it, all
+    history is read.
+    """
 
     root: str
     weather: DataFrame
     air: DataFrame
     grid_master: DataFrame
+    revised_from: date | None = None
 
     @property
     def _spark(self) -> SparkSession:
@@ -111,35 +116,33 @@ class GridForecaster:
 
     @property
     def forecasts(self) -> Table:
-        return Table(self._spark, f"{self.root}/forecasts", _FORECASTS, partition=F.col("issue_day"))
-
-    def train(self, revised_from: date | None = None) -> None:
-        """Fit and store the model. After a run, pass the first day of its history window."""
-        if revised_from is None:
-            sums = _daily_sums(self._origins())
-        else:
-            origins = self._origins(revised_from - timedelta(MAX_LEAD_DAYS + USUAL_DAYS))
-            sums = _daily_sums(origins).where(F.col("target_day") >= revised_from)
+        path = f"{self.root}/forecasts"
+        return Table(self._spark, path, _FORECASTS, partition=F.col("issue_day"))
+
+    def train(self) -> None:
+        """Renew the sums of the revised days, then fit and store the model."""
+        sums = _daily_sums(self._origins)
+        if self.revised_from is not None:
+            sums = sums.where(F.col("target_day") >= self.revised_from)
         self.sums.write(sums)
         self.model.write(self._fitted())
 
-    def serve(self, days_ahead: int, issue_day: date | None = None) -> DataFrame:
-        """Publish and return every cell's hours for the days after `issue_day`.
+    def serve(self, days_ahead: int) -> DataFrame:
+        """Publish and return every cell's hours on the days after the last day of history.
 
-        The issue day defaults to the last day of history. Where a cell has no recent history of a
-        variable, it borrows the forecast of its area or else the country; `n_borrowed` counts
-        such variables.
+        Where a cell has no recent history of a variable, it borrows the forecast of its area or
+        else of the country; `n_borrowed` counts such variables. Without a trained model, the
+        forecast is the latest value at the same time of day.
         """
-        issue_day = issue_day or self._last_day()
+        issue_day = self._origins.agg(F.max("local_day")).first()[0]
         if issue_day is None:
             return self.forecasts.read([])
         weights = {(m.variable_name, m.lead_days): m.weights for m in self.model.read().collect()}
-        origins = self._origins(issue_day - timedelta(MAX_LEAD_DAYS + USUAL_DAYS), issue_day)
-        latest = origins.groupBy("cell_id", "local_hour").agg(
-            *[
-                F.expr(f"max(if({v}.value IS NULL, NULL, struct(local_day, {v}.*))) AS {v}")
-                for v in VARIABLES
-            ]
+        newest = "max(if({0}.value IS NULL, NULL, struct(local_day, {0}.*))) AS {0}"
+        latest = (
+            self._origins.where(F.col("local_day") > issue_day - timedelta(MAX_LEAD_DAYS))
+            .groupBy("cell_id", "local_hour")
+            .agg(*[F.expr(newest.format(variable)) for variable in VARIABLES])
         )
         hour = F.col("lead_days") * 24 + F.col("local_hour")
         own = materialize(
@@ -154,23 +157,19 @@ class GridForecaster:
         self.forecasts.write(_with_borrowed(own))
         return self.forecasts.read([str(issue_day)])
 
-    def _last_day(self) -> date | None:
-        weather, air = (history(store).select("valid_time") for store in (self.weather, self.air))
-        return weather.union(air).agg(local_day(F.max("valid_time"))).first()[0]
-
     def _cells(self) -> DataFrame:
         area = f"xxhash64(floor(latitude / {AREA_DEG}D), floor(longitude / {AREA_DEG}D))"
         return self.grid_master.selectExpr("cell_id", f"{area} AS area")
 
-    def _origins(self, first: date | None = None, last: date | None = None) -> DataFrame:
+    @cached_property
+    def _origins(self) -> DataFrame:
         """Per cell and hour of history, each variable as a struct of its value and predictors."""
 
         def values(store: DataFrame) -> DataFrame:
             rows = history(store)
-            if first is not None:
-                rows = rows.where(F.col("valid_time") >= local_midnight(first))
-            if last is not None:
-                rows = rows.where(F.col("valid_time") < local_midnight(last + timedelta(1)))
+            if self.revised_from is not None:
+                first_needed = self.revised_from - timedelta(MAX_LEAD_DAYS + USUAL_DAYS)
+                rows = rows.where(F.col("valid_time") >= local_midnight(first_needed))
             present = [name for name in VARIABLES if name in store.columns]
             return rows.select(*FACT_KEY, *[finite(name).alias(name) for name in present])
 
@@ -187,7 +186,7 @@ class GridForecaster:
                        area_{v} - {v} AS to_area) AS {v}"""
             for v in VARIABLES
         ]
-        return (
+        return materialize(
             values(self.weather)
             .join(values(self.air), list(FACT_KEY), "full")
             .join(self._cells(), "cell_id")
@@ -211,7 +210,7 @@ class GridForecaster:
         for row in totals:
             moments.setdefault((row.variable_name, row.lead_days), {})[row.held] = _Moments.of(row)
         fits = [(*key, *_fit(parts.get(False), parts.get(True))) for key, parts in moments.items()]
-        return self._spark.createDataFrame(pd.DataFrame(fits, columns=_MODEL.names, dtype=object), _MODEL)
+        return self._spark.createDataFrame(fits, _MODEL).coalesce(1)
 
 
 def _daily_sums(origins: DataFrame) -> DataFrame:

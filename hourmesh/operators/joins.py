@@ -1,10 +1,10 @@
-"""Joins from many rows to one row per key, where a single key may hold much of the data."""
+"""Joins from many rows to a dimension, where a single key may hold much of the data."""
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hourmesh.session import materialize
@@ -12,39 +12,43 @@ from hourmesh.session import materialize
 BROADCAST_BYTES = 64 * 1024 * 1024
 
 
-def lookup(
-    rows: DataFrame,
-    dimension: DataFrame,
-    on: Sequence[str],
-    how: str = "left",
-    broadcast_bytes: int = BROADCAST_BYTES,
-) -> DataFrame:
-    """Join `rows` to a dimension of plain columns without letting a hot key pile up in one task.
+def fits_broadcast(spark: SparkSession, size_bytes: int) -> bool:
+    """Whether so much data may go to every executor. Never, if the session has broadcasts off."""
+    is_off = spark.conf.get("spark.sql.autoBroadcastJoinThreshold").startswith("-")
+    return size_bytes <= BROADCAST_BYTES and not is_off
 
-    The dimension is measured and, if it fits `broadcast_bytes`, broadcast, so the rows do not
-    move. A larger one is shuffled, with the hot keys salted. It is read more than once, so
-    materialize it if it is costly. `how` may be inner, left, left_semi or left_anti.
+
+def lookup(rows: DataFrame, dimension: DataFrame, on: Sequence[str], how: str = "left") -> DataFrame:
+    """Join `rows` to a dimension without letting a hot key pile up in one task.
+
+    The dimension is measured and, if it is small, broadcast, so the rows do not move. A larger one
+    is shuffled, with the hot keys salted. It is read more than once, so materialize it if it is
+    costly. `how` may be inner, left, left_semi or left_anti.
     """
     if how not in ("inner", "left", "left_semi", "left_anti"):
         raise ValueError(f"a lookup cannot be a {how} join")
-    if _measured_bytes(dimension) <= broadcast_bytes:
+    if fits_broadcast(rows.sparkSession, _measured_bytes(dimension)):
         return rows.join(F.broadcast(dimension), list(on), how)
     return _salted_join(rows, dimension, list(on), how)
 
 
 def _measured_bytes(table: DataFrame) -> int:
-    texts = [name for name, kind in table.dtypes if kind == "string"]
-    row_bytes = F.lit(8 * (len(table.columns) + 1))
-    for name in texts:
-        row_bytes += F.coalesce(F.octet_length(name), F.lit(0))
-    return table.agg(F.sum(row_bytes)).first()[0] or 0
+    """The size in memory of a table of numbers, texts and arrays of numbers."""
+    parts = [str(8 * (len(table.columns) + 1))]
+    for name, kind in table.dtypes:
+        if kind == "string":
+            parts.append(f"greatest(octet_length({name}), 0)")
+        elif kind.startswith("array"):
+            parts.append(f"greatest(8L * size({name}), 0)")
+    return table.selectExpr(f"sum({' + '.join(parts)})").first()[0] or 0
 
 
 def _salted_join(rows: DataFrame, dimension: DataFrame, on: list[str], how: str) -> DataFrame:
     """Split each key that exceeds one partition's share of the rows into as many salts.
 
-    Fewer keys than there are partitions can exceed that share, which bounds the broadcast of
-    the hot keys. Salts are hashes of the row, so a retried task sends each row the same way.
+    Fewer keys than there are partitions can exceed that share, which bounds the broadcast of the
+    hot keys. A row's salt follows from the partition that it is read in. Unlike a random salt that
+    is the same when a task is retried, and unlike a hash it also spreads identical rows.
     """
     partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     key_hash = F.xxhash64(*on).alias("_key_hash")
@@ -57,12 +61,12 @@ def _salted_join(rows: DataFrame, dimension: DataFrame, on: list[str], how: str)
     def with_salt_count(side: DataFrame) -> DataFrame:
         return side.select("*", key_hash).join(F.broadcast(hot), "_key_hash", "left")
 
-    salts = F.coalesce("_salts", F.lit(1))
+    salts = "coalesce(_salts, 1)"
     same_types = {name: F.col(name).cast(rows.schema[name].dataType) for name in on}
-    left = with_salt_count(rows).select(
-        *rows.columns, F.pmod(F.xxhash64(*rows.columns), salts).alias("_salt")
+    left = with_salt_count(rows).selectExpr(
+        *rows.columns, f"spark_partition_id() % {salts} AS _salt"
     )
-    right = with_salt_count(dimension.withColumns(same_types)).select(
-        *dimension.columns, F.explode(F.sequence(F.lit(0), salts - 1)).alias("_salt")
+    right = with_salt_count(dimension.withColumns(same_types)).selectExpr(
+        *dimension.columns, f"explode(sequence(0, {salts} - 1)) AS _salt"
     )
     return left.join(right, [*on, "_salt"], how).drop("_salt")

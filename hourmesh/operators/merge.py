@@ -12,8 +12,12 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from hourmesh.operators.joins import fits_broadcast
 from hourmesh.schemas import FACT_KEY
 
+# A generous size for one value of a key column.
+_KEY_BYTES = 32
+
 
 def union_by_name(frames: Iterable[DataFrame]) -> DataFrame:
     """All rows of all frames. A column that a frame lacks is null in its rows."""
@@ -44,14 +48,19 @@ def latest_fetch_first() -> Column:
     return F.desc_nulls_first("inserted_at")
 
 
-def overwrite(stored: DataFrame, incoming: DataFrame, key: Sequence[str]) -> DataFrame:
+def overwrite(
+    stored: DataFrame, incoming: DataFrame, key: Sequence[str], incoming_rows: int | None = None
+) -> DataFrame:
     """Last write wins: the columns that `incoming` has replace stored values, even with null.
 
     Columns that it lacks keep their stored values and are null in new rows. Both sides must
-    have one row per key.
+    have one row per key. If `incoming_rows` were counted and are few, stored rows are not shuffled.
     """
     key = list(key)
-    untouched = stored.join(incoming.select(*key), key, "left_anti")
+    new_keys = incoming.select(*key)
+    if incoming_rows and fits_broadcast(stored.sparkSession, incoming_rows * len(key) * _KEY_BYTES):
+        new_keys = F.broadcast(new_keys)
+    untouched = stored.join(new_keys, key, "left_anti")
     absent = [name for name in stored.columns if name not in incoming.columns]
     if absent:
         incoming = incoming.join(stored.select(*key, *absent), key, "left")

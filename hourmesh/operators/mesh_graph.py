@@ -18,8 +18,11 @@ from hourmesh.schemas import extended
 from hourmesh.session import materialize
 
 CELLS_PER_DEGREE = 100
-TILE_CELLS = 128
+
+# Tile edges, which bound a task at about 400,000 nodes for components and 66,000 for donors.
+TILE_CELLS = 64
 TILE_LAYERS = 96
+DONOR_TILE_CELLS = 256
 
 
 def mesh_positions(
@@ -77,7 +80,7 @@ def with_components(
     )
 
 
-def nearest_donors(cells: DataFrame, tile_cells: int = TILE_CELLS) -> DataFrame:
+def nearest_donors(cells: DataFrame, tile_cells: int = DONOR_TILE_CELLS) -> DataFrame:
     """For each cell that is no donor, the fewest `hops` to one and the least `donor_cell_id` there.
 
     `cells` has `cell_id`, `row`, `col` and `is_donor`. Both results are null if no donor can be

@@ -15,7 +15,7 @@ def ordered_slices(rows: DataFrame, order: Sequence[str]) -> DataFrame:
     """The rows cut into consecutive sorted ranges, one per partition, numbered in `slice_no`.
 
     Range bounds come from a sample, so the slices are materialized: every later pass, and every
-    retry of one, then sees the same cut.
+    retry of one, then sees the same cut. Each bound is itself a row, so no slice number is skipped.
     """
     sliced = rows.repartitionByRange(*order).sortWithinPartitions(*order)
     return materialize(sliced.withColumn("slice_no", F.spark_partition_id()))
@@ -37,6 +37,27 @@ def with_running_total(
     return sliced.withColumn(name, offsets[F.col("slice_no")] + within).drop("slice_no", "_amount")
 
 
+def with_previous(rows: DataFrame, key: Sequence[str], order: str, value: str) -> DataFrame:
+    """Every row but each key's first, with the `previous` value by `order`, which must not tie.
+
+    A window by key alone would put all rows of a hot key into one task. Here a key may span many
+    slices, and each slice is lent the last row of the one before it.
+    """
+    sliced = ordered_slices(rows.select(*key, order, value), [*key, order])
+    lent = (
+        sliced.groupBy("slice_no")
+        .agg(F.max(F.struct(*key, order, value)).alias("last"))
+        .selectExpr("last.*", "slice_no + 1 AS slice_no")
+    )
+    earlier = F.lag(F.struct(value)).over(Window.partitionBy("slice_no", *key).orderBy(order))
+    return (
+        sliced.unionByName(lent)
+        .withColumn("earlier", earlier)
+        .where("earlier IS NOT NULL")
+        .select(*key, order, value, F.col("earlier")[value].alias("previous"))
+    )
+
+
 def consecutive_ranges(rows: DataFrame, column: str, parts: int) -> list[Column]:
     """Conditions that cut all rows into at most `parts` rising ranges of about equal size.
 

@@ -8,7 +8,9 @@ from pyspark.sql import functions as F
 from hourmesh.config import CELLS_PER_REQUEST, WEATHER
 from hourmesh.functions.cost import DAY_QUOTA, calls, cost_units
 from hourmesh.functions.local_time import inclusive_days
+from hourmesh.operators.joins import lookup
 from hourmesh.plans.packing import pack_into_days
+from hourmesh.session import materialize
 
 _VARIABLES = len(WEATHER.variables)
 
@@ -68,12 +70,11 @@ def batches_to_fetch(orders: DataFrame, output_files: DataFrame) -> DataFrame:
     """Per order, each batch that its manifest does not mark as done, with its size and cost."""
     window = F.concat_ws("_", "start_date", "end_date")
     path = F.format_string(f"%s/raw/{WEATHER.name}/%s/_manifest.json", "region_name", window)
+    recorded = materialize(manifests(output_files))
     pending = F.expr("array_except(sequence(0, n_batches - 1), coalesce(done, array()))")
     cells = F.expr(f"least(n_cells - batch_no * {CELLS_PER_REQUEST}, {CELLS_PER_REQUEST})")
     return (
-        backfills(orders)
-        .withColumn("file_path", path)
-        .join(manifests(output_files), "file_path", "left")
+        lookup(backfills(orders).withColumn("file_path", path), recorded, ["file_path"])
         .withColumn("batch_no", F.explode(pending))
         .select(
             "order_id",

@@ -4,24 +4,25 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from hourmesh.config import DEFAULTS, Settings
 from hourmesh.plans import backfills, requests, windows
 from hourmesh.sources.tables import Tables
 
 
-def request_plan(spark: SparkSession, data_dir: str) -> DataFrame:
+def request_plan(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """One run over the stored cells: request batches with cost, running cost and quota verdict."""
-    return requests.plan_run(Tables(spark, data_dir).grid_master())
+    return requests.plan_run(Tables(spark, data_dir).grid_master(), settings)
 
 
-def quota_usage(spark: SparkSession, data_dir: str) -> DataFrame:
+def quota_usage(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Sent requests against each host's rolling minute, hour and day budgets."""
     tables = Tables(spark, data_dir)
-    return requests.rolling_usage(tables.requests(), tables.request_cells())
+    return requests.rolling_usage(tables.requests(), tables.request_cells(), settings.sources)
 
 
-def run_windows(spark: SparkSession, data_dir: str) -> DataFrame:
+def run_windows(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Recurring orders resolved into trailing history windows and forecast horizons."""
-    return windows.recurring_windows(Tables(spark, data_dir).job_orders())
+    return windows.recurring_windows(Tables(spark, data_dir).job_orders(), settings)
 
 
 def month_chunk_plan(spark: SparkSession, data_dir: str) -> DataFrame:

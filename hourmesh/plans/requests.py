@@ -2,14 +2,26 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from hourmesh.config import CELLS_PER_REQUEST, FORECAST, HISTORICAL, Settings
+from hourmesh.config import (
+    CELLS_PER_REQUEST,
+    DATA_TYPES,
+    DEFAULTS,
+    HISTORICAL,
+    SOURCES,
+    Settings,
+    Source,
+)
 from hourmesh.functions import cost
 from hourmesh.functions.cost import DAY_QUOTA, HOUR_QUOTA, MINUTE_QUOTA, calls, cost_units
 from hourmesh.functions.local_time import SECOND_US, inclusive_days
+from hourmesh.operators.joins import lookup
 from hourmesh.operators.ordering import with_running_total
+from hourmesh.session import materialize
 
 ROLLING_QUOTAS = (MINUTE_QUOTA, HOUR_QUOTA, DAY_QUOTA)
 
@@ -25,7 +37,7 @@ def assign_batches(cells: DataFrame, batch_size: int = CELLS_PER_REQUEST) -> Dat
 
 
 def plan_run(
-    cells: DataFrame, settings: Settings = Settings(), batch_size: int = CELLS_PER_REQUEST
+    cells: DataFrame, settings: Settings = DEFAULTS, batch_size: int = CELLS_PER_REQUEST
 ) -> DataFrame:
     """Every request of one run over the cells, with its cost and its host's running cost.
 
@@ -43,7 +55,7 @@ def plan_run(
     all_cells = F.lit(cells.count())
     cells_so_far = F.col("batch_no") * batch_size + F.col("n_cells")
     spent, requests = {}, []
-    for phase in (HISTORICAL, FORECAST):
+    for phase in DATA_TYPES:
         for source in settings.sources:
             days = settings.trailing_days if phase == HISTORICAL else source.forecast_days
             size, earlier = (len(source.variables), days), spent.get(source.host(phase), 0)
@@ -67,23 +79,27 @@ def plan_run(
     )
 
 
-def with_cost(requests: DataFrame, request_cells: DataFrame) -> DataFrame:
+def with_cost(
+    requests: DataFrame, request_cells: DataFrame, sources: Sequence[Source] = SOURCES
+) -> DataFrame:
     """Add each sent request's `host` and its cost in `units`. The requests may be a stream."""
     sizes = request_cells.groupBy("batch_id").agg(F.count("*").alias("n_cells"))
     days = inclusive_days("window_start", "window_end")
-    units = cost_units(F.coalesce("n_cells", F.lit(0)), cost.variable_count(), days)
+    units = cost_units(F.coalesce("n_cells", F.lit(0)), cost.variable_count(sources), days)
     return requests.join(sizes, "batch_id", "left").select(
-        *requests.columns, cost.host(), units.alias("units")
+        *requests.columns, cost.host(sources), units.alias("units")
     )
 
 
-def rolling_usage(requests: DataFrame, request_cells: DataFrame) -> DataFrame:
+def rolling_usage(
+    requests: DataFrame, request_cells: DataFrame, sources: Sequence[Source] = SOURCES
+) -> DataFrame:
     """Per request, its host's cost over the minute, hour and day up to it, and what it exceeds.
 
     There are only three hosts, so a window per host would run in three tasks. Instead one running
     total is read at each instant of sending and one period before it, and the two are subtracted.
     """
-    costed = with_cost(requests, request_cells)
+    costed = with_cost(requests, request_cells, sources)
     instants = costed.groupBy("host", "sent_at").agg(F.sum("units").alias("units"))
     seconds_back = F.lit([0, *(quota.seconds for quota in ROLLING_QUOTAS)]).cast("array<bigint>")
     readings = instants.withColumn("back", F.explode(seconds_back)).withColumn(
@@ -99,7 +115,7 @@ def rolling_usage(requests: DataFrame, request_cells: DataFrame) -> DataFrame:
         *[(total_at(0) - total_at(quota.seconds)).alias(quota.period) for quota in ROLLING_QUOTAS]
     )
     exceeded = [F.when(F.col(q.period) > q.units, q.period) for q in reversed(ROLLING_QUOTAS)]
-    return costed.join(usage, ["host", "sent_at"]).select(
+    return lookup(costed, materialize(usage), ["host", "sent_at"]).select(
         "batch_id",
         "host",
         calls(F.col("units")).alias("cost"),

@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from hourmesh.config import FORECAST, HISTORICAL, SOURCES, Settings, Source
+from hourmesh.config import DEFAULTS, FORECAST, HISTORICAL, SOURCES, Settings, Source
 from hourmesh.functions.local_time import inclusive_days
 
 # The recurring commands that include each phase, and the argument with each source's horizon.
@@ -15,7 +15,7 @@ PHASE_COMMANDS = {HISTORICAL: ["run", "all", "daily"], FORECAST: ["run", "all",
 HORIZON_COLUMNS = {"weather": "weather_days", "air_quality": "air_days"}
 
 
-def recurring_windows(orders: DataFrame, settings: Settings = Settings()) -> DataFrame:
+def recurring_windows(orders: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
     """Per recurring order, phase and source: the window that it fetches and its output's tag."""
 
     def window(phase: str, source: Source, start: Column, days: Column) -> Column:

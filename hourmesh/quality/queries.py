@@ -7,7 +7,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hourmesh.config import AIR_QUALITY, SOURCES, WEATHER
+from hourmesh.config import AIR_QUALITY, DEFAULTS, SOURCES, WEATHER, Settings
 from hourmesh.operators.merge import union_by_name
 from hourmesh.quality import keys, runs, values
 from hourmesh.schemas import FACT_KEY
@@ -25,10 +25,12 @@ def orphan_cells(spark: SparkSession, data_dir: str) -> DataFrame:
     return tables.per_source(lambda s: keys.orphans(tables.loads(s), tables.grid_master()))
 
 
-def duplicate_keys(spark: SparkSession, data_dir: str) -> DataFrame:
+def duplicate_keys(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Fact keys delivered more than once, telling plain repeats from conflicting values."""
     tables = Tables(spark, data_dir)
-    return tables.per_source(lambda s: keys.repeated_keys(tables.loads(s), s.variables))
+    return tables.per_source(
+        lambda source: keys.repeated_keys(tables.loads(source), source.variables), settings.sources
+    )
 
 
 def history_gaps(
@@ -82,10 +84,14 @@ def aqi_headline_check(spark: SparkSession, data_dir: str) -> DataFrame:
     return values.headline_index_check(Tables(spark, data_dir).store(AIR_QUALITY))
 
 
-def variable_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+def variable_profile(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
+) -> DataFrame:
     """A profile of every variable, to find those that are empty and not worth fetching."""
     tables = Tables(spark, data_dir)
-    return tables.per_source(lambda source: values.profile(tables.store(source), source.variables))
+    return tables.per_source(
+        lambda source: values.profile(tables.store(source), source.variables), settings.sources
+    )
 
 
 def source_snap_offsets(spark: SparkSession, data_dir: str, far_km: float = 16) -> DataFrame:

@@ -5,13 +5,14 @@ from __future__ import annotations
 import math
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hourmesh.config import HISTORICAL
 from hourmesh.functions.air_index import US_SUB_INDICES, leading_name
 from hourmesh.functions.local_time import local_day
 from hourmesh.functions.values import finite, is_finite
+from hourmesh.operators.ordering import with_previous
 
 EARTH_RADIUS_KM = 6371
 
@@ -91,11 +92,8 @@ def revisions(loads: DataFrame, variable: str) -> DataFrame:
         .groupBy("cell_id", "valid_time", "load_id")
         .agg(F.max(finite(variable)).alias("later"))
     )
-    order = Window.partitionBy("cell_id", "valid_time").orderBy("load_id")
-    pairs = deliveries.withColumns(
-        {"earlier": F.lag("later").over(order), "delivery_no": F.row_number().over(order)}
-    ).where("delivery_no > 1")
-    earlier, later = F.col("earlier"), F.col("later")
+    pairs = with_previous(deliveries, ["cell_id", "valid_time"], "load_id", "later")
+    earlier, later = F.col("previous"), F.col("later")
     change = F.when(later != earlier, F.abs(later - earlier))
     return pairs.groupBy(local_day()).agg(
         F.count("*").alias("n_pairs"),

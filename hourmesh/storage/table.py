@@ -115,14 +115,16 @@ class Table:
         """Replace the partitions that `rows` fall in, or all rows if there are no partitions."""
         return self._commit(replace(self.latest(), schema=self.schema), rows)
 
-    def upsert(self, rows: DataFrame, partitions: Collection[str] | None = None) -> Version:
+    def upsert(
+        self, rows: DataFrame, partitions: Collection[str] | None = None, size: int | None = None
+    ) -> Version:
         """Merge rows with distinct keys so that the last write wins (`merge.overwrite`).
 
-        Pass `partitions` if it is already known which ones the rows fall in; it saves a pass.
+        If the `partitions` that the rows fall in and their number are known, that saves work.
         """
         base = self.latest()
         stored = self._stored_beside(rows, base, partitions)
-        return self._commit(base, merge.overwrite(stored, rows, self.key))
+        return self._commit(base, merge.overwrite(stored, rows, self.key, size))
 
     def upsert_ranked(
         self, rows: DataFrame, *order: Column, partitions: Collection[str] | None = None
@@ -136,6 +138,9 @@ class Table:
         """Aggregate: the names of the partitions that some rows fall in."""
         return F.collect_set(self.partition).cast("array<string>")
 
+    def partitions_of(self, rows: DataFrame) -> list[str]:
+        return rows.agg(self.partition_set()).first()[0]
+
     def record_rules(self, rules: Collection[str]) -> None:
         """Note the names of the rules that later loads have to keep. No row changes."""
         base = self.latest()
@@ -158,7 +163,7 @@ class Table:
     ) -> DataFrame:
         """The stored rows that share a partition with `rows`, in the widened schema."""
         if self.partition is not None and partitions is None and base.folders:
-            partitions = rows.agg(self.partition_set()).first()[0]
+            partitions = self.partitions_of(rows)
         return _shaped(self.read(partitions, base), self._widened(base.schema))
 
     def _widened(self, stored: StructType) -> StructType:

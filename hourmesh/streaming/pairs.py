@@ -2,43 +2,76 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import BooleanType, FloatType, LongType, StringType, TimestampType
 
+from hourmesh.functions.local_time import local_day
 from hourmesh.functions.values import nan_as_null
-from hourmesh.schemas import FACT_KEY
-from hourmesh.streaming.feeds import Progress
+from hourmesh.schemas import struct
+from hourmesh.storage.table import Table
+from hourmesh.streaming.feeds import StreamJob
 
-_SHARED = ["insertion_id", *FACT_KEY]
+_SHARED = {
+    "insertion_id": StringType(),
+    "cell_id": LongType(),
+    "valid_time": TimestampType(),
+    "data_type": StringType(),
+}
+_ARRIVALS = struct(
+    **_SHARED, is_weather=BooleanType(), load_id=LongType(), value=FloatType(), arrived=LongType()
+)
 
 
-def pair_sources(
-    weather: DataFrame,
-    air: DataFrame,
-    path: str,
-    progress: Progress,
-    weather_variables: Sequence[str] = ("wind_speed_10m",),
-    air_variables: Sequence[str] = ("pm2_5",),
-) -> StreamingQuery:
-    """Append each pair of rows with the same run and fact key, once, to a Parquet table.
+@dataclass(frozen=True)
+class RunPairs(StreamJob):
+    """Appends each pair of a weather and an air row with the same run and fact key, once.
 
-    Either side may come first by any delay, so no row ever leaves the state. Only the keys and
-    the chosen variables enter it.
+    Either side may come first by any delay, so no row can ever be forgotten. Spark's own join of
+    two streams would hold them all in the executors' state for good. Here they rest in a table by
+    day, with the increment in which each first arrived, and an increment reads only its own days.
+    A pair belongs to the increment that brought its later half.
     """
-    pairs = (
-        _side(weather, "weather_load_id", weather_variables)
-        .join(_side(air, "air_load_id", air_variables), _SHARED)
-        .select("weather_load_id", "air_load_id", *_SHARED, *weather_variables, *air_variables)
-    )
-    return progress.start(pairs, pairs.writeStream.format("parquet").option("path", path))
-
-
-def _side(loads: DataFrame, load_id: str, variables: Sequence[str]) -> DataFrame:
-    return (
-        loads.where("insertion_id IS NOT NULL")
-        .select(F.col("load_id").alias(load_id), *_SHARED, *map(nan_as_null, variables))
-        .dropDuplicates([load_id, *_SHARED])
-    )
+
+    weather_variable: str = "wind_speed_10m"
+    air_variable: str = "pm2_5"
+
+    @property
+    def _arrivals(self) -> Table:
+        key = (*_SHARED, "is_weather", "load_id")
+        return Table(self.spark, f"{self.root}/arrivals", _ARRIVALS, key, local_day())
+
+    @property
+    def table(self) -> Table:
+        variables = dict.fromkeys((self.weather_variable, self.air_variable), FloatType())
+        schema = struct(weather_load_id=LongType(), air_load_id=LongType(), **_SHARED, **variables)
+        return self._appended_table("pairs", schema)
+
+    def start(self, weather: DataFrame, air: DataFrame) -> StreamingQuery:
+        def side(loads: DataFrame, variable: str, is_weather: bool) -> DataFrame:
+            flag, value = F.lit(is_weather).alias("is_weather"), nan_as_null(variable).alias("value")
+            return loads.where("insertion_id IS NOT NULL").select(*_SHARED, flag, "load_id", value)
+
+        both = side(weather, self.weather_variable, True).union(side(air, self.air_variable, False))
+        return self._for_each_increment(both, self._pair)
+
+    def _pair(self, rows: DataFrame, increment: int) -> None:
+        arrivals = self._arrivals
+        days = arrivals.partitions_of(rows)
+        numbered = rows.withColumn("arrived", F.lit(increment))
+        arrivals.upsert_ranked(numbered, F.asc("arrived"), partitions=days)
+        known = arrivals.read(days)
+
+        def side(name: str, condition: str, variable: str) -> DataFrame:
+            renamed = f"load_id AS {name}_load_id", f"value AS {variable}", f"arrived AS {name}_came"
+            return known.where(condition).selectExpr(*_SHARED, *renamed)
+
+        self.table.write(
+            side("weather", "is_weather", self.weather_variable)
+            .join(side("air", "NOT is_weather", self.air_variable), list(_SHARED))
+            .withColumn("increment", F.greatest("weather_came", "air_came"))
+            .where(F.col("increment") == increment)
+        )

@@ -2,10 +2,10 @@
 
 from __future__ import annotations
 
-from dataclasses import dataclass
 from datetime import datetime
+from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import (
@@ -27,7 +27,7 @@ from hourmesh.plans.requests import with_cost
 from hourmesh.schemas import FACT_KEY, struct
 from hourmesh.session import materialize
 from hourmesh.storage.table import Table
-from hourmesh.streaming.feeds import Progress
+from hourmesh.streaming.feeds import StreamJob
 
 _AIR_HOURS = struct(
     cell_id=LongType(),
@@ -64,17 +64,13 @@ _QUOTA_HOURS = struct(
 )
 
 
-@dataclass(frozen=True)
-class DistrictAir:
+class DistrictAir(StreamJob):
     """Daily air quality per district, from rows that later loads may revise.
 
     A maximum cannot be taken back, so the current row of every hour is kept in a narrow table,
     and the days that an increment touches are summarised afresh from it.
     """
 
-    spark: SparkSession
-    root: str
-
     @property
     def hours(self) -> Table:
         return Table(self.spark, f"{self.root}/hours", _AIR_HOURS, FACT_KEY, local_day())
@@ -83,13 +79,13 @@ class DistrictAir:
     def table(self) -> Table:
         return Table(self.spark, f"{self.root}/days", _DISTRICT_DAYS, partition=F.col("local_day"))
 
-    def start(self, air: DataFrame, grid_master: DataFrame, progress: Progress) -> StreamingQuery:
+    def start(self, air: DataFrame, grid_master: DataFrame) -> StreamingQuery:
         def update(rows: DataFrame, _: int) -> None:
-            days = rows.agg(self.hours.partition_set()).first()[0]
+            days = self.hours.partitions_of(rows)
             self.hours.upsert_ranked(rows, F.desc("load_id"), partitions=days)
             self.table.write(_district_days(self.hours.read(days), grid_master))
 
-        return progress.for_each_increment(air.select(*_AIR_HOURS.names), update)
+        return self._for_each_increment(air.select(*_AIR_HOURS.names), update)
 
 
 def _district_days(hours: DataFrame, grid_master: DataFrame) -> DataFrame:
@@ -105,18 +101,14 @@ def _district_days(hours: DataFrame, grid_master: DataFrame) -> DataFrame:
     )
 
 
-@dataclass(frozen=True)
-class LatestConditions:
+class LatestConditions(StreamJob):
     """Each cell's latest observation and forecast reach. The state is one row of maxima a cell."""
 
-    spark: SparkSession
-    path: str
-
     @property
     def table(self) -> Table:
-        return Table(self.spark, self.path, _CONDITIONS, ["cell_id"])
+        return Table(self.spark, f"{self.root}/conditions", _CONDITIONS, ["cell_id"])
 
-    def start(self, weather: DataFrame, progress: Progress) -> StreamingQuery:
+    def start(self, weather: DataFrame) -> StreamingQuery:
         kind = F.col("data_type")
         reading = F.struct("valid_time", "load_id", nan_as_null("temperature_2m"))
         observation = F.max(F.when(kind == HISTORICAL, reading))
@@ -130,7 +122,7 @@ class LatestConditions:
                 F.max("inserted_at").alias("last_fetched_at"),
             )
         )
-        return _keep_updated(self.table, conditions, progress)
+        return self._for_each_increment(conditions, partial(_upsert_changed, self.table))
 
     def serve(self, expected_until: datetime) -> DataFrame:
         """The table, with the cells whose history stops short of `expected_until` as `stale`."""
@@ -138,20 +130,14 @@ class LatestConditions:
         return self.table.read().withColumn("stale", F.coalesce(behind, F.lit(True)))
 
 
-@dataclass(frozen=True)
-class QuotaHours:
+class QuotaHours(StreamJob):
     """Weighted calls per host in hours that start every quarter of an hour."""
 
-    spark: SparkSession
-    path: str
-
     @property
     def table(self) -> Table:
-        return Table(self.spark, self.path, _QUOTA_HOURS, ["host", "window_start"])
+        return Table(self.spark, f"{self.root}/hours", _QUOTA_HOURS, ["host", "window_start"])
 
-    def start(
-        self, requests: DataFrame, request_cells: DataFrame, progress: Progress
-    ) -> StreamingQuery:
+    def start(self, requests: DataFrame, request_cells: DataFrame) -> StreamingQuery:
         hours = (
             with_cost(requests, request_cells)
             .groupBy("host", F.window("sent_at", "1 hour", "15 minutes"))
@@ -164,9 +150,9 @@ class QuotaHours:
             )
             .drop("window")
         )
-        return _keep_updated(self.table, hours, progress)
+        return self._for_each_increment(hours, partial(_upsert_changed, self.table))
 
 
-def _keep_updated(table: Table, aggregate: DataFrame, progress: Progress) -> StreamingQuery:
-    """Upsert the groups that each increment changed. They are computed once, as that moves state."""
-    return progress.for_each_increment(aggregate, lambda rows, _: table.upsert(materialize(rows)))
+def _upsert_changed(table: Table, groups: DataFrame, _: int) -> None:
+    """Upsert the groups that an increment changed. They are computed once, as that moves state."""
+    table.upsert(materialize(groups))

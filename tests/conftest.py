@@ -43,3 +43,12 @@ def many_partitions(spark):
     spark.conf.set(setting, "false")
     yield
     spark.conf.unset(setting)
+
+
+@pytest.fixture
+def no_broadcasts(spark):
+    """Makes every join shuffle, as it would on large tables."""
+    setting = "spark.sql.autoBroadcastJoinThreshold"
+    spark.conf.set(setting, "-1")
+    yield
+    spark.conf.unset(setting)

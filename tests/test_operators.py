@@ -4,8 +4,7 @@ from itertools import accumulate
 import pytest
 from pyspark.sql import functions as F
 
-from hourmesh.operators import merge
-from hourmesh.operators.joins import lookup
+from hourmesh.operators import joins, merge
 from hourmesh.operators.ordering import consecutive_ranges, ordered_slices, with_running_total
 from tests.builders import at, fact, frame, loads, values
 
@@ -60,19 +59,26 @@ def test_latest_fetch_wins_with_null_as_latest_and_incoming_on_ties(spark):
 
 
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
-def test_salted_lookup_equals_a_plain_join(spark, how):
+def test_salted_lookup_equals_a_plain_join(spark, monkeypatch, how):
+    monkeypatch.setattr(joins, "BROADCAST_BYTES", 0)
     key = "CASE id % 5 WHEN 0 THEN NULL WHEN 1 THEN 7 WHEN 2 THEN 7 ELSE id END AS k"
-    rows = spark.range(300).selectExpr("id", key)
+    rows = spark.range(300, numPartitions=6).selectExpr("id", key)
     names = spark.range(100).selectExpr("int(id) AS k", "string(id) AS name")
-    salted = lookup(rows, names, ["k"], how, broadcast_bytes=0)
-    assert values(salted) == values(rows.join(names, "k", how))
+    assert values(joins.lookup(rows, names, ["k"], how)) == values(rows.join(names, "k", how))
 
 
-def test_lookup_broadcasts_only_what_it_measured_as_small(spark, capsys):
-    rows = spark.range(100).withColumnRenamed("id", "k")
-    names = spark.range(10).selectExpr("id AS k", "repeat('x', 1000) AS name")
-    assert "_salt" not in plan_of(lookup(rows, names, ["k"], broadcast_bytes=20_000), capsys)
-    assert "_salt" in plan_of(lookup(rows, names, ["k"], broadcast_bytes=5_000), capsys)
+def test_lookup_broadcasts_only_what_it_measured_as_small(spark, monkeypatch, capsys):
+    monkeypatch.setattr(joins, "BROADCAST_BYTES", 5_000)
+    for length, salted in ((100, False), (1_000, True)):
+        names = spark.range(10).selectExpr("id", f"repeat('x', {length}) AS name")
+        assert ("_salt" in plan_of(joins.lookup(spark.range(100), names, ["id"]), capsys)) == salted
+
+
+def test_lookup_spreads_identical_rows_over_tasks(spark, many_partitions, no_broadcasts):
+    rows = spark.range(8_000, numPartitions=16).selectExpr("7L AS id")
+    joined = joins.lookup(rows, spark.range(10).withColumn("double", F.col("id") * 2), ["id"])
+    tasks = joined.groupBy(F.spark_partition_id(), "double").count()
+    assert max(size for _, _, size in values(tasks)) <= 4_000
 
 
 def test_running_total_carries_over_slices_and_includes_ties(spark, many_partitions):

@@ -123,7 +123,7 @@ def test_gaps_at_the_ends_and_for_cells_without_rows(spark):
 
 def test_revisions_pair_each_delivery_with_the_one_before(spark, many_partitions):
     readings = [1.0, 1.0, NAN, 2.0, 5.0, INF, None] * 10
-    rows = [fact(load=n * 10**15, rain=value) for n, value in enumerate(readings)]
+    rows = [fact(load_id=n * 10**15, rain=value) for n, value in enumerate(readings)]
     rows += [fact(2, rain=9.0), fact(1, 1, rain=9.0), *rows]
     assert values(revisions(loads(spark, rows), "rain")) == [(DAY, 69, 10, 19, 20, 3, 3)]
 
