@@ -17,64 +17,61 @@ from hourmesh.session import materialize
 
 LEAD_HOURS = 24
 
-# Changes beyond this many µg/m³ in a day are too rare to learn from.
-_LARGEST_CHANGE = 150
+# Dust rises and falls by factors, so the model works on its logarithm. Steps beyond this size are
+# spikes, which would mislead it.
+_LARGEST_STEP = 1.5
 
 
 def predict_next_day(air: DataFrame, weather: DataFrame, cut: datetime, path: str) -> DataFrame:
-    """Predict `pm2_5` for the hours from `cut` on that had a value a day before, and one then.
+    """Predict `pm2_5` for the hours from `cut` on that have a value, and had one a day before.
 
-    The model learns the change over the day from earlier hours, and is saved at `path`. Features
-    are taken at the earlier hour, from windows that end there.
+    The model learns the change over a day from earlier hours, and is saved at `path`. Features are
+    taken at the earlier hour, from windows that end there.
     """
     features = _features()
     cases = materialize(_cases(air, weather, features))
-    change = F.col("observed_value") - F.col("previous_value")
-    training = cases.where(F.col("valid_time") < cut).withColumn("label", _limited(change))
+    change = _step(_level("observed_value"))
+    training = cases.where(F.col("valid_time") < cut).withColumn("label", change)
     ahead = cases.where(F.col("valid_time") >= cut)
-    if training.isEmpty():
-        scored = ahead.withColumn("prediction", F.lit(0.0))
-    else:
+    if training.agg(F.min("label") < F.max("label")).first()[0]:
         # No intercept: a drift over the training days is weather, and will not go on.
-        regression = LinearRegression(regParam=1.0, fitIntercept=False, solver="normal")
+        regression = LinearRegression(regParam=0.1, fitIntercept=False, solver="normal")
         scored = fit_and_reload(regression, features, training, path).transform(ahead)
+    else:
+        scored = ahead.withColumn("prediction", F.lit(0.0))
     return scored.selectExpr(
         "cell_id",
         "valid_time",
         "observed_value",
         "previous_value",
-        "previous_value + prediction AS predicted_value",
+        "previous_value + (greatest(previous_value, 0) + 1) * expm1(prediction) AS predicted_value",
     )
 
 
-def _limited(change: Column) -> Column:
-    return clipped(change, -_LARGEST_CHANGE, _LARGEST_CHANGE, 0)
+def _level(name: str) -> Column:
+    return F.log1p(F.greatest(name, F.lit(0.0)))
+
+
+def _step(to_level: Column) -> Column:
+    return clipped(to_level - _level("previous_value"), -_LARGEST_STEP, _LARGEST_STEP, 0)
 
 
 def _features() -> dict[str, Column]:
-    """How far the hour, and its day, stand from what has been usual in the cell so far."""
+    """The steps from the hour's level to what has been usual in the cell, and the hour's rain."""
     so_far = Window.partitionBy("cell_id").orderBy("instant")
-    same_hour = Window.partitionBy("cell_id", "local_hour").orderBy("instant")
-
-    def recent(name: str, hours: int) -> Column:
-        return F.avg(name).over(so_far.rangeBetween(1 - hours * HOUR_US, 0))
-
-    now = F.col("previous_value")
-    return {
-        "to_last_hours": _limited(recent("previous_value", 3) - now),
-        "to_last_day": _limited(recent("previous_value", 24) - now),
-        "to_same_hour": _limited(F.avg(now).over(same_hour) - now),
-        "day_to_usual": _limited(F.avg(now).over(so_far) - recent("previous_value", 24)),
-        "wind_to_usual": clipped(F.avg("wind").over(so_far) - F.col("wind"), -30, 30, 0),
-        "washed_out": F.log1p(clipped(recent("rain", 3), 0, 50, 0)),
+    usual = {
+        "to_last_hours": so_far.rangeBetween(-2 * HOUR_US, 0),
+        "to_last_day": so_far.rangeBetween(-23 * HOUR_US, 0),
+        "to_same_hour": Window.partitionBy("cell_id", "local_hour").orderBy("instant"),
     }
+    mean_level = F.avg(_level("previous_value"))
+    steps = {name: _step(mean_level.over(hours)) for name, hours in usual.items()}
+    return steps | {"washed_out": F.log1p(clipped("rain", 0, 50, 0))}
 
 
 def _cases(air: DataFrame, weather: DataFrame, features: dict[str, Column]) -> DataFrame:
     dust = history(air).select(*FACT_KEY, finite("pm2_5").alias("previous_value"))
-    conditions = history(weather).select(
-        *FACT_KEY, finite("wind_speed_10m").alias("wind"), finite("precipitation").alias("rain")
-    )
+    conditions = history(weather).select(*FACT_KEY, finite("precipitation").alias("rain"))
     lead = LEAD_HOURS * HOUR_US
     day_later = Window.partitionBy("cell_id").orderBy("instant").rangeBetween(lead, lead)
     return (

@@ -71,37 +71,49 @@ class _Cases:
     """Where a sequence of batches ends, for each batch that could be the first to open a new day.
 
     A case is known by the running total at its opening batch. Only batches that start within one
-    day's quota can be the first to overflow, which bounds the number of cases.
+    day's quota can be the first to overflow, which bounds the number of cases. Cases that come to
+    the same use of a day move alike from then on, so they share a track.
     """
 
-    def __init__(self, quota: int) -> None:
+    def __init__(self, quota: int, may_continue_a_day: bool) -> None:
         self.quota = quota
         self.total = 0
-        self.ends: dict[int, Position] = {}
+        self._last_opening = quota if may_continue_a_day else 0
+        self._tracks: dict[int, tuple[Position, dict[int, int]]] = {}
 
     def add(self, count: int, units: int) -> None:
-        self.ends = {key: advance(at, count, units, self.quota) for key, at in self.ends.items()}
-        while count and self.total <= self.quota:
+        before, self._tracks = self._tracks, {}
+        for at, days_ahead in before.values():
+            self._follow(advance(at, count, units, self.quota), days_ahead)
+        while count and self.total <= self._last_opening:
             self.total += units
-            self.ends[self.total] = advance(Position(), count, units, self.quota)
+            self._follow(advance(Position(), count, units, self.quota), {self.total: 0})
             count -= 1
 
+    def _follow(self, at: Position, days_ahead: dict[int, int]) -> None:
+        leader, cases = self._tracks.setdefault(at.used, (at, days_ahead))
+        if cases is not days_ahead:
+            cases.update({case: days + at.day - leader.day for case, days in days_ahead.items()})
+
+    def ends(self) -> list[dict[str, int]]:
+        return [
+            {"overflows_at": case, "days": at.day + days, "used": at.used}
+            for at, days_ahead in self._tracks.values()
+            for case, days in days_ahead.items()
+        ]
+
 
 def _summarise(frames: Iterable[pd.DataFrame], quota: int) -> Iterator[pd.DataFrame]:
     """The cases of a slice's last region, the only one that can run on into the next slice."""
     last = cases = None
     for order in (row for frame in frames for row in frame.itertuples()):
         if last is None or order.region_name != last.region_name:
-            cases = _Cases(quota)
+            cases = _Cases(quota, may_continue_a_day=last is None)
         last = order
         for count, units in _runs(order):
             cases.add(count, units)
     if last is not None:
-        ends = [
-            {"overflows_at": total, "days": at.day, "used": at.used}
-            for total, at in cases.ends.items()
-        ]
-        yield pd.DataFrame([(last.slice_no, last.region_name, cases.total, ends)])
+        yield pd.DataFrame([(last.slice_no, last.region_name, cases.total, cases.ends())])
 
 
 def _chain(summaries: list[Row], quota: int) -> dict[int, tuple[str | None, Position]]:
@@ -110,12 +122,12 @@ def _chain(summaries: list[Row], quota: int) -> dict[int, tuple[str | None, Posi
     for summary in sorted(summaries, key=lambda row: row.slice_no):
         entries[summary.slice_no] = (region, at)
         if summary.last_region != region:
-            region = summary.last_region
-            at = Position(summary.cases[0].days, summary.cases[0].used)
+            region, case = summary.last_region, min(summary.cases)
+            at = Position(case.days, case.used)
         elif at.used + summary.total <= quota:
             at = Position(at.day, at.used + summary.total)
         else:
-            case = next(c for c in summary.cases if at.used + c.overflows_at > quota)
+            case = min(c for c in summary.cases if at.used + c.overflows_at > quota)
             at = Position(at.day + case.days, case.used)
     return entries
 

@@ -102,13 +102,14 @@ def chunks_to_fetch(orders: DataFrame, output_files: DataFrame) -> DataFrame:
 
     Orders are counted per file first, so a region with many orders does not skew the join.
     """
-    path = F.expr("concat(region_name, '/historical/', source, '/', tag, '.csv') AS file_path")
+    chunk = ["source", "chunk_start", "chunk_end"]
+    path = F.format_string("%s/historical/%s/%s.csv", "region_name", "source", _tag(*chunk))
     insists = ~F.coalesce("skip_existing", F.lit(True))
     wanted = (
         ordered_chunks(orders)
-        .groupBy(path)
+        .groupBy("region_name", *chunk, "n_days")
         .agg(
-            F.max("n_days").alias("n_days"),
+            path.alias("file_path"),
             F.count("*").alias("n_all"),
             F.min("order_id").alias("first_of_all"),
             F.count_if(insists).alias("n_insisting"),

@@ -14,11 +14,12 @@ and a merge rewrites only the partitions that its rows fall in. Nothing is ever
 from __future__ import annotations
 
 import json
+import math
 import uuid
-from collections.abc import Collection, Sequence
+from collections.abc import Callable, Collection, Sequence
 from dataclasses import dataclass, field, replace
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -122,17 +123,15 @@ class Table:
 
         If the `partitions` that the rows fall in and their number are known, that saves work.
         """
-        base = self.latest()
-        stored = self._stored_beside(rows, base, partitions)
-        return self._commit(base, merge.overwrite(stored, rows, self.key, size))
+        return self._merge(rows, partitions, lambda old: merge.overwrite(old, rows, self.key, size))
 
     def upsert_ranked(
         self, rows: DataFrame, *order: Column, partitions: Collection[str] | None = None
     ) -> Version:
         """Merge rows so that each key keeps its first row in `order` (`merge.keep_first`)."""
-        base = self.latest()
-        stored = self._stored_beside(rows, base, partitions)
-        return self._commit(base, merge.keep_first(stored, rows, self.key, *order))
+        return self._merge(
+            rows, partitions, lambda old: merge.keep_first(old, rows, self.key, *order)
+        )
 
     def partition_set(self) -> Column:
         """Aggregate: the names of the partitions that some rows fall in."""
@@ -158,13 +157,18 @@ class Table:
     def _records(self) -> Folder:
         return Folder(self.spark, f"{self.path}/_versions")
 
-    def _stored_beside(
-        self, rows: DataFrame, base: Version, partitions: Collection[str] | None
-    ) -> DataFrame:
-        """The stored rows that share a partition with `rows`, in the widened schema."""
+    def _merge(
+        self,
+        rows: DataFrame,
+        partitions: Collection[str] | None,
+        merged_with: Callable[[DataFrame], DataFrame],
+    ) -> Version:
+        """Rewrite the partitions that `rows` fall in as what `merged_with` makes of their rows."""
+        base = self.latest()
         if self.partition is not None and partitions is None and base.folders:
             partitions = self.partitions_of(rows)
-        return _shaped(self.read(partitions, base), self._widened(base.schema))
+        stored = _shaped(self.read(partitions, base), self._widened(base.schema))
+        return self._commit(base, merged_with(stored), partitions)
 
     def _widened(self, stored: StructType) -> StructType:
         """The stored columns and any that the table has gained since, lineage staying last."""
@@ -173,17 +177,24 @@ class Table:
             return stored
         return StructType(sorted([*stored, *gained], key=lambda c: c.name in LINEAGE_COLUMNS))
 
-    def _commit(self, base: Version, rows: DataFrame) -> Version:
+    def _writer(self, rows: DataFrame, partitions: Collection[str] | None) -> DataFrameWriter:
+        if self.partition is None:
+            return (rows.orderBy(*self.key) if self.key and self.file_format == "csv" else rows).write
+        rows = rows.withColumn(_PART, self.partition)
+        if self.key:
+            # Rebalancing splits large partitions and packs small ones together. Where there are
+            # fewer partitions than cores, each is also dealt into lanes so that all cores write.
+            cores = self.spark.sparkContext.defaultParallelism
+            lanes = math.ceil(cores / len(partitions)) if partitions else 1
+            rows = rows.withColumn("_lane", F.expr(f"pmod(hash({self.key[0]}), {lanes})"))
+            rows = rows.hint("rebalance", _PART, "_lane").drop("_lane")
+        return rows.sortWithinPartitions(_PART, *self.key).write.partitionBy(_PART)
+
+    def _commit(
+        self, base: Version, rows: DataFrame, partitions: Collection[str] | None = None
+    ) -> Version:
         schema = self._widened(base.schema)
-        rows = _shaped(rows, schema)
-        if self.partition is not None:
-            # Rebalancing splits a large partition over many tasks and packs small ones together.
-            rows = rows.withColumn(_PART, self.partition).hint("rebalance", _PART)
-            writer = rows.sortWithinPartitions(_PART, *self.key).write.partitionBy(_PART)
-        elif self.file_format == "csv" and self.key:
-            writer = rows.orderBy(*self.key).write
-        else:
-            writer = rows.write
+        writer = self._writer(_shaped(rows, schema), partitions)
         name = f"v{base.number + 1}-{uuid.uuid4().hex[:8]}"
         writer.save(f"{self.path}/{name}", self.file_format, **_WRITE_OPTIONS[self.file_format])
         written = {_WHOLE_TABLE: name} if self.partition is None else self._folders_in(name)

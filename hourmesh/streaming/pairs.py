@@ -11,7 +11,7 @@ from pyspark.sql.types import BooleanType, FloatType, LongType, StringType, Time
 
 from hourmesh.functions.local_time import local_day
 from hourmesh.functions.values import nan_as_null
-from hourmesh.schemas import struct
+from hourmesh.schemas import FACT_KEY, struct
 from hourmesh.storage.table import Table
 from hourmesh.streaming.feeds import StreamJob
 
@@ -41,7 +41,7 @@ class RunPairs(StreamJob):
 
     @property
     def _arrivals(self) -> Table:
-        key = (*_SHARED, "is_weather", "load_id")
+        key = (*FACT_KEY, "insertion_id", "is_weather", "load_id")
         return Table(self.spark, f"{self.root}/arrivals", _ARRIVALS, key, local_day())
 
     @property

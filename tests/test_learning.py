@@ -97,8 +97,9 @@ def test_dust_is_predicted_from_rows_a_day_older_only(spark, tmp_path):
         def series(name):
             return [fact(1, h, **{name: later if h >= 96 else 30.0 + h % 11}) for h in range(120)]
 
-        stores = loads(spark, series("pm2_5"), AIR_QUALITY), loads(spark, series("wind_speed_10m")[50:])
-        scored = dust.predict_next_day(*stores, at(96), str(tmp_path / str(later)))
+        air = loads(spark, series("pm2_5"), AIR_QUALITY)
+        weather = loads(spark, series("precipitation")[50:])
+        scored = dust.predict_next_day(air, weather, at(96), str(tmp_path / str(later)))
         return [row[-1] for row in values(scored)]
 
     clean = predictions(1.0)
@@ -115,6 +116,22 @@ def test_with_nothing_to_learn_from_the_input_is_passed_on(spark, tmp_path):
     assert values(dust.predict_next_day(air, weather, *unused)) == [(1, at(30), 50, 40, 40)]
 
 
+@pytest.mark.parametrize("n_hours", [1, 2])
+def test_a_handful_of_training_hours_still_gives_finite_predictions(spark, tmp_path, n_hours):
+    rows = [
+        fact(1, hour, kind=kind, temperature_2m=value, precipitation=value, pm2_5=value + hour)
+        for hour in (*range(n_hours), *range(24, 24 + n_hours), 48)
+        for kind, value in (("forecast", 1.0), ("historical", float(hour % 2)))
+    ]
+    weather, air = loads(spark, rows), loads(spark, rows, AIR_QUALITY)
+    for scored in (
+        calibration.correct_temperature(weather, at(24), str(tmp_path / "temperature")),
+        calibration.rain_probability(weather, at(24), str(tmp_path / "rain")),
+        dust.predict_next_day(air, weather, at(48), str(tmp_path / "dust")),
+    ):
+        assert np.isfinite(values(scored)[-1][-1])
+
+
 def test_zones_are_tight_and_their_centres_are_written(spark, data_dir, tmp_path):
     cells = queries.climate_zones(spark, data_dir, str(tmp_path)).toPandas().set_index("zone_id")
     traits = cells[list(zones.TRAITS)]
@@ -159,7 +176,6 @@ def test_grid_forecast_covers_the_mesh_and_beats_persistence(spark, data_dir, tm
             seen = store.where(is_finite(variable)).withColumnRenamed(variable, "seen")
             truth = seen.select("cell_id", "valid_time", "seen").toArrow().to_pandas()
             ratios.append(error(forecast, truth, variable) / error(persistence, truth, variable))
-    print(dict(zip(VARIABLES, ratios)))
     assert np.mean(ratios) < 1
 
 
@@ -173,21 +189,21 @@ def test_a_refresh_after_a_run_equals_training_from_scratch(spark, tmp_path):
             for hour in range(first * 24, last * 24, 12)
         ]
 
-    def forecaster(name: str, rows: list[dict]) -> GridForecaster:
+    def forecaster(name: str, rows: list[dict], revised_from=None) -> GridForecaster:
         cells = dimension(spark, 1, 2, cell(3), cell(4, row=900))
         stores = loads(spark, rows), loads(spark, [], AIR_QUALITY)
-        return GridForecaster(str(tmp_path / name), *stores, cells)
+        return GridForecaster(str(tmp_path / name), *stores, cells, revised_from)
 
     settled = days(0, 20)
     forecaster("refreshed", settled + days(20, 22)).train()
     revised = settled + days(20, 23)
-    refreshed, fresh = forecaster("refreshed", revised), forecaster("fresh", revised)
-    refreshed.train(revised_from=DAY + timedelta(20))
-    fresh.train()
-    weights = [[w for _, w in values(f.model.read(), "lead_days", "weights")] for f in (refreshed, fresh)]
+    fresh, weights = forecaster("fresh", revised), []
+    for trained in (forecaster("refreshed", revised, DAY + timedelta(20)), fresh):
+        trained.train()
+        weights.append([row[1] for row in values(trained.model.read(), "lead_days", "weights")])
     assert len(weights[0]) == 7
     np.testing.assert_allclose(*weights)
 
     midnight = fresh.serve(1).where(F.col("valid_time") == at(23 * 24))
-    (_, one, own), (_, two, _), near, far = values(midnight, "cell_id", "temperature_2m", "n_borrowed")
-    assert near[1:] == far[1:] == (pytest.approx((one + two) / 2), own + 1)
+    one, two, near, far = values(midnight, "cell_id", "temperature_2m", "n_borrowed")
+    assert near[1:] == far[1:] == (pytest.approx((one[1] + two[1]) / 2), one[2] + 1)
