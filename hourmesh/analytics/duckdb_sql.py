@@ -111,7 +111,7 @@ _TEMPERATURES = f"""(
 
 FILL_SHORT_GAPS = f"""
 WITH holes AS (
-    SELECT *, (epoch(lead(valid_time) OVER w) - epoch(valid_time)) / 3600 AS span,
+    SELECT *, (epoch_us(lead(valid_time) OVER w) - epoch_us(valid_time)) / 3.6e9 AS span,
            lead(temperature) OVER w - temperature AS rise
     FROM {_TEMPERATURES} WINDOW w AS (PARTITION BY cell_id ORDER BY valid_time))
 SELECT *, false AS filled FROM {_TEMPERATURES}
@@ -204,10 +204,9 @@ POLLUTION_EPISODES = f"""
 WITH numbered AS (
     SELECT *, row_number() OVER (PARTITION BY cell_id ORDER BY valid_time) AS n FROM {AIR_HISTORY}),
 unhealthy AS (
-    SELECT *, n - row_number() OVER (PARTITION BY cell_id ORDER BY n) AS skipped,
-           coalesce(epoch(valid_time) - epoch(lag(valid_time) OVER (PARTITION BY cell_id ORDER BY n))
-                    <> 3600, true) AS jumps
-    FROM numbered WHERE {finite("us_aqi")} > 150)
+    SELECT *, n - row_number() OVER w AS skipped,
+           valid_time - to_hours(1) IS DISTINCT FROM lag(valid_time) OVER w AS jumps
+    FROM numbered WHERE {finite("us_aqi")} > 150 WINDOW w AS (PARTITION BY cell_id ORDER BY n))
 SELECT cell_id, min(valid_time) AS start_time, max(valid_time) AS end_time, count(*) AS n_hours,
        max(us_aqi)::DOUBLE AS peak_aqi, first(valid_time ORDER BY us_aqi DESC, n) AS peak_time,
        avg({finite("pm2_5")}) AS mean_pm2_5

@@ -122,6 +122,11 @@ class _Commands:
         forecaster.train()
         self._deliver(forecaster.serve(self.args.days_ahead))
 
+    def unused(self) -> None:
+        """List superseded data folders, which may be removed while no job is running."""
+        for folder in self.warehouse.unused_folders():
+            print(folder)
+
     def sql(self) -> None:
         """Run SQL over weather, air_quality, grid_master and etl_run_log."""
         self._deliver(self.warehouse.sql(self.args.statement))

@@ -72,7 +72,8 @@ def breaches(source: Source) -> dict[str, str]:
 
 
 def broken_rules(source: Source) -> str:
-    names = [f"CASE WHEN {test} THEN '{rule}' END" for rule, test in sorted(breaches(source).items())]
+    tests = breaches(source)
+    names = [f"CASE WHEN {tests[rule]} THEN '{rule}' END" for rule in sorted(tests)]
     return f"concat_ws(',', {', '.join(names)})"
 
 
@@ -93,11 +94,12 @@ MATCHED_RESPONSES = f"""(
 
 def hour_rows(source: Source) -> str:
     """The hour rows of a source's readable responses, with a stand-in for a run's lineage."""
+    coordinates = ("src_lat", "src_lon", "latitude", "longitude")
     series = ", ".join(
         f"unnest(variables[{n}]) AS {name}" for n, name in enumerate(source.variables, start=1)
     )
     return f"""(
-        SELECT * REPLACE ({no_nans(*source.variables)}),
+        SELECT * REPLACE ({no_nans(*coordinates, *source.variables)}),
                '{source.pipeline_run_id}' AS pipeline_run_id, now() AS inserted_at
         FROM (
             SELECT batch_id, ordinal, window_start, window_end, cell_id,

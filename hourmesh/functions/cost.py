@@ -53,7 +53,7 @@ def variable_count(sources: Sequence[Source] = SOURCES) -> Column:
     return F.coalesce(*[F.when(F.col("source") == s.name, len(s.variables)) for s in sources])
 
 
-def host(sources: Sequence[Source] = SOURCES) -> Column:
+def serving_host(sources: Sequence[Source] = SOURCES) -> Column:
     """The host that serves the row's `source` and `data_type`."""
     hosts = [
         F.when((F.col("source") == source.name) & (F.col("data_type") == kind), source.host(kind))

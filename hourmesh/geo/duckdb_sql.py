@@ -36,12 +36,14 @@ FROM ({GRID_MESH}) GROUP BY resolution_deg
 
 REGION_FILTER = f"""
 WITH cells AS ({_STORED})
-SELECT cell_id, latitude, longitude FROM cells SEMI JOIN {country_interior("cells")} USING (lat, lon)
+SELECT cell_id, latitude, longitude
+FROM cells SEMI JOIN {country_interior("cells")} USING (lat, lon)
 """
 
 REGION_FILTER_BUFFERED = f"""
 WITH cells AS ({_STORED}),
-land AS (SELECT cell_id FROM cells JOIN {area_tests("cells")} USING (lat, lon) WHERE odd OR on_ring),
+land AS (
+    SELECT cell_id FROM cells JOIN {area_tests("cells")} USING (lat, lon) WHERE odd OR on_ring),
 feet AS (
     SELECT cell_id, lon - x1 AS px, lat - y1 AS py, x2 - x1 AS ex, y2 - y1 AS ey,
            least(greatest((px * ex + py * ey) / (ex * ex + ey * ey), 0), 1) AS t

@@ -99,7 +99,8 @@ USING (step) WHERE reached
 
 RUN_COMBINED_CSV = f"""
 WITH {_replay(_run(_FIRST_DAY) + _run(_SECOND_DAY), "NOT refused AND malformed")}
-SELECT source, {KEY}, run_day, src_lat, value FROM written {first_per(f"source, {KEY}", "step DESC")}
+SELECT source, {KEY}, run_day, src_lat, value FROM written
+{first_per(f"source, {KEY}", "step DESC")}
 """
 
 # Both without insertion_id, which differs from run to run.

@@ -65,7 +65,7 @@ def correct_temperature(weather: DataFrame, cut: datetime, model_path: str) -> D
 def rain_probability(weather: DataFrame, cut: datetime, model_path: str) -> DataFrame:
     """The probability that each forecast hour from `cut` on turns out wet.
 
-    Forecast rain is often a little early or late, so the hours around count besides the hour itself.
+    Forecast rain is often a little early or late, so the hours around it count too.
     """
     series = Window.partitionBy("cell_id").orderBy(F.unix_micros("valid_time"))
     wet = (F.col("precipitation") > 0).cast("double")

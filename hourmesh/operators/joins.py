@@ -18,7 +18,9 @@ def fits_broadcast(spark: SparkSession, size_bytes: int) -> bool:
     return size_bytes <= BROADCAST_BYTES and not is_off
 
 
-def lookup(rows: DataFrame, dimension: DataFrame, on: Sequence[str], how: str = "left") -> DataFrame:
+def lookup(
+    rows: DataFrame, dimension: DataFrame, on: Sequence[str], how: str = "left"
+) -> DataFrame:
     """Join `rows` to a dimension without letting a hot key pile up in one task.
 
     The dimension is measured and, if it is small, broadcast, so the rows do not move. A larger one

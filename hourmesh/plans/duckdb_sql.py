@@ -1,5 +1,8 @@
 """The planning queries as step-by-step DuckDB SQL, for the tests."""
 
+from hourmesh.duckdb_parts import local_day
+from hourmesh.quality.duckdb_sql import HISTORY_GAPS
+
 REQUEST_PLAN = """
 WITH batches AS (
     SELECT n // 50 AS batch_no, min(cell_id) AS first_cell_id, max(cell_id) AS last_cell_id,
@@ -19,6 +22,30 @@ SELECT * EXCLUDE (host, n_variables), n_cells * n_variables / 14 AS cost,
 FROM requests
 """
 
+RUN_QUOTA_TOTALS = """
+SELECT unnest(['archive', 'forecast', 'air']) AS host, n AS n_cells,
+       unnest([1, 1, 2]) * ceil(n / 50)::BIGINT AS n_requests, unnest(costs) AS cost,
+       unnest(costs) / 5000 AS hour_share, unnest(costs) / 10000 AS day_share,
+       unnest(costs) * 30 / 300000 AS month_share
+FROM (SELECT count(*) AS n, [n * 46 / 14, n * 46 / 14, 2 * n * 17 / 14] AS costs FROM grid_master)
+"""
+
+REFETCH_REQUESTS = f"""
+WITH days AS (
+    SELECT DISTINCT source, cell_id, opens + unnest(range(closes - opens + 1))::INT AS needed
+    FROM (SELECT *, {local_day("gap_start")} AS opens, {local_day("gap_end")} AS closes
+          FROM ({HISTORY_GAPS}))),
+runs AS (
+    SELECT source, cell_id, min(needed) AS window_start, max(needed) AS window_end
+    FROM (SELECT *, needed - (row_number() OVER (PARTITION BY source, cell_id ORDER BY needed))::INT
+                        AS run
+          FROM days)
+    GROUP BY source, cell_id, run)
+SELECT source, window_start, window_end, (row_number() OVER pull - 1) // 50 AS batch_no,
+       ((row_number() OVER pull - 1) % 50)::INT AS ordinal, cell_id
+FROM runs WINDOW pull AS (PARTITION BY source, window_start, window_end ORDER BY cell_id)
+"""
+
 COSTED_REQUESTS = """(
     SELECT *,
            CASE WHEN source = 'air_quality' THEN 'air' WHEN data_type = 'historical' THEN 'archive'

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from hourmesh.config import DEFAULTS, Settings
 from hourmesh.plans import backfills, requests, windows
+from hourmesh.quality.queries import history_gaps
 from hourmesh.sources.tables import Tables
 
 
@@ -14,6 +15,18 @@ def request_plan(spark: SparkSession, data_dir: str, settings: Settings = DEFAUL
     return requests.plan_run(Tables(spark, data_dir).grid_master(), settings)
 
 
+def run_quota_totals(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
+) -> DataFrame:
+    """What a daily run over the stored cells takes of each host's hour, day and month quotas."""
+    return requests.run_totals(Tables(spark, data_dir).grid_master(), settings)
+
+
+def refetch_requests(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The request batches, cell by cell, that would close all gaps in the history."""
+    return requests.requests_for_gaps(history_gaps(spark, data_dir))
+
+
 def quota_usage(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Sent requests against each host's rolling minute, hour and day budgets."""
     tables = Tables(spark, data_dir)

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from hourmesh.config import (
@@ -16,24 +16,33 @@ from hourmesh.config import (
     Settings,
     Source,
 )
-from hourmesh.functions import cost
-from hourmesh.functions.cost import DAY_QUOTA, HOUR_QUOTA, MINUTE_QUOTA, calls, cost_units
-from hourmesh.functions.local_time import SECOND_US, inclusive_days
+from hourmesh.functions.cost import (
+    DAY_QUOTA,
+    HOUR_QUOTA,
+    MINUTE_QUOTA,
+    MONTH_QUOTA,
+    calls,
+    cost_units,
+    serving_host,
+    variable_count,
+)
+from hourmesh.functions.local_time import SECOND_US, inclusive_days, local_day
 from hourmesh.operators.joins import lookup
 from hourmesh.operators.ordering import with_running_total
 from hourmesh.session import materialize
 
 ROLLING_QUOTAS = (MINUTE_QUOTA, HOUR_QUOTA, DAY_QUOTA)
+_RUNS_PER_MONTH = MONTH_QUOTA.seconds // DAY_QUOTA.seconds
 
 
 def assign_batches(cells: DataFrame, batch_size: int = CELLS_PER_REQUEST) -> DataFrame:
     """Add the `batch_no` of each cell and its `ordinal` in the batch, going by `cell_id`."""
     ranked = with_running_total(cells, ["cell_id"], F.lit(1), "rank")
-    return ranked.selectExpr(
-        *cells.columns,
-        f"(rank - 1) DIV {batch_size} AS batch_no",
-        f"int((rank - 1) % {batch_size}) AS ordinal",
-    )
+    return ranked.selectExpr(*cells.columns, *_place_in_batch("rank - 1", batch_size))
+
+
+def _place_in_batch(position: str, size: int) -> list[str]:
+    return [f"({position}) DIV {size} AS batch_no", f"int(({position}) % {size}) AS ordinal"]
 
 
 def plan_run(
@@ -55,19 +64,17 @@ def plan_run(
     all_cells = F.lit(cells.count())
     cells_so_far = F.col("batch_no") * batch_size + F.col("n_cells")
     spent, requests = {}, []
-    for phase in DATA_TYPES:
-        for source in settings.sources:
-            days = settings.trailing_days if phase == HISTORICAL else source.forecast_days
-            size, earlier = (len(source.variables), days), spent.get(source.host(phase), 0)
-            requests.append(
-                F.struct(
-                    F.lit(source.name).alias("source"),
-                    F.lit(phase).alias("phase"),
-                    cost_units(F.col("n_cells"), *size).alias("units"),
-                    (earlier + cost_units(cells_so_far, *size)).alias("running"),
-                )
+    for source, phase, days in _phases(settings):
+        size, earlier = (len(source.variables), days), spent.get(source.host(phase), 0)
+        requests.append(
+            F.struct(
+                F.lit(source.name).alias("source"),
+                F.lit(phase).alias("phase"),
+                cost_units(F.col("n_cells"), *size).alias("units"),
+                (earlier + cost_units(cells_so_far, *size)).alias("running"),
             )
-            spent[source.host(phase)] = earlier + cost_units(all_cells, *size)
+        )
+        spent[source.host(phase)] = earlier + cost_units(all_cells, *size)
     return batches.select("*", F.inline(F.array(*requests))).select(
         "source",
         "phase",
@@ -79,15 +86,72 @@ def plan_run(
     )
 
 
+def run_totals(cells: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
+    """Per host, the requests and calls of one run, and the share of each quota if run daily."""
+    size = F.col("n_cells")
+    phases = [
+        F.struct(
+            F.lit(source.host(phase)).alias("host"),
+            cost_units(size, len(source.variables), days).alias("units"),
+        )
+        for source, phase, days in _phases(settings)
+    ]
+    units = F.sum("units")
+    return (
+        cells.agg(F.count("*").alias("n_cells"))
+        .select("n_cells", F.inline(F.array(*phases)))
+        .groupBy("host", "n_cells")
+        .agg(
+            F.sum(F.ceil(size / CELLS_PER_REQUEST)).alias("n_requests"),
+            calls(units).alias("cost"),
+            (units / HOUR_QUOTA.units).alias("hour_share"),
+            (units / DAY_QUOTA.units).alias("day_share"),
+            (units * _RUNS_PER_MONTH / MONTH_QUOTA.units).alias("month_share"),
+        )
+    )
+
+
+def _phases(settings: Settings) -> list[tuple[Source, str, int]]:
+    """What a run fetches, in order: source, data type and number of days."""
+    return [
+        (source, phase, settings.trailing_days if phase == HISTORICAL else source.forecast_days)
+        for phase in DATA_TYPES
+        for source in settings.sources
+    ]
+
+
+def requests_for_gaps(gaps: DataFrame, batch_size: int = CELLS_PER_REQUEST) -> DataFrame:
+    """Turn each `source` and cell's gaps into request batches over whole local days.
+
+    A cell's gaps on the same or on adjoining days make one window. Cells that need the same
+    window share requests; each gets its `batch_no` within the window and its `ordinal`.
+    """
+    series = Window.partitionBy("source", "cell_id").orderBy("gap_start")
+    first_day, last_day = local_day("gap_start"), local_day("gap_end")
+    adjoins = F.datediff(first_day, F.lag(last_day).over(series)) <= 1
+    pull = ["source", "window_start", "window_end"]
+    needs = (
+        gaps.withColumn("opens", F.when(adjoins, None).otherwise(first_day))
+        .withColumn("window_start", F.max("opens").over(series))
+        .groupBy("source", "cell_id", "window_start")
+        .agg(F.max(last_day).alias("window_end"))
+    )
+    ranked = with_running_total(needs, [*pull, "cell_id"], F.lit(1), "rank")
+    firsts = ranked.groupBy(*pull).agg(F.min("rank").alias("first_rank"))
+    return lookup(ranked, firsts, pull).selectExpr(
+        *pull, *_place_in_batch("rank - first_rank", batch_size), "cell_id"
+    )
+
+
 def with_cost(
     requests: DataFrame, request_cells: DataFrame, sources: Sequence[Source] = SOURCES
 ) -> DataFrame:
     """Add each sent request's `host` and its cost in `units`. The requests may be a stream."""
     sizes = request_cells.groupBy("batch_id").agg(F.count("*").alias("n_cells"))
     days = inclusive_days("window_start", "window_end")
-    units = cost_units(F.coalesce("n_cells", F.lit(0)), cost.variable_count(sources), days)
+    units = cost_units(F.coalesce("n_cells", F.lit(0)), variable_count(sources), days)
     return requests.join(sizes, "batch_id", "left").select(
-        *requests.columns, cost.host(sources), units.alias("units")
+        *requests.columns, serving_host(sources), units.alias("units")
     )
 
 

@@ -47,10 +47,15 @@ SELECT source, cell_id, count(*) AS approx_rows,
 FROM ({_DELIVERED}) GROUP BY source, cell_id QUALIFY approx_rows * 100 >= total_rows
 """
 
+_ROW_COUNTS = per_source(
+    lambda source: f"""
+    SELECT data_type, count(*) AS n_rows, count(DISTINCT cell_id) AS n_cells,
+           min(valid_time) AS first_time, max(valid_time) AS last_time
+    FROM {current(source)} GROUP BY ROLLUP (data_type)"""
+)
+
 STORE_ROW_COUNTS = f"""
-SELECT source AS table_name, data_type, count(*) AS n_rows, count(DISTINCT cell_id) AS n_cells,
-       min(valid_time) AS first_time, max(valid_time) AS last_time
-FROM ({_STORED}) GROUP BY GROUPING SETS ((source, data_type), (source))
+SELECT * RENAME (source AS table_name) FROM ({_ROW_COUNTS})
 UNION ALL
 SELECT 'grid_master', NULL, count(*), count(DISTINCT cell_id), NULL, NULL FROM grid_master
 """

@@ -14,6 +14,10 @@ _FEATURE = struct(
     geometry=struct(type=StringType(), coordinates=StringType()),
 )
 _MULTIPOLYGON = "array<array<array<array<double>>>>"
+_NAMED_VERTICES = """
+    transform(polygons, rings -> transform(rings, ring -> transform(ring, vertex ->
+        named_struct('lon', vertex[0], 'lat', vertex[1]))))
+"""
 
 
 def read_areas(spark: SparkSession, path: str) -> DataFrame:
@@ -37,18 +41,6 @@ def read_feature_collection(spark: SparkSession, path: str) -> DataFrame:
     return _areas(features, F.coalesce("properties.area_id", "pos"))
 
 
-def write_features(areas: DataFrame, path: str) -> None:
-    """Write areas to a new folder as MultiPolygon features, one per line."""
-    coordinates = _each_vertex("polygons", "array(vertex.lon, vertex.lat)")
-    names = [F.col("name_1").alias("NAME_1"), F.col("name_2").alias("NAME_2")]
-    shape = [F.lit("MultiPolygon").alias("type"), coordinates.alias("coordinates")]
-    areas.select(
-        F.lit("Feature").alias("type"),
-        F.struct("area_id", *names).alias("properties"),
-        F.struct(*shape).alias("geometry"),
-    ).write.json(path, ignoreNullFields=False)
-
-
 def _areas(features: DataFrame, area_id: Column) -> DataFrame:
     kind, text = F.col("geometry.type"), F.col("geometry.coordinates")
     multipolygon = (
@@ -62,12 +54,4 @@ def _areas(features: DataFrame, area_id: Column) -> DataFrame:
         F.col("properties.NAME_2").alias("name_2"),
         F.from_json(multipolygon, _MULTIPOLYGON, {"mode": "FAILFAST"}).alias("polygons"),
     )
-    named = _each_vertex("polygons", "named_struct('lon', vertex[0], 'lat', vertex[1])")
-    return parsed.withColumn("polygons", named)
-
-
-def _each_vertex(polygons: str, expression: str) -> Column:
-    return F.expr(
-        f"transform({polygons}, rings -> "
-        f"transform(rings, ring -> transform(ring, vertex -> {expression})))"
-    )
+    return parsed.withColumn("polygons", F.expr(_NAMED_VERTICES))

@@ -179,7 +179,8 @@ class Table:
 
     def _writer(self, rows: DataFrame, partitions: Collection[str] | None) -> DataFrameWriter:
         if self.partition is None:
-            return (rows.orderBy(*self.key) if self.key and self.file_format == "csv" else rows).write
+            is_ordered = self.key and self.file_format == "csv"
+            return (rows.orderBy(*self.key) if is_ordered else rows).write
         rows = rows.withColumn(_PART, self.partition)
         if self.key:
             # Rebalancing splits large partitions and packs small ones together. Where there are

@@ -87,6 +87,12 @@ class Warehouse:
     def run_log(self) -> RunLog:
         return RunLog(self.spark, f"{self.root}/tables/etl_run_log")
 
+    def unused_folders(self) -> list[str]:
+        """The superseded and abandoned data folders of the stores, datasets and dimension."""
+        tables = [table(source) for source in self.sources for table in (self.facts, self.dataset)]
+        tables += [self.grid_master, self.grid_master_csv]
+        return [folder for table in tables for folder in table.unused_folders()]
+
     def register_views(self) -> None:
         """Make the latest version of each table readable by its name in SQL."""
         for source in self.sources:

@@ -52,8 +52,12 @@ class RunPairs(StreamJob):
 
     def start(self, weather: DataFrame, air: DataFrame) -> StreamingQuery:
         def side(loads: DataFrame, variable: str, is_weather: bool) -> DataFrame:
-            flag, value = F.lit(is_weather).alias("is_weather"), nan_as_null(variable).alias("value")
-            return loads.where("insertion_id IS NOT NULL").select(*_SHARED, flag, "load_id", value)
+            return loads.where("insertion_id IS NOT NULL").select(
+                *_SHARED,
+                F.lit(is_weather).alias("is_weather"),
+                "load_id",
+                nan_as_null(variable).alias("value"),
+            )
 
         both = side(weather, self.weather_variable, True).union(side(air, self.air_variable, False))
         return self._for_each_increment(both, self._pair)
@@ -66,12 +70,12 @@ class RunPairs(StreamJob):
         known = arrivals.read(days)
 
         def side(name: str, condition: str, variable: str) -> DataFrame:
-            renamed = f"load_id AS {name}_load_id", f"value AS {variable}", f"arrived AS {name}_came"
-            return known.where(condition).selectExpr(*_SHARED, *renamed)
+            names = {"load_id": f"{name}_load_id", "value": variable, "arrived": f"{name}_arrived"}
+            return known.where(condition).drop("is_weather").withColumnsRenamed(names)
 
         self.table.write(
             side("weather", "is_weather", self.weather_variable)
             .join(side("air", "NOT is_weather", self.air_variable), list(_SHARED))
-            .withColumn("increment", F.greatest("weather_came", "air_came"))
+            .withColumn("increment", F.greatest("weather_arrived", "air_arrived"))
             .where(F.col("increment") == increment)
         )

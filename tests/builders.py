@@ -70,7 +70,9 @@ def loads(spark: SparkSession, rows: Iterable[dict], source: Source = WEATHER) -
     return frame(spark, schemas.load_schema(source.variables), rows)
 
 
-def cell(cell_id: int, row: int = 0, col: int = 0, state: str | None = "Northmark", **given) -> dict:
+def cell(
+    cell_id: int, row: int = 0, col: int = 0, state: str | None = "Northmark", **given
+) -> dict:
     return {
         "cell_id": cell_id,
         "latitude": 20 + row / 100,

@@ -47,7 +47,7 @@ def test_a_load_that_breaks_a_constraint_is_rolled_back_whole(spark, database, b
 
 def test_rows_staged_twice_by_a_retried_task_count_once(spark, database, monkeypatch):
     stage = Database._stage
-    monkeypatch.setattr(Database, "_stage", lambda self, rows, to: stage(self, rows.union(rows), to))
+    monkeypatch.setattr(Database, "_stage", lambda db, rows, to: stage(db, rows.union(rows), to))
     database.upsert_loads(AIR_QUALITY, loads(spark, [fact(pm10=1.0)], AIR_QUALITY))
     assert values(database.applied_loads()) == [("air_quality", 1, 1)]
 

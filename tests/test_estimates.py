@@ -23,7 +23,8 @@ def test_percentiles_are_within_half_a_percent_in_rank(spark, data_dir):
 
 
 def test_coverage_is_within_five_percent(spark, data_dir):
-    exact = {(r["source"], r["local_day"]): r for r in run_sql(EXACT_COVERAGE, data_dir).to_pylist()}
+    counted = run_sql(EXACT_COVERAGE, data_dir).to_pylist()
+    exact = {(row["source"], row["local_day"]): row for row in counted}
     estimates = {(r.source, r.local_day): r for r in distinct_coverage(spark, data_dir).collect()}
     assert estimates.keys() == exact.keys()
     for key, truth in exact.items():

@@ -58,7 +58,7 @@ def test_strictly_inside_excludes_rings_and_holes_and_prefers_the_lowest_area(sp
         (1e300, -1e300): (0, None),
     }
     found = containment.with_area(frame(spark, POINTS, expected), shapes)
-    assert {row[:2]: row[2:] for row in values(found, "lon", "lat", "n_areas", "area_id")} == expected
+    assert {row[:2]: row[2:4] for row in values(found)} == expected
 
 
 def test_country_interior_matches_a_map_of_triangles(spark):
@@ -162,7 +162,7 @@ def test_enrichment_keeps_every_row_and_lineage_last(spark):
     gazetteer = Gazetteer(boundaries(spark, [[box(79, 19, 81, 21)]]), sites)
     rows = [fact(1), fact(1), fact(2, src_lon=82.0), fact(3, src_lat=NAN), fact(4, src_lon=None)]
     enriched = gazetteer.enrich(loads(spark, rows))
-    assert tuple(enriched.columns[-7:]) == ("state", "district", "pincode", *schemas.LINEAGE_COLUMNS)
+    assert enriched.columns[-7:] == ["state", "district", "pincode", *schemas.LINEAGE_COLUMNS]
     assert values(enriched, "cell_id", "state", "pincode") == [
         (1, "state 0", "007"),
         (1, "state 0", "007"),
@@ -188,10 +188,16 @@ def test_postal_dump_is_split_at_tabs_only(spark, tmp_path):
     ]
 
 
-def test_areas_survive_geojson_unchanged(spark, tmp_path):
-    rows = [(7, 'Ślesia, "Upper"', None, [[box(0.1, 1 / 3, math.pi, 2)], [box(5, 5, 6, 6)]])]
-    geojson.write_features(frame(spark, schemas.ADMIN_AREAS, rows), str(tmp_path / "features"))
-    assert values(geojson.read_areas(spark, str(tmp_path / "features"))) == rows
+def test_feature_lines_are_read_unchanged(spark, tmp_path):
+    name, shell = 'Ślesia, "Upper"', box(0.1, 1 / 3, math.pi, 2)
+    coordinates = [[[[vertex["lon"], vertex["lat"]] for vertex in shell]]]
+    feature = {
+        "properties": {"area_id": 7, "NAME_1": name, "NAME_2": None},
+        "geometry": {"type": "MultiPolygon", "coordinates": coordinates},
+    }
+    (tmp_path / "areas.jsonl").write_text(json.dumps(feature))
+    areas = geojson.read_areas(spark, str(tmp_path / "areas.jsonl"))
+    assert values(areas) == [(7, name, None, [[shell]])]
 
 
 def test_feature_collection_becomes_a_reusable_edge_table(spark, tmp_path):

@@ -80,7 +80,8 @@ def test_history_after_the_cut_has_no_say(spark, tmp_path, learn):
         rows = []
         for hour in range(96):
             told = {"temperature_2m": 20.0 + hour % 7, "precipitation": float(hour % 3)}
-            rows.append(fact(1, hour, kind="forecast", cloud_cover=[NAN, 1e9, None][hour % 3], **told))
+            told["cloud_cover"] = [NAN, 1e9, None][hour % 3]
+            rows.append(fact(1, hour, kind="forecast", **told))
             seen = later if hour >= 72 else float(hour % 2)
             rows.append(fact(1, hour, temperature_2m=20 + seen, precipitation=seen))
         scored = learn(loads(spark, rows), at(72), str(tmp_path / str(later)))
@@ -111,7 +112,8 @@ def test_with_nothing_to_learn_from_the_input_is_passed_on(spark, tmp_path):
     weather = loads(spark, [fact(1, 30, kind="forecast", temperature_2m=21.5, precipitation=1.0)])
     air = loads(spark, [fact(1, 6, pm2_5=40.0), fact(1, 30, pm2_5=50.0)], AIR_QUALITY)
     unused = at(24), str(tmp_path / "model")
-    assert values(calibration.correct_temperature(weather, *unused)) == [(1, at(30), 21.5, None, 21.5)]
+    corrected = calibration.correct_temperature(weather, *unused)
+    assert values(corrected) == [(1, at(30), 21.5, None, 21.5)]
     assert values(calibration.rain_probability(weather, *unused)) == [(1, at(30), True, None, 1.0)]
     assert values(dust.predict_next_day(air, weather, *unused)) == [(1, at(30), 50, 40, 40)]
 

@@ -52,7 +52,8 @@ def test_overwrite_replaces_given_columns_and_keeps_absent_ones(spark):
 
 def test_latest_fetch_wins_with_null_as_latest_and_incoming_on_ties(spark):
     schema = "k int, inserted_at timestamp, side string"
-    stored = frame(spark, schema, [(k, t, "old") for k, t in enumerate([at(2), at(2), None, at(2)])])
+    fetched = [at(2), at(2), None, at(2)]
+    stored = frame(spark, schema, [(k, moment, "old") for k, moment in enumerate(fetched)])
     incoming = frame(spark, schema, [(k, at(h), "new") for k, h in enumerate([1, 3, 3, 2])])
     merged = merge.keep_first(stored, incoming, ["k"], merge.latest_fetch_first())
     assert values(merged, "k", "side") == [(0, "old"), (1, "new"), (2, "old"), (3, "new")]

@@ -24,8 +24,9 @@ def test_a_local_day_starts_at_half_past_six_in_the_evening_utc(spark):
 
 
 def test_history_is_served_even_if_empty_and_older_than_the_forecast(spark):
-    rows = [fact(), fact(load=2, kind="forecast", rain=1.0), fact(hour=1, kind="forecast", rain=2.0)]
-    best = series.best_available(loads(spark, [*rows, fact(hour=2, kind="Forecast")]), ["rain"])
+    rows = [fact(), fact(load=2, kind="forecast", rain=1.0)]
+    rows += [fact(hour=1, kind="forecast", rain=2.0), fact(hour=2, kind="Forecast")]
+    best = series.best_available(loads(spark, rows), ["rain"])
     assert values(best, "valid_time", "data_type", "rain", "has_forecast") == [
         (at(0), "historical", None, True),
         (at(1), "forecast", 2, True),
@@ -85,7 +86,8 @@ def test_a_wind_sector_includes_its_anticlockwise_edge(spark):
 def test_a_constant_has_no_correlation(spark):
     weather = loads(spark, [fact(hour=n, rain=0.1, snowfall=-2.0 * n) for n in range(30)])
     pollution = loads(spark, [fact(hour=n, pm10=float(n) or NAN) for n in range(30)], AIR_QUALITY)
-    found = areas.correlations(weather, pollution, dimension(spark, 1), ["rain", "snowfall"], ["pm10"])
+    cells = dimension(spark, 1)
+    found = areas.correlations(weather, pollution, cells, ["rain", "snowfall"], ["pm10"])
     assert values(found, "weather_variable", "n_pairs", "correlation") == [
         ("rain", 29, None),
         ("snowfall", 29, pytest.approx(-1)),

@@ -23,7 +23,7 @@ def test_a_merge_rewrites_only_the_days_it_touches(spark, warehouse):
     first = table.upsert(air(spark, fact(hour=23, pm10=1.0), fact(hour=24, pm10=2.0)))
     second = table.upsert(air(spark, fact(hour=24, pm10=3.0), fact(2, hour=25, pm10=4.0)))
     assert second.folders["2024-06-01"] == first.folders["2024-06-01"]
-    assert table.unused_folders() == [f"{table.path}/{first.folders['2024-06-02']}"]
+    assert warehouse.unused_folders() == [f"{table.path}/{first.folders['2024-06-02']}"]
     assert values(table.read(), "pm10") == [(1,), (3,), (4,)]
     assert values(table.read(version=first), "pm10") == [(1,), (2,)]
     assert values(warehouse.facts_between(AIR_QUALITY, DAY, DAY), "pm10") == [(1,)]
