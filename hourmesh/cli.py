@@ -163,6 +163,7 @@ def _parser() -> argparse.ArgumentParser:
     parser.add_argument("--data-format", choices=["parquet", "json"], default="parquet")
     parser.add_argument("--warehouse", default="warehouse", help="folder that the jobs write to")
     parser.add_argument("--config", help="TOML file that overrides default settings")
+    parser.add_argument("--conf", action="append", default=[], help="a Spark setting, NAME=VALUE")
     parser.add_argument("--output", help="write a result to this new Parquet folder")
     parser.add_argument("--show", type=int, default=40, help="rows to print without --output")
     subparsers = parser.add_subparsers(dest="command", required=True)
@@ -204,7 +205,7 @@ def main(argv: Sequence[str] | None = None) -> int:
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("hourmesh").setLevel(logging.INFO)
     settings = Settings.from_toml(args.config) if args.config else Settings()
-    spark = build_session()
+    spark = build_session(conf=dict(setting.split("=", 1) for setting in args.conf))
     tables = Tables(spark, args.data, args.data_format)
     commands = _Commands(args, settings, tables, Warehouse(spark, args.warehouse, settings.sources))
     outcomes = getattr(commands, args.command)() or []

@@ -152,10 +152,12 @@ class Settings:
     region: Region = Region()
     lag_days: int = 5
     trailing_days: int = 3
+    cells_per_request: int = CELLS_PER_REQUEST
 
     def __post_init__(self) -> None:
-        if self.lag_days < 0 or self.trailing_days < 1:
-            raise ValueError("lag_days must be at least 0 and trailing_days at least 1")
+        for name, least in (("lag_days", 0), ("trailing_days", 1), ("cells_per_request", 1)):
+            if getattr(self, name) < least:
+                raise ValueError(f"{name} must be at least {least}")
 
     def source(self, name: str) -> Source:
         for source in self.sources:

@@ -18,7 +18,8 @@ def finite(value: str) -> str:
 
 
 def no_nan(value: str) -> str:
-    return f"(CASE WHEN NOT isnan({value}) THEN {value} END)"
+    """Avoids isnan, which DuckDB may answer from Parquet statistics that leave NaN out."""
+    return f"(CASE WHEN isfinite({value}) OR isinf({value}) THEN {value} END)"
 
 
 def no_nans(*columns: str) -> str:

@@ -7,7 +7,7 @@ import math
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hourmesh.config import CELLS_PER_REQUEST, DEFAULTS, Region, Settings
+from hourmesh.config import DEFAULTS, Region, Settings
 from hourmesh.functions.cost import calls, cost_units
 from hourmesh.geo.boundaries import Boundaries
 from hourmesh.geo.containment import in_country, near_country
@@ -65,7 +65,7 @@ def summarise_meshes(cells: DataFrame, settings: Settings = DEFAULTS) -> DataFra
     )
     return counted.select(
         "*",
-        F.ceil(kept / CELLS_PER_REQUEST).alias("n_batches"),
+        F.ceil(kept / settings.cells_per_request).alias("n_batches"),
         (1 - kept / F.col("n_mesh")).alias("saved_share"),
         calls(run_units).alias("run_cost"),
     )

@@ -11,14 +11,14 @@ and both the fit and its backtest are small calculations on the stored sums.
 
 from __future__ import annotations
 
+from collections import defaultdict
 from collections.abc import Mapping
 from dataclasses import dataclass
 from datetime import date, timedelta
 from functools import cached_property
 from itertools import combinations_with_replacement
 
-import numpy as np
-from pyspark.sql import Column, DataFrame, Row, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import (
     ArrayType,
@@ -34,6 +34,7 @@ from pyspark.sql.types import (
 from hourmesh.analytics.views import history
 from hourmesh.functions.local_time import local_day, local_hour, local_midnight, plus_hours
 from hourmesh.functions.values import finite
+from hourmesh.learning.ridge import Moments, fit_with_backtest
 from hourmesh.schemas import FACT_KEY, struct
 from hourmesh.session import materialize
 from hourmesh.storage.table import Table
@@ -56,7 +57,6 @@ MAX_LEAD_DAYS = 7
 USUAL_DAYS = 7
 AREA_DEG = 0.5
 HELD_OUT_DAYS = 2
-_RIDGE = 0.05
 
 _PREDICTORS = ("to_usual", "to_level", "to_area")
 _TERMS = (*_PREDICTORS, "change")
@@ -202,14 +202,17 @@ class GridForecaster:
         held_out = sorted(self.sums.latest().folders)[-HELD_OUT_DAYS:]
         totals = (
             self.sums.read()
-            .groupBy("variable_name", "lead_days", F.col("target_day").isin(held_out).alias("held"))
+            .groupBy("variable_name", "lead_days", F.col("target_day").isin(held_out))
             .sum("n_cases", *[f"{a}_{b}" for a, b in _PRODUCTS])
             .collect()
         )
-        moments = {}
-        for row in totals:
-            moments.setdefault((row.variable_name, row.lead_days), {})[row.held] = _Moments.of(row)
-        fits = [(*key, *_fit(parts.get(False), parts.get(True))) for key, parts in moments.items()]
+        moments = defaultdict(dict)
+        for variable, lead, is_held_out, n_cases, *sums in totals:
+            moments[variable, lead][is_held_out] = Moments.from_triangle(n_cases, sums)
+        fits = [
+            (*model, *fit_with_backtest(earlier=parts.get(False), held_out=parts.get(True)))
+            for model, parts in moments.items()
+        ]
         return self._spark.createDataFrame(fits, _MODEL).coalesce(1)
 
 
@@ -238,38 +241,6 @@ def _daily_sums(origins: DataFrame) -> DataFrame:
     )
 
 
-@dataclass(frozen=True)
-class _Moments:
-    """A number of cases and the matrix of their summed products, the change coming last."""
-
-    n: int
-    products: np.ndarray
-
-    @classmethod
-    def of(cls, totals: Row) -> _Moments:
-        upper = np.zeros((len(_TERMS), len(_TERMS)))
-        upper[np.triu_indices(len(_TERMS))] = totals[-len(_PRODUCTS) :]
-        return cls(totals["sum(n_cases)"], upper + np.triu(upper, 1).T)
-
-    def weights(self) -> np.ndarray:
-        gram = self.products[:-1, :-1]
-        return np.linalg.lstsq(gram + _RIDGE * np.diag(np.diag(gram)), self.products[:-1, -1])[0]
-
-    def rmse(self, weights: np.ndarray) -> float:
-        residual = np.append(weights, -1)
-        return float(np.sqrt(max(residual @ self.products @ residual, 0) / self.n))
-
-
-def _fit(earlier: _Moments | None, held_out: _Moments | None) -> tuple:
-    """Weights from all days, and the backtest of weights from the earlier days alone."""
-    parts = [part for part in (earlier, held_out) if part is not None]
-    both = _Moments(sum(part.n for part in parts), sum(part.products for part in parts))
-    errors = (None, None)
-    if len(parts) == 2:
-        errors = held_out.rmse(earlier.weights()), held_out.rmse(np.zeros(len(_PREDICTORS)))
-    return both.weights().tolist(), both.n, *errors
-
-
 def _predicted(variable: str, weights: Mapping[tuple[str, int], list[float]]) -> Column:
     """A variable's forecast from its latest state. A lead without a model uses the one before."""
     by_lead = [[0.0] * len(_PREDICTORS)]

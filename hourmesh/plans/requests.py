@@ -45,15 +45,13 @@ def _place_in_batch(position: str, size: int) -> list[str]:
     return [f"({position}) DIV {size} AS batch_no", f"int(({position}) % {size}) AS ordinal"]
 
 
-def plan_run(
-    cells: DataFrame, settings: Settings = DEFAULTS, batch_size: int = CELLS_PER_REQUEST
-) -> DataFrame:
+def plan_run(cells: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
     """Every request of one run over the cells, with its cost and its host's running cost.
 
     All cells of a phase cost the same, so the running cost follows from the cells sent so far.
     """
     batches = (
-        assign_batches(cells.select("cell_id"), batch_size)
+        assign_batches(cells.select("cell_id"), settings.cells_per_request)
         .groupBy("batch_no")
         .agg(
             F.min("cell_id").alias("first_cell_id"),
@@ -62,7 +60,7 @@ def plan_run(
         )
     )
     all_cells = F.lit(cells.count())
-    cells_so_far = F.col("batch_no") * batch_size + F.col("n_cells")
+    cells_so_far = F.col("batch_no") * settings.cells_per_request + F.col("n_cells")
     spent, requests = {}, []
     for source, phase, days in _phases(settings):
         size, earlier = (len(source.variables), days), spent.get(source.host(phase), 0)
@@ -102,7 +100,7 @@ def run_totals(cells: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
         .select("n_cells", F.inline(F.array(*phases)))
         .groupBy("host", "n_cells")
         .agg(
-            F.sum(F.ceil(size / CELLS_PER_REQUEST)).alias("n_requests"),
+            F.sum(F.ceil(size / settings.cells_per_request)).alias("n_requests"),
             calls(units).alias("cost"),
             (units / HOUR_QUOTA.units).alias("hour_share"),
             (units / DAY_QUOTA.units).alias("day_share"),

@@ -76,7 +76,7 @@ GROUP BY ALL
 VARIABLE_PROFILE = per_source(
     lambda source: f"""
     SELECT data_type, variable_name, count(*) - count(v) AS n_null,
-           count(*) FILTER (isnan(v)) AS n_nan, count(*) FILTER (isinf(v)) AS n_infinite,
+           count(v) - count({no_nan("v")}) AS n_nan, count(*) FILTER (isinf(v)) AS n_infinite,
            count(x) AS n_finite, min(x) AS min_value, max(x) AS max_value, avg(x) AS mean_value,
            stddev_pop(x) AS stddev_value, count(x) = 0 AS is_empty
     FROM (SELECT *, {finite("v")} AS x

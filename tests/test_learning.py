@@ -17,6 +17,7 @@ from hourmesh.duckdb_parts import AIR_HISTORY, WEATHER_HISTORY, WEATHER_STORE, f
 from hourmesh.functions.values import is_finite
 from hourmesh.learning import calibration, dust, queries, zones
 from hourmesh.learning.forecaster import VARIABLES, GridForecaster
+from hourmesh.learning.ridge import Moments, fit_with_backtest
 from hourmesh.sources.tables import Tables
 from hourmesh.storage.table import Table
 from tests.builders import DAY, INF, NAN, at, cell, dimension, fact, loads, values
@@ -155,6 +156,20 @@ def test_few_distinct_cells_fill_few_zones(spark, temperatures, n_zones):
     assert (len(found), len(set(found))) == (len(temperatures), n_zones)
 
 
+def test_ridge_from_sums_recovers_weights_and_measures_the_true_error():
+    chance = np.random.default_rng(9)
+    predictors = np.c_[chance.normal(size=(900, 2)), np.zeros(900)]
+    cases = np.c_[predictors, predictors @ [2, -1, 5] + chance.normal(scale=0.1, size=900)]
+    earlier, held_out = (
+        Moments.from_triangle(len(part), (part.T @ part)[np.triu_indices(4)])
+        for part in (cases[:600], cases[600:])
+    )
+    fit = fit_with_backtest(earlier, held_out)
+    error = mean_squared_error(predictors[600:] @ earlier.weights(), cases[600:, -1])
+    assert fit.weights == pytest.approx([2, -1, 0], abs=0.15)
+    assert fit.backtest_rmse == pytest.approx(math.sqrt(error))
+
+
 def test_grid_forecast_covers_the_mesh_and_beats_persistence(spark, data_dir, tmp_path):
     tables, issue_day = Tables(spark, data_dir), date(2024, 6, 5)
     stores = [history(tables.store(source)) for source in (WEATHER, AIR_QUALITY)]
