@@ -28,7 +28,7 @@ def dust_patches(air: DataFrame, grid_master: DataFrame, above: float) -> DataFr
     )
     patch = ["local_day", "patch_id"]
     sizes = cells.groupBy(*patch).agg(F.count("*").alias("patch_cells"))
-    return lookup(cells, sizes, patch).select(*cells.columns, "patch_cells")
+    return lookup(cells, sizes, patch)
 
 
 def rain_tracks(weather: DataFrame, grid_master: DataFrame, wet_mm: float) -> DataFrame:

@@ -13,7 +13,7 @@ from importlib import import_module
 
 from pyspark.sql import DataFrame
 
-from hourmesh.config import AIR_QUALITY, LOCAL_TIME, WEATHER, Settings
+from hourmesh.config import AIR_QUALITY, LOCAL_TIME, MESH_STEP_DEG, SOURCES, WEATHER, Settings
 from hourmesh.geo.boundaries import Boundaries
 from hourmesh.geo.labels import Gazetteer
 from hourmesh.ingest.responses import Landing
@@ -72,9 +72,13 @@ class _Commands:
         )
 
     def all(self) -> Iterable[combined.LoadResult]:
-        """Refresh the location dimension, then load history and forecasts."""
-        rows = master.labelled_mesh(self._gazetteer(), self.settings.region)
-        return combined.refresh_and_load(rows, *self._job(), self.args.day, self.settings)
+        """Label the requested cells in the location dimension, then load history and forecasts."""
+        landing, warehouse = self._job()
+        if self.args.whole_mesh:
+            rows = master.labelled_mesh(self._gazetteer(), self.settings.region)
+        else:
+            rows = master.labelled_requests(self._gazetteer(), landing, self.args.step)
+        return combined.refresh_and_load(rows, landing, warehouse, self.args.day, self.settings)
 
     def daily(self) -> Iterable[extracts.Extract]:
         """Write the trailing history window to CSV outputs."""
@@ -181,13 +185,15 @@ def _parser() -> argparse.ArgumentParser:
     option("init", "--import-loads", action="store_true", help="fill them from delivered loads")
     option("master all", "--boundaries", help="GeoJSON to use instead of admin_areas")
     option("master all", "--postal-dump", help="tab-separated file instead of postal_lines")
+    option("all", "--step", type=float, default=MESH_STEP_DEG, help="mesh step of the requests")
+    option("all", "--whole-mesh", action="store_true", help="label the region's mesh instead")
     option("run all daily forecast", "--day", type=day, default=today, help="default: today")
     option("run forecast", "--weather-days", type=int, help="forecast horizon of weather")
     option("run forecast", "--air-days", type=int, help="forecast horizon of air quality")
     option("run", "--target", choices=combined.TARGETS, default="table")
     option("historical backfill", "start", type=day, help="first day, as YYYY-MM-DD")
     option("historical backfill", "end", type=day, help="last day, included")
-    option("historical", "--sources", nargs="+", default=[], help="default: all")
+    option("historical", "--sources", nargs="+", default=[], choices=[s.name for s in SOURCES])
     option("historical", "--chunk-months", type=int, default=1)
     option("historical", "--rewrite", action="store_true", help="also redo finished chunks")
     option("backfill", "--waves", type=int, default=DEFAULT_WAVES, help="points of saved progress")

@@ -17,6 +17,9 @@ LOCAL_TIME = timezone(timedelta(hours=5, minutes=30))
 
 CELLS_PER_REQUEST = 50
 
+# The step of the fine mesh on which requested and stored cells lie, unless a job is told otherwise.
+MESH_STEP_DEG = 0.01
+
 # A cell takes the pincode of the nearest postal centroid only within this many degrees.
 PINCODE_REACH_DEG = 0.6
 

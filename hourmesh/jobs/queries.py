@@ -12,7 +12,7 @@ from datetime import date
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hourmesh.config import AIR_QUALITY, DEFAULTS, SOURCES, WEATHER, Region, Source
+from hourmesh.config import AIR_QUALITY, DEFAULTS, MESH_STEP_DEG, SOURCES, WEATHER, Region, Source
 from hourmesh.functions.values import finite_sum
 from hourmesh.geo.labels import Gazetteer
 from hourmesh.ingest.responses import Landing
@@ -24,7 +24,6 @@ from hourmesh.sources.tables import Tables
 from hourmesh.storage.warehouse import Warehouse, from_csv_names
 
 RUN_DAYS = (date(2024, 6, 14), date(2024, 6, 15))
-REQUESTED_RESOLUTION_DEG = 0.01
 
 # The variable that stands for each source's rows in the reports.
 _SHOWN = {WEATHER.name: "temperature_2m", AIR_QUALITY.name: "pm10"}
@@ -151,7 +150,7 @@ def backfill_batches(
 ) -> DataFrame:
     """A weather backfill that is stopped halfway and restarted: what each batch's output holds."""
     _, landing, warehouse = _open(spark, data_dir)
-    next(Backfill(landing, warehouse, DEFAULTS.region.name, start, end).waves(2))
+    next(Backfill(landing, warehouse, DEFAULTS.region.name, start, end).waves(2), None)
     resumed = Backfill(landing, warehouse, DEFAULTS.region.name, start, end)
     resumed.run(waves=1)
     contents = (
@@ -174,8 +173,7 @@ def build_master(spark: SparkSession, data_dir: str, region: Region = DEFAULTS.r
 
 
 def _relabelled(tables: Tables, landing: Landing) -> DataFrame:
-    cells = landing.requested_cells()
-    return Gazetteer.from_tables(tables).dimension_rows(cells, REQUESTED_RESOLUTION_DEG)
+    return master.labelled_requests(Gazetteer.from_tables(tables), landing, MESH_STEP_DEG)
 
 
 def master_upsert(spark: SparkSession, data_dir: str) -> DataFrame:

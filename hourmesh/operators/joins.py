@@ -19,19 +19,33 @@ def fits_broadcast(spark: SparkSession, size_bytes: int) -> bool:
 
 
 def lookup(
-    rows: DataFrame, dimension: DataFrame, on: Sequence[str], how: str = "left"
+    rows: DataFrame,
+    dimension: DataFrame,
+    on: Sequence[str],
+    how: str = "left",
+    condition: str = "true",
 ) -> DataFrame:
     """Join `rows` to a dimension without letting a hot key pile up in one task.
 
     The dimension is measured and, if it is small, broadcast, so the rows do not move. A larger one
     is shuffled, with the hot keys salted. It is read more than once, so materialize it if it is
-    costly. `how` may be inner, left, left_semi or left_anti.
+    costly. `how` may be inner, left, left_semi or left_anti, and a match must also meet the SQL
+    `condition`. The dimension's other columns come after those of the rows.
     """
     if how not in ("inner", "left", "left_semi", "left_anti"):
         raise ValueError(f"a lookup cannot be a {how} join")
     if fits_broadcast(rows.sparkSession, _measured_bytes(dimension)):
-        return rows.join(F.broadcast(dimension), list(on), how)
-    return _salted_join(rows, dimension, list(on), how)
+        return _join(rows, F.broadcast(dimension), on, how, condition)
+    return _join(*_salted(rows, dimension, on), [*on, "_salt"], how, condition).drop("_salt")
+
+
+def _join(
+    rows: DataFrame, dimension: DataFrame, on: Sequence[str], how: str, condition: str
+) -> DataFrame:
+    theirs = {name: f"_their_{name}" for name in on}
+    matches = " AND ".join([*(f"{name} = {theirs[name]}" for name in on), f"({condition})"])
+    joined = rows.join(dimension.withColumnsRenamed(theirs), F.expr(matches), how)
+    return joined.drop(*theirs.values())
 
 
 def _measured_bytes(table: DataFrame) -> int:
@@ -45,8 +59,8 @@ def _measured_bytes(table: DataFrame) -> int:
     return table.selectExpr(f"sum({' + '.join(parts)})").first()[0] or 0
 
 
-def _salted_join(rows: DataFrame, dimension: DataFrame, on: list[str], how: str) -> DataFrame:
-    """Split each key that exceeds one partition's share of the rows into as many salts.
+def _salted(rows: DataFrame, dimension: DataFrame, on: Sequence[str]) -> list[DataFrame]:
+    """Both sides with a `_salt` that splits each key into parts of one partition's share of rows.
 
     Fewer keys than there are partitions can exceed that share, which bounds the broadcast of the
     hot keys. A row's salt follows from the partition that it is read in. Unlike a random salt that
@@ -71,4 +85,4 @@ def _salted_join(rows: DataFrame, dimension: DataFrame, on: list[str], how: str)
     right = with_salt_count(dimension.withColumns(same_types)).selectExpr(
         *dimension.columns, f"explode(sequence(0, {salts} - 1)) AS _salt"
     )
-    return left.join(right, [*on, "_salt"], how).drop("_salt")
+    return [left, right]

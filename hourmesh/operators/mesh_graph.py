@@ -13,12 +13,11 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType
 
+from hourmesh.config import MESH_STEP_DEG
 from hourmesh.operators.tile_kernels import UNREACHED, first_of_component, spread_donors
 from hourmesh.schemas import extended
 from hourmesh.session import materialize
 
-CELLS_PER_DEGREE = 100
-
 # Tile edges, which bound a task at about 400,000 nodes for components and 66,000 for donors.
 TILE_CELLS = 64
 TILE_LAYERS = 96
@@ -26,11 +25,11 @@ DONOR_TILE_CELLS = 256
 
 
 def mesh_positions(
-    grid_master: DataFrame, *carried: Column, cells_per_degree: float = CELLS_PER_DEGREE
+    grid_master: DataFrame, *carried: Column, step_deg: float = MESH_STEP_DEG
 ) -> DataFrame:
     """Each `cell_id` with its whole-number `row` and `col` on the mesh."""
     row, col = (
-        F.round(F.col(axis).cast("double") * cells_per_degree).cast("bigint")
+        F.round(F.col(axis).cast("double") * (1 / step_deg)).cast("bigint")
         for axis in ("latitude", "longitude")
     )
     return grid_master.select("cell_id", row.alias("row"), col.alias("col"), *carried)

@@ -65,10 +65,10 @@ def consecutive_ranges(rows: DataFrame, column: str, parts: int) -> list[Column]
     """
     if parts < 1:
         raise ValueError(f"cannot cut rows into {parts} parts")
-    cuts = []
-    if parts > 1:
-        shares = [n / parts for n in range(1, parts)]
-        cuts = sorted(set(rows.agg(F.percentile_approx(column, shares, 100)).first()[0] or []))
-    above = [F.lit(True), *(F.col(column) > cut for cut in cuts)]
-    up_to = [*(F.col(column) <= cut for cut in cuts), F.lit(True)]
-    return [low & high for low, high in zip(above, up_to)]
+    if parts == 1:
+        return [F.lit(True)]
+    shares = [n / parts for n in range(1, parts)]
+    cuts, last = rows.agg(F.percentile_approx(column, shares, 100), F.max(column)).first()
+    ends = sorted({*cuts, last}) if cuts else []
+    above = [F.lit(True), *(F.col(column) > end for end in ends)]
+    return [low & (F.col(column) <= end) for low, end in zip(above, ends)]

@@ -49,7 +49,8 @@ def test_settings_override_only_what_they_name(settings):
     assert air.first_day == AIR_QUALITY.first_day
 
 
-def test_set_up_load_and_query(spark, tmp_path, command, settings, capsys):
+@pytest.mark.parametrize("cells", ["--whole-mesh", "--step=1"])
+def test_set_up_load_and_query(spark, tmp_path, command, settings, capsys, cells):
     shore = [[79.5, 19], [80.5, 19], [80.5, 21], [79.5, 21], [79.5, 19]]
     shape = {"type": "Polygon", "coordinates": [shore]}
     features = [{"properties": {"NAME_1": "Isle"}, "geometry": shape}]
@@ -62,7 +63,7 @@ def test_set_up_load_and_query(spark, tmp_path, command, settings, capsys):
     located = "SELECT state, pincode, ozone FROM air_quality JOIN grid_master USING (cell_id)"
 
     assert command("init") == 0
-    assert command("all", "--day", "2024-06-09", *gazetteer) == 0
+    assert command("all", cells, "--day", "2024-06-09", *gazetteer) == 0
     assert command("--output", tmp_path / "located", "sql", located) == 0
     assert values(spark.read.parquet(str(tmp_path / "located"))) == [("Isle", "007", 1)] * 2
     assert command("report", "response_audit") == 0
