@@ -47,5 +47,5 @@ def national_sub_index(pollutant: str) -> Column:
 
 def leading_name(columns: Sequence[str]) -> Column:
     """The name of the greatest column; the first listed among equals, and null if all are null."""
-    greatest = F.greatest(*columns)
-    return F.coalesce(*[F.when(F.col(name) == greatest, name) for name in columns])
+    position = F.array_position(F.array(*columns), F.greatest(*columns))
+    return F.element_at(F.lit(list(columns)), position.cast("int"))

@@ -76,7 +76,8 @@ def postal_scan(spark: SparkSession, data_dir: str, output_dir: str | None = Non
 def point_in_district(spark: SparkSession, data_dir: str) -> DataFrame:
     """The state and district of every postal place, by its coordinates."""
     gazetteer = Gazetteer.from_tables(Tables(spark, data_dir))
-    places = gazetteer.centroids.select("line_id", "lat", "lon")
+    # One shuffle here spreads crowded towns evenly, and spares the search its own two.
+    places = gazetteer.centroids.select("line_id", "lat", "lon").repartition("line_id")
     return containment.with_area(places, gazetteer.boundaries).drop("lat", "lon")
 
 

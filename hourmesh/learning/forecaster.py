@@ -11,6 +11,8 @@ and both the fit and its backtest are small calculations on the stored sums.
 
 from __future__ import annotations
 
+import json
+import math
 from collections import defaultdict
 from collections.abc import Mapping
 from dataclasses import dataclass
@@ -41,16 +43,16 @@ from hourmesh.storage.table import Table
 
 # The forecast variables with their least and greatest possible values.
 LIMITS = {
-    "temperature_2m": (None, None),
+    "temperature_2m": (-math.inf, math.inf),
     "relative_humidity_2m": (0, 100),
-    "pressure_msl": (0, None),
+    "pressure_msl": (0, math.inf),
     "cloud_cover": (0, 100),
-    "wind_speed_10m": (0, None),
-    "precipitation": (0, None),
-    "pm2_5": (0, None),
-    "pm10": (0, None),
-    "ozone": (0, None),
-    "nitrogen_dioxide": (0, None),
+    "wind_speed_10m": (0, math.inf),
+    "precipitation": (0, math.inf),
+    "pm2_5": (0, math.inf),
+    "pm10": (0, math.inf),
+    "ozone": (0, math.inf),
+    "nitrogen_dioxide": (0, math.inf),
 }
 VARIABLES = tuple(LIMITS)
 MAX_LEAD_DAYS = 7
@@ -152,7 +154,8 @@ class GridForecaster:
             .withColumn("lead_days", F.explode(F.sequence(F.lit(1), F.lit(days_ahead))))
             .withColumn("issue_day", F.lit(issue_day))
             .withColumn("valid_time", plus_hours(F.lit(local_midnight(issue_day)), hour))
-            .withColumns({variable: _predicted(variable, weights) for variable in VARIABLES})
+            .withColumn("predictions", _predictions(weights))
+            .withColumns({variable: _within_limits(variable) for variable in VARIABLES})
         )
         self.forecasts.write(_with_borrowed(own))
         return self.forecasts.read([str(issue_day)])
@@ -241,19 +244,27 @@ def _daily_sums(origins: DataFrame) -> DataFrame:
     )
 
 
-def _predicted(variable: str, weights: Mapping[tuple[str, int], list[float]]) -> Column:
-    """A variable's forecast from its latest state. A lead without a model uses the one before."""
-    by_lead = [[0.0] * len(_PREDICTORS)]
-    for lead in range(1, MAX_LEAD_DAYS + 1):
-        by_lead.append(weights.get((variable, lead), by_lead[-1]))
-    lead = f"least(lead_days + datediff(issue_day, {variable}.local_day), {MAX_LEAD_DAYS})"
-    terms = [
-        f"array({', '.join(f'{weight!r}D' for weight in column)})[{lead}] * {variable}.{name}"
-        for name, column in zip(_PREDICTORS, zip(*by_lead))
-    ]
-    value = F.expr(" + ".join([f"{variable}.value", *terms]))
-    low, high = LIMITS[variable]
-    return F.when(F.isnotnull(variable), F.least(F.greatest(value, F.lit(low)), F.lit(high)))
+def _predictions(weights: Mapping[tuple[str, int], list[float]]) -> Column:
+    """Each variable's forecast from its latest state. A lead without weights uses those before."""
+    table = []
+    for variable in VARIABLES:
+        by_lead = [[0.0] * len(_PREDICTORS)]
+        for lead in range(1, MAX_LEAD_DAYS + 1):
+            by_lead.append(weights.get((variable, lead), by_lead[-1]))
+        table.append(by_lead)
+    all_weights = F.from_json(F.lit(json.dumps(table)), "array<array<array<double>>>")
+
+    def predict(state: Column, position: Column) -> Column:
+        lead = F.col("lead_days") + F.datediff("issue_day", state["local_day"])
+        chosen = all_weights[position][F.least(lead, F.lit(MAX_LEAD_DAYS))]
+        return state["value"] + sum(chosen[n] * state[name] for n, name in enumerate(_PREDICTORS))
+
+    return F.transform(F.array(*VARIABLES), predict)
+
+
+def _within_limits(variable: str) -> Column:
+    value, (low, high) = F.col("predictions")[VARIABLES.index(variable)], LIMITS[variable]
+    return F.when(value < low, low).when(value > high, high).otherwise(value)
 
 
 def _with_borrowed(own: DataFrame) -> DataFrame:

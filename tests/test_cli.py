@@ -9,8 +9,10 @@ import pytest
 from hourmesh.cli import main
 from hourmesh.config import AIR_QUALITY, Bounds, Settings
 from hourmesh.ingest.pulls import Pull
+from hourmesh.schemas import FETCH_RESPONSES
 from hourmesh.sources.tables import Tables
-from tests.builders import NAN, LandingBuilder, postal_line, values
+from hourmesh.streaming.stores import ResponseIntake
+from tests.builders import NAN, LandingBuilder, dimension, postal_line, save, values
 
 CONFIG = """
 lag_days = 1
@@ -36,10 +38,11 @@ def settings(tmp_path):
 
 
 @pytest.fixture
-def command(tmp_path, warehouse, settings):
+def command(spark, tmp_path, warehouse, settings):
     places = ["--data", tmp_path, "--warehouse", warehouse.root]
     places += ["--config", tmp_path / "settings.toml"]
-    return lambda *words: main([str(word) for word in (*places, *words)])
+    zone = "--conf", f"spark.sql.session.timeZone={spark.conf.get('spark.sql.session.timeZone')}"
+    return lambda *words: main([str(word) for word in (*places, *zone, *words)])
 
 
 def test_settings_override_only_what_they_name(settings):
@@ -82,6 +85,17 @@ def test_a_failed_output_fails_the_command(tmp_path, warehouse, command, setting
     ]
 
 
+def test_intake_takes_each_landed_file_once(spark, tmp_path, warehouse, command, settings):
+    air, builder = settings.source("air_quality"), LandingBuilder()
+    builder.add(Pull.forecast(air, date(2024, 6, 9)))
+    builder.save(tmp_path)
+    save(tmp_path / "landing" / "first.parquet", FETCH_RESPONSES, builder.responses)
+    warehouse.grid_master.write(dimension(spark, 1))
+    assert [command("intake", tmp_path / "landing") for _ in range(2)] == [0, 0]
+    store = ResponseIntake(spark, f"{warehouse.root}/intake").store(air)
+    assert (store.latest().number, values(store.read(), "ozone")) == (1, [(1,), (1,)])
+
+
 def test_responses_may_land_as_json_lines(spark, tmp_path):
     response = {"batch_id": 1, "ordinal": 0, "variables": [[0.5, None, NAN]]}
     (tmp_path / "fetch_responses.json").write_text(json.dumps(response))

@@ -65,7 +65,9 @@ def test_salted_lookup_equals_a_plain_join(spark, monkeypatch, how):
     key = "CASE id % 5 WHEN 0 THEN NULL WHEN 1 THEN 7 WHEN 2 THEN 7 ELSE id END AS k"
     rows = spark.range(300, numPartitions=6).selectExpr("id", key)
     names = spark.range(100).selectExpr("int(id) AS k", "string(id) AS name")
-    assert values(joins.lookup(rows, names, ["k"], how)) == values(rows.join(names, "k", how))
+    plain = rows.join(names, "k", how)
+    expected = values(plain, *rows.columns, *plain.columns[2:])
+    assert values(joins.lookup(rows, names, ["k"], how)) == expected
 
 
 def test_lookup_broadcasts_only_what_it_measured_as_small(spark, monkeypatch, capsys):
