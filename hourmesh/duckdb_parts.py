@@ -139,7 +139,10 @@ def area_tests(points: str) -> str:
                bool_or((x2 - x1) * (lat - y1) = (y2 - y1) * (lon - x1)
                        AND lon BETWEEN least(x1, x2) AND greatest(x1, x2)) AS on_ring
         FROM (SELECT DISTINCT lat, lon FROM {points})
-        JOIN {EDGES} ON lat >= least(y1, y2) AND lat <= greatest(y1, y2)
+        JOIN (SELECT *, unnest(generate_series(floor(8 * least(y1, y2))::INT,
+                                               floor(8 * greatest(y1, y2))::INT)) AS band
+              FROM {EDGES}) ON band = floor(8 * lat)
+        WHERE lat BETWEEN least(y1, y2) AND greatest(y1, y2)
         GROUP BY ALL)"""
 
 

@@ -42,7 +42,8 @@ def publish_loads(database: Database, tables: Tables, settings: Settings = DEFAU
     """Upsert the dimension, then every load that keeps the store rules, and report on each load.
 
     The database would refuse the other loads one failed transaction at a time. Spark finds them
-    all beforehand, with their reasons, and never sends their rows.
+    all beforehand, with their reasons, and never sends their rows. A sound load is 'skipped' if a
+    later one was committed before it, because it would overwrite newer rows.
     """
     database.create_tables(settings.sources)
     database.upsert_dimension(tables.grid_master())
@@ -56,7 +57,11 @@ def publish_loads(database: Database, tables: Tables, settings: Settings = DEFAU
 
     verdicts = tables.per_source(publish, settings.sources)
     ledger = database.applied_loads().toDF("source", "load_id", "rows_committed")
-    status = F.when(F.isnull("rows_committed"), "rejected").otherwise("committed")
+    status = (
+        F.when(F.isnotnull("rows_committed"), "committed")
+        .when(F.col("broken_rules") != "", "rejected")
+        .otherwise("skipped")
+    )
     return (
         verdicts.join(ledger, ["source", "load_id"], "left")
         .withColumn("status", status)

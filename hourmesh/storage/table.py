@@ -114,7 +114,10 @@ class Table:
 
     def write(self, rows: DataFrame) -> Version:
         """Replace the partitions that `rows` fall in, or all rows if there are no partitions."""
-        return self._commit(replace(self.latest(), schema=self.schema), rows)
+        base = self.latest()
+        if self.partition is None:
+            base = replace(base, schema=self.schema)
+        return self._commit(base, rows)
 
     def upsert(
         self, rows: DataFrame, partitions: Collection[str] | None = None, size: int | None = None

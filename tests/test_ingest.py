@@ -139,6 +139,15 @@ def test_a_late_load_overwrites_the_store_but_not_the_dataset(spark, warehouse):
     assert values(warehouse.dataset(AIR_QUALITY).read(), "pm10") == [(1,)]
 
 
+def test_a_load_with_fewer_variables_passes_the_rules_and_keeps_the_others(spark, warehouse):
+    warehouse.grid_master.write(dimension(spark, 1))
+    full = loads(spark, [fact(pm10=1.0, ozone=2.0)], AIR_QUALITY)
+    short = loads(spark, [fact(), fact(hour=1, pm10=3.0)], AIR_QUALITY).drop("ozone")
+    for rows in (full, short):
+        load_facts(warehouse, AIR_QUALITY, rows.drop("load_id"), store_rules(AIR_QUALITY))
+    assert values(warehouse.facts(AIR_QUALITY).read(), "pm10", "ozone") == [(None, 2), (3, None)]
+
+
 def test_load_changes_count_keys_not_rows(spark):
     rows = [fact(1), fact(1), fact(2), fact(2, load=2), fact(3, load=2), fact(2, load=5)]
     assert values(load_changes(loads(spark, rows))) == [

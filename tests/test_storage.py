@@ -95,8 +95,10 @@ def test_a_dataset_gains_new_variables_by_name(spark, warehouse):
     ]
 
 
-def test_a_store_gains_new_variables_without_rewriting_other_days(spark, warehouse):
+def test_a_store_gains_variables_and_never_loses_them(spark, warehouse):
     narrow = warehouse.facts(replace(AIR_QUALITY, variables=("pm10",)))
     narrow.write(air(spark, fact(hour=0, pm10=1.0)))
     warehouse.facts(AIR_QUALITY).upsert(air(spark, fact(hour=24, pm10=2.0, ozone=3.0)))
-    assert values(warehouse.sql("SELECT pm10, ozone FROM air_quality")) == [(1, None), (2, 3)]
+    narrow.write(air(spark, fact(hour=48, pm10=4.0)))
+    stored = warehouse.sql("SELECT pm10, ozone FROM air_quality")
+    assert values(stored) == [(1, None), (2, 3), (4, None)]
