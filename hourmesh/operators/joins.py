@@ -52,7 +52,7 @@ def _measured_bytes(table: DataFrame) -> int:
     """The size in memory of a table of numbers, texts and arrays of numbers."""
     parts = [str(8 * (len(table.columns) + 1))]
     for name, kind in table.dtypes:
-        if kind == "string":
+        if kind in ("string", "binary"):
             parts.append(f"greatest(octet_length({name}), 0)")
         elif kind.startswith("array"):
             parts.append(f"greatest(8L * size({name}), 0)")
@@ -78,7 +78,7 @@ def _salted(rows: DataFrame, dimension: DataFrame, on: Sequence[str]) -> list[Da
         return side.select("*", key_hash).join(F.broadcast(hot), "_key_hash", "left")
 
     salts = "coalesce(_salts, 1)"
-    same_types = {name: F.col(name).cast(rows.schema[name].dataType) for name in on}
+    same_types = {name: F.col(name).cast(dict(rows.dtypes)[name]) for name in on}
     left = with_salt_count(rows).selectExpr(
         *rows.columns, f"spark_partition_id() % {salts} AS _salt"
     )
