@@ -57,6 +57,25 @@ def keep_rows(docs: DataFrame, verdicts: DataFrame) -> DataFrame:
     return kept.select("row.*")
 
 
+def labelled_sample(docs: DataFrame, labels: DataFrame, column: str, size: int) -> DataFrame:
+    """The `doc_id`, `text` and `label` of at most `size` labelled documents, chosen by hash.
+
+    Null ids and null labels are left out. Of several labels or texts for an id, the greatest counts.
+    """
+    texts = texts_of(docs)
+    chosen = (
+        labels.select(F.col("doc_id").cast("bigint"), F.col(column).cast("int").alias("label"))
+        .dropna()
+        .groupBy("doc_id")
+        .agg(F.max("label").alias("label"))
+        .join(texts.select("doc_id").distinct(), "doc_id")
+        .orderBy(F.xxhash64("doc_id"))
+        .limit(size)
+    )
+    examples = texts.join(F.broadcast(chosen), "doc_id")
+    return examples.groupBy("doc_id", "label").agg(F.max("text").alias("text"))
+
+
 def staged(rows: DataFrame, label: str) -> DataFrame:
     """Write bulky rows to the shared folder as compressed Parquet, and read them from there."""
     path = scratch_folder(rows.sparkSession, label)

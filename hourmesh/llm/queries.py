@@ -5,19 +5,27 @@ Texts and token ids are returned as digests, so that results are small enough to
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hourmesh.llm.bpe import encode_documents
 from hourmesh.llm.chunk_dedup import find_copies
-from hourmesh.llm.corpus import read_documents
+from hourmesh.llm.corpus import read_documents, read_labels
+from hourmesh.llm.near_duplicates import find_near_duplicates
 from hourmesh.llm.packing import pack_documents
+from hourmesh.llm.pii import find_personal_data, train_pii_tagger
+from hourmesh.llm.pii_examples import made_up_examples
+from hourmesh.llm.pii_patterns import PATTERN_KINDS
+from hourmesh.llm.quality import READABLE, grade_documents, ratings_from_marks, train_quality_model
+from hourmesh.llm.repeats import remove_repeats
 from hourmesh.llm.token_files import read_token_stream, write_token_stream
 from hourmesh.llm.tokens import tokenizer_file
+from hourmesh.llm.toxicity import score_toxicity, train_toxicity_model
 from hourmesh.session import scratch_folder
 
 TOKENIZER = "word_bpe_49k.json"
 END_ID = 1
+TOXIC_FROM = 0.7
 
 
 def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -54,6 +62,64 @@ def bpe_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What is left of each document without the 200-byte strings that occur twice in the corpus."""
+    return remove_repeats(read_documents(spark, data_dir)).select(
+        "doc_id",
+        "n_bytes",
+        "n_removed",
+        F.size("span_starts").cast("bigint").alias("n_spans"),
+        F.sha2("kept", 256).alias("kept_sha256"),
+    )
+
+
+def quality_grades(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's expected grade, its chance of being readable, and whether it is kept."""
+    docs = read_documents(spark, data_dir)
+    model = train_quality_model(docs, ratings_from_marks(read_labels(spark, data_dir)))
+    grades = grade_documents(docs, model, READABLE)
+    return grades.withColumn("kept", F.col("tail_probability") >= 0.5)
+
+
+def personal_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's pattern matches, counted and digested, and all spans as `kind:start:end`."""
+    docs = read_documents(spark, data_dir)
+    found = find_personal_data(docs, train_pii_tagger(made_up_examples(docs)))
+    by_kind = {kind: F.expr(f"filter(pattern_spans, s -> s.kind = '{kind}')") for kind in PATTERN_KINDS}
+    matched = F.concat(*by_kind.values())
+
+    def listed(spans: Column) -> Column:
+        items = F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"]))
+        return F.array_join(items, ",")
+
+    return found.select(
+        "doc_id",
+        *(F.size(spans).cast("bigint").alias(f"n_{kind}") for kind, spans in by_kind.items()),
+        F.sha2(listed(matched), 256).alias("base_sha256"),
+        listed(F.concat(matched, F.sort_array("added_spans"))).alias("spans"),
+    )
+
+
+def near_duplicate_classes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's class and number of links, at a Jaccard similarity of 0.8 on five words."""
+    return find_near_duplicates(read_documents(spark, data_dir)).drop("text_key")
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's toxicity and evidence. A third of the ids is held out from the labels."""
+    docs = read_documents(spark, data_dir)
+    held_out = F.expr("crc32(CAST(doc_id AS string)) % 3 <=> 1")
+    model = train_toxicity_model(docs, read_labels(spark, data_dir).where(~held_out))
+    return score_toxicity(docs, model).select(
+        "doc_id",
+        held_out.alias("held_out"),
+        "score",
+        (F.col("score") >= TOXIC_FROM).cast("int").alias("predicted"),
+        F.array_join("terms", " ").alias("terms"),
+        F.to_json("evidence").alias("evidence"),
+    )
+
+
 def exact_copies(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document with its group of equal texts, and whether it is the one that stays."""
     return find_copies(read_documents(spark, data_dir)).drop("text_key")

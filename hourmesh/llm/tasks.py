@@ -59,6 +59,15 @@ def map_texts(
     return map_partitions(rows, run, StructType(fields))
 
 
+def rewrite_rows(docs: DataFrame, work: Callable[[pa.RecordBatch], pa.RecordBatch]) -> DataFrame:
+    """Filter or change documents in bounded batches that keep their schema, without a shuffle."""
+    _ship_package(docs.sparkSession)
+    # Only `text` keeps its name on the way, as Arrow maps fail on names that need quoting.
+    plain = docs.toDF(*("text" if c.lower() == "text" else f"c{n}" for n, c in enumerate(docs.columns)))
+    done = plain.mapInArrow(lambda rows: map(work, bounded(rows, "text", BATCH_BYTES)), plain.schema)
+    return done.toDF(*docs.columns)
+
+
 def bounded(batches: Iterable[pa.RecordBatch], column: str, size: int) -> Iterator[pa.RecordBatch]:
     """Cut batches so that each holds at most `size` bytes or elements of a column, plus one row."""
     for batch in batches:

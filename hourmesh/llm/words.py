@@ -11,11 +11,12 @@ import pyarrow.compute as pc
 
 from hourmesh.llm.arrays import as_binary, bounds_of, flatten, hash_items
 
-# In a shape, X stands for capitals, 9 for digits, and x for small letters and all of non-ASCII.
+# In a shape, X stands for capitals, x for small letters, 9 for digits and u for all beyond ASCII.
 _SHAPE_OF_BYTE = np.arange(256, dtype=np.uint8)
 _SHAPE_OF_BYTE[list(string.ascii_uppercase.encode())] = ord("X")
-_SHAPE_OF_BYTE[[*string.ascii_lowercase.encode(), *range(128, 256)]] = ord("x")
+_SHAPE_OF_BYTE[list(string.ascii_lowercase.encode())] = ord("x")
 _SHAPE_OF_BYTE[list(string.digits.encode())] = ord("9")
+_SHAPE_OF_BYTE[128:] = ord("u")
 
 
 @dataclass(frozen=True)
