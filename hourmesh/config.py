@@ -4,16 +4,18 @@ from __future__ import annotations
 
 import tomllib
 from dataclasses import dataclass, replace
-from datetime import date, timedelta, timezone
+from datetime import date
 from pathlib import Path
 from typing import NamedTuple
+from zoneinfo import ZoneInfo
 
 HISTORICAL = "historical"
 FORECAST = "forecast"
 DATA_TYPES = (HISTORICAL, FORECAST)
 
-# Request windows and daily reports use local days, so stored hours sit at :30 UTC.
-LOCAL_TIME = timezone(timedelta(hours=5, minutes=30))
+# Request windows and daily reports use local days. A session may name another zone than this.
+TIME_ZONE = "Asia/Kolkata"
+TIME_ZONE_SETTING = "spark.hourmesh.timeZone"
 
 CELLS_PER_REQUEST = 50
 
@@ -78,6 +80,7 @@ class Source:
     history_host: str
     forecast_host: str
     loads_table: str
+    archive_table: str
     forecast_days: int = 7
     max_forecast_days: int | None = None
 
@@ -102,6 +105,7 @@ WEATHER = Source(
     history_host="archive",
     forecast_host="forecast",
     loads_table="weather_loads",
+    archive_table="weather_archive",
 )
 AIR_QUALITY = Source(
     name="air_quality",
@@ -118,6 +122,7 @@ AIR_QUALITY = Source(
     history_host="air",
     forecast_host="air",
     loads_table="air_loads",
+    archive_table="air_archive",
     max_forecast_days=7,
 )
 SOURCES = (WEATHER, AIR_QUALITY)
@@ -156,8 +161,10 @@ class Settings:
     lag_days: int = 5
     trailing_days: int = 3
     cells_per_request: int = CELLS_PER_REQUEST
+    time_zone: str = TIME_ZONE
 
     def __post_init__(self) -> None:
+        ZoneInfo(self.time_zone)
         for name, least in (("lag_days", 0), ("trailing_days", 1), ("cells_per_request", 1)):
             if getattr(self, name) < least:
                 raise ValueError(f"{name} must be at least {least}")

@@ -1,41 +1,58 @@
-"""Local days and hours, by epoch arithmetic, so that the session's time zone has no say."""
+"""Local days and hours, in the zone that `spark.hourmesh.timeZone` names.
+
+Spark's own session time zone and that of the machine have no say.
+"""
 
 from __future__ import annotations
 
-from datetime import date, datetime, time
+from datetime import UTC, date, datetime, time
+from zoneinfo import ZoneInfo
 
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
-from hourmesh.config import LOCAL_TIME
+from hourmesh.config import TIME_ZONE, TIME_ZONE_SETTING
 
 SECOND_US = 1_000_000
 HOUR_US = 3_600 * SECOND_US
-_OFFSET_SECONDS = int(LOCAL_TIME.utcoffset(None).total_seconds())
 
 
-def local_day(instant: Column | str = "valid_time") -> Column:
+def local_zone() -> str:
+    return SparkSession.active().conf.get(TIME_ZONE_SETTING, TIME_ZONE)
+
+
+def local_day(instant: Column | str = "valid_time", zone: str | None = None) -> Column:
     """The local calendar day of an instant."""
-    days = F.floor((F.unix_seconds(instant) + _OFFSET_SECONDS) / 86_400)
+    days = F.floor(_clock_seconds(instant, zone) / 86_400)
     return F.date_from_unix_date(days.cast("int")).alias("local_day")
 
 
-def local_hour(instant: Column | str = "valid_time") -> Column:
+def local_hour(instant: Column | str = "valid_time", zone: str | None = None) -> Column:
     """The local hour of day, 0..23."""
-    hours = F.floor((F.unix_seconds(instant) + _OFFSET_SECONDS) / 3_600)
+    hours = F.floor(_clock_seconds(instant, zone) / 3_600)
     return F.pmod(hours, F.lit(24)).cast("int").alias("local_hour")
 
 
+def local_midnight(day: date, zone: str | None = None) -> datetime:
+    """The instant at which a local day begins."""
+    return datetime.combine(day, time.min, ZoneInfo(zone or local_zone())).astimezone(UTC)
+
+
+def day_start(day: Column, zone: Column | str | None = None) -> Column:
+    """The instant at which each local day of a column begins."""
+    midnight = F.timestamp_seconds(F.unix_date(day).cast("bigint") * 86_400)
+    return F.to_utc_timestamp(midnight, local_zone() if zone is None else zone)
+
+
 def plus_hours(instant: Column | str, hours: Column | int) -> Column:
     """The instant moved by elapsed hours."""
     return F.timestamp_micros(F.unix_micros(instant) + F.lit(HOUR_US) * hours)
 
 
-def local_midnight(day: date) -> datetime:
-    """The instant at which a local day begins."""
-    return datetime.combine(day, time.min, LOCAL_TIME)
-
-
 def inclusive_days(start: Column | str, end: Column | str) -> Column:
     """The number of days from `start` to `end`, counting both."""
     return F.datediff(end, start) + 1
+
+
+def _clock_seconds(instant: Column | str, zone: str | None) -> Column:
+    return F.unix_seconds(F.from_utc_timestamp(instant, zone or local_zone()))

@@ -39,7 +39,8 @@ def build_session(master: str | None = None, conf: Mapping[str, str] | None = No
 
 
 def runs_on_one_machine(spark: SparkSession) -> bool:
-    return spark.sparkContext.master.startswith("local")
+    """Whether all tasks run inside this process. Under `local-cluster` they do not."""
+    return spark.sparkContext.master.partition("[")[0] == "local"
 
 
 def shared_folder(spark: SparkSession) -> str:

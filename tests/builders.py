@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Iterable, Sequence
-from datetime import UTC, date, datetime, timedelta
+from datetime import date, datetime, timedelta
 from pathlib import Path
 
 import pyarrow as pa
@@ -13,7 +13,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from hourmesh import schemas
-from hourmesh.config import WEATHER, Source
+from hourmesh.config import TIME_ZONE, WEATHER, Source
 from hourmesh.functions.local_time import local_midnight
 from hourmesh.geo.boundaries import Boundaries
 from hourmesh.ingest.pulls import Pull
@@ -25,7 +25,7 @@ DAY = date(2024, 6, 1)
 
 def at(hours: float, day: date = DAY) -> datetime:
     """The instant so many hours after a local midnight."""
-    return (local_midnight(day) + timedelta(hours=hours)).astimezone(UTC)
+    return local_midnight(day, TIME_ZONE) + timedelta(hours=hours)
 
 
 def arrow(schema: StructType, rows: Iterable[dict | tuple]) -> pa.Table:
