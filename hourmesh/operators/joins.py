@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,6 +12,9 @@ from hourmesh.session import materialize
 
 BROADCAST_BYTES = 64 * 1024 * 1024
 
+# A DataFrame's files are fixed when it is made, so one that serves many loads is measured once.
+_sizes: WeakKeyDictionary[DataFrame, int] = WeakKeyDictionary()
+
 
 def fits_broadcast(spark: SparkSession, size_bytes: int) -> bool:
     """Whether so much data may go to every executor. Never, if the session has broadcasts off."""
@@ -34,7 +38,9 @@ def lookup(
     """
     if how not in ("inner", "left", "left_semi", "left_anti"):
         raise ValueError(f"a lookup cannot be a {how} join")
-    if fits_broadcast(rows.sparkSession, _measured_bytes(dimension)):
+    if dimension not in _sizes:
+        _sizes[dimension] = _measured_bytes(dimension)
+    if fits_broadcast(rows.sparkSession, _sizes[dimension]):
         return _join(rows, F.broadcast(dimension), on, how, condition)
     return _join(*_salted(rows, dimension, on), [*on, "_salt"], how, condition).drop("_salt")
 
@@ -49,13 +55,15 @@ def _join(
 
 
 def _measured_bytes(table: DataFrame) -> int:
-    """The size in memory of a table of numbers, texts and arrays of numbers."""
+    """The size in memory of a table of numbers, texts, arrays of numbers and small structs."""
     parts = [str(8 * (len(table.columns) + 1))]
     for name, kind in table.dtypes:
         if kind in ("string", "binary"):
             parts.append(f"greatest(octet_length({name}), 0)")
         elif kind.startswith("array"):
             parts.append(f"greatest(8L * size({name}), 0)")
+        elif kind.startswith("struct"):
+            parts.append(f"greatest(2L * octet_length(to_json({name})), 0)")
     return table.selectExpr(f"sum({' + '.join(parts)})").first()[0] or 0
 
 

@@ -72,3 +72,16 @@ def consecutive_ranges(rows: DataFrame, column: str, parts: int) -> list[Column]
     ends = sorted({*cuts, last}) if cuts else []
     above = [F.lit(True), *(F.col(column) > end for end in ends)]
     return [low & (F.col(column) <= end) for low, end in zip(above, ends)]
+
+
+def range_number(value: Column, starts: Sequence[int]) -> Column:
+    """The place of the last of the rising `starts` at or below a value, or 0; a binary search."""
+    if len(starts) < 2:
+        return F.lit(0).cast("int")
+    known = F.expr(f"array({', '.join(f'{start}L' for start in starts)})")
+    steps = F.lit([1 << bit for bit in reversed(range(len(starts).bit_length()))])
+    return F.aggregate(
+        steps,
+        F.lit(0),
+        lambda at, step: F.when(F.get(known, at + step) <= value, at + step).otherwise(at),
+    )

@@ -7,6 +7,10 @@ import uuid
 from pyspark.sql import SparkSession
 
 
+def numbered_name(number: int) -> str:
+    return f"{number:010d}.json"
+
+
 class Folder:
     def __init__(self, spark: SparkSession, path: str) -> None:
         self.path = path
@@ -16,10 +20,23 @@ class Folder:
     def _file(self, name: str):
         return self._path_of(self.path, name)
 
-    def last(self, pattern: str) -> str | None:
-        """The greatest name that matches a glob pattern, if any does."""
-        found = self._fs.globStatus(self._file(pattern))
-        return found[len(found) - 1].getPath().getName() if found else None
+    def exists(self, name: str) -> bool:
+        return self._fs.exists(self._file(name))
+
+    def size(self, name: str) -> int:
+        """The bytes in a file, or below a folder."""
+        return self._fs.getContentSummary(self._file(name)).getLength()
+
+    def last_number(self) -> int:
+        """The last of the files numbered 1, 2, 3 and so on, or 0. Found by halving, not listing."""
+        present, absent = 0, 1
+        while self.exists(numbered_name(absent)):
+            present, absent = absent, 2 * absent
+        while absent - present > 1:
+            middle = (present + absent) // 2
+            is_there = self.exists(numbered_name(middle))
+            present, absent = (middle, absent) if is_there else (present, middle)
+        return present
 
     def names(self, pattern: str) -> list[str]:
         """The sorted names that match a glob pattern."""

@@ -3,8 +3,6 @@
 from __future__ import annotations
 
 import json
-import logging
-import time
 from dataclasses import asdict, dataclass
 from datetime import UTC, date, datetime
 
@@ -12,9 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from hourmesh.functions.classes import ERROR_LENGTH
 from hourmesh.schemas import RUN_LOG
-from hourmesh.storage.files import Folder
-
-logger = logging.getLogger(__name__)
+from hourmesh.storage.files import Folder, numbered_name
 
 
 @dataclass(frozen=True)
@@ -30,6 +26,11 @@ class LogEntry:
     error: str | None
     started_at: datetime
 
+    def as_record(self) -> dict:
+        """The columns of the log, except its run id, for an entry that is finished now."""
+        error = self.error and self.error[:ERROR_LENGTH]
+        return asdict(self) | {"error": error, "finished_at": datetime.now(UTC)}
+
 
 @dataclass(frozen=True)
 class RunLog:
@@ -41,30 +42,17 @@ class RunLog:
     def create(self) -> None:
         """Make an empty log that other tools can already read, unless there is one."""
         folder = Folder(self.spark, self.path)
-        if folder.last("*.json") is None:
-            folder.publish(_file_name(0), "")
+        if not folder.exists(numbered_name(0)):
+            folder.publish(numbered_name(0), "")
 
     def append(self, entry: LogEntry) -> None:
-        """Add an entry with the next run id. A failure is reported but never stops the run."""
-        try:
-            folder = Folder(self.spark, self.path)
-            previous = int((folder.last("*.json") or "0").removesuffix(".json"))
-            run_id = max(previous + 1, time.time_ns() // 1_000)
-            record = asdict(entry) | {
-                "run_id": run_id,
-                "error": entry.error and entry.error[:ERROR_LENGTH],
-                "finished_at": datetime.now(UTC),
-            }
-            text = json.dumps(record, default=lambda moment: moment.isoformat())
-            folder.publish(_file_name(run_id), text + "\n")
-        except Exception:
-            logger.warning("could not write to the run log at %s", self.path, exc_info=True)
+        """Add an entry with the next run id."""
+        folder = Folder(self.spark, self.path)
+        record = entry.as_record() | {"run_id": folder.last_number() + 1}
+        text = json.dumps(record, default=lambda moment: moment.isoformat())
+        folder.publish(numbered_name(record["run_id"]), text + "\n")
 
     def read(self) -> DataFrame:
-        if Folder(self.spark, self.path).last("*.json") is None:
+        if Folder(self.spark, self.path).last_number() == 0:
             return self.spark.createDataFrame([], RUN_LOG)
         return self.spark.read.json(self.path, RUN_LOG)
-
-
-def _file_name(run_id: int) -> str:
-    return f"{run_id:019d}.json"

@@ -3,11 +3,11 @@
 Spark cannot replace files atomically, so each write goes to a new folder and then publishes one
 small record that names the folders making up the table::
 
-    <table>/v3-1f0c9e2a/part=2024-06-08/part-*.parquet
+    <table>/version=3-1f0c9e2a/part=forecast_2024-06-08~min~max/part-*.parquet
     <table>/_versions/0000000003.json
 
 Readers follow the latest record. A job that dies before publishing leaves the table as it was,
-and a merge rewrites only the partitions that its rows fall in. Nothing is ever deleted:
+and a merge rewrites only the parts that its rows fall in. Nothing is ever deleted:
 `unused_folders` lists what a retention policy may remove. A table takes one writer at a time.
 """
 
@@ -19,16 +19,17 @@ import uuid
 from collections.abc import Callable, Collection, Sequence
 from dataclasses import dataclass, field, replace
 
-from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StringType, StructType
 
 from hourmesh.operators import merge
-from hourmesh.schemas import LINEAGE_COLUMNS
-from hourmesh.storage.files import Folder
+from hourmesh.schemas import LINEAGE_COLUMNS, extended
+from hourmesh.storage.files import Folder, numbered_name
+from hourmesh.storage.zones import Part, overlapping, part_name
 
 _PART = "part"
-_WHOLE_TABLE = ""
+_WHOLE_TABLE = "all"
 
 # Standard CSV that reads back equal: padding, quotes and line breaks survive, and a null marker
 # that never occurs keeps the quoted empty string apart from the empty field, which is null.
@@ -44,32 +45,34 @@ _WRITE_OPTIONS = {
 }
 _READ_OPTIONS = {
     "parquet": {},
-    "csv": {
-        "header": True,
-        "escape": '"',
-        "multiLine": True,
-        "lineSep": "\n",
-        "nullValue": "\0",
-        "mode": "FAILFAST",
-    },
+    "csv": {"header": True, "escape": '"', "lineSep": "\n", "nullValue": "\0", "mode": "FAILFAST"},
 }
 
 
 @dataclass(frozen=True)
 class Version:
-    """One state of a table. Number 0 is the empty table before anything was published."""
+    """One state of a table. Number 0 is the empty table before anything was published.
+
+    CSV files can be split between tasks unless a text in them `has_line_breaks`.
+    """
 
     number: int
     schema: StructType
     folders: dict[str, str] = field(default_factory=dict)
     rules: tuple[str, ...] = ()
+    cuts: tuple[int, ...] = ()
+    time_zone: str | None = None
+    has_line_breaks: bool = False
 
 
 @dataclass(frozen=True, eq=False)
 class Table:
     """A table at `path` with one row per `key`, split by the expression `partition`, if any.
 
-    Partitioned tables are sorted by key within each file, and CSV tables from first to last row.
+    With `zone_bytes`, partitions are also split into zones of the first key column, which are cut
+    finer whenever a merge meets a part above that size. If `partition` depends on a `time_zone`,
+    writes under another one are refused. Split tables are sorted by key within each file, and CSV
+    tables from first to last row.
     """
 
     spark: SparkSession
@@ -78,18 +81,20 @@ class Table:
     key: Sequence[str] = ()
     partition: Column | None = None
     file_format: str = "parquet"
+    zone_bytes: int | None = None
+    time_zone: str | None = None
 
     def latest(self) -> Version:
         records = self._records()
-        name = records.last("*.json")
-        if name is None:
+        number = records.last_number()
+        if number == 0:
             return Version(0, self.schema)
-        record = json.loads(records.read(name))
-        schema = StructType.fromJson(record["schema"])
-        return Version(record["number"], schema, record["folders"], tuple(record["rules"]))
+        record = json.loads(records.read(numbered_name(number)))
+        lists = {name: tuple(value) for name, value in record.items() if isinstance(value, list)}
+        return Version(**record | lists | {"schema": StructType.fromJson(record["schema"])})
 
     def exists(self) -> bool:
-        return self.latest().number > 0
+        return self._records().last_number() > 0
 
     def create(self) -> None:
         """Publish an empty first version, unless the table exists."""
@@ -102,22 +107,21 @@ class Table:
     ) -> DataFrame:
         """The rows of a version, by default the latest. An absent table reads as empty."""
         version = version or self.latest()
-        paths = [
-            f"{self.path}/{folder}"
-            for partition, folder in version.folders.items()
-            if partitions is None or partition in partitions
-        ]
-        if not paths:
-            return self.spark.createDataFrame([], version.schema).where("false")
-        reader = self.spark.read.format(self.file_format).schema(version.schema)
-        return reader.load(paths, recursiveFileLookup=True, **_READ_OPTIONS[self.file_format])
+        names = overlapping(version.folders, partitions)
+        return self._load(version, names, version.schema, recursiveFileLookup=True)
+
+    def read_with_parts(self) -> DataFrame:
+        """A split table's rows with the name of their `part`. Filters on it skip whole files."""
+        version = self.latest()
+        schema = extended(version.schema, version=StringType(), part=StringType())
+        return self._load(version, version.folders, schema, basePath=self.path).drop("version")
 
     def write(self, rows: DataFrame) -> Version:
         """Replace the partitions that `rows` fall in, or all rows if there are no partitions."""
         base = self.latest()
         if self.partition is None:
-            base = replace(base, schema=self.schema)
-        return self._commit(base, rows)
+            return self._commit(replace(base, schema=self.schema), rows, base.folders)
+        return self._commit(base, rows, replaced=None)
 
     def upsert(
         self, rows: DataFrame, partitions: Collection[str] | None = None, size: int | None = None
@@ -126,19 +130,34 @@ class Table:
 
         If the `partitions` that the rows fall in and their number are known, that saves work.
         """
-        return self._merge(rows, partitions, lambda old: merge.overwrite(old, rows, self.key, size))
+        return self.merge(rows, lambda old: merge.overwrite(old, rows, self.key, size), partitions)
 
     def upsert_ranked(
         self, rows: DataFrame, *order: Column, partitions: Collection[str] | None = None
     ) -> Version:
         """Merge rows so that each key keeps its first row in `order` (`merge.keep_first`)."""
-        return self._merge(
-            rows, partitions, lambda old: merge.keep_first(old, rows, self.key, *order)
+        return self.merge(
+            rows, lambda old: merge.keep_first(old, rows, self.key, *order), partitions
         )
 
+    def merge(
+        self,
+        rows: DataFrame,
+        merged_with: Callable[[DataFrame], DataFrame],
+        partitions: Collection[str] | None = None,
+    ) -> Version:
+        """Rewrite the parts that `rows` fall in as what `merged_with` makes of their rows."""
+        base = self.latest()
+        if self._is_split and partitions is None and base.folders:
+            partitions = self.partitions_of(rows)
+        touched = overlapping(base.folders, partitions)
+        stored = _shaped(self.read(touched, base), self._widened(base.schema))
+        base = replace(base, cuts=self._finer_cuts(base, touched))
+        return self._commit(base, merged_with(stored), touched, len(partitions or ()))
+
     def partition_set(self) -> Column:
-        """Aggregate: the names of the partitions that some rows fall in."""
-        return F.collect_set(self.partition).cast("array<string>")
+        """Aggregate: the names of the parts that some rows fall in."""
+        return F.collect_set(self._part_of_row(self.latest()))
 
     def partitions_of(self, rows: DataFrame) -> list[str]:
         return rows.agg(self.partition_set()).first()[0]
@@ -151,27 +170,48 @@ class Table:
 
     def unused_folders(self) -> list[str]:
         """Data folders outside the latest version: superseded, or left by a failed write."""
-        written = Folder(self.spark, self.path).names("v*-*")
-        if self.partition is not None:
+        written = Folder(self.spark, self.path).names("version=*")
+        if self._is_split:
             written = [path for name in written for path in self._folders_in(name).values()]
         unused = set(written) - set(self.latest().folders.values())
         return [f"{self.path}/{folder}" for folder in sorted(unused)]
 
+    @property
+    def _is_split(self) -> bool:
+        return self.partition is not None or self.zone_bytes is not None
+
     def _records(self) -> Folder:
         return Folder(self.spark, f"{self.path}/_versions")
 
-    def _merge(
-        self,
-        rows: DataFrame,
-        partitions: Collection[str] | None,
-        merged_with: Callable[[DataFrame], DataFrame],
-    ) -> Version:
-        """Rewrite the partitions that `rows` fall in as what `merged_with` makes of their rows."""
-        base = self.latest()
-        if self.partition is not None and partitions is None and base.folders:
-            partitions = self.partitions_of(rows)
-        stored = _shaped(self.read(partitions, base), self._widened(base.schema))
-        return self._commit(base, merged_with(stored), partitions)
+    def _load(
+        self, version: Version, names: Collection[str], schema: StructType, **options
+    ) -> DataFrame:
+        if not names:
+            return self.spark.createDataFrame([], schema).where("false")
+        options |= _READ_OPTIONS[self.file_format] | {"multiLine": version.has_line_breaks}
+        paths = [f"{self.path}/{version.folders[name]}" for name in names]
+        return self.spark.read.load(paths, self.file_format, schema, **options)
+
+    def _part_of_row(self, version: Version) -> Column:
+        partition = F.lit(_WHOLE_TABLE) if self.partition is None else self.partition.cast("string")
+        if self.zone_bytes is None:
+            return partition
+        return part_name(partition, F.col(self.key[0]), version.cuts)
+
+    def _finer_cuts(self, base: Version, touched: Collection[str]) -> tuple[int, ...]:
+        """The cuts, with more that leave each zone's largest touched part about half full."""
+        if self.zone_bytes is None:
+            return base.cuts
+        folder = Folder(self.spark, self.path)
+        sizes = sorted((folder.size(base.folders[name]), name) for name in touched)
+        full = {Part.named(name).low: (name, n) for n, name in sizes if n > self.zone_bytes}
+        if not full:
+            return base.cuts
+        names, sizes = zip(*full.values())
+        pieces = math.ceil(2 * sum(sizes) / self.zone_bytes)
+        shares = [n / pieces for n in range(1, pieces)]
+        found = self.read(names, base).approxQuantile(self.key[0], shares, 0.1 / pieces)
+        return tuple(sorted({*base.cuts, *(int(cut) for cut in found if abs(cut) < 2**63)}))
 
     def _widened(self, stored: StructType) -> StructType:
         """The stored columns and any that the table has gained since, lineage staying last."""
@@ -180,31 +220,55 @@ class Table:
             return stored
         return StructType(sorted([*stored, *gained], key=lambda c: c.name in LINEAGE_COLUMNS))
 
-    def _writer(self, rows: DataFrame, partitions: Collection[str] | None) -> DataFrameWriter:
-        if self.partition is None:
-            is_ordered = self.key and self.file_format == "csv"
-            return (rows.orderBy(*self.key) if is_ordered else rows).write
-        rows = rows.withColumn(_PART, self.partition)
-        if self.key:
-            # Rebalancing splits large partitions and packs small ones together. Where there are
-            # fewer partitions than cores, each is also dealt into lanes so that all cores write.
+    def _distributed(self, rows: DataFrame, part_count: int) -> DataFrame:
+        if self.key and self.file_format == "csv":
+            return rows.repartitionByRange(*self.key)
+        if self.key and self._is_split:
+            # Rebalancing splits large parts and packs small ones together. Where there are fewer
+            # parts than cores, each is also dealt into lanes so that all cores write.
             cores = self.spark.sparkContext.defaultParallelism
-            lanes = math.ceil(cores / len(partitions)) if partitions else 1
+            lanes = math.ceil(cores / part_count) if part_count else 1
             rows = rows.withColumn("_lane", F.expr(f"pmod(hash({self.key[0]}), {lanes})"))
-            rows = rows.hint("rebalance", _PART, "_lane").drop("_lane")
-        return rows.sortWithinPartitions(_PART, *self.key).write.partitionBy(_PART)
+            return rows.hint("rebalance", _PART, "_lane").drop("_lane")
+        return rows
+
+    def _save(self, rows: DataFrame, name: str) -> bool:
+        """Write the files of one version, and tell whether they are CSV with line breaks."""
+        texts = [column for column, kind in rows.dtypes if kind == "string"]
+        breaks = Observation() if self.file_format == "csv" and texts else None
+        if breaks:
+            text = F.concat_ws("", *texts)
+            has_break = text.contains("\n") | text.contains("\r")
+            rows = rows.observe(breaks, F.count_if(has_break).alias("rows"))
+        by_part = [_PART] * self._is_split
+        if by_part or self.key:
+            rows = rows.sortWithinPartitions(*by_part, *self.key)
+        options = _WRITE_OPTIONS[self.file_format]
+        rows.write.save(f"{self.path}/{name}", self.file_format, partitionBy=by_part, **options)
+        return bool(breaks and breaks.get["rows"])
 
     def _commit(
-        self, base: Version, rows: DataFrame, partitions: Collection[str] | None = None
+        self, base: Version, rows: DataFrame, replaced: Collection[str] | None, part_count: int = 0
     ) -> Version:
+        """Publish `rows` in place of the `replaced` parts, or else of their own partitions."""
+        if base.folders and base.time_zone != self.time_zone:
+            raise ValueError(f"{self.path} has the days of {base.time_zone}, not {self.time_zone}")
         schema = self._widened(base.schema)
-        writer = self._writer(_shaped(rows, schema), partitions)
-        name = f"v{base.number + 1}-{uuid.uuid4().hex[:8]}"
-        writer.save(f"{self.path}/{name}", self.file_format, **_WRITE_OPTIONS[self.file_format])
-        written = {_WHOLE_TABLE: name} if self.partition is None else self._folders_in(name)
-        if base.number and not written:
+        name = f"version={base.number + 1}-{uuid.uuid4().hex[:8]}"
+        rows = _shaped(rows, schema)
+        if self._is_split:
+            rows = rows.withColumn(_PART, self._part_of_row(base))
+        has_line_breaks = self._save(self._distributed(rows, part_count), name)
+        written = self._folders_in(name) if self._is_split else {_WHOLE_TABLE: name}
+        if replaced is None:
+            replaced = overlapping(base.folders, {Part.named(part).partition for part in written})
+        if base.number and not (written or replaced):
             return base
-        return self._publish(replace(base, schema=schema, folders=base.folders | written))
+        kept = {part: base.folders[part] for part in base.folders.keys() - replaced}
+        folders = dict(sorted((kept | written).items(), key=lambda item: Part.named(item[0])))
+        has_line_breaks |= base.has_line_breaks and bool(kept)
+        layout = {"time_zone": self.time_zone, "has_line_breaks": has_line_breaks}
+        return self._publish(replace(base, schema=schema, folders=folders, **layout))
 
     def _folders_in(self, name: str) -> dict[str, str]:
         found = Folder(self.spark, f"{self.path}/{name}").names(f"{_PART}=*")
@@ -213,7 +277,7 @@ class Table:
     def _publish(self, changed: Version) -> Version:
         version = replace(changed, number=changed.number + 1)
         record = vars(version) | {"schema": version.schema.jsonValue()}
-        self._records().publish(f"{version.number:010d}.json", json.dumps(record))
+        self._records().publish(numbered_name(version.number), json.dumps(record))
         return version
 
 

@@ -4,34 +4,48 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import dataclass
-from datetime import date
+from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import DataType
+from pyspark.sql import functions as F
+from pyspark.sql.types import DataType, StructType
 
-from hourmesh.config import SOURCES, Source
-from hourmesh.functions.local_time import local_day
+from hourmesh.config import DATA_TYPES, SOURCES, Source
+from hourmesh.functions.local_time import local_day, local_zone
 from hourmesh.schemas import FACT_KEY, GRID_MASTER, csv_schema, extended, fact_schema
 from hourmesh.session import scratch_folder
 from hourmesh.storage.run_log import RunLog
 from hourmesh.storage.table import Table
 
 CSV_KEY = ("cell_id", "time", "data_type")
+ZONE_BYTES_SETTING = "spark.hourmesh.zoneBytes"
+# Unchecked rows may spell their data type in any way. They share the partitions of this name.
+_OTHER_TYPES = "other"
 
 
-def fact_table(spark: SparkSession, path: str, source: Source, **extra: DataType) -> Table:
-    """A Parquet fact store split by local day, so that a load rewrites only its own window.
+def zone_bytes(spark: SparkSession) -> int:
+    """The size above which a part of a table is split, and so what a small merge may rewrite."""
+    return int(spark.conf.get(ZONE_BYTES_SETTING, str(64 << 20)))
+
+
+def hourly_table(
+    spark: SparkSession, path: str, schema: StructType, key: Sequence[str] = FACT_KEY
+) -> Table:
+    """A table split by data type, local day and zone of cells, as loads are."""
+    kind = F.when(F.col("data_type").isin(*DATA_TYPES), F.col("data_type")).otherwise(_OTHER_TYPES)
+    partition = F.concat_ws("_", kind, local_day())
+    return Table(spark, path, schema, key, partition, "parquet", zone_bytes(spark), local_zone())
 
-    `extra` columns hold what a job ranks competing rows by, such as the load they came in.
-    """
-    schema = extended(fact_schema(source.variables), **extra)
-    return Table(spark, path, schema, FACT_KEY, local_day())
+
+def fact_table(spark: SparkSession, path: str, source: Source, **extra: DataType) -> Table:
+    """A fact store. `extra` columns hold what competing rows are ranked by, such as their load."""
+    return hourly_table(spark, path, extended(fact_schema(source.variables), **extra))
 
 
 def csv_dataset(spark: SparkSession, path: str, source: Source, **extra: DataType) -> Table:
-    """An accumulating CSV dataset ordered by cell and hour. Each merge rewrites all of it."""
+    """An accumulating CSV dataset ordered by cell and hour, and merged by zone of cells."""
     schema = extended(csv_schema(source.variables), **extra)
-    return Table(spark, path, schema, CSV_KEY, file_format="csv")
+    return Table(spark, path, schema, CSV_KEY, file_format="csv", zone_bytes=zone_bytes(spark))
 
 
 def to_csv_names(rows: DataFrame) -> DataFrame:
@@ -58,10 +72,18 @@ class Warehouse:
 
     def facts_between(self, source: Source, first: date, last: date) -> DataFrame:
         """The stored rows of a range of local days. Other days' files are not even listed."""
-        table = self.facts(source)
-        version = table.latest()
-        days = {day for day in version.folders if first <= date.fromisoformat(day) <= last}
-        return table.read(days, version)
+        days = [first + timedelta(n) for n in range((last - first).days + 1)]
+        kinds = (*DATA_TYPES, _OTHER_TYPES)
+        return self.facts(source).read([f"{kind}_{day}" for kind in kinds for day in days])
+
+    def facts_by_day(self, source: Source) -> DataFrame:
+        """The stored rows and their `local_day`. Filters on it and on `data_type` skip files."""
+        kind, day = (F.split("part", "[_~]")[n] for n in (0, 1))
+        rows = self.facts(source).read_with_parts().withColumn("local_day", day.try_cast("date"))
+        regular = rows.where(kind != _OTHER_TYPES).withColumn("data_type", kind)
+        if not any(part.startswith(_OTHER_TYPES) for part in self.facts(source).latest().folders):
+            return regular.drop("part")
+        return regular.union(rows.where(kind == _OTHER_TYPES)).drop("part")
 
     def dataset(self, source: Source) -> Table:
         return csv_dataset(self.spark, f"{self.root}/datasets/{source.name}", source)
@@ -94,9 +116,14 @@ class Warehouse:
         return [folder for table in tables for folder in table.unused_folders()]
 
     def register_views(self) -> None:
-        """Make the latest version of each table readable by its name in SQL."""
+        """Make the latest version of each table readable by its name in SQL.
+
+        Each store also has a view `<name>_by_day`, with `local_day` as a further column.
+        """
         for source in self.sources:
-            self.facts(source).read().createOrReplaceTempView(source.name)
+            rows = self.facts_by_day(source)
+            rows.createOrReplaceTempView(f"{source.name}_by_day")
+            rows.drop("local_day").createOrReplaceTempView(source.name)
         self.grid_master.read().createOrReplaceTempView("grid_master")
         self.run_log.read().createOrReplaceTempView("etl_run_log")
 

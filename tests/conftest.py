@@ -6,7 +6,7 @@ from pathlib import Path
 import pytest
 
 from hourmesh.session import build_session
-from hourmesh.storage.warehouse import Warehouse
+from hourmesh.storage.warehouse import ZONE_BYTES_SETTING, Warehouse
 
 
 @pytest.fixture(scope="session")
@@ -28,6 +28,8 @@ def spark(tmp_path_factory):
 @pytest.fixture(scope="session", params=os.environ.get("TEST_DATA_SETS", "sf0.01").split(","))
 def data_dir(request) -> str:
     """A folder of input tables. TEST_DATA_SETS may name others, separated by commas."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder that holds sf0.01", pytrace=False)
     return str(Path(os.environ["TEST_DATA_DIR"]) / request.param)
 
 
@@ -52,3 +54,11 @@ def no_broadcasts(spark):
     spark.conf.set(setting, "-1")
     yield
     spark.conf.unset(setting)
+
+
+@pytest.fixture
+def small_zones(spark):
+    """Splits the parts of tables above a few kilobytes, as large ones would be."""
+    spark.conf.set(ZONE_BYTES_SETTING, "8000")
+    yield
+    spark.conf.unset(ZONE_BYTES_SETTING)

@@ -1,14 +1,15 @@
 from dataclasses import replace
 from datetime import timedelta
+from itertools import product
 from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from hourmesh.config import AIR_QUALITY
+from hourmesh.config import AIR_QUALITY, DATA_TYPES
 from hourmesh.schemas import LINEAGE_COLUMNS
-from hourmesh.storage.files import Folder
+from hourmesh.storage.files import Folder, numbered_name
 from hourmesh.storage.table import Table
 from hourmesh.storage.warehouse import to_csv_names
 from tests.builders import DAY, INF, at, fact, frame, loads, values
@@ -22,8 +23,9 @@ def test_a_merge_rewrites_only_the_days_it_touches(spark, warehouse):
     table = warehouse.facts(AIR_QUALITY)
     first = table.upsert(air(spark, fact(hour=23, pm10=1.0), fact(hour=24, pm10=2.0)))
     second = table.upsert(air(spark, fact(hour=24, pm10=3.0), fact(2, hour=25, pm10=4.0)))
-    assert second.folders["2024-06-01"] == first.folders["2024-06-01"]
-    assert warehouse.unused_folders() == [f"{table.path}/{first.folders['2024-06-02']}"]
+    kept, rewritten = (f"historical_2024-06-0{day}~min~max" for day in (1, 2))
+    assert second.folders[kept] == first.folders[kept]
+    assert warehouse.unused_folders() == [f"{table.path}/{first.folders[rewritten]}"]
     assert values(table.read(), "pm10") == [(1,), (3,), (4,)]
     assert values(table.read(version=first), "pm10") == [(1,), (2,)]
     assert values(warehouse.facts_between(AIR_QUALITY, DAY, DAY), "pm10") == [(1,)]
@@ -58,14 +60,15 @@ def test_a_file_is_published_only_once(spark, tmp_path):
     assert (folder.names("*.json"), folder.read("1.json")) == (["1.json"], "first")
 
 
-def test_csv_reads_back_equal(spark, tmp_path):
+@pytest.mark.parametrize("gap", ["\r\n", "\r", " "])
+def test_csv_reads_back_equal(spark, tmp_path, gap):
     schema = StructType.fromDDL("k int, text string, number float, moment timestamp")
-    texts = [None, "", " padded ", 'a "quote', "a,b", "two\r\nlines", "back\\", "007", "NA", "Ś'ä"]
+    texts = [None, "", " padded ", 'a "quote', "a,b", f"two{gap}rows", "back\\", "007", "NA", "Ś'ä"]
     numbers = [None, 0.1, -0.0, INF, -INF, 1e-45, 3.4028235e38, 1 / 3, 16777217.0, 2.5]
     moments = [None, *(at(n) + timedelta(microseconds=n) for n in range(9))]
     rows = frame(spark, schema, zip(range(10), texts, numbers, moments))
     table = Table(spark, str(tmp_path), schema, ["k"], file_format="csv")
-    table.write(rows)
+    assert table.write(rows).has_line_breaks == (gap != " ")
     assert values(table.read()) == values(rows)
 
 
@@ -102,3 +105,62 @@ def test_a_store_gains_variables_and_never_loses_them(spark, warehouse):
     narrow.write(air(spark, fact(hour=48, pm10=4.0)))
     stored = warehouse.sql("SELECT pm10, ozone FROM air_quality")
     assert values(stored) == [(1, None), (2, 3), (4, None)]
+
+
+def test_a_small_history_load_leaves_other_zones_and_the_forecasts_alone(
+    spark, warehouse, small_zones
+):
+    table = warehouse.facts(AIR_QUALITY)
+    keys = product(range(900), (0, 1), DATA_TYPES)
+    mesh = [fact(cell, hour, kind=kind, pm10=cell / 7 + hour) for cell, hour, kind in keys]
+    table.upsert(air(spark, *mesh))
+    split = table.upsert(air(spark, fact(0, pm10=-1.0)))
+    files = set(table.read().inputFiles())
+    table.upsert(air(spark, fact(450, pm10=-2.0), fact(450, 2, pm10=-3.0)))
+
+    rewritten = spark.read.parquet(*set(table.read().inputFiles()) - files)
+    assert len(split.cuts) >= 3 and rewritten.count() < 1800 / 3
+    assert set(values(rewritten, "data_type")) == {("historical",)}
+    assert table.read().count() == len(mesh) + 1
+    assert values(table.read().where("pm10 < 0"), "cell_id") == [(0,), (450,), (450,)]
+    table.write(air(spark, fact(5)))
+    counts = table.read().groupBy("data_type").count()
+    assert values(counts) == [("forecast", 1800), ("historical", 1)]
+
+
+def test_sql_for_one_type_and_day_reads_only_those_files(spark, warehouse):
+    table = warehouse.facts(AIR_QUALITY)
+    rows = [fact(hour=hour, kind=kind, pm10=1.0 + hour) for hour in (0, 24) for kind in DATA_TYPES]
+    for part, folder in table.upsert(air(spark, *rows)).folders.items():
+        if not part.startswith("forecast_2024-06-02"):
+            for file in Path(table.path, folder).glob("*.parquet"):
+                file.write_text("corrupted on purpose, so that reading it fails the test")
+    wanted = "data_type = 'forecast' AND local_day = DATE '2024-06-02'"
+    assert values(warehouse.sql(f"SELECT pm10 FROM air_quality_by_day WHERE {wanted}")) == [(25,)]
+    assert spark.table("air_quality").dtypes == table.read().dtypes
+
+
+def test_sql_keeps_other_spellings_of_the_data_type(spark, warehouse):
+    kinds = ["Forecast", "a/b~c", "forecast", "other"]
+    warehouse.facts(AIR_QUALITY).upsert(air(spark, *(fact(kind=kind) for kind in kinds)))
+    assert values(warehouse.sql("SELECT data_type FROM air_quality")) == list(zip(kinds))
+
+
+def test_a_small_load_leaves_other_ranges_of_a_dataset_alone(spark, warehouse, small_zones):
+    dataset = warehouse.dataset(AIR_QUALITY)
+    dataset.upsert_ranked(to_csv_names(air(spark, *(fact(cell) for cell in range(300)))))
+    before = dataset.upsert_ranked(to_csv_names(air(spark, fact(-5))))
+    after = dataset.upsert_ranked(to_csv_names(air(spark, fact(150, pm10=1.0))))
+    assert len(before.folders) > 4 and len(before.folders.items() - after.folders.items()) == 1
+    folders = [Path(dataset.path, folder) for folder in after.folders.values()]
+    files = [file for folder in folders for file in sorted(folder.glob("*.csv"))]
+    cells = [int(line.split(",")[0]) for file in files for line in file.read_text().split()[1:]]
+    assert cells == [-5, *range(300)]
+    assert dataset.write(to_csv_names(air(spark))).folders == {}
+
+
+def test_the_last_numbered_file_is_found_without_listing(spark, tmp_path):
+    folder = Folder(spark, str(tmp_path))
+    for number in range(12):
+        assert folder.last_number() == number
+        folder.publish(numbered_name(number + 1), "")
