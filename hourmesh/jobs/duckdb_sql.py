@@ -175,6 +175,25 @@ SELECT source, data_type, state, count(DISTINCT cell_id) AS n_cells, count(*) AS
 FROM written JOIN ({MASTER_UPSERT}) USING (cell_id) GROUP BY ALL
 """
 
+_TWO_RUNS = _run(_FIRST_DAY) + _run(_SECOND_DAY)
+
+RUN_TO_DATABASE = f"""
+WITH {_replay(_TWO_RUNS, "NOT refused AND (malformed OR invalid)", "pm10", "fk:cell_id")},
+stores AS (
+    SELECT s.step, cell_id, value FROM (SELECT step, source FROM steps) s
+    JOIN written w ON w.source = s.source AND w.step <= s.step
+    {first_per(f"s.step, {KEY}", "w.step DESC")}),
+contents AS (
+    SELECT step, count(*) AS n, count(state) AS located, sum({finite("value")}) AS total
+    FROM stores JOIN {_dimension_rows(_REQUESTED, 0.01)} USING (cell_id) GROUP BY ALL)
+SELECT run_day, source, data_type AS phase,
+       CASE WHEN refused THEN 'skipped' WHEN failed THEN 'failed' ELSE 'success' END AS status,
+       (SELECT count(*) FROM written w WHERE w.step = s.step) AS rows_written,
+       coalesce(n, 0) AS store_rows, coalesce(located, 0) AS located_rows,
+       coalesce(total, 0) AS store_sum
+FROM steps s LEFT JOIN contents USING (step) WHERE reached
+"""
+
 
 def _filled_columns(source: Source) -> str:
     def variable(name: str) -> tuple[str, str, str]:

@@ -93,6 +93,8 @@ def _extract(
             logger.error("%s: %s", pull.tag, delivery.problem)
             status[pull] = "failed"
             break
+        if not delivery.was_requested:
+            logger.warning("%s: nothing was requested; rewrite it once responses land", pull.tag)
         outputs[pull].write(to_csv_names(run.stamp(delivery.rows(), pull.source)))
         logger.info("%s: written to %s", pull.tag, outputs[pull].path)
         status[pull] = "written"

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from hourmesh.config import DEFAULTS, Settings, Source
 from hourmesh.operators.joins import lookup
 from hourmesh.quality.rules import load_verdicts, store_rules
+from hourmesh.schemas import FACT_KEY
 from hourmesh.session import materialize, runs_on_one_machine, scratch_folder
 from hourmesh.sources.tables import Tables
 from hourmesh.storage.database import Database
@@ -17,13 +18,13 @@ from hourmesh.storage.database import Database
 _SETTING = "spark.hourmesh.database"
 
 
-def configured_database(spark: SparkSession) -> Database:
-    """The database named by the session's `spark.hourmesh.database.url`, `.user` and `.password`.
+def configured_database(spark: SparkSession, url: str | None = None) -> Database:
+    """The database at `url` or `spark.hourmesh.database.url`, with that `.user` and `.password`.
 
     On one machine, a new embedded Derby database stands in if none is named. Only the process
     that made it can see it, so it serves for trials and nothing else.
     """
-    url = spark.conf.get(f"{_SETTING}.url", None)
+    url = url or spark.conf.get(f"{_SETTING}.url", None)
     if url is not None:
         login = {name: spark.conf.get(f"{_SETTING}.{name}", None) for name in ("user", "password")}
         return Database(spark, url, {name: value for name, value in login.items() if value})
@@ -42,29 +43,35 @@ def publish_loads(database: Database, tables: Tables, settings: Settings = DEFAU
     """Upsert the dimension, then every load that keeps the store rules, and report on each load.
 
     The database would refuse the other loads one failed transaction at a time. Spark finds them
-    all beforehand, with their reasons, and never sends their rows. A sound load is 'skipped' if a
-    later one was committed before it, because it would overwrite newer rows.
+    all beforehand, with their reasons, and never sends their rows. They are tried anew by the next
+    call. `infinities_nulled` counts the values that a database without infinities stored as null.
     """
     database.create_tables(settings.sources)
-    database.upsert_dimension(tables.grid_master())
+    grid_master = tables.grid_master()
+    database.upsert_dimension(grid_master)
 
     def publish(source: Source) -> DataFrame:
         loads = tables.loads(source)
-        verdicts = materialize(load_verdicts(loads, store_rules(source), tables.grid_master()))
+        verdicts = materialize(load_verdicts(loads, store_rules(source), grid_master))
         rejected = verdicts.where("NOT accepted").select("load_id")
-        database.upsert_loads(source, lookup(loads, rejected, ["load_id"], "left_anti"))
-        return verdicts.select("load_id", "n_rows", "broken_rules")
+        accepted = lookup(loads, rejected, ["load_id"], "left_anti")
+        database.upsert_loads(source, accepted)
+        changed = accepted.where(F.lit(not database.dialect.holds_infinity))
+        return verdicts.join(_infinities(changed), "load_id", "left")
 
     verdicts = tables.per_source(publish, settings.sources)
     ledger = database.applied_loads().toDF("source", "load_id", "rows_committed")
-    status = (
-        F.when(F.isnotnull("rows_committed"), "committed")
-        .when(F.col("broken_rules") != "", "rejected")
-        .otherwise("skipped")
-    )
+    counts = ["rows_committed", "infinities_nulled"]
     return (
         verdicts.join(ledger, ["source", "load_id"], "left")
-        .withColumn("status", status)
-        .fillna(0, ["rows_committed"])
-        .select("source", "load_id", "status", "n_rows", "rows_committed", "broken_rules")
+        .withColumn("status", F.expr("if(rows_committed IS NULL, 'rejected', 'committed')"))
+        .fillna(0, counts)
+        .select("source", "load_id", "status", "n_rows", *counts, "broken_rules")
     )
+
+
+def _infinities(loads: DataFrame) -> DataFrame:
+    floats = [name for name, kind in loads.dtypes if kind == "float"]
+    count = F.expr(" + ".join(f"int(abs({name}) <=> float('inf'))" for name in floats))
+    rows = loads.select("load_id", *FACT_KEY, count.alias("n")).where("n > 0").distinct()
+    return rows.groupBy("load_id").agg(F.sum("n").alias("infinities_nulled"))

@@ -20,6 +20,7 @@ from hourmesh.jobs import combined, extracts, master, publish, setup
 from hourmesh.jobs.backfill import Backfill
 from hourmesh.operators.merge import merge_outcomes, union_by_name
 from hourmesh.schemas import FACT_KEY
+from hourmesh.session import materialize
 from hourmesh.sources.tables import Tables
 from hourmesh.storage.warehouse import Warehouse, from_csv_names
 
@@ -227,3 +228,38 @@ def harden_store(spark: SparkSession, data_dir: str) -> DataFrame:
 def database_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """The dimension and all loads upserted into the session's database, and each load's fate."""
     return publish.publish_loads(publish.configured_database(spark), Tables(spark, data_dir))
+
+
+def run_to_database(
+    spark: SparkSession, data_dir: str, run_days: Sequence[date] = RUN_DAYS
+) -> DataFrame:
+    """The recurring job into the session's database: its run log, and the table after each load."""
+    tables, landing, warehouse = _open(spark, data_dir)
+    database, cells = publish.configured_database(spark), materialize(_relabelled(tables, landing))
+
+    def contents(source: str) -> tuple:
+        value = f'CAST("{_SHOWN[source]}" AS DOUBLE PRECISION)'
+        return database.read(
+            f"""SELECT count(*) AS n_rows, count("state") AS n_located,
+                       sum(CASE WHEN abs({value}) < 1E39 THEN {value} ELSE 0 END) AS total
+                FROM "{source}" f JOIN "grid_master" g ON f."cell_id" = g."cell_id" """
+        ).first()
+
+    states = []
+    for day in run_days:
+        master.publish_dimension(warehouse, cells, database)
+        for load in combined.attempt_loads(landing, warehouse, day, target=database, command="all"):
+            key = load.entry.insertion_id, load.entry.source, load.entry.phase
+            states.append((*key, day, *contents(load.entry.source)))
+    columns = (
+        "insertion_id string, source string, phase string, run_day date, "
+        "store_rows long, located_rows long, store_sum double"
+    )
+    return (
+        database.read_table("etl_run_log", "run_id")
+        .join(spark.createDataFrame(states, columns), ["insertion_id", "source", "phase"])
+        .selectExpr(
+            *("run_day", "source", "phase", "status", "rows_written", "store_rows", "located_rows"),
+            "coalesce(store_sum, 0) AS store_sum",
+        )
+    )

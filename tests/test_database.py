@@ -1,4 +1,8 @@
-"""The JDBC sink against Derby, which runs inside the test's own process."""
+"""The JDBC sink against Derby, which runs inside the test's own process, and against a stand-in."""
+
+import re
+from dataclasses import replace
+from unittest.mock import MagicMock
 
 import pytest
 from py4j.protocol import Py4JJavaError
@@ -42,7 +46,7 @@ def test_a_load_that_breaks_a_constraint_is_rolled_back_whole(spark, database, b
     with pytest.raises(Py4JJavaError, match="constraint"):
         database.upsert_loads(AIR_QUALITY, loads(spark, rows, AIR_QUALITY))
     assert values(database.read(AIR)) == [(1, at(0), 1, "run-1")]
-    assert database.read("SELECT tablename FROM sys.systables WHERE tabletype = 'T'").count() == 4
+    assert database.read("SELECT tablename FROM sys.systables WHERE tabletype = 'T'").count() == 5
 
 
 def test_rows_staged_twice_by_a_retried_task_count_once(spark, database, monkeypatch):
@@ -59,8 +63,72 @@ def test_publishing_reports_rejected_loads_and_goes_on(spark, database, tmp_path
         schema = schemas.load_schema(source.variables)
         save(tmp_path / f"{source.loads_table}.parquet", schema, rows if source is WEATHER else [])
     assert values(publish_loads(database, Tables(spark, str(tmp_path)))) == [
-        ("weather", 1, "committed", 1, 1, ""),
-        ("weather", 2, "rejected", 1, 0, "domain:data_type"),
-        ("weather", 3, "committed", 1, 1, ""),
+        ("weather", 1, "committed", 1, 1, 1, ""),
+        ("weather", 2, "rejected", 1, 0, 0, "domain:data_type"),
+        ("weather", 3, "committed", 1, 1, 0, ""),
     ]
     assert values(database.read('SELECT "weather_code" FROM "weather"')) == [(None,), (3,)]
+
+
+def test_a_load_that_lands_late_adds_its_keys_but_overwrites_nothing_newer(spark, database):
+    late, newer = [fact(1, pm10=1.0), fact(2, pm10=1.0)], [fact(1, load=2, pm10=2.0)]
+    for delivered in (newer, late + newer):
+        database.upsert_loads(AIR_QUALITY, loads(spark, delivered, AIR_QUALITY))
+    assert values(database.read(AIR)) == [(1, at(0), 2, "run-2"), (2, at(0), 1, "run-1")]
+
+
+def test_a_backlog_is_committed_wave_by_wave(spark, database, monkeypatch):
+    stage, committed = Database._stage, []
+
+    def note_and_stage(db, rows, table):
+        committed.append(db.applied_loads().count())
+        stage(db, rows, table)
+
+    monkeypatch.setattr(Database, "_stage", note_and_stage)
+    backlog = loads(spark, [fact(load=n, pm10=float(n)) for n in range(6)], AIR_QUALITY)
+    replace(database, wave_rows=2).upsert_loads(AIR_QUALITY, backlog)
+    assert committed == [0, 2, 4] and values(database.read(AIR), "pm10") == [(5,)]
+
+
+def test_postgresql_gets_its_types_and_one_transaction_per_load(spark, monkeypatch):
+    said, staged_loads, jdbc = [], iter([7, 9, None]), MagicMock()
+
+    def prepare(sql):
+        said.append(re.sub("_[0-9a-f]{12}", "", sql))
+        statement = MagicMock()
+        if sql.startswith("SELECT min"):
+            statement.getResultSet().getObject.return_value = next(staged_loads)
+        return statement
+
+    jdbc.prepareStatement, jdbc.commit = prepare, lambda: said.append("COMMIT")
+    jdbc.getMetaData().getTables().next.return_value = False
+    monkeypatch.setattr(Database, "_connect", lambda db: jdbc)
+    monkeypatch.setattr(Database, "_stage", lambda db, rows, table: None)
+    ledger = spark.createDataFrame([], "table_name string, load_id long")
+    monkeypatch.setattr(Database, "applied_loads", lambda db: ledger)
+    # The address is made up, and nothing connects to it.
+    database = Database(spark, "jdbc:postgresql://host.invalid/mesh")
+    source = replace(AIR_QUALITY, variables=("pm10",), bounds=AIR_QUALITY.bounds[2:])
+    database.create_tables([source])
+    database.upsert_loads(source, loads(spark, [fact(load=7), fact(load=9)], source))
+
+    assert said[3] == (
+        'CREATE TABLE "air_quality" ("load_id" bigint, "cell_id" bigint NOT NULL, '
+        '"src_lat" REAL NOT NULL, "src_lon" REAL NOT NULL, '
+        '"valid_time" TIMESTAMP WITH TIME ZONE NOT NULL, "pm10" REAL, "data_type" TEXT NOT NULL, '
+        '"pipeline_run_id" TEXT NOT NULL, "insertion_id" TEXT, '
+        '"inserted_at" TIMESTAMP WITH TIME ZONE NOT NULL, '
+        'PRIMARY KEY ("cell_id", "valid_time", "data_type"), CHECK (NOT ("pm10" < 0)), '
+        """CHECK ("data_type" IN ('historical', 'forecast')), """
+        'FOREIGN KEY ("cell_id") REFERENCES "grid_master" ("cell_id"))'
+    )
+    merges = [part for part in "\n".join(said).split("COMMIT") if "MERGE" in part]
+    assert len(merges) == 2
+    for transaction in merges:
+        assert re.findall(r'^\w+ \w+ "\w+"', transaction, re.MULTILINE) == [
+            'INSERT INTO "load"',
+            'MERGE INTO "air_quality"',
+            'DELETE FROM "load"',
+            'INSERT INTO "applied_loads"',
+        ]
+        assert 'WHEN MATCHED AND s."load_id" >= t."load_id" THEN UPDATE SET' in transaction
