@@ -9,10 +9,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import BooleanType, FloatType, LongType, StringType, TimestampType
 
-from hourmesh.functions.local_time import local_day
 from hourmesh.functions.values import nan_as_null
 from hourmesh.schemas import FACT_KEY, struct
+from hourmesh.session import materialize
 from hourmesh.storage.table import Table
+from hourmesh.storage.warehouse import hourly_table
 from hourmesh.streaming.feeds import StreamJob
 
 _SHARED = {
@@ -31,24 +32,25 @@ class RunPairs(StreamJob):
     """Appends each pair of a weather and an air row with the same run and fact key, once.
 
     Either side may come first by any delay, so no row can ever be forgotten. Spark's own join of
-    two streams would hold them all in the executors' state for good. Here they rest in a table by
-    day, with the increment in which each first arrived, and an increment reads only its own days.
-    A pair belongs to the increment that brought its later half.
+    two streams would hold them all in the executors' state for good. Here they rest in a table,
+    with the increment in which each first arrived. An increment reads only its own days and zones,
+    and joins only what it brought.
     """
 
     weather_variable: str = "wind_speed_10m"
     air_variable: str = "pm2_5"
 
     @property
-    def _arrivals(self) -> Table:
+    def arrivals(self) -> Table:
         key = (*FACT_KEY, "insertion_id", "is_weather", "load_id")
-        return Table(self.spark, f"{self.root}/arrivals", _ARRIVALS, key, local_day())
+        return hourly_table(self.spark, f"{self.root}/arrivals", _ARRIVALS, key)
 
     @property
     def table(self) -> Table:
         variables = dict.fromkeys((self.weather_variable, self.air_variable), FloatType())
         schema = struct(weather_load_id=LongType(), air_load_id=LongType(), **_SHARED, **variables)
-        return self._appended_table("pairs", schema)
+        key = (*FACT_KEY, "weather_load_id", "air_load_id")
+        return hourly_table(self.spark, f"{self.root}/pairs", schema, key)
 
     def start(self, weather: DataFrame, air: DataFrame) -> StreamingQuery:
         def side(loads: DataFrame, variable: str, is_weather: bool) -> DataFrame:
@@ -63,19 +65,21 @@ class RunPairs(StreamJob):
         return self._for_each_increment(both, self._pair)
 
     def _pair(self, rows: DataFrame, increment: int) -> None:
-        arrivals = self._arrivals
-        days = arrivals.partitions_of(rows)
+        arrivals = self.arrivals
+        parts = arrivals.partitions_of(rows)
         numbered = rows.withColumn("arrived", F.lit(increment))
-        arrivals.upsert_ranked(numbered, F.asc("arrived"), partitions=days)
-        known = arrivals.read(days)
+        arrivals.upsert_ranked(numbered, F.asc("arrived"), partitions=parts)
+        known, is_new = arrivals.read(parts), F.col("arrived") == increment
 
         def side(name: str, condition: str, variable: str) -> DataFrame:
-            names = {"load_id": f"{name}_load_id", "value": variable, "arrived": f"{name}_arrived"}
+            names = {"load_id": f"{name}_load_id", "value": variable}
             return known.where(condition).drop("is_weather").withColumnsRenamed(names)
 
-        self.table.write(
-            side("weather", "is_weather", self.weather_variable)
-            .join(side("air", "NOT is_weather", self.air_variable), list(_SHARED))
-            .withColumn("increment", F.greatest("weather_arrived", "air_arrived"))
-            .where(F.col("increment") == increment)
-        )
+        def paired(left: DataFrame, right: DataFrame) -> DataFrame:
+            return left.drop("arrived").join(right.drop("arrived"), list(_SHARED))
+
+        weather = side("weather", "is_weather", self.weather_variable)
+        air = side("air", "NOT is_weather", self.air_variable)
+        by_weather = paired(weather.where(is_new), air)
+        by_air = paired(weather.where(~is_new), air.where(is_new))
+        self.table.upsert_ranked(materialize(by_weather.unionByName(by_air)))

@@ -2,10 +2,9 @@
 
 from __future__ import annotations
 
-from datetime import datetime
-from functools import partial
+from datetime import date, datetime, timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import (
@@ -21,12 +20,14 @@ from pyspark.sql.types import (
 from hourmesh.config import DATA_TYPES, FORECAST, HISTORICAL
 from hourmesh.functions.air_index import UNHEALTHY_US_AQI
 from hourmesh.functions.cost import HOUR_QUOTA, calls
-from hourmesh.functions.local_time import local_day
+from hourmesh.functions.local_time import day_start, local_day
 from hourmesh.functions.values import finite, nan_as_null
+from hourmesh.operators.joins import lookup
 from hourmesh.plans.requests import with_cost
-from hourmesh.schemas import FACT_KEY, struct
+from hourmesh.schemas import struct
 from hourmesh.session import materialize
 from hourmesh.storage.table import Table
+from hourmesh.storage.warehouse import hourly_table, zone_bytes
 from hourmesh.streaming.feeds import StreamJob
 
 _AIR_HOURS = struct(
@@ -54,6 +55,13 @@ _CONDITIONS = struct(
     temperature_2m=FloatType(),
     last_fetched_at=TimestampType(),
 )
+_COSTS = struct(
+    batch_id=LongType(),
+    host=StringType(),
+    sent_at=TimestampType(),
+    units=LongType(),
+    has_failed=BooleanType(),
+)
 _QUOTA_HOURS = struct(
     host=StringType(),
     window_start=TimestampType(),
@@ -68,36 +76,41 @@ class DistrictAir(StreamJob):
     """Daily air quality per district, from rows that later loads may revise.
 
     A maximum cannot be taken back, so the current row of every hour is kept in a narrow table,
-    and the days that an increment touches are summarised afresh from it.
+    and the districts and days that an increment touches are summarised afresh from it.
     """
 
     @property
     def hours(self) -> Table:
-        return Table(self.spark, f"{self.root}/hours", _AIR_HOURS, FACT_KEY, local_day())
+        return hourly_table(self.spark, f"{self.root}/hours", _AIR_HOURS)
 
     @property
     def table(self) -> Table:
-        return Table(self.spark, f"{self.root}/days", _DISTRICT_DAYS, partition=F.col("local_day"))
+        key = _DISTRICT_DAYS.names[:4]
+        return Table(self.spark, f"{self.root}/days", _DISTRICT_DAYS, key, F.col("local_day"))
 
     def start(self, air: DataFrame, grid_master: DataFrame) -> StreamingQuery:
+        cells = grid_master.select("cell_id", F.struct("state", "district").alias("area"))
+
         def update(rows: DataFrame, _: int) -> None:
-            days = self.hours.partitions_of(rows)
-            self.hours.upsert_ranked(rows, F.desc("load_id"), partitions=days)
-            self.table.write(_district_days(self.hours.read(days), grid_master))
+            self.hours.upsert_ranked(rows, F.desc("load_id"))
+            opening = day_start(local_day()).alias("valid_time")
+            cell_days = rows.select("cell_id", "data_type", opening).distinct()
+            area_days = lookup(cell_days, cells, ["cell_id"], "inner").drop("cell_id").distinct()
+            touched = materialize(lookup(cells, materialize(area_days), ["area"], "inner"))
+            hours = self.hours.read(self.hours.partitions_of(touched)).select("*", local_day())
+            located = touched.select("cell_id", "data_type", local_day(), "area.*")
+            days = _district_days(hours.join(located, ["cell_id", "data_type", "local_day"]))
+            self.table.upsert_ranked(days, partitions=self.table.partitions_of(located))
 
         return self._for_each_increment(air.select(*_AIR_HOURS.names), update)
 
 
-def _district_days(hours: DataFrame, grid_master: DataFrame) -> DataFrame:
-    return (
-        hours.join(grid_master, "cell_id")
-        .groupBy("state", "district", "data_type", local_day())
-        .agg(
-            F.count("*").alias("n_hours"),
-            F.avg(finite("pm2_5")).alias("mean_pm2_5"),
-            F.max(finite("us_aqi")).alias("max_aqi"),
-            F.count_if(finite("us_aqi") > UNHEALTHY_US_AQI).alias("n_unhealthy"),
-        )
+def _district_days(hours: DataFrame) -> DataFrame:
+    return hours.groupBy("state", "district", "data_type", "local_day").agg(
+        F.count("*").alias("n_hours"),
+        F.avg(finite("pm2_5")).alias("mean_pm2_5"),
+        F.max(finite("us_aqi")).alias("max_aqi"),
+        F.count_if(finite("us_aqi") > UNHEALTHY_US_AQI).alias("n_unhealthy"),
     )
 
 
@@ -106,7 +119,8 @@ class LatestConditions(StreamJob):
 
     @property
     def table(self) -> Table:
-        return Table(self.spark, f"{self.root}/conditions", _CONDITIONS, ["cell_id"])
+        path, size = f"{self.root}/conditions", zone_bytes(self.spark)
+        return Table(self.spark, path, _CONDITIONS, ["cell_id"], zone_bytes=size)
 
     def start(self, weather: DataFrame) -> StreamingQuery:
         kind = F.col("data_type")
@@ -122,7 +136,10 @@ class LatestConditions(StreamJob):
                 F.max("inserted_at").alias("last_fetched_at"),
             )
         )
-        return self._for_each_increment(conditions, partial(_upsert_changed, self.table))
+        # The changed cells are computed once, because computing them moves the state on.
+        return self._for_each_increment(
+            conditions, lambda changed, _: self.table.upsert(materialize(changed))
+        )
 
     def serve(self, expected_until: datetime) -> DataFrame:
         """The table, with the cells whose history stops short of `expected_until` as `stale`."""
@@ -131,28 +148,47 @@ class LatestConditions(StreamJob):
 
 
 class QuotaHours(StreamJob):
-    """Weighted calls per host in hours that start every quarter of an hour."""
+    """Weighted calls per host in hours that start every quarter of an hour.
+
+    No request is too late, so no window could ever leave the executors' state. The costs rest in a
+    table by day instead, and an increment sums up only the days that its requests bear on.
+    """
+
+    @property
+    def costs(self) -> Table:
+        return Table(self.spark, f"{self.root}/costs", _COSTS, ["batch_id"], _utc_day("sent_at"))
 
     @property
     def table(self) -> Table:
-        return Table(self.spark, f"{self.root}/hours", _QUOTA_HOURS, ["host", "window_start"])
+        path = f"{self.root}/hours"
+        return Table(self.spark, path, _QUOTA_HOURS, partition=_utc_day("window_start"))
 
     def start(self, requests: DataFrame, request_cells: DataFrame) -> StreamingQuery:
-        hours = (
-            with_cost(requests, request_cells)
-            .groupBy("host", F.window("sent_at", "1 hour", "15 minutes"))
-            .agg(
-                F.col("window.start").alias("window_start"),
-                F.count("*").alias("n_requests"),
-                F.count("error").alias("n_failed"),
-                calls(F.sum("units")).alias("cost"),
-                (F.sum("units") > HOUR_QUOTA.units).alias("over_quota"),
+        hour = F.window("sent_at", "1 hour", "15 minutes")
+
+        def update(sent: DataFrame, _: int) -> None:
+            opens = _utc_day("window.start")
+            reach = F.min("batch_id"), F.max("batch_id"), F.collect_set(opens)
+            low, high, days = sent.select("batch_id", hour).agg(*reach).first()
+            cells = request_cells.where(F.col("batch_id").between(low, high))
+            costed = with_cost(sent, cells).withColumn("has_failed", F.isnotnull("error"))
+            self.costs.upsert_ranked(costed, partitions=self.costs.partitions_of(sent))
+            read = {str(date.fromisoformat(day) + timedelta(n)) for day in days for n in (0, 1)}
+            self.table.write(
+                self.costs.read(read)
+                .groupBy("host", hour)
+                .agg(
+                    F.col("window.start").alias("window_start"),
+                    F.count("*").alias("n_requests"),
+                    F.count_if("has_failed").alias("n_failed"),
+                    calls(F.sum("units")).alias("cost"),
+                    (F.sum("units") > HOUR_QUOTA.units).alias("over_quota"),
+                )
+                .where(opens.isin(days))
             )
-            .drop("window")
-        )
-        return self._for_each_increment(hours, partial(_upsert_changed, self.table))
+
+        return self._for_each_increment(requests, update)
 
 
-def _upsert_changed(table: Table, groups: DataFrame, _: int) -> None:
-    """Upsert the groups that an increment changed. They are computed once, as that moves state."""
-    table.upsert(materialize(groups))
+def _utc_day(instant: str) -> Column:
+    return local_day(instant, "UTC").cast("string")
