@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hourmesh.config import CELLS_PER_REQUEST, WEATHER
@@ -14,18 +14,7 @@ from hourmesh.session import materialize
 
 _VARIABLES = len(WEATHER.variables)
 
-# Spark's JSON readers stop after the first value. Text is one complete value only if nothing but
-# the closing bracket follows it, both inside an array and inside an object.
-_IS_READABLE_MANIFEST = r"""
-    json_array_length(concat('[', file_text, ']')) = 1
-    AND schema_of_variant(try_variant_get(
-        try_parse_json(concat('{"text":', file_text, '}')), '$.text.done_batches')) LIKE 'ARRAY%'
-    AND get_json_object(file_text, '$.done_batches') RLIKE r'^\[[-0-9,]*\]$'
-"""
-_DONE_BATCHES = """
-    try_cast(regexp_extract_all(get_json_object(file_text, '$.done_batches'), '-?[0-9]+', 0)
-             AS array<int>)
-"""
+_STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 
 def backfills(orders: DataFrame) -> DataFrame:
@@ -59,9 +48,25 @@ def yearly_costs(orders: DataFrame) -> DataFrame:
 
 def manifests(output_files: DataFrame) -> DataFrame:
     """Each listed manifest with its state, 'read' or 'damaged', and the batches it marks `done`."""
+
+    def done_batches(kind: str) -> Column:
+        wrapped = F.concat(F.lit('{"text":'), "file_text", F.lit("}"))
+        schema = f"text struct<done_batches: {kind}>, _corrupt_record string"
+        parsed = F.from_json(wrapped, schema, _STRICT_JSON)
+        return F.when(parsed["_corrupt_record"].isNull(), parsed["text"]["done_batches"])
+
+    # Spark's JSON readers stop after the first value. Text is one complete value only if nothing
+    # but the closing bracket follows it, both inside an array and inside an object.
+    listed = done_batches("string")
+    is_readable = (
+        F.expr("json_array_length(concat('[', file_text, ']')) = 1")
+        & done_batches("array<string>").isNotNull()
+        & listed.rlike(r"^\[[-0-9,\s]*\]$")
+    )
+    done = F.regexp_extract_all(listed, F.lit("-?[0-9]+"), 0).try_cast("array<int>")
     return (
         output_files.where(F.col("file_path").endswith("/_manifest.json"))
-        .selectExpr("file_path", f"if({_IS_READABLE_MANIFEST}, {_DONE_BATCHES}, NULL) AS done")
+        .select("file_path", F.when(is_readable, done).alias("done"))
         .withColumn("manifest_state", F.expr("if(done IS NULL, 'damaged', 'read')"))
     )
 

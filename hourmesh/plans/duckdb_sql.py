@@ -1,7 +1,6 @@
 """The planning queries as step-by-step DuckDB SQL, for the tests."""
 
-from hourmesh.duckdb_parts import local_day
-from hourmesh.quality.duckdb_sql import HISTORY_GAPS
+from hourmesh.duckdb_parts import local_day, per_source
 
 REQUEST_PLAN = """
 WITH batches AS (
@@ -30,11 +29,20 @@ SELECT unnest(['archive', 'forecast', 'air']) AS host, n AS n_cells,
 FROM (SELECT count(*) AS n, [n * 46 / 14, n * 46 / 14, 2 * n * 17 / 14] AS costs FROM grid_master)
 """
 
+_INCOMPLETE_DAYS = per_source(
+    lambda source: f"""
+    WITH hours AS (
+        SELECT DISTINCT cell_id, valid_time, {local_day()} AS needed
+        FROM {source.loads_table} WHERE data_type = 'historical'),
+    span AS (SELECT min(needed) AS opens, max(needed) AS closes FROM hours)
+    SELECT cell_id, opens + unnest(range(closes - opens + 1))::INT AS needed FROM grid_master, span
+    EXCEPT
+    SELECT cell_id, needed FROM hours WHERE (epoch_us(valid_time) + 19800000000) % 3600000000 = 0
+    GROUP BY ALL HAVING count(*) = 24"""
+)
+
 REFETCH_REQUESTS = f"""
-WITH days AS (
-    SELECT DISTINCT source, cell_id, opens + unnest(range(closes - opens + 1))::INT AS needed
-    FROM (SELECT *, {local_day("gap_start")} AS opens, {local_day("gap_end")} AS closes
-          FROM ({HISTORY_GAPS}))),
+WITH days AS ({_INCOMPLETE_DAYS}),
 runs AS (
     SELECT source, cell_id, min(needed) AS window_start, max(needed) AS window_end
     FROM (SELECT *, needed - (row_number() OVER (PARTITION BY source, cell_id ORDER BY needed))::INT

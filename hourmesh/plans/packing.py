@@ -12,7 +12,9 @@ orders. So the sorted orders are cut into slices, which are packed in parallel:
 from __future__ import annotations
 
 import sys
+from bisect import bisect_right
 from collections.abc import Iterable, Iterator
+from itertools import accumulate
 from typing import NamedTuple
 
 import pandas as pd
@@ -26,6 +28,7 @@ from hourmesh.schemas import struct
 # Tasks carry these functions with them, so executors need not have the package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
+_REMEMBERED_DAYS = 1_000_000
 _SUMMARY = """
     slice_no int, last_region string, total bigint,
     cases array<struct<overflows_at: bigint, days: bigint, used: bigint>>
@@ -67,53 +70,70 @@ def _runs(order) -> list[tuple[int, int]]:
     return [*full, (1, order.last_units)]
 
 
-class _Cases:
-    """Where a sequence of batches ends, for each batch that could be the first to open a new day.
-
-    A case is known by the running total at its opening batch. Only batches that start within one
-    day's quota can be the first to overflow, which bounds the number of cases. Cases that come to
-    the same use of a day move alike from then on, so they share a track.
-    """
-
-    def __init__(self, quota: int, may_continue_a_day: bool) -> None:
-        self.quota = quota
-        self.total = 0
-        self._last_opening = quota if may_continue_a_day else 0
-        self._tracks: dict[int, tuple[Position, dict[int, int]]] = {}
-
-    def add(self, count: int, units: int) -> None:
-        before, self._tracks = self._tracks, {}
-        for at, days_ahead in before.values():
-            self._follow(advance(at, count, units, self.quota), days_ahead)
-        while count and self.total <= self._last_opening:
-            self.total += units
-            self._follow(advance(Position(), count, units, self.quota), {self.total: 0})
-            count -= 1
-
-    def _follow(self, at: Position, days_ahead: dict[int, int]) -> None:
-        leader, cases = self._tracks.setdefault(at.used, (at, days_ahead))
-        if cases is not days_ahead:
-            cases.update({case: days + at.day - leader.day for case, days in days_ahead.items()})
-
-    def ends(self) -> list[dict[str, int]]:
-        return [
-            {"overflows_at": case, "days": at.day + days, "used": at.used}
-            for at, days_ahead in self._tracks.values()
-            for case, days in days_ahead.items()
-        ]
+class _Batches:
+    """A row of batches, each known by the running total of units at which it starts."""
+
+    def __init__(self, runs: list[tuple[int, int]], quota: int) -> None:
+        self._units, self._quota = [units for _, units in runs], quota
+        self._run_starts = list(accumulate((count * units for count, units in runs), initial=0))
+        self.total = self._run_starts[-1]
+        self._ends: dict[int, Position] = {}
+
+    def cases(self, may_continue_a_day: bool) -> list[dict[str, int]]:
+        """Where the row ends, for each batch that could be the first to open a new day.
+
+        Only batches that start within one day's quota can be the first to overflow.
+        """
+        cases, start = [], 0
+        while start < self.total and start <= self._quota * may_continue_a_day:
+            days, used = self._end_from(start)
+            start += self._units[bisect_right(self._run_starts, start) - 1]
+            cases.append({"overflows_at": start, "days": days, "used": used})
+        return cases
+
+    def _end_from(self, opening: int) -> Position:
+        """Leap from day to day. Cases that open a day with the same batch share the rest."""
+        leaps = []
+        while opening not in self._ends:
+            following, days = self._next_opening(opening)
+            if following == self.total:
+                self._ends[opening] = Position(1, self.total - opening)
+            else:
+                leaps.append((opening, days))
+                opening = following
+        end = self._ends[opening]
+        if len(self._ends) > _REMEMBERED_DAYS:
+            self._ends.clear()
+        for opening, days in reversed(leaps):
+            end = self._ends[opening] = Position(end.day + days, end.used)
+        return end
+
+    def _next_opening(self, opening: int) -> tuple[int, int]:
+        """A later batch that opens a day, and how many days later. Equal days take one leap."""
+        run = bisect_right(self._run_starts, opening) - 1
+        units = self._units[run]
+        full_day = max(self._quota // units, 1) * units
+        if days := (self._run_starts[run + 1] - opening - 1) // full_day:
+            return opening + days * full_day, days
+        reach = opening + max(self._quota, units)
+        if reach >= self.total:
+            return self.total, 1
+        run = bisect_right(self._run_starts, reach) - 1
+        return reach - (reach - self._run_starts[run]) % self._units[run], 1
 
 
 def _summarise(frames: Iterable[pd.DataFrame], quota: int) -> Iterator[pd.DataFrame]:
     """The cases of a slice's last region, the only one that can run on into the next slice."""
-    last = cases = None
+    last, runs, is_first_region = None, [], True
     for order in (row for frame in frames for row in frame.itertuples()):
-        if last is None or order.region_name != last.region_name:
-            cases = _Cases(quota, may_continue_a_day=last is None)
+        if last is not None and order.region_name != last.region_name:
+            runs, is_first_region = [], False
         last = order
-        for count, units in _runs(order):
-            cases.add(count, units)
+        runs += _runs(order)
     if last is not None:
-        yield pd.DataFrame([(last.slice_no, last.region_name, cases.total, cases.ends())])
+        batches = _Batches(runs, quota)
+        summary = last.slice_no, last.region_name, batches.total, batches.cases(is_first_region)
+        yield pd.DataFrame([summary])
 
 
 def _chain(summaries: list[Row], quota: int) -> dict[int, tuple[str | None, Position]]:

@@ -2,65 +2,85 @@
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from hourmesh.config import DEFAULTS, Settings
+from hourmesh.analytics.views import history
+from hourmesh.config import DEFAULTS, Settings, Source
+from hourmesh.functions.local_time import local_day
 from hourmesh.plans import backfills, requests, windows
-from hourmesh.quality.queries import history_gaps
-from hourmesh.sources.tables import Tables
+from hourmesh.quality.keys import missing_hours
+from hourmesh.sources.tables import Data, open_tables
 
 
-def request_plan(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+def request_plan(spark: SparkSession, data: Data, settings: Settings = DEFAULTS) -> DataFrame:
     """One run over the stored cells: request batches with cost, running cost and quota verdict."""
-    return requests.plan_run(Tables(spark, data_dir).grid_master(), settings)
+    return requests.plan_run(open_tables(spark, data).grid_master(), settings)
 
 
 def run_quota_totals(
-    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
+    spark: SparkSession, data: Data, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """What a daily run over the stored cells takes of each host's hour, day and month quotas."""
-    return requests.run_totals(Tables(spark, data_dir).grid_master(), settings)
+    return requests.run_totals(open_tables(spark, data).grid_master(), settings)
+
+
+def refetch_requests(
+    spark: SparkSession, data: Data, first_day: date | None = None, last_day: date | None = None
+) -> DataFrame:
+    """The request batches, cell by cell, that would close all gaps in the history.
+
+    By default the days run from the first to the last on which a source has any history.
+    """
+    tables = open_tables(spark, data)
 
+    def gaps(source: Source) -> DataFrame:
+        loads, cells = tables.loads(source), tables.grid_master()
+        earliest, latest = history(loads).agg(F.min(local_day()), F.max(local_day())).first()
+        first, last = first_day or earliest, last_day or latest
+        if first is None or last is None:
+            return missing_hours(loads, cells.limit(0), source.first_day, source.first_day)
+        return missing_hours(loads, cells, first, last)
 
-def refetch_requests(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The request batches, cell by cell, that would close all gaps in the history."""
-    return requests.requests_for_gaps(history_gaps(spark, data_dir))
+    return requests.requests_for_gaps(tables.per_source(gaps))
 
 
-def quota_usage(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+def quota_usage(spark: SparkSession, data: Data, settings: Settings = DEFAULTS) -> DataFrame:
     """Sent requests against each host's rolling minute, hour and day budgets."""
-    tables = Tables(spark, data_dir)
+    tables = open_tables(spark, data)
     return requests.rolling_usage(tables.requests(), tables.request_cells(), settings.sources)
 
 
-def run_windows(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+def run_windows(spark: SparkSession, data: Data, settings: Settings = DEFAULTS) -> DataFrame:
     """Recurring orders resolved into trailing history windows and forecast horizons."""
-    return windows.recurring_windows(Tables(spark, data_dir).job_orders(), settings)
+    return windows.recurring_windows(open_tables(spark, data).job_orders(), settings)
 
 
-def month_chunk_plan(spark: SparkSession, data_dir: str) -> DataFrame:
+def month_chunk_plan(spark: SparkSession, data: Data) -> DataFrame:
     """Ordered date ranges as calendar-month chunks per source, clipped to its first day."""
-    chunks = windows.ordered_chunks(Tables(spark, data_dir).job_orders())
+    chunks = windows.ordered_chunks(open_tables(spark, data).job_orders())
     return chunks.select("order_id", "source", "chunk_start", "chunk_end", "n_days", "tag")
 
 
-def pending_chunks(spark: SparkSession, data_dir: str) -> DataFrame:
+def pending_chunks(spark: SparkSession, data: Data) -> DataFrame:
     """The history chunks still to fetch, given the files that earlier attempts left."""
-    tables = Tables(spark, data_dir)
+    tables = open_tables(spark, data)
     return windows.chunks_to_fetch(tables.job_orders(), tables.output_files())
 
 
-def pending_batches(spark: SparkSession, data_dir: str) -> DataFrame:
+def pending_batches(spark: SparkSession, data: Data) -> DataFrame:
     """The batches that each ordered backfill still has to fetch, according to its manifest."""
-    tables = Tables(spark, data_dir)
+    tables = open_tables(spark, data)
     return backfills.batches_to_fetch(tables.job_orders(), tables.output_files())
 
 
-def backfill_year_costs(spark: SparkSession, data_dir: str) -> DataFrame:
+def backfill_year_costs(spark: SparkSession, data: Data) -> DataFrame:
     """Expected rows and weighted calls of the ordered backfills, per region and calendar year."""
-    return backfills.yearly_costs(Tables(spark, data_dir).job_orders())
+    return backfills.yearly_costs(open_tables(spark, data).job_orders())
 
 
-def quota_day_packing(spark: SparkSession, data_dir: str) -> DataFrame:
+def quota_day_packing(spark: SparkSession, data: Data) -> DataFrame:
     """Each region's backfill orders spread over days under the daily quota."""
-    return backfills.quota_days(Tables(spark, data_dir).job_orders())
+    return backfills.quota_days(open_tables(spark, data).job_orders())

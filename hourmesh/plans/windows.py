@@ -16,7 +16,10 @@ HORIZON_COLUMNS = {"weather": "weather_days", "air_quality": "air_days"}
 
 
 def recurring_windows(orders: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
-    """Per recurring order, phase and source: the window that it fetches and its output's tag."""
+    """Per recurring order, phase and source: the window that it fetches and its output's tag.
+
+    A horizon that reaches beyond the year 9999 has no `window_end`.
+    """
 
     def window(phase: str, source: Source, start: Column, days: Column) -> Column:
         return F.struct(
@@ -31,7 +34,8 @@ def recurring_windows(orders: DataFrame, settings: Settings = DEFAULTS) -> DataF
     for source in settings.sources:
         windows.append(window(HISTORICAL, source, history_start, F.lit(settings.trailing_days)))
         windows.append(window(FORECAST, source, F.col("run_date"), _horizon(source)))
-    end = F.date_add("window_start", F.col("n_days") - 1)
+    fits_calendar = F.col("n_days") <= inclusive_days("window_start", F.expr("DATE '9999-12-31'"))
+    end = F.when(fits_calendar, F.date_add("window_start", F.col("n_days") - 1))
     tag = F.when(F.col("phase") == FORECAST, _tag("source", "phase", "window_start")).otherwise(
         _tag("source", "window_start", end)
     )

@@ -10,8 +10,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from hourmesh import schemas
-from hourmesh.config import SOURCES, Source
-from hourmesh.operators.merge import current_rows, union_by_name
+from hourmesh.config import HISTORICAL, SOURCES, Source
+from hourmesh.operators.merge import current_rows, first_per_key, union_by_name
 from hourmesh.session import concurrently
 
 
@@ -35,6 +35,16 @@ class Tables:
         """The source's loads reduced to one current row per fact key."""
         return current_rows(self.loads(source))
 
+    def long_history(self, source: Source) -> DataFrame:
+        """One row per cell and hour: the current historical one, else that of the archive.
+
+        Variables that the archive lacks are null in its rows.
+        """
+        archive = self._read(source.archive_table, schemas.load_schema(source.variables))
+        rows = self.loads(source).where(F.col("data_type") == HISTORICAL).unionByName(archive)
+        latest = first_per_key(rows, ["cell_id", "valid_time"], F.desc_nulls_last("load_id"))
+        return latest.select("cell_id", "valid_time", *source.variables)
+
     def grid_master(self) -> DataFrame:
         return self._read("grid_master", schemas.GRID_MASTER)
 
@@ -77,3 +87,11 @@ class Tables:
             rows.select(F.lit(source.name).alias("source"), "*")
             for source, rows in zip(sources, reports)
         )
+
+
+# What a query reads: a folder of input tables, or tables that are already open.
+Data = str | Tables
+
+
+def open_tables(spark: SparkSession, data: Data) -> Tables:
+    return data if isinstance(data, Tables) else Tables(spark, data)

@@ -1,5 +1,8 @@
 import random
+import time
 from datetime import date, timedelta
+from functools import partial
+from itertools import accumulate
 
 import pytest
 from hypothesis import given, settings
@@ -61,6 +64,9 @@ def test_only_a_complete_manifest_of_integers_marks_batches_done(spark):
     # Made-up manifests, most of them damaged on purpose.
     readable = [
         '{"done_batches": [0]}',
+        '{"done_batches":[0],"x":1,"x":2}',
+        '{"done_batches":[0],"m":{"a":1,"a":2}}',
+        '{"done_batches": [1], "done_batches": [ 0 ]}',
         ' {\n "other": 1, "done_batches": [0, 0, -1, 7, 4294967297, 123456789012345678901234]}\n',
     ]
     damaged = [
@@ -122,6 +128,29 @@ def test_packing_across_slices_equals_packing_in_one_go(spark, many_partitions,
     assert values(packed, "order_id", "first_day", "last_day") == expected
 
 
+def test_a_long_queue_of_tiny_orders_is_packed_in_seconds(spark):
+    units, quota, count = 644, 1_960_000, 200_000
+    tiny = spark.range(count).selectExpr(
+        "id AS order_id",
+        "'busy' AS region_name",
+        "1 AS n_batches",
+        *(f"{units}L AS {name}" for name in ("batch_units", "last_units")),
+    )
+    started = time.monotonic()
+    days = values(pack_into_days(tiny, quota), "order_id", "last_day")
+    assert time.monotonic() - started < 60
+    positions = accumulate([units] * count, partial(place, quota=quota), initial=Position())
+    assert days == [(n - 1, position.day) for n, position in enumerate(positions) if n]
+
+
+def test_a_horizon_beyond_the_calendar_has_no_end(spark):
+    given = orders(spark, {"command": "forecast", "run_date": DAY, "weather_days": 2**31 - 1})
+    assert values(windows.recurring_windows(given), "source", "window_end", "n_days") == [
+        ("air_quality", DAY + timedelta(6), 7),
+        ("weather", None, 2**31 - 1),
+    ]
+
+
 def test_batches_take_cells_in_id_order_across_slices(spark, many_partitions):
     ids = random.Random(7).sample(range(-(10**15), 10**15), 230)
     assigned = requests.assign_batches(frame(spark, "cell_id long", zip(ids)))
