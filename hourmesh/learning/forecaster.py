@@ -6,7 +6,11 @@ how far its day stands from the days before, and how far its cell stands from it
 
 Such a model depends on the data only through sums of products. They are stored per day, so the
 refresh after a run reads just the days around the revised window, however long the history is,
-and both the fit and its backtest are small calculations on the stored sums.
+and both the fit and its backtest are small calculations on the stored sums. The weights are shrunk
+towards persistence as far as the backtest fails to confirm them.
+
+Runs cover small areas, so cells are not equally fresh. Each is forecast from its own latest state,
+however old, with the weights for the days from that state to the target.
 """
 
 from __future__ import annotations
@@ -15,7 +19,7 @@ import json
 import math
 from collections import defaultdict
 from collections.abc import Mapping
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from datetime import date, timedelta
 from functools import cached_property
 from itertools import combinations_with_replacement
@@ -58,7 +62,8 @@ VARIABLES = tuple(LIMITS)
 MAX_LEAD_DAYS = 7
 USUAL_DAYS = 7
 AREA_DEG = 0.5
-HELD_OUT_DAYS = 2
+# Days are dealt into so many groups, each of which is held out once.
+BACKTEST_FOLDS = 32
 
 _PREDICTORS = ("to_usual", "to_level", "to_area")
 _TERMS = (*_PREDICTORS, "change")
@@ -78,7 +83,10 @@ _MODEL = struct(
     n_cases=LongType(),
     backtest_rmse=DoubleType(),
     persistence_rmse=DoubleType(),
+    trust=DoubleType(),
 )
+_STATE = struct(local_day=DateType(), **dict.fromkeys(("value", *_PREDICTORS), DoubleType()))
+_STATES = struct(cell_id=LongType(), local_hour=IntegerType(), **dict.fromkeys(VARIABLES, _STATE))
 _FORECASTS = struct(
     cell_id=LongType(),
     valid_time=TimestampType(),
@@ -86,6 +94,7 @@ _FORECASTS = struct(
     lead_days=IntegerType(),
     **dict.fromkeys(VARIABLES, FloatType()),
     n_borrowed=IntegerType(),
+    age_days=IntegerType(),
 )
 
 
@@ -94,7 +103,7 @@ class GridForecaster:
     """The model kept under `root`, over two fact stores and the location dimension.
 
     After a run, give the first day of its history window as `revised_from`. Without it, all
-    history is read.
+    history is read. History after `issue_day` is ignored; by default that is its last day.
     """
 
     root: str
@@ -102,6 +111,8 @@ class GridForecaster:
     air: DataFrame
     grid_master: DataFrame
     revised_from: date | None = None
+    issue_day: date | None = None
+    max_lead_days: int = MAX_LEAD_DAYS
 
     @property
     def _spark(self) -> SparkSession:
@@ -116,50 +127,78 @@ class GridForecaster:
         """Per variable and lead: the weights, and the error on held-out days beside persistence."""
         return Table(self._spark, f"{self.root}/model", _MODEL)
 
+    @property
+    def states(self) -> Table:
+        """Per cell and hour of the day, each variable's latest value and predictors."""
+        return Table(self._spark, f"{self.root}/states", _STATES)
+
     @property
     def forecasts(self) -> Table:
         path = f"{self.root}/forecasts"
         return Table(self._spark, path, _FORECASTS, partition=F.col("issue_day"))
 
     def train(self) -> None:
-        """Renew the sums of the revised days, then fit and store the model."""
-        sums = _daily_sums(self._origins)
+        """Renew the sums and the states of the revised days, then fit and store the model."""
+        if self.revised_from is not None and not self.states.exists():
+            return replace(self, revised_from=None).train()
+        sums = _daily_sums(self._origins, self.max_lead_days)
         if self.revised_from is not None:
             sums = sums.where(F.col("target_day") >= self.revised_from)
         self.sums.write(sums)
+        self.states.write(self._latest_states())
         self.model.write(self._fitted())
 
     def serve(self, days_ahead: int) -> DataFrame:
-        """Publish and return every cell's hours on the days after the last day of history.
+        """Publish and return every cell's hours on the days after the issue day.
 
-        Where a cell has no recent history of a variable, it borrows the forecast of its area or
-        else of the country; `n_borrowed` counts such variables. Without a trained model, the
-        forecast is the latest value at the same time of day.
+        `age_days` says how far the oldest state behind a row lies before the issue day. Where no
+        weights were trained for that distance, or none at all, the forecast is the latest value at
+        the same time of day. Only where a cell has no such value does it borrow the forecast of its
+        area or else of the country; `n_borrowed` counts those variables.
         """
-        issue_day = self._origins.agg(F.max("local_day")).first()[0]
+        if not 1 <= days_ahead <= self.max_lead_days:
+            raise ValueError(f"leads are trained from 1 to {self.max_lead_days}, not {days_ahead}")
+        states = self.states.read() if self.states.exists() else _latest(self._origins)
+        days = [F.col(f"{variable}.local_day") for variable in VARIABLES]
+        issue_day = self.issue_day or states.agg(F.max(F.greatest(*days))).first()[0]
         if issue_day is None:
             return self.forecasts.read([])
-        weights = {(m.variable_name, m.lead_days): m.weights for m in self.model.read().collect()}
-        newest = "max(if({0}.value IS NULL, NULL, struct(local_day, {0}.*))) AS {0}"
-        latest = (
-            self._origins.where(F.col("local_day") > issue_day - timedelta(MAX_LEAD_DAYS))
-            .groupBy("cell_id", "local_hour")
-            .agg(*[F.expr(newest.format(variable)) for variable in VARIABLES])
-        )
-        hour = F.col("lead_days") * 24 + F.col("local_hour")
+        weights = {
+            (fit.variable_name, fit.lead_days): [(fit.trust or 0) * w for w in fit.weights]
+            for fit in self.model.read().collect()
+        }
+        start, end = (local_midnight(issue_day + timedelta(n)) for n in (1, 1 + days_ahead))
+        hours = F.sequence(F.lit(0), F.lit((end - start) // timedelta(hours=1) - 1))
         own = materialize(
             self._cells()
-            .withColumn("local_hour", F.explode(F.sequence(F.lit(0), F.lit(23))))
-            .join(latest, ["cell_id", "local_hour"], "left")
-            .withColumn("lead_days", F.explode(F.sequence(F.lit(1), F.lit(days_ahead))))
-            .withColumn("issue_day", F.lit(issue_day))
-            .withColumn("valid_time", plus_hours(F.lit(local_midnight(issue_day)), hour))
+            .withColumn("hour", F.explode(hours))
+            .withColumn("valid_time", plus_hours(F.lit(start), F.col("hour")))
+            .select("*", local_hour(), F.lit(issue_day).alias("issue_day"))
+            .join(states, ["cell_id", "local_hour"], "left")
+            .withColumn("lead_days", F.datediff(local_day(), "issue_day"))
+            .withColumn("age_days", F.datediff("issue_day", F.least(*days)))
             .withColumn("predictions", _predictions(weights))
             .withColumns({variable: _within_limits(variable) for variable in VARIABLES})
         )
         self.forecasts.write(_with_borrowed(own))
         return self.forecasts.read([str(issue_day)])
 
+    def _latest_states(self) -> DataFrame:
+        """The states from the revised days, and the stored ones where those have no value."""
+        if self.revised_from is None:
+            return _latest(self._origins)
+        revised = _latest(self._origins.where(F.col("local_day") >= self.revised_from))
+        both = revised.alias("new").join(self.states.read().alias("old"), _STATES.names[:2], "full")
+        withdrawn = " OR ".join(
+            f"new.{v} IS NULL AND old.{v}.local_day >= DATE '{self.revised_from}'"
+            for v in VARIABLES
+        )
+        if not both.where(withdrawn).isEmpty():
+            # A revision took back a value, and the one before it may be of any age.
+            return replace(self, revised_from=None)._latest_states()
+        merged = [f"coalesce(new.{v}, old.{v}) AS {v}" for v in VARIABLES]
+        return both.selectExpr("cell_id", "local_hour", *merged)
+
     def _cells(self) -> DataFrame:
         area = f"xxhash64(floor(latitude / {AREA_DEG}D), floor(longitude / {AREA_DEG}D))"
         return self.grid_master.selectExpr("cell_id", f"{area} AS area")
@@ -171,8 +210,11 @@ class GridForecaster:
         def values(store: DataFrame) -> DataFrame:
             rows = history(store)
             if self.revised_from is not None:
-                first_needed = self.revised_from - timedelta(MAX_LEAD_DAYS + USUAL_DAYS)
+                first_needed = self.revised_from - timedelta(self.max_lead_days + USUAL_DAYS)
                 rows = rows.where(F.col("valid_time") >= local_midnight(first_needed))
+            if self.issue_day is not None:
+                end = local_midnight(self.issue_day + timedelta(1))
+                rows = rows.where(F.col("valid_time") < end)
             present = [name for name in VARIABLES if name in store.columns]
             return rows.select(*FACT_KEY, *[finite(name).alias(name) for name in present])
 
@@ -202,37 +244,41 @@ class GridForecaster:
 
     def _fitted(self) -> DataFrame:
         """Solve each variable and lead. Only their summed products, a fixed few rows, are read."""
-        held_out = sorted(self.sums.latest().folders)[-HELD_OUT_DAYS:]
+        sums = self.sums.read()
+        if self.issue_day is not None:
+            sums = sums.where(F.col("target_day") <= self.issue_day)
         totals = (
-            self.sums.read()
-            .groupBy("variable_name", "lead_days", F.col("target_day").isin(held_out))
+            sums.groupBy("variable_name", "lead_days", F.unix_date("target_day") % BACKTEST_FOLDS)
             .sum("n_cases", *[f"{a}_{b}" for a, b in _PRODUCTS])
             .collect()
         )
-        moments = defaultdict(dict)
-        for variable, lead, is_held_out, n_cases, *sums in totals:
-            moments[variable, lead][is_held_out] = Moments.from_triangle(n_cases, sums)
-        fits = [
-            (*model, *fit_with_backtest(earlier=parts.get(False), held_out=parts.get(True)))
-            for model, parts in moments.items()
-        ]
+        folds = defaultdict(list)
+        for variable, lead, _, n_cases, *products in sorted(totals):
+            folds[variable, lead].append(Moments.from_triangle(n_cases, products))
+        fits = [(*model, *fit_with_backtest(days)) for model, days in folds.items()]
         return self._spark.createDataFrame(fits, _MODEL).coalesce(1)
 
 
-def _daily_sums(origins: DataFrame) -> DataFrame:
+def _latest(origins: DataFrame) -> DataFrame:
+    newest = "max(if({0}.value IS NULL, NULL, struct(local_day, {0}.*))) AS {0}"
+    states = [F.expr(newest.format(variable)) for variable in VARIABLES]
+    return origins.groupBy("cell_id", "local_hour").agg(*states)
+
+
+def _daily_sums(origins: DataFrame, max_lead_days: int) -> DataFrame:
     """The sums of products per target day, variable and lead.
 
     Each origin is paired with the same hour on the following days, which are among its next rows.
     """
     same_hour = Window.partitionBy("cell_id", "local_hour").orderBy("local_day")
     outcome = F.struct("local_day", F.array(*[f"{v}.value" for v in VARIABLES]).alias("values"))
-    later = [F.lead("outcome", n).over(same_hour) for n in range(1, MAX_LEAD_DAYS + 1)]
+    later = [F.lead("outcome", n).over(same_hour) for n in range(1, max_lead_days + 1)]
     cases = (
         origins.withColumn("outcome", outcome)
         .select("local_day", F.array(*VARIABLES).alias("states"), F.array(*later).alias("later"))
         .select("local_day", "states", F.explode("later").alias("target"))
         .withColumn("lead_days", F.datediff("target.local_day", "local_day"))
-        .where(F.col("lead_days").between(1, MAX_LEAD_DAYS))
+        .where(F.col("lead_days").between(1, max_lead_days))
         .select("target", "lead_days", F.posexplode("states"))
         .selectExpr("*", "col.*", "target.values[pos] - col.value AS change")
         .where("change IS NOT NULL")
@@ -245,19 +291,16 @@ def _daily_sums(origins: DataFrame) -> DataFrame:
 
 
 def _predictions(weights: Mapping[tuple[str, int], list[float]]) -> Column:
-    """Each variable's forecast from its latest state. A lead without weights uses those before."""
-    table = []
-    for variable in VARIABLES:
-        by_lead = [[0.0] * len(_PREDICTORS)]
-        for lead in range(1, MAX_LEAD_DAYS + 1):
-            by_lead.append(weights.get((variable, lead), by_lead[-1]))
-        table.append(by_lead)
+    """Each variable's forecast from its latest state. A lead without weights keeps the value."""
+    leads = range(max((lead for _, lead in weights), default=0) + 1)
+    table = [[weights.get((variable, lead)) for lead in leads] for variable in VARIABLES]
     all_weights = F.from_json(F.lit(json.dumps(table)), "array<array<array<double>>>")
 
     def predict(state: Column, position: Column) -> Column:
         lead = F.col("lead_days") + F.datediff("issue_day", state["local_day"])
-        chosen = all_weights[position][F.least(lead, F.lit(MAX_LEAD_DAYS))]
-        return state["value"] + sum(chosen[n] * state[name] for n, name in enumerate(_PREDICTORS))
+        chosen = F.get(all_weights[position], lead)
+        change = sum(chosen[n] * state[name] for n, name in enumerate(_PREDICTORS))
+        return state["value"] + F.coalesce(change, F.lit(0.0))
 
     return F.transform(F.array(*VARIABLES), predict)
 

@@ -10,58 +10,63 @@ from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from hourmesh.config import AIR_QUALITY, WEATHER
+from hourmesh.config import AIR_QUALITY, TIME_ZONE, WEATHER
 from hourmesh.functions.local_time import local_midnight
 from hourmesh.learning import calibration, dust, zones
-from hourmesh.learning.forecaster import GridForecaster
+from hourmesh.learning.forecaster import MAX_LEAD_DAYS, GridForecaster
 from hourmesh.session import scratch_folder
-from hourmesh.sources.tables import Tables
+from hourmesh.sources.tables import Data, open_tables
 from hourmesh.storage.table import Table
 
 # Models learn from the hours before the cut and are judged on those from it on.
-DEFAULT_CUT = local_midnight(date(2024, 6, 6))
+DEFAULT_CUT = local_midnight(date(2024, 6, 6), TIME_ZONE)
 
 
 def learn_temperature_correction(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, cut: datetime = DEFAULT_CUT
+    spark: SparkSession, data: Data, output_dir: str | None = None, cut: datetime = DEFAULT_CUT
 ) -> DataFrame:
     """The temperature forecast corrected by what its past errors show."""
     path = output_dir or scratch_folder(spark, "temperature-model")
-    return calibration.correct_temperature(Tables(spark, data_dir).store(WEATHER), cut, path)
+    return calibration.correct_temperature(open_tables(spark, data).store(WEATHER), cut, path)
 
 
 def learn_rain_probability(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, cut: datetime = DEFAULT_CUT
+    spark: SparkSession, data: Data, output_dir: str | None = None, cut: datetime = DEFAULT_CUT
 ) -> DataFrame:
     """Forecast values turned into a probability of rain for each cell and hour."""
     path = output_dir or scratch_folder(spark, "rain-model")
-    return calibration.rain_probability(Tables(spark, data_dir).store(WEATHER), cut, path)
+    return calibration.rain_probability(open_tables(spark, data).store(WEATHER), cut, path)
 
 
 def learn_pm_next_day(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, cut: datetime = DEFAULT_CUT
+    spark: SparkSession, data: Data, output_dir: str | None = None, cut: datetime = DEFAULT_CUT
 ) -> DataFrame:
     """Each cell's fine dust predicted 24 hours ahead from air and weather history."""
-    tables, path = Tables(spark, data_dir), output_dir or scratch_folder(spark, "dust-model")
+    tables, path = open_tables(spark, data), output_dir or scratch_folder(spark, "dust-model")
     return dust.predict_next_day(tables.store(AIR_QUALITY), tables.store(WEATHER), cut, path)
 
 
 def climate_zones(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, count: int = 6
+    spark: SparkSession, data: Data, output_dir: str | None = None, count: int = 6
 ) -> DataFrame:
     """Cells clustered into zones of similar weather. The zones' centres are written."""
-    cells = zones.assign_zones(Tables(spark, data_dir).store(WEATHER), count)
+    cells = zones.assign_zones(open_tables(spark, data).store(WEATHER), count)
     centres = Table(spark, output_dir or scratch_folder(spark, "zones"), zones.CENTRES)
     centres.write(zones.zone_centres(cells))
     return cells
 
 
 def train_grid_forecaster(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, days_ahead: int = 3
+    spark: SparkSession,
+    data: Data,
+    output_dir: str | None = None,
+    days_ahead: int = 3,
+    issue_day: date | None = None,
 ) -> DataFrame:
-    """Hourly weather and air quality for every cell on the days after the last of history."""
-    tables, root = Tables(spark, data_dir), output_dir or scratch_folder(spark, "forecaster")
-    stores = tables.store(WEATHER), tables.store(AIR_QUALITY)
-    forecaster = GridForecaster(root, *stores, tables.grid_master())
+    """Hourly weather and air quality for every cell, by default after the last day of history."""
+    tables, root = open_tables(spark, data), output_dir or scratch_folder(spark, "forecaster")
+    inputs = tables.store(WEATHER), tables.store(AIR_QUALITY), tables.grid_master()
+    leads = max(days_ahead, MAX_LEAD_DAYS)
+    forecaster = GridForecaster(root, *inputs, issue_day=issue_day, max_lead_days=leads)
     forecaster.train()
     return forecaster.serve(days_ahead)

@@ -5,6 +5,8 @@ from __future__ import annotations
 import math
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import reduce
+from operator import add
 from typing import NamedTuple
 
 import numpy as np
@@ -31,6 +33,9 @@ class Moments:
     def __add__(self, other: Moments) -> Moments:
         return Moments(self.n_cases + other.n_cases, self.products + other.products)
 
+    def __sub__(self, part: Moments) -> Moments:
+        return Moments(self.n_cases - part.n_cases, self.products - part.products)
+
     def weights(self) -> np.ndarray:
         gram = self.products[:-1, :-1]
         return np.linalg.lstsq(gram + SHRINKAGE * np.diag(np.diag(gram)), self.products[:-1, -1])[0]
@@ -46,17 +51,28 @@ class Fit(NamedTuple):
     n_cases: int
     backtest_rmse: float | None = None
     baseline_rmse: float | None = None
+    trust: float | None = None
 
 
-def fit_with_backtest(earlier: Moments | None, held_out: Moments | None) -> Fit:
-    """Weights from all cases and, if there are both kinds, a backtest.
+def fit_with_backtest(days: Sequence[Moments]) -> Fit:
+    """Weights from all days, and how weights from the other days fare on each one.
 
-    The backtest scores weights from the earlier cases on the held-out ones. Its baseline is to
-    predict zero.
+    The baseline is to predict zero. `trust` is the share of the weights to use: the one that is
+    best on the held-out days, less twice its standard error between them. It is 0 where the
+    backtest shows no clear gain, and null where there is only one day.
     """
-    if earlier is None or held_out is None:
-        only = earlier or held_out
-        return Fit(only.weights().tolist(), only.n_cases)
-    both, trial = earlier + held_out, earlier.weights()
-    errors = held_out.rmse(trial), held_out.rmse(np.zeros_like(trial))
-    return Fit(both.weights().tolist(), both.n_cases, *errors)
+    total = reduce(add, days)
+    weights = total.weights()
+    if len(days) < 2:
+        return Fit(weights.tolist(), total.n_cases)
+    trials = [(total - day).weights() for day in days]
+    gains = np.array([trial @ day.products[:-1, -1] for trial, day in zip(trials, days)])
+    sizes = np.array([trial @ day.products[:-1, :-1] @ trial for trial, day in zip(trials, days)])
+    error = sum(day.n_cases * day.rmse(trial) ** 2 for trial, day in zip(trials, days))
+    trust = 0.0
+    if sizes.sum() > 0:
+        best = gains.sum() / sizes.sum()
+        spread = (gains - best * sizes).std(ddof=1) * math.sqrt(len(days)) / sizes.sum()
+        trust = float(np.clip(best - 2 * spread, 0, 1))
+    errors = math.sqrt(error / total.n_cases), total.rmse(np.zeros_like(weights))
+    return Fit(weights.tolist(), total.n_cases, *errors, trust)

@@ -160,21 +160,25 @@ def test_ridge_from_sums_recovers_weights_and_measures_the_true_error():
     chance = np.random.default_rng(9)
     predictors = np.c_[chance.normal(size=(900, 2)), np.zeros(900)]
     cases = np.c_[predictors, predictors @ [2, -1, 5] + chance.normal(scale=0.1, size=900)]
-    earlier, held_out = (
-        Moments.from_triangle(len(part), (part.T @ part)[np.triu_indices(4)])
-        for part in (cases[:600], cases[600:])
-    )
-    fit = fit_with_backtest(earlier, held_out)
-    error = mean_squared_error(predictors[600:] @ earlier.weights(), cases[600:, -1])
-    assert fit.weights == pytest.approx([2, -1, 0], abs=0.15)
-    assert fit.backtest_rmse == pytest.approx(math.sqrt(error))
+    parts = cases[:600], cases[600:]
+    days = [Moments.from_triangle(len(p), (p.T @ p)[np.triu_indices(4)]) for p in parts]
+    fit = fit_with_backtest(days)
+    held_out = np.r_[predictors[:600] @ days[1].weights(), predictors[600:] @ days[0].weights()]
+    assert fit.weights == pytest.approx([2, -1, 0], abs=0.15) and fit.trust == 1
+    assert fit.backtest_rmse == pytest.approx(math.sqrt(mean_squared_error(held_out, cases[:, -1])))
+
+
+def test_weights_that_lose_on_held_out_days_are_not_trusted():
+    days = [Moments.from_triangle(10, [10, slope * 10, 10]) for slope in (1, -0.8, 0.9, -1)]
+    fit = fit_with_backtest(days)
+    assert fit.backtest_rmse > fit.baseline_rmse and fit.trust == 0
+    assert fit_with_backtest(days[:1]).trust is None
 
 
 def test_grid_forecast_covers_the_mesh_and_beats_persistence(spark, data_dir, tmp_path):
     tables, issue_day = Tables(spark, data_dir), date(2024, 6, 5)
     stores = [history(tables.store(source)) for source in (WEATHER, AIR_QUALITY)]
-    known = [store.where(F.col("valid_time") < at(24, issue_day)) for store in stores]
-    forecaster = GridForecaster(str(tmp_path), *known, tables.grid_master())
+    forecaster = GridForecaster(str(tmp_path), *stores, tables.grid_master(), issue_day=issue_day)
     persistence = forecaster.serve(3).toArrow().to_pandas()
     forecaster.train()
     forecast = forecaster.serve(3).toArrow().to_pandas()
@@ -193,10 +197,11 @@ def test_grid_forecast_covers_the_mesh_and_beats_persistence(spark, data_dir, tm
             seen = store.where(is_finite(variable)).withColumnRenamed(variable, "seen")
             truth = seen.select("cell_id", "valid_time", "seen").toArrow().to_pandas()
             ratios.append(error(forecast, truth, variable) / error(persistence, truth, variable))
-    assert np.mean(ratios) < 1
+    assert np.mean(ratios) < 0.95 and max(ratios) < 1.05, dict(zip(VARIABLES, ratios))
 
 
-def test_a_refresh_after_a_run_equals_training_from_scratch(spark, tmp_path):
+@pytest.mark.parametrize("revision", [31.0, NAN])
+def test_a_refresh_after_a_run_equals_training_from_scratch(spark, tmp_path, revision):
     chance = random.Random(8)
 
     def days(first: int, last: int) -> list[dict]:
@@ -207,20 +212,37 @@ def test_a_refresh_after_a_run_equals_training_from_scratch(spark, tmp_path):
         ]
 
     def forecaster(name: str, rows: list[dict], revised_from=None) -> GridForecaster:
-        cells = dimension(spark, 1, 2, cell(3), cell(4, row=900))
+        cells = dimension(spark, 1, 2, cell(3), cell(4, row=900), cell(5, row=500))
         stores = loads(spark, rows), loads(spark, [], AIR_QUALITY)
         return GridForecaster(str(tmp_path / name), *stores, cells, revised_from)
 
-    settled = days(0, 20)
-    forecaster("refreshed", settled + days(20, 22)).train()
-    revised = settled + days(20, 23)
-    fresh, weights = forecaster("fresh", revised), []
+    settled = days(0, 20) + [fact(5, hour, temperature_2m=3.0) for hour in (1, 2)]
+    forecaster("refreshed", [*settled, *days(20, 22), fact(5, 481, temperature_2m=30.0)]).train()
+    revised = [*settled, *days(20, 23), fact(5, 481, temperature_2m=revision)]
+    fresh, weights, served = forecaster("fresh", revised), [], []
     for trained in (forecaster("refreshed", revised, DAY + timedelta(20)), fresh):
         trained.train()
         weights.append([row[1] for row in values(trained.model.read(), "lead_days", "weights")])
+        shown = "cell_id", "valid_time", "age_days", "temperature_2m"
+        served.append(values(trained.serve(2), *shown))
+    assert served[0] == served[1]
     assert len(weights[0]) == 7
     np.testing.assert_allclose(*weights)
 
     midnight = fresh.serve(1).where(F.col("valid_time") == at(23 * 24))
-    one, two, near, far = values(midnight, "cell_id", "temperature_2m", "n_borrowed")
+    one, two, near, far, _ = values(midnight, "cell_id", "temperature_2m", "n_borrowed")
     assert near[1:] == far[1:] == (pytest.approx((one[1] + two[1]) / 2), one[2] + 1)
+
+
+def test_stale_cells_and_lagging_air_keep_their_own_level_over_any_horizon(spark, tmp_path):
+    levels = {1: 5.0, 2: 40.0}
+    rows = [fact(n, h, temperature_2m=x, pm2_5=x) for n, x in levels.items() for h in range(72)]
+    weather = loads(spark, [*rows, fact(2, 14 * 24, temperature_2m=40.0)])
+    inputs = str(tmp_path), weather, loads(spark, rows, AIR_QUALITY), dimension(spark, 1, 2)
+    with pytest.raises(ValueError, match="trained from 1 to 7"):
+        GridForecaster(*inputs).serve(16)
+    forecaster = GridForecaster(*inputs, max_lead_days=16)
+    forecaster.train()
+    served = forecaster.serve(16).groupBy("cell_id", "temperature_2m", "pm2_5", "age_days").count()
+    assert values(served) == [(1, 5, 5, 12, 16 * 24), (2, 40, 40, 12, 16 * 24)]
+    assert forecaster.model.read().agg(F.max("lead_days")).first()[0] == 14
