@@ -48,4 +48,4 @@ def national_sub_index(pollutant: str) -> Column:
 def leading_name(columns: Sequence[str]) -> Column:
     """The name of the greatest column; the first listed among equals, and null if all are null."""
     position = F.array_position(F.array(*columns), F.greatest(*columns))
-    return F.element_at(F.lit(list(columns)), position.cast("int"))
+    return F.get(F.lit(list(columns)), position.cast("int") - 1)
