@@ -1,16 +1,20 @@
 """The reports as brute-force DuckDB SQL, for the tests."""
 
+from hourmesh.config import AIR_QUALITY, WEATHER
 from hourmesh.duckdb_parts import (
     AIR_HISTORY,
     AIR_STORE,
+    CENTROIDS,
     KEY,
     TOUCHING_CELLS,
     WEATHER_HISTORY,
     WEATHER_STORE,
+    current,
     finite,
     first_per,
     local_day,
     local_hour,
+    long_history,
     no_nans,
 )
 
@@ -262,3 +266,75 @@ SELECT min(valid_time) AS start_time, arg_min(cell_id, node) AS first_cell_id,
 FROM wet JOIN (SELECT node, min(origin) AS origin FROM reach GROUP BY node) USING (node)
 GROUP BY origin
 """
+
+
+def outlook(weather: str, air: str) -> str:
+    """The districts' outlook from two stores whose rows have `is_fresh`."""
+    return f"""
+    SELECT state, district, {local_day()} AS local_day,
+           count(w.is_fresh) AS weather_rows, count(a.is_fresh) AS air_rows,
+           count(*) FILTER (w.is_fresh) + count(*) FILTER (a.is_fresh) AS fresh_rows,
+           count(w.is_fresh = a.is_fresh) AS paired_hours,
+           min({finite("temperature_2m")}) AS temperature_min,
+           max({finite("temperature_2m")}) AS temperature_max,
+           avg({finite("pm2_5")}) AS pm2_5_mean, max({finite("us_aqi")}) AS aqi_max
+    FROM {weather} w FULL JOIN {air} a USING ({KEY}) JOIN grid_master USING (cell_id)
+    WHERE data_type = 'forecast' GROUP BY ALL"""
+
+
+DISTRICT_OUTLOOK = outlook(
+    *(f"(SELECT *, false AS is_fresh FROM {store})" for store in (WEATHER_STORE, AIR_STORE))
+)
+
+_WEATHER_AHEAD, _AIR_AHEAD = (current(s, "data_type = 'forecast'") for s in (WEATHER, AIR_QUALITY))
+_PLACE_MEANS = ", ".join(
+    f"sum(weight * {name}) / sum(weight) FILTER ({name} IS NOT NULL) AS {name}"
+    for name in ("temperature_max", "precipitation_sum", "pm2_5_mean")
+)
+
+PLACE_FORECAST = f"""
+WITH neighbours AS (
+    SELECT line_id, p.pincode, cell_id,
+           sqrt((latitude - lat) * (latitude - lat) + (longitude - lon) * (longitude - lon))
+               AS away,
+           1 / greatest(away, 0.001) ** 2 AS weight
+    FROM {CENTROIDS} p, grid_master WHERE away <= 0.6
+    QUALIFY row_number() OVER (PARTITION BY line_id ORDER BY away, cell_id) <= 4),
+days AS (
+    SELECT cell_id, {local_day()} AS local_day, max({finite("temperature_2m")}) AS temperature_max,
+           sum({finite("precipitation")}) AS precipitation_sum, avg({finite("pm2_5")}) AS pm2_5_mean
+    FROM (FROM {_WEATHER_AHEAD} UNION ALL BY NAME FROM {_AIR_AHEAD}) GROUP BY ALL)
+SELECT line_id, local_day, pincode, count(*)::INT AS n_cells, {_PLACE_MEANS}
+FROM neighbours JOIN days USING (cell_id)
+WHERE coalesce(temperature_max, precipitation_sum, pm2_5_mean) IS NOT NULL GROUP BY ALL
+"""
+
+
+def _measures(weather: str, air: str) -> str:
+    hazards = [
+        ("heat", weather, "max", "temperature_2m"),
+        ("rain", weather, "sum", "precipitation"),
+        ("dust", air, "avg", "pm2_5"),
+    ]
+    return " UNION ALL ".join(
+        f"""SELECT state, district, cell_id, {local_day()} AS local_day, '{hazard}' AS hazard,
+                   {total}({finite(variable)}) AS measure
+            FROM {hours} JOIN grid_master USING (cell_id)
+            GROUP BY ALL HAVING count({finite(variable)}) >= 20"""
+        for hazard, hours, total, variable in hazards
+    )
+
+
+DISTRICT_WARNINGS = f"""
+WITH limits AS (
+    SELECT state, district, hazard, count(*) AS n_past,
+           list(measure ORDER BY measure)[(95 * count(*) + 99) // 100] AS threshold
+    FROM ({_measures(long_history(WEATHER), long_history(AIR_QUALITY))})
+    WHERE local_day < DATE '2024-06-13' GROUP BY ALL)
+SELECT m.state, m.district, local_day, m.hazard, count(*) AS n_cells, max(measure) AS peak_value,
+       coalesce(n_past, 0) AS n_past, threshold, sum((measure > threshold)::INT)::BIGINT AS n_warned
+FROM ({_measures(_WEATHER_AHEAD, _AIR_AHEAD)}) m
+LEFT JOIN limits l ON l.hazard = m.hazard AND l.state IS NOT DISTINCT FROM m.state
+                  AND l.district IS NOT DISTINCT FROM m.district
+WHERE local_day >= DATE '2024-06-13' GROUP BY ALL
+"""

@@ -1,17 +1,22 @@
-"""Reports over the current rows of the loads in a data folder."""
+"""Reports over the current rows of the loads in a data folder, or over a warehouse's stores."""
 
 from __future__ import annotations
 
 from collections.abc import Sequence
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hourmesh.analytics import air, areas, series, systems, verification
+from hourmesh.analytics import air, areas, hazards, outlook, series, systems, verification
 from hourmesh.analytics.views import forecasts
-from hourmesh.config import AIR_QUALITY, WEATHER
+from hourmesh.config import AIR_QUALITY, FORECAST, PINCODE_REACH_DEG, SOURCES, WEATHER
+from hourmesh.functions.local_time import local_midnight
 from hourmesh.functions.values import nan_as_null
-from hourmesh.sources.tables import Tables
+from hourmesh.session import scratch_folder
+from hourmesh.sources.postal import postal_centroids
+from hourmesh.sources.tables import Data, open_tables
+from hourmesh.storage.table import Table
 
 MONITORED_STATE = "Velmora"
 
@@ -25,18 +30,18 @@ DISPERSION_VARIABLES = (
 VERIFIED_VARIABLES = ("temperature_2m", "relative_humidity_2m", "wind_speed_10m", "precipitation")
 
 
-def state_forecast(spark: SparkSession, data_dir: str, state: str = MONITORED_STATE) -> DataFrame:
+def state_forecast(spark: SparkSession, data: Data, state: str = MONITORED_STATE) -> DataFrame:
     """One state's hourly temperature forecast with its locations."""
-    tables = Tables(spark, data_dir)
+    tables = open_tables(spark, data)
     rows = areas.in_state(forecasts(tables.store(WEATHER)), tables.grid_master(), state)
     return rows.select("cell_id", "state", "district", "valid_time", nan_as_null("temperature_2m"))
 
 
 def state_preview(
-    spark: SparkSession, data_dir: str, state: str = MONITORED_STATE, count: int = 10
+    spark: SparkSession, data: Data, state: str = MONITORED_STATE, count: int = 10
 ) -> DataFrame:
     """One state's latest stored rows, as a spot check of the location join."""
-    tables = Tables(spark, data_dir)
+    tables = open_tables(spark, data)
     shown = ["cell_id", "state", "district", "valid_time", "data_type"]
     return (
         areas.in_state(tables.store(WEATHER), tables.grid_master(), state)
@@ -46,122 +51,175 @@ def state_preview(
     )
 
 
-def weather_air_join(spark: SparkSession, data_dir: str) -> DataFrame:
+def weather_air_join(spark: SparkSession, data: Data) -> DataFrame:
     """Weather and air quality side by side per cell and hour, with location."""
-    tables = Tables(spark, data_dir)
+    tables = open_tables(spark, data)
     stores = tables.store(WEATHER), tables.store(AIR_QUALITY)
     pollutants = ("pm2_5", "pm10", "us_aqi")
     return areas.side_by_side(*stores, tables.grid_master(), DISPERSION_VARIABLES, pollutants)
 
 
-def weather_air_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
+def weather_air_correlation(spark: SparkSession, data: Data) -> DataFrame:
     """How strongly the weather goes with each pollutant, per state."""
-    tables = Tables(spark, data_dir)
+    tables = open_tables(spark, data)
     stores = tables.store(WEATHER), tables.store(AIR_QUALITY)
     pollutants = ("pm2_5", "pm10", "ozone")
     return areas.correlations(*stores, tables.grid_master(), DISPERSION_VARIABLES, pollutants)
 
 
-def weather_code_hours(spark: SparkSession, data_dir: str) -> DataFrame:
+def weather_code_hours(spark: SparkSession, data: Data) -> DataFrame:
     """Cell-hours of each kind of weather per state and local day."""
-    tables = Tables(spark, data_dir)
+    tables = open_tables(spark, data)
     return areas.hours_by_weather_class(tables.store(WEATHER), tables.grid_master())
 
 
-def wind_rose(spark: SparkSession, data_dir: str) -> DataFrame:
+def wind_rose(spark: SparkSession, data: Data) -> DataFrame:
     """How often and how hard the wind blows from each direction, per state."""
-    tables = Tables(spark, data_dir)
+    tables = open_tables(spark, data)
     return areas.hours_by_wind_sector(tables.store(WEATHER), tables.grid_master())
 
 
-def area_daily_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
+def area_daily_rollup(spark: SparkSession, data: Data) -> DataFrame:
     """Daily temperature and rainfall for every district, every state and the country."""
-    tables = Tables(spark, data_dir)
+    tables = open_tables(spark, data)
     return areas.daily_rollup(tables.store(WEATHER), tables.grid_master())
 
 
-def regrid_coarse(spark: SparkSession, data_dir: str, step_deg: float = 0.5) -> DataFrame:
+def regrid_coarse(spark: SparkSession, data: Data, step_deg: float = 0.5) -> DataFrame:
     """Hourly weather resampled from the fine mesh to a coarse one."""
-    tables = Tables(spark, data_dir)
+    tables = open_tables(spark, data)
     return areas.regrid(tables.store(WEATHER), tables.grid_master(), step_deg)
 
 
-def daily_weather(spark: SparkSession, data_dir: str) -> DataFrame:
+def daily_weather(spark: SparkSession, data: Data) -> DataFrame:
     """Hourly weather rolled up to local calendar days per cell."""
-    return series.daily_summary(Tables(spark, data_dir).store(WEATHER))
+    return series.daily_summary(open_tables(spark, data).store(WEATHER))
 
 
-def best_available_series(spark: SparkSession, data_dir: str) -> DataFrame:
+def best_available_series(spark: SparkSession, data: Data) -> DataFrame:
     """One weather series per cell: history where it has arrived, forecasts elsewhere."""
-    weather = Tables(spark, data_dir).store(WEATHER)
+    weather = open_tables(spark, data).store(WEATHER)
     return series.best_available(weather, ["temperature_2m", "precipitation"])
 
 
-def fill_short_gaps(spark: SparkSession, data_dir: str, max_hours: int = 4) -> DataFrame:
+def fill_short_gaps(spark: SparkSession, data: Data, max_hours: int = 4) -> DataFrame:
     """Each cell's temperature history with its short holes interpolated."""
-    weather = Tables(spark, data_dir).store(WEATHER)
+    weather = open_tables(spark, data).store(WEATHER)
     return series.interpolate_gaps(weather, "temperature_2m", "temperature", max_hours)
 
 
 def temperature_anomalies(
-    spark: SparkSession, data_dir: str, threshold: float = 8, min_values: int = 5
+    spark: SparkSession, data: Data, threshold: float = 8, min_values: int = 5
 ) -> DataFrame:
     """Hours far from the cell's usual temperature at that time of day."""
-    weather = Tables(spark, data_dir).store(WEATHER)
+    weather = open_tables(spark, data).store(WEATHER)
     return series.anomalies(weather, "temperature_2m", "temperature", threshold, min_values)
 
 
 def rain_peaks(
-    spark: SparkSession, data_dir: str, window_hours: Sequence[int] = (3, 24, 72)
+    spark: SparkSession, data: Data, window_hours: Sequence[int] = (3, 24, 72)
 ) -> DataFrame:
     """Each cell's heaviest rainfall over rolling windows."""
-    return series.heaviest_rain(Tables(spark, data_dir).store(WEATHER), window_hours)
+    return series.heaviest_rain(open_tables(spark, data).store(WEATHER), window_hours)
 
 
-def forecast_skill_by_lead(spark: SparkSession, data_dir: str) -> DataFrame:
+def forecast_skill_by_lead(spark: SparkSession, data: Data) -> DataFrame:
     """Every issued forecast verified against later history, by variable and lead day."""
-    return verification.skill_by_lead(Tables(spark, data_dir).loads(WEATHER), VERIFIED_VARIABLES)
+    return verification.skill_by_lead(open_tables(spark, data).loads(WEATHER), VERIFIED_VARIABLES)
 
 
 def rain_forecast_scores(
-    spark: SparkSession, data_dir: str, thresholds_mm: Sequence[float] = (0, 2.5, 7.5)
+    spark: SparkSession, data: Data, thresholds_mm: Sequence[float] = (0, 2.5, 7.5)
 ) -> DataFrame:
     """The stored rain forecasts scored per state by hits, misses and false alarms."""
-    tables = Tables(spark, data_dir)
+    tables = open_tables(spark, data)
     return verification.rain_scores(tables.store(WEATHER), tables.grid_master(), thresholds_mm)
 
 
-def national_aqi(spark: SparkSession, data_dir: str) -> DataFrame:
+def national_aqi(spark: SparkSession, data: Data) -> DataFrame:
     """A daily national-style air quality index derived from raw concentrations."""
-    return air.national_index(Tables(spark, data_dir).store(AIR_QUALITY))
+    return air.national_index(open_tables(spark, data).store(AIR_QUALITY))
 
 
-def pollution_episodes(spark: SparkSession, data_dir: str, min_hours: int = 3) -> DataFrame:
+def pollution_episodes(spark: SparkSession, data: Data, min_hours: int = 3) -> DataFrame:
     """Unbroken spells of unhealthy air per cell."""
-    return air.episodes(Tables(spark, data_dir).store(AIR_QUALITY), min_hours)
+    return air.episodes(open_tables(spark, data).store(AIR_QUALITY), min_hours)
 
 
-def top_polluted_districts(spark: SparkSession, data_dir: str, count: int = 10) -> DataFrame:
+def top_polluted_districts(spark: SparkSession, data: Data, count: int = 10) -> DataFrame:
     """The districts with the most fine dust on each local day."""
-    tables = Tables(spark, data_dir)
+    tables = open_tables(spark, data)
     return air.dustiest_districts(tables.store(AIR_QUALITY), tables.grid_master(), count)
 
 
 def pm_percentiles(
-    spark: SparkSession, data_dir: str, percents: Sequence[int] = (50, 90, 98)
+    spark: SparkSession, data: Data, percents: Sequence[int] = (50, 90, 98)
 ) -> DataFrame:
     """The approximate median and upper percentiles of fine dust per state."""
-    tables = Tables(spark, data_dir)
+    tables = open_tables(spark, data)
     return air.dust_percentiles(tables.store(AIR_QUALITY), tables.grid_master(), percents)
 
 
-def pollution_patches(spark: SparkSession, data_dir: str, above: float = 60) -> DataFrame:
+def pollution_patches(spark: SparkSession, data: Data, above: float = 60) -> DataFrame:
     """Touching polluted cells joined into patches on each local day."""
-    tables = Tables(spark, data_dir)
+    tables = open_tables(spark, data)
     return systems.dust_patches(tables.store(AIR_QUALITY), tables.grid_master(), above)
 
 
-def rain_systems(spark: SparkSession, data_dir: str, wet_mm: float = 0.5) -> DataFrame:
+def rain_systems(spark: SparkSession, data: Data, wet_mm: float = 0.5) -> DataFrame:
     """Rain tracked as connected systems through space and time."""
-    tables = Tables(spark, data_dir)
+    tables = open_tables(spark, data)
     return systems.rain_tracks(tables.store(WEATHER), tables.grid_master(), wet_mm)
+
+
+def district_outlook(
+    spark: SparkSession,
+    data: Data,
+    data_type: str = FORECAST,
+    state: str | None = None,
+    insertion_id: str | None = None,
+) -> DataFrame:
+    """Daily weather and air per district of one state or all. Rows of the given run are fresh."""
+    tables = open_tables(spark, data)
+    cells = tables.grid_master().where(F.lit(state is None) | (F.col("state") == state))
+    is_fresh = F.col("insertion_id") == insertion_id
+    return outlook.by_district(*map(tables.store, SOURCES), cells, data_type, is_fresh)
+
+
+def place_forecast(
+    spark: SparkSession,
+    data: Data,
+    output_dir: str | None = None,
+    neighbours: int = 4,
+    reach_deg: float = PINCODE_REACH_DEG,
+) -> DataFrame:
+    """The daily forecast at every postal place, written in pincode order for lookups by it."""
+    tables = open_tables(spark, data)
+    stores, places = map(tables.store, SOURCES), postal_centroids(tables.postal_lines())
+    days = outlook.by_place(*stores, tables.grid_master(), places, neighbours, reach_deg)
+    path = output_dir or scratch_folder(spark, "places")
+    table = Table(spark, path, outlook.PLACE_DAYS, ["pincode", "line_id", "local_day"])
+    table.write(days.repartitionByRange(*table.key))
+    return table.read()
+
+
+def district_warnings(
+    spark: SparkSession,
+    data: Data,
+    output_dir: str | None = None,
+    issue_day: date = date(2024, 6, 13),
+    percent: float = 95,
+) -> DataFrame:
+    """Forecast heat, rain and fine dust against a percentile of each district's own past days.
+
+    Writes the tables `thresholds` and `warnings`.
+    """
+    tables, root = open_tables(spark, data), output_dir or scratch_folder(spark, "hazards")
+    cells, is_past = tables.grid_master(), F.col("valid_time") < local_midnight(issue_day)
+    past = [tables.long_history(source).where(is_past) for source in SOURCES]
+    ahead = [forecasts(tables.store(source)).where(~is_past) for source in SOURCES]
+    limits = Table(spark, f"{root}/thresholds", hazards.THRESHOLDS)
+    limits.write(hazards.thresholds(hazards.daily_measures(*past, cells), percent))
+    warnings = Table(spark, f"{root}/warnings", hazards.WARNINGS)
+    warnings.write(hazards.warnings(hazards.daily_measures(*ahead, cells), limits.read()))
+    return warnings.read()

@@ -46,6 +46,13 @@ def current(source: Source, where: str = "true") -> str:
     return f"(SELECT * FROM {source.loads_table} WHERE {where} {first_per(KEY, 'load_id DESC')})"
 
 
+def long_history(source: Source) -> str:
+    return f"""(
+        SELECT * FROM (FROM {source.loads_table} WHERE data_type = 'historical'
+                       UNION ALL BY NAME FROM {source.archive_table})
+        {first_per("cell_id, valid_time", "load_id DESC NULLS LAST")})"""
+
+
 def per_source(select: Callable[[Source], str]) -> str:
     return " UNION ALL ".join(f"SELECT '{s.name}' AS source, * FROM ({select(s)})" for s in SOURCES)
 

@@ -17,7 +17,7 @@ from hourmesh.operators.merge import union_by_name
 from hourmesh.schemas import LINEAGE_COLUMNS, POSTAL_FIELDS, extended
 from hourmesh.session import scratch_folder
 from hourmesh.sources.postal import parse_postal_lines, postal_centroids
-from hourmesh.sources.tables import Tables
+from hourmesh.sources.tables import Data, open_tables
 from hourmesh.storage.table import Table
 
 RESOLUTIONS = (1.0, 0.5, 0.25)
@@ -26,7 +26,7 @@ _STORED_NAMES = {"lat": "latitude", "lon": "longitude"}
 
 
 def grid_mesh(
-    spark: SparkSession, data_dir: str, resolutions: Sequence[float] = RESOLUTIONS
+    spark: SparkSession, data: Data, resolutions: Sequence[float] = RESOLUTIONS
 ) -> DataFrame:
     """Every mesh point at each resolution, and whether the country filter keeps it."""
     points = union_by_name(
@@ -35,70 +35,70 @@ def grid_mesh(
         )
         for step in resolutions
     )
-    boundaries = Boundaries.from_polygons(Tables(spark, data_dir).admin_areas())
+    boundaries = Boundaries.from_polygons(open_tables(spark, data).admin_areas())
     flagged = containment.with_country_flags(points, boundaries)
     return flagged.selectExpr(*points.columns, "interior AS kept")
 
 
 def grid_resolution_summary(
-    spark: SparkSession, data_dir: str, resolutions: Sequence[float] = RESOLUTIONS
+    spark: SparkSession, data: Data, resolutions: Sequence[float] = RESOLUTIONS
 ) -> DataFrame:
     """Resolutions compared by cells kept, extent, request batches and the cost of one run."""
-    return mesh.summarise_meshes(grid_mesh(spark, data_dir, resolutions))
+    return mesh.summarise_meshes(grid_mesh(spark, data, resolutions))
 
 
-def region_filter(spark: SparkSession, data_dir: str) -> DataFrame:
+def region_filter(spark: SparkSession, data: Data) -> DataFrame:
     """The stored cells that lie inside the country by today's boundaries."""
-    tables = Tables(spark, data_dir)
+    tables = open_tables(spark, data)
     cells = tables.grid_master().selectExpr(*_STORED_POINT)
     boundaries = Boundaries.from_polygons(tables.admin_areas())
     return containment.in_country(cells, boundaries).withColumnsRenamed(_STORED_NAMES)
 
 
 def region_filter_buffered(
-    spark: SparkSession, data_dir: str, buffer_deg: float = 0.125
+    spark: SparkSession, data: Data, buffer_deg: float = 0.125
 ) -> DataFrame:
     """The stored cells inside the country or within a buffer around its shores."""
-    tables = Tables(spark, data_dir)
+    tables = open_tables(spark, data)
     cells = tables.grid_master().selectExpr(*_STORED_POINT)
     boundaries = Boundaries.from_polygons(tables.admin_areas())
     return containment.near_country(cells, boundaries, buffer_deg).withColumnsRenamed(_STORED_NAMES)
 
 
-def postal_scan(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def postal_scan(spark: SparkSession, data: Data, output_dir: str | None = None) -> DataFrame:
     """Every postal line, typed and with its status. Usable ones go to the centroid table."""
-    lines = Tables(spark, data_dir).postal_lines()
+    lines = open_tables(spark, data).postal_lines()
     path = output_dir or scratch_folder(spark, "centroids")
     Table(spark, path, extended(POSTAL_FIELDS, line_id=LongType())).write(postal_centroids(lines))
     return parse_postal_lines(lines)
 
 
-def point_in_district(spark: SparkSession, data_dir: str) -> DataFrame:
+def point_in_district(spark: SparkSession, data: Data) -> DataFrame:
     """The state and district of every postal place, by its coordinates."""
-    gazetteer = Gazetteer.from_tables(Tables(spark, data_dir))
+    gazetteer = Gazetteer.from_tables(open_tables(spark, data))
     # One shuffle here spreads crowded towns evenly, and spares the search its own two.
     places = gazetteer.centroids.select("line_id", "lat", "lon").repartition("line_id")
     return containment.with_area(places, gazetteer.boundaries).drop("lat", "lon")
 
 
-def nearest_pincode(spark: SparkSession, data_dir: str) -> DataFrame:
+def nearest_pincode(spark: SparkSession, data: Data) -> DataFrame:
     """The nearest pincode within reach of every stored cell that has a state."""
-    tables = Tables(spark, data_dir)
+    tables = open_tables(spark, data)
     cells = tables.grid_master().selectExpr(*_STORED_POINT, "state IS NOT NULL AS has_state")
     centroids = postal_centroids(tables.postal_lines())
     found = with_nearest_pincode(cells, centroids, F.col("has_state"))
     return found.select("cell_id", "pincode", "distance_deg")
 
 
-def enrich_fact_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+def enrich_fact_rows(spark: SparkSession, data: Data) -> DataFrame:
     """Every delivered weather row with the location of the point that the source sampled."""
-    tables = Tables(spark, data_dir)
+    tables = open_tables(spark, data)
     rows = tables.loads(WEATHER).select(
         "load_id", "cell_id", "valid_time", "src_lat", "src_lon", *LINEAGE_COLUMNS
     )
     return Gazetteer.from_tables(tables).enrich(rows).drop("src_lat", "src_lon")
 
 
-def fill_blank_labels(spark: SparkSession, data_dir: str) -> DataFrame:
+def fill_blank_labels(spark: SparkSession, data: Data) -> DataFrame:
     """Labels for cells without a state, borrowed from the closest labelled cell."""
-    return borrow_labels(Tables(spark, data_dir).grid_master())
+    return borrow_labels(open_tables(spark, data).grid_master())

@@ -21,7 +21,7 @@ from hourmesh.ingest.responses import Landing, hour_rows, latest_hour_rows, once
 from hourmesh.quality.rules import store_rules
 from hourmesh.schemas import FACT_KEY, RESPONSE_KEY, extended, fact_schema, load_schema
 from hourmesh.session import materialize, scratch_folder
-from hourmesh.sources.tables import Tables
+from hourmesh.sources.tables import Data, Tables, open_tables
 from hourmesh.storage.table import Table
 from hourmesh.storage.warehouse import csv_dataset, fact_table, from_csv_names
 
@@ -34,11 +34,11 @@ def _matched_responses(tables: Tables, source: Source) -> DataFrame:
 
 
 def flatten_responses(
-    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
+    spark: SparkSession, data: Data, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """One row per landed air response and hour. Malformed responses are reported and left out."""
     source = settings.source(AIR_QUALITY.name)
-    responses = materialize(_matched_responses(Tables(spark, data_dir), source))
+    responses = materialize(_matched_responses(open_tables(spark, data), source))
     malformed = responses.where("malformed")
     count, first = malformed.agg(F.count("*"), F.min(F.struct(*RESPONSE_KEY))).first()
     if count:
@@ -47,63 +47,63 @@ def flatten_responses(
 
 
 def conform_weather_rows(
-    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
+    spark: SparkSession, data: Data, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """All landed weather responses as stamped rows in the store's schema, one per fact key."""
     source = settings.source(WEATHER.name)
-    responses = _matched_responses(Tables(spark, data_dir), source).where("NOT malformed")
+    responses = _matched_responses(open_tables(spark, data), source).where("NOT malformed")
     rows = to_store_types(Run().stamp(latest_hour_rows(responses, source), source))
     return rows.to(fact_schema(source.variables))
 
 
-def response_audit(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+def response_audit(spark: SparkSession, data: Data, settings: Settings = DEFAULTS) -> DataFrame:
     """Requests reconciled with responses, to show what matching by position would hide."""
-    return Landing.from_tables(Tables(spark, data_dir), settings.sources).audit()
+    return Landing.from_tables(open_tables(spark, data), settings.sources).audit()
 
 
 def upsert_last_write(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, merges: int = 2
+    spark: SparkSession, data: Data, output_dir: str | None = None, merges: int = 2
 ) -> DataFrame:
     """All weather loads merged into a store in which the last write wins."""
     path = output_dir or scratch_folder(spark, "last-write")
     table = fact_table(spark, path, WEATHER, load_id=LongType())
-    loads.replay_last_write(table, Tables(spark, data_dir).loads(WEATHER), merges)
+    loads.replay_last_write(table, open_tables(spark, data).loads(WEATHER), merges)
     values = ["temperature_2m", "precipitation", "wind_gusts_10m"]
     return table.read().select(*FACT_KEY, "load_id", *values, "insertion_id", "inserted_at")
 
 
 def upsert_latest_fetch(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, merges: int = 2
+    spark: SparkSession, data: Data, output_dir: str | None = None, merges: int = 2
 ) -> DataFrame:
     """All air loads merged into a CSV dataset in which the most recently fetched row wins."""
     path = output_dir or scratch_folder(spark, "latest-fetch")
     dataset = csv_dataset(spark, path, AIR_QUALITY, load_id=LongType())
-    loads.replay_latest_fetch(dataset, Tables(spark, data_dir).loads(AIR_QUALITY), merges)
+    loads.replay_latest_fetch(dataset, open_tables(spark, data).loads(AIR_QUALITY), merges)
     return from_csv_names(dataset.read()).select(
         *FACT_KEY, "load_id", "pm2_5", "dust", "us_aqi", "insertion_id", "inserted_at"
     )
 
 
-def load_change_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+def load_change_counts(spark: SparkSession, data: Data) -> DataFrame:
     """For every load of both sources, the rows it added and replaced and the size after it."""
-    tables = Tables(spark, data_dir)
+    tables = open_tables(spark, data)
     return tables.per_source(lambda source: loads.load_changes(tables.loads(source)))
 
 
 def store_as_of(
-    spark: SparkSession, data_dir: str, instant: datetime = datetime(2024, 6, 10, tzinfo=UTC)
+    spark: SparkSession, data: Data, instant: datetime = datetime(2024, 6, 10, tzinfo=UTC)
 ) -> DataFrame:
     """The weather store as fetched by a past instant, and which rows were replaced since."""
-    rows = loads.then_and_now(Tables(spark, data_dir).loads(WEATHER), instant, "temperature_2m")
+    rows = loads.then_and_now(open_tables(spark, data).loads(WEATHER), instant, "temperature_2m")
     names = {"value_then": "temperature_then", "value_now": "temperature_now"}
     return rows.withColumnsRenamed(names)
 
 
 def load_all_or_nothing(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, settings: Settings = DEFAULTS
+    spark: SparkSession, data: Data, output_dir: str | None = None, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """Both stores written from flawless loads only, with the verdict on every load."""
-    tables = Tables(spark, data_dir)
+    tables = open_tables(spark, data)
     root = output_dir or scratch_folder(spark, "accepted")
 
     def store_accepted(source: Source) -> DataFrame:
@@ -115,10 +115,10 @@ def load_all_or_nothing(
 
 
 def quarantine_rows(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, settings: Settings = DEFAULTS
+    spark: SparkSession, data: Data, output_dir: str | None = None, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """The delivered rows that break store rules, after writing them apart from the valid ones."""
-    tables = Tables(spark, data_dir)
+    tables = open_tables(spark, data)
     root = output_dir or scratch_folder(spark, "quarantine")
 
     def split(source: Source) -> DataFrame:

@@ -1,7 +1,16 @@
 """The audits as DuckDB SQL, for the tests."""
 
 from hourmesh.config import WEATHER
-from hourmesh.duckdb_parts import AIR_STORE, KEY, current, finite, local_day, no_nan, per_source
+from hourmesh.duckdb_parts import (
+    AIR_STORE,
+    KEY,
+    current,
+    finite,
+    local_day,
+    long_history,
+    no_nan,
+    per_source,
+)
 from hourmesh.functions.air_index import US_SUB_INDICES
 
 _DELIVERED = per_source(lambda s: f"SELECT load_id, {KEY}, insertion_id FROM {s.loads_table}")
@@ -149,3 +158,20 @@ FROM (SELECT *, unnest(retry_errors) AS attempt FROM fetch_requests
       UNION ALL SELECT *, error FROM fetch_requests)
 WHERE attempt IS NOT NULL GROUP BY ALL
 """
+
+TIME_ZONE_DAYS = f"""
+WITH cell_days AS (
+    SELECT time_zone, source, timezone(time_zone, valid_time)::DATE AS local_day, cell_id,
+           count(*) AS n
+    FROM ({per_source(lambda source: f"SELECT cell_id, valid_time FROM {long_history(source)}")}),
+         (VALUES ('Asia/Kolkata'), ('UTC'), ('America/New_York')) zones(time_zone)
+    GROUP BY ALL),
+bounded AS (
+    SELECT *, timezone(time_zone, local_day::TIMESTAMP) AS day_start,
+           timezone(time_zone, (local_day + 1)::TIMESTAMP) AS day_end,
+           ((epoch(day_end) - epoch(day_start)) / 3600)::INT AS expected_hours
+    FROM cell_days)
+SELECT time_zone, source, local_day, day_start, day_end, expected_hours, sum(n)::BIGINT AS n_rows,
+       count(*) AS n_cells, count(*) FILTER (n >= expected_hours) AS n_complete
+FROM bounded GROUP BY ALL
+"""

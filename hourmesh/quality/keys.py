@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from datetime import date
+from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -71,7 +71,8 @@ def missing_hours(
     just past the last hour closes the final gap and gives cells without rows their one gap.
     """
     start = F.lit(local_midnight(first_day))
-    n_hours = ((last_day - first_day).days + 1) * 24
+    span = local_midnight(last_day + timedelta(1)) - local_midnight(first_day)
+    n_hours = span // timedelta(hours=1)
     elapsed = F.unix_micros("valid_time") - F.unix_micros(start)
     present = rows.where(
         (F.col("data_type") == HISTORICAL)
@@ -127,18 +128,22 @@ def heavy_cells(rows: DataFrame, min_share: float) -> DataFrame:
     )
 
 
-def row_counts(store: DataFrame) -> DataFrame:
-    """Rows, cells and the span of hours per data type, and in total (`data_type` null)."""
-    cells = store.groupBy("data_type", "cell_id").agg(
-        F.count("*").alias("n_rows"),
+def row_counts(loads: DataFrame) -> DataFrame:
+    """A store's rows, cells and span of hours per data type, and in total (`data_type` null).
+
+    A store has one row per key, so the distinct keys of its loads are enough. One blank row gives
+    an empty store its total.
+    """
+    blank = loads.sparkSession.range(1, numPartitions=1).drop("id")
+    keys = loads.select(*FACT_KEY).distinct().unionByName(blank, allowMissingColumns=True)
+    cells = keys.groupingSets([["cell_id", "data_type"], ["cell_id"]], "cell_id", "data_type").agg(
+        F.count("valid_time").alias("n_rows"),
         F.min("valid_time").alias("first_time"),
         F.max("valid_time").alias("last_time"),
     )
-    totals = [
-        F.coalesce(F.sum("n_rows"), F.lit(0)).alias("n_rows"),
-        F.count_distinct("cell_id").alias("n_cells"),
+    return cells.groupBy("data_type").agg(
+        F.sum("n_rows").alias("n_rows"),
+        F.count("cell_id").alias("n_cells"),
         F.min("first_time").alias("first_time"),
         F.max("last_time").alias("last_time"),
-    ]
-    by_type = cells.groupBy("data_type").agg(*totals)
-    return by_type.unionByName(cells.agg(*totals), allowMissingColumns=True)
+    )

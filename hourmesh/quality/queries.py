@@ -2,32 +2,34 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hourmesh.config import AIR_QUALITY, DEFAULTS, SOURCES, WEATHER, Settings
+from hourmesh.config import AIR_QUALITY, DEFAULTS, SOURCES, TIME_ZONE, WEATHER, Settings
 from hourmesh.operators.merge import union_by_name
 from hourmesh.quality import keys, runs, values
+from hourmesh.quality.calendars import day_coverage
 from hourmesh.schemas import FACT_KEY
 from hourmesh.session import scratch_folder
-from hourmesh.sources.tables import Tables
+from hourmesh.sources.tables import Data, open_tables
 from hourmesh.storage.table import Table
 
 # The variable of each source whose revisions are watched.
 _WATCHED = {WEATHER: "temperature_2m", AIR_QUALITY: "pm2_5"}
 
 
-def orphan_cells(spark: SparkSession, data_dir: str) -> DataFrame:
+def orphan_cells(spark: SparkSession, data: Data) -> DataFrame:
     """Cells that have facts but are missing from the location dimension."""
-    tables = Tables(spark, data_dir)
+    tables = open_tables(spark, data)
     return tables.per_source(lambda s: keys.orphans(tables.loads(s), tables.grid_master()))
 
 
-def duplicate_keys(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+def duplicate_keys(spark: SparkSession, data: Data, settings: Settings = DEFAULTS) -> DataFrame:
     """Fact keys delivered more than once, telling plain repeats from conflicting values."""
-    tables = Tables(spark, data_dir)
+    tables = open_tables(spark, data)
     return tables.per_source(
         lambda source: keys.repeated_keys(tables.loads(source), source.variables), settings.sources
     )
@@ -35,41 +37,42 @@ def duplicate_keys(spark: SparkSession, data_dir: str, settings: Settings = DEFA
 
 def history_gaps(
     spark: SparkSession,
-    data_dir: str,
+    data: Data,
     first_day: date = date(2024, 5, 25),
     last_day: date = date(2024, 6, 8),
 ) -> DataFrame:
     """The stretches of history missing per source and cell, to be fetched again."""
-    tables = Tables(spark, data_dir)
+    tables = open_tables(spark, data)
     return tables.per_source(
         lambda s: keys.missing_hours(tables.loads(s), tables.grid_master(), first_day, last_day)
     )
 
 
 def distinct_coverage(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession, data: Data, output_dir: str | None = None
 ) -> DataFrame:
     """Distinct cells and cell-hours per day and overall, estimated from stored daily sketches."""
-    tables = Tables(spark, data_dir)
+    tables = open_tables(spark, data)
     stored = Table(spark, output_dir or scratch_folder(spark, "coverage"), keys.COVERAGE_SKETCHES)
     stored.write(tables.per_source(lambda source: keys.daily_sketches(tables.loads(source))))
     return keys.coverage(stored.read())
 
 
-def most_refetched_cells(spark: SparkSession, data_dir: str, min_share: float = 0.01) -> DataFrame:
+def most_refetched_cells(spark: SparkSession, data: Data, min_share: float = 0.01) -> DataFrame:
     """The cells that take an outsized share of the delivered rows, and so of the quota."""
-    tables = Tables(spark, data_dir)
+    tables = open_tables(spark, data)
     return tables.per_source(lambda source: keys.heavy_cells(tables.loads(source), min_share))
 
 
-def store_row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+def store_row_counts(spark: SparkSession, data: Data) -> DataFrame:
     """Rows, cells and time range per table and data type, with totals.
 
     Leaves `weather`, `air_quality` and `grid_master` readable in SQL for a closer look.
     """
-    Tables(spark, data_dir).register_views()
+    tables = open_tables(spark, data)
+    tables.register_views()
     stores = [
-        keys.row_counts(spark.table(s.name)).select(F.lit(s.name).alias("table_name"), "*")
+        keys.row_counts(tables.loads(s)).select(F.lit(s.name).alias("table_name"), "*")
         for s in SOURCES
     ]
     dimension = spark.sql(
@@ -79,52 +82,61 @@ def store_row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return union_by_name([*stores, dimension])
 
 
-def aqi_headline_check(spark: SparkSession, data_dir: str) -> DataFrame:
+def aqi_headline_check(spark: SparkSession, data: Data) -> DataFrame:
     """Whether the headline air index equals its greatest sub-index, by leading pollutant."""
-    return values.headline_index_check(Tables(spark, data_dir).store(AIR_QUALITY))
+    return values.headline_index_check(open_tables(spark, data).store(AIR_QUALITY))
 
 
 def variable_profile(
-    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
+    spark: SparkSession, data: Data, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """A profile of every variable, to find those that are empty and not worth fetching."""
-    tables = Tables(spark, data_dir)
+    tables = open_tables(spark, data)
     return tables.per_source(
         lambda source: values.profile(tables.store(source), source.variables), settings.sources
     )
 
 
-def source_snap_offsets(spark: SparkSession, data_dir: str, far_km: float = 16) -> DataFrame:
+def source_snap_offsets(spark: SparkSession, data: Data, far_km: float = 16) -> DataFrame:
     """How far each source's sampled points lie from each cell's mesh point."""
-    tables = Tables(spark, data_dir)
+    tables = open_tables(spark, data)
     return tables.per_source(
         lambda source: values.snap_offsets(tables.store(source), tables.grid_master(), far_km)
     )
 
 
-def history_revisions(spark: SparkSession, data_dir: str) -> DataFrame:
+def history_revisions(spark: SparkSession, data: Data) -> DataFrame:
     """How often and how much refetched history changes, to judge the lag and trailing window."""
-    tables = Tables(spark, data_dir)
+    tables = open_tables(spark, data)
     return tables.per_source(lambda s: values.revisions(tables.loads(s), _WATCHED[s]))
 
 
-def recent_runs(spark: SparkSession, data_dir: str, count: int = 5) -> DataFrame:
+def recent_runs(spark: SparkSession, data: Data, count: int = 5) -> DataFrame:
     """The latest entries of the run log."""
-    return runs.latest_entries(Tables(spark, data_dir).run_log(), count)
+    return runs.latest_entries(open_tables(spark, data).run_log(), count)
 
 
-def run_log_health(spark: SparkSession, data_dir: str) -> DataFrame:
+def run_log_health(spark: SparkSession, data: Data) -> DataFrame:
     """Successes, skips, rows and duration per day, source and phase."""
-    return runs.daily_health(Tables(spark, data_dir).run_log())
+    return runs.daily_health(open_tables(spark, data).run_log())
 
 
-def run_log_reconcile(spark: SparkSession, data_dir: str) -> DataFrame:
+def run_log_reconcile(spark: SparkSession, data: Data) -> DataFrame:
     """Loads that are unlogged, lost or miscounted, found by tracing rows to the run log."""
-    tables = Tables(spark, data_dir)
+    tables = open_tables(spark, data)
     rows = tables.per_source(lambda source: tables.loads(source).select(*FACT_KEY, "insertion_id"))
     return runs.reconcile(tables.run_log(), rows)
 
 
-def request_failure_classes(spark: SparkSession, data_dir: str) -> DataFrame:
+def request_failure_classes(spark: SparkSession, data: Data) -> DataFrame:
     """Failed attempts as retryable or fatal, and how often retrying helped."""
-    return runs.failure_classes(Tables(spark, data_dir).requests())
+    return runs.failure_classes(open_tables(spark, data).requests())
+
+
+def time_zone_days(
+    spark: SparkSession, data: Data, zones: Sequence[str] = (TIME_ZONE, "UTC", "America/New_York")
+) -> DataFrame:
+    """Each zone's calendar days as UTC windows, and how completely the long history fills them."""
+    tables = open_tables(spark, data)
+    days = tables.per_source(lambda source: day_coverage(tables.long_history(source), zones))
+    return days.select("time_zone", *days.drop("time_zone").columns)

@@ -13,9 +13,22 @@ from hourmesh.geo import containment
 from hourmesh.geo.boundaries import Boundaries
 from hourmesh.geo.labels import Gazetteer
 from hourmesh.geo.mesh import full_mesh, region_cells
-from hourmesh.geo.nearest import with_nearest_pincode
+from hourmesh.geo.nearest import nearest_cells, with_nearest_pincode
 from hourmesh.sources import geojson, postal
-from tests.builders import INF, NAN, boundaries, box, fact, frame, loads, postal_line, ring, values
+from tests.builders import (
+    INF,
+    NAN,
+    boundaries,
+    box,
+    cell,
+    dimension,
+    fact,
+    frame,
+    loads,
+    postal_line,
+    ring,
+    values,
+)
 
 POINTS = "lon double, lat double"
 CENTROIDS = "lon double, lat double, pincode string"
@@ -215,3 +228,21 @@ def test_feature_collection_becomes_a_reusable_edge_table(spark, tmp_path):
         (0, "A", None, 1, 1, 7, 0, 4, 0, 4, 15.5),
         (1, "A", None, 1, 0, 3, 1, 2, 1, 2, 0.5),
     ]
+
+
+@pytest.mark.parametrize("sites_per_tile", [2, 50])
+def test_nearest_cells_equal_brute_force_around_a_lone_patch(spark, no_broadcasts, sites_per_tile):
+    chance = random.Random(4)
+    cells = dimension(spark, *(cell(n, n // 12 * 25 / 16, n % 12 * 25 / 16) for n in range(150)))
+    points = [(20 + chance.uniform(-0.8, 1), 80 + chance.uniform(-0.8, 1)) for _ in range(200)]
+    points += [(20 + n / 128, 80 + n / 64) for n in range(12)]
+    sites = values(cells, "cell_id", "latitude", "longitude")
+    expected = [
+        (lat, lon, cell_id)
+        for lat, lon in points
+        for away, cell_id in sorted((math.hypot(y - lat, x - lon), n) for n, y, x in sites)[:4]
+        if away <= 0.6
+    ]
+    places = frame(spark, "lat double, lon double", points)
+    found = nearest_cells(places, cells, 4, 0.6, sites_per_tile)
+    assert values(found, "lat", "lon", "cell_id") == sorted(expected)
