@@ -8,28 +8,50 @@ import logging
 from collections.abc import Callable, Iterable, Sequence
 from dataclasses import dataclass
 from datetime import date, datetime
-from functools import partial
 from importlib import import_module
+from zoneinfo import ZoneInfo
 
 from pyspark.sql import DataFrame
 
-from hourmesh.config import AIR_QUALITY, LOCAL_TIME, MESH_STEP_DEG, SOURCES, WEATHER, Settings
+from hourmesh.config import (
+    AIR_QUALITY,
+    MESH_STEP_DEG,
+    SOURCES,
+    TIME_ZONE_SETTING,
+    WEATHER,
+    Settings,
+)
+from hourmesh.functions.local_time import local_zone
 from hourmesh.geo.boundaries import Boundaries
 from hourmesh.geo.labels import Gazetteer
 from hourmesh.ingest.responses import Landing
 from hourmesh.jobs import combined, extracts, master, publish, setup
 from hourmesh.jobs.backfill import DEFAULT_WAVES, Backfill
-from hourmesh.learning.forecaster import GridForecaster
+from hourmesh.learning.forecaster import MAX_LEAD_DAYS, GridForecaster
 from hourmesh.schemas import FETCH_RESPONSES
-from hourmesh.session import build_session
+from hourmesh.session import build_session, materialize
 from hourmesh.sources import geojson, postal
+from hourmesh.sources.stored import StoredTables
 from hourmesh.sources.tables import Tables
+from hourmesh.storage.database import Database
 from hourmesh.storage.warehouse import Warehouse
 from hourmesh.streaming.feeds import read_feed
 from hourmesh.streaming.stores import ResponseIntake
 
 _REPORT_PACKAGES = ("analytics", "geo", "ingest", "learning", "plans", "quality")
 
+# How the text of a report's argument is read, by the type that its parameter declares.
+_READERS: dict[str, Callable[[str], object]] = {
+    "str": str,
+    "int": int,
+    "float": float,
+    "date": date.fromisoformat,
+    "datetime": datetime.fromisoformat,
+    "Sequence[str]": lambda text: text.split(","),
+    "Sequence[int]": lambda text: [int(item) for item in text.split(",")],
+    "Sequence[float]": lambda text: [float(item) for item in text.split(",")],
+}
+
 
 def reports() -> dict[str, Callable[..., DataFrame]]:
     """The functions of (spark, data_dir) that the `report` command can run, by name."""
@@ -63,30 +85,35 @@ class _Commands:
 
     def master(self) -> None:
         """Build the location dimension for the configured region."""
-        master.build_dimension(self.warehouse, self._gazetteer(), self.settings.region)
+        database = self._database()
+        rows = master.labelled_mesh(self._gazetteer(), self.settings.region)
+        master.publish_dimension(self.warehouse, self._on_stored_mesh(rows, database), database)
 
     def run(self) -> Iterable[combined.LoadResult]:
-        """Load trailing history, then forecasts, into the stores or the CSV datasets."""
+        """Load trailing history, then forecasts, into the stores, CSV datasets or a database."""
+        target = self._database() or self.args.target
         return combined.load_history_and_forecasts(
-            *self._job(), self.args.day, self._horizons(), self.args.target, self.settings
+            *self._job(), self._day(), self._horizons(), target, self.settings
         )
 
     def all(self) -> Iterable[combined.LoadResult]:
         """Label the requested cells in the location dimension, then load history and forecasts."""
-        landing, warehouse = self._job()
+        landing, _ = self._job()
         if self.args.whole_mesh:
             rows = master.labelled_mesh(self._gazetteer(), self.settings.region)
         else:
             rows = master.labelled_requests(self._gazetteer(), landing, self.args.step)
-        return combined.refresh_and_load(rows, landing, warehouse, self.args.day, self.settings)
+        database = self._database()
+        rows, target = self._on_stored_mesh(rows, database), database or self.args.target
+        return combined.refresh_and_load(rows, *self._job(), self._day(), self.settings, target)
 
     def daily(self) -> Iterable[extracts.Extract]:
         """Write the trailing history window to CSV outputs."""
-        return extracts.extract_trailing_history(*self._job(), self.args.day, self.settings)
+        return extracts.extract_trailing_history(*self._job(), self._day(), self.settings)
 
     def forecast(self) -> Iterable[extracts.Extract]:
         """Write the forecast horizon to CSV outputs."""
-        day, horizons = self.args.day, self._horizons()
+        day, horizons = self._day(), self._horizons()
         return extracts.extract_forecasts(*self._job(), day, horizons, self.settings)
 
     def historical(self) -> Iterable[extracts.Extract]:
@@ -110,19 +137,20 @@ class _Commands:
         responses = read_feed(spark, args.folder, FETCH_RESPONSES, args.data_format)
         asked = self.tables.requests(), self.tables.request_cells()
         landing = Landing(*asked, responses, self.settings.sources)
-        job = ResponseIntake(spark, f"{self.warehouse.root}/intake")
-        job.start(landing, self.warehouse.grid_master.read()).awaitTermination()
+        job = ResponseIntake(spark, f"{self.warehouse.root}/intake", self.warehouse)
+        job.start(landing).awaitTermination()
 
     def publish(self) -> None:
         """Upsert the dimension and the delivered loads into the configured database."""
-        database = publish.configured_database(self.tables.spark)
+        database = publish.configured_database(self.tables.spark, self.args.database)
         self._deliver(publish.publish_loads(database, self.tables, self.settings))
 
     def predict(self) -> None:
         """Train or refresh the mesh-wide model on the stores, and publish its forecast."""
         stores = [self.warehouse.facts(source).read() for source in self.settings.sources]
         root, cells = f"{self.warehouse.root}/forecaster", self.warehouse.grid_master.read()
-        forecaster = GridForecaster(root, *stores, cells, self.args.revised_from)
+        args, leads = self.args, max(self.args.days_ahead, MAX_LEAD_DAYS)
+        forecaster = GridForecaster(root, *stores, cells, args.revised_from, args.issue_day, leads)
         forecaster.train()
         self._deliver(forecaster.serve(self.args.days_ahead))
 
@@ -136,11 +164,36 @@ class _Commands:
         self._deliver(self.warehouse.sql(self.args.statement))
 
     def report(self) -> None:
-        """Run a report, audit or plan over the input tables."""
-        report = reports()[self.args.name]
-        if "settings" in inspect.signature(report).parameters:
-            report = partial(report, settings=self.settings)
-        self._deliver(report(self.tables.spark, self.tables.folder))
+        """Run a report, audit or plan over the input tables, or over the warehouse."""
+        report, tables = reports()[self.args.name], self.tables
+        parameters = inspect.signature(report).parameters
+        arguments = {"settings": self.settings} if "settings" in parameters else {}
+        kinds = {name: p.annotation.removesuffix(" | None") for name, p in parameters.items()}
+        readers = {name: _READERS[kind] for name, kind in kinds.items() if kind in _READERS}
+        for name, _, text in (given.partition("=") for given in self.args.set):
+            if name not in readers:
+                raise SystemExit(f"{self.args.name} takes {sorted(readers)}, not {name!r}")
+            arguments[name] = readers[name](text)
+        if self.args.stored:
+            tables = StoredTables(**vars(tables), warehouse=self.warehouse)
+        self._deliver(report(tables.spark, tables, **arguments))
+
+    def _day(self) -> date:
+        return self.args.day or datetime.now(ZoneInfo(local_zone())).date()
+
+    def _database(self) -> Database | None:
+        if self.args.target != "database" and not self.args.database:
+            return None
+        database = publish.configured_database(self.tables.spark, self.args.database)
+        database.create_tables(self.settings.sources)
+        return database
+
+    def _on_stored_mesh(self, rows: DataFrame, database: Database | None) -> DataFrame:
+        rows = materialize(rows)
+        master.require_same_mesh(self.warehouse.grid_master.read(), rows)
+        if database is not None:
+            master.require_same_mesh(database.grid_master(), rows)
+        return rows
 
     def _job(self) -> tuple[Landing, Warehouse]:
         return Landing.from_tables(self.tables, self.settings.sources), self.warehouse
@@ -181,16 +234,18 @@ def _parser() -> argparse.ArgumentParser:
         for name in names.split():
             commands[name].add_argument(*flags, **details)
 
-    day, today = date.fromisoformat, datetime.now(LOCAL_TIME).date()
+    day = date.fromisoformat
     option("init", "--import-loads", action="store_true", help="fill them from delivered loads")
     option("master all", "--boundaries", help="GeoJSON to use instead of admin_areas")
     option("master all", "--postal-dump", help="tab-separated file instead of postal_lines")
     option("all", "--step", type=float, default=MESH_STEP_DEG, help="mesh step of the requests")
     option("all", "--whole-mesh", action="store_true", help="label the region's mesh instead")
-    option("run all daily forecast", "--day", type=day, default=today, help="default: today")
+    option("run all daily forecast", "--day", type=day, help="default: today")
     option("run forecast", "--weather-days", type=int, help="forecast horizon of weather")
     option("run forecast", "--air-days", type=int, help="forecast horizon of air quality")
-    option("run", "--target", choices=combined.TARGETS, default="table")
+    option("run all", "--target", choices=["table", "csv", "database"], default="table")
+    option("master", "--target", choices=["table", "database"], default="table")
+    option("master run all publish", "--database", metavar="JDBC_URL", help="implies that target")
     option("historical backfill", "start", type=day, help="first day, as YYYY-MM-DD")
     option("historical backfill", "end", type=day, help="last day, included")
     option("historical", "--sources", nargs="+", default=[], choices=[s.name for s in SOURCES])
@@ -199,20 +254,28 @@ def _parser() -> argparse.ArgumentParser:
     option("backfill", "--waves", type=int, default=DEFAULT_WAVES, help="points of saved progress")
     option("intake", "folder", help="where response files land")
     option("predict", "--revised-from", type=day, help="first day changed since the last training")
+    option("predict", "--issue-day", type=day, help="default: the last day of history")
     option("predict", "--days-ahead", type=int, default=3)
     option("sql", "statement")
     option("report", "name", choices=sorted(reports()), metavar="NAME", help="one of %(choices)s")
+    option("report", "--stored", action="store_true", help="read the warehouse, not the loads")
+    option("report", "--set", action="append", default=[], help="an argument, NAME=VALUE")
     return parser
 
 
 def main(argv: Sequence[str] | None = None) -> int:
-    """Run one command. Returns 1 if a load or an output failed, else 0."""
+    """Run one command. Returns 1 if a load or an output failed or a mesh was refused, else 0."""
     args = _parser().parse_args(argv)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("hourmesh").setLevel(logging.INFO)
     settings = Settings.from_toml(args.config) if args.config else Settings()
-    spark = build_session(conf=dict(setting.split("=", 1) for setting in args.conf))
+    conf = dict(setting.split("=", 1) for setting in args.conf)
+    spark = build_session(conf={TIME_ZONE_SETTING: settings.time_zone} | conf)
     tables = Tables(spark, args.data, args.data_format)
     commands = _Commands(args, settings, tables, Warehouse(spark, args.warehouse, settings.sources))
-    outcomes = getattr(commands, args.command)() or []
+    try:
+        outcomes = getattr(commands, args.command)() or []
+    except master.MeshChanged as refusal:
+        logging.getLogger("hourmesh").error("use a new warehouse for another mesh: %s", refusal)
+        return 1
     return int(any(outcome.status == "failed" for outcome in outcomes))

@@ -9,10 +9,10 @@ import pytest
 from hourmesh.cli import main
 from hourmesh.config import AIR_QUALITY, Bounds, Settings
 from hourmesh.ingest.pulls import Pull
+from hourmesh.jobs.publish import embedded_database
 from hourmesh.schemas import FETCH_RESPONSES
 from hourmesh.sources.tables import Tables
-from hourmesh.streaming.stores import ResponseIntake
-from tests.builders import NAN, LandingBuilder, dimension, postal_line, save, values
+from tests.builders import NAN, LandingBuilder, cell, dimension, postal_line, save, values
 
 CONFIG = """
 lag_days = 1
@@ -52,8 +52,9 @@ def test_settings_override_only_what_they_name(settings):
     assert air.first_day == AIR_QUALITY.first_day
 
 
-@pytest.mark.parametrize("cells", ["--whole-mesh", "--step=1"])
-def test_set_up_load_and_query(spark, tmp_path, command, settings, capsys, cells):
+@pytest.fixture
+def gazetteer(tmp_path, settings):
+    """Lands one pull of air quality, and gives the arguments that name an island's geography."""
     shore = [[79.5, 19], [80.5, 19], [80.5, 21], [79.5, 21], [79.5, 19]]
     shape = {"type": "Polygon", "coordinates": [shore]}
     features = [{"properties": {"NAME_1": "Isle"}, "geometry": shape}]
@@ -62,7 +63,33 @@ def test_set_up_load_and_query(spark, tmp_path, command, settings, capsys, cells
     builder = LandingBuilder()
     builder.add(Pull.trailing_history(settings.source("air_quality"), date(2024, 6, 9), settings))
     builder.save(tmp_path)
-    gazetteer = "--boundaries", tmp_path / "isle.geojson", "--postal-dump", tmp_path / "post.txt"
+    return "--boundaries", tmp_path / "isle.geojson", "--postal-dump", tmp_path / "post.txt"
+
+
+@pytest.mark.parametrize("stored", [cell(7), cell(1, row=100, resolution_deg=1.0)])
+def test_a_mesh_with_another_step_or_box_is_refused(spark, warehouse, command, gazetteer, stored):
+    before = warehouse.grid_master.write(dimension(spark, stored))
+    assert command("master", *gazetteer) == 1
+    assert warehouse.grid_master.latest() == before
+
+
+def test_the_recurring_jobs_can_fill_a_database(spark, tmp_path, warehouse, command, gazetteer):
+    database = embedded_database(spark, str(tmp_path / "database"))
+    target = "--database", database.url, "--day", "2024-06-09"
+    assert command("all", "--whole-mesh", *gazetteer, *target) == command("run", *target) == 0
+    assert values(database.grid_master(), "state", "pincode") == [("Isle", "007")]
+    log = database.read_table("etl_run_log", "run_id").where("rows_written > 0")
+    assert values(log, "run_id", "command", "window_end") == [
+        (2, "all", date(2024, 6, 8)),
+        (6, "run", date(2024, 6, 8)),
+    ]
+    stored = database.read_table("air_quality", "cell_id").join(log, "insertion_id")
+    assert values(stored, "run_id", "ozone") == [(6, 1), (6, 1)]
+    assert not warehouse.facts(AIR_QUALITY).exists()
+
+
+@pytest.mark.parametrize("cells", ["--whole-mesh", "--step=1"])
+def test_set_up_load_and_query(spark, tmp_path, command, gazetteer, capsys, cells):
     located = "SELECT state, pincode, ozone FROM air_quality JOIN grid_master USING (cell_id)"
 
     assert command("init") == 0
@@ -85,15 +112,29 @@ def test_a_failed_output_fails_the_command(tmp_path, warehouse, command, setting
     ]
 
 
-def test_intake_takes_each_landed_file_once(spark, tmp_path, warehouse, command, settings):
+def test_intake_fills_the_stores_that_sql_and_reports_read(
+    spark, tmp_path, warehouse, command, settings
+):
     air, builder = settings.source("air_quality"), LandingBuilder()
     builder.add(Pull.forecast(air, date(2024, 6, 9)))
     builder.save(tmp_path)
+    builder.add(Pull.forecast(settings.source("weather"), date(2024, 6, 9)), [1, 2], value=7.0)
     save(tmp_path / "landing" / "first.parquet", FETCH_RESPONSES, builder.responses)
-    warehouse.grid_master.write(dimension(spark, 1))
+    warehouse.grid_master.write(dimension(spark, 1, cell(2, state="Southmark")))
+    assert command("intake", tmp_path / "landing") == 0
+    assert warehouse.sql("SELECT * FROM weather").isEmpty()
+
+    builder.save(tmp_path)
     assert [command("intake", tmp_path / "landing") for _ in range(2)] == [0, 0]
-    store = ResponseIntake(spark, f"{warehouse.root}/intake").store(air)
-    assert (store.latest().number, values(store.read(), "ozone")) == (1, [(1,), (1,)])
+    assert warehouse.facts(air).latest().number == 1
+    assert command("--output", tmp_path / "ozone", "sql", "SELECT ozone FROM air_quality") == 0
+    assert values(spark.read.parquet(str(tmp_path / "ozone"))) == [(1,), (1,)]
+    report = "report", "state_forecast", "--stored", "--set", "state=Southmark"
+    assert command("--output", tmp_path / "south", *report) == 0
+    south = spark.read.parquet(str(tmp_path / "south"))
+    assert values(south, "cell_id", "temperature_2m") == [(2, 7), (2, 7)]
+    with pytest.raises(SystemExit, match="takes .'state'."):
+        command(*report, "--set", "county=Dale")
 
 
 def test_responses_may_land_as_json_lines(spark, tmp_path):
