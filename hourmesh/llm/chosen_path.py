@@ -36,10 +36,10 @@ _OUTCOMES = "node long, tied_to long, run int, depth int, next_bucket long"
 
 @dataclass(frozen=True)
 class PathSearch:
-    """Finds a pair with a similarity of `threshold` with a chance of `recall`, and closer ones oftener.
+    """Finds a pair at `threshold` with a chance of `recall`, and a closer one more surely.
 
-    A task recurses by itself in buckets of up to `task_sets`. Larger ones are spread over tasks, and
-    split one level per shuffle.
+    A task recurses by itself in buckets of up to `task_sets`. Larger ones are spread over tasks,
+    and split one level per shuffle.
     """
 
     threshold: float = 0.8
@@ -53,12 +53,12 @@ class PathSearch:
 
     @property
     def radius(self) -> float:
-        """In how many tokens the sketches of a similar pair may differ: the mean plus 4 deviations."""
+        """In how many tokens a similar pair's sketches may differ: the mean plus 4 deviations."""
         mean = SKETCH_TOKENS * (1 - self.threshold)
         return mean + 4 * math.sqrt(mean * self.threshold)
 
     def ties(self, sets: DataFrame) -> DataFrame:
-        """Links from a `node` to a smaller `tied_to` that connect the similar `sketch`es of `sets`."""
+        """Links from a `node` to a smaller `tied_to` that connect sets with a similar `sketch`."""
         chance = min(self.threshold, 0.99)
         allowed, per_run = math.log(1 - self.recall), math.log(1 - chance**FIRST_DEPTH)
         lost_by_depth = F.log1p(-F.pow(F.lit(chance), "depth")) - per_run

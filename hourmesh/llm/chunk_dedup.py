@@ -144,6 +144,6 @@ def _verified(recipes: DataFrame, chunks: DataFrame) -> DataFrame:
         .groupBy("row_key")
         .agg(F.map_from_entries(F.collect_set(F.struct("place", "id"))).alias("renamed"))
     )
-    recipe = F.expr("transform(recipe, (id, place) -> coalesce(try_element_at(renamed, place), id))")
+    recipe = F.expr("transform(recipe, (id, n) -> coalesce(try_element_at(renamed, n), id))")
     patched = recipes.select("*", row_key()).join(renamed, "row_key", "left")
     return materialize(patched.withColumn("recipe", recipe).select(*recipes.columns))

@@ -2,12 +2,11 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hourmesh.operators.joins import lookup
+from hourmesh.operators.ordering import range_number
 from hourmesh.session import materialize, scratch_folder
 
 
@@ -60,7 +59,7 @@ def keep_rows(docs: DataFrame, verdicts: DataFrame) -> DataFrame:
 def labelled_sample(docs: DataFrame, labels: DataFrame, column: str, size: int) -> DataFrame:
     """The `doc_id`, `text` and `label` of at most `size` labelled documents, chosen by hash.
 
-    Null ids and null labels are left out. Of several labels or texts for an id, the greatest counts.
+    Null ids and labels are left out. Of several labels or texts for an id, the greatest counts.
     """
     texts = texts_of(docs)
     chosen = (
@@ -98,18 +97,6 @@ def range_starts(docs: DataFrame, parts: int) -> list[int]:
     if least is None:
         return []
     # Percentiles pass through doubles, so a cut between large ids need not be an id itself.
-    firsts = docs.groupBy(range_number(doc_id, sorted({least, *cuts}))).agg(F.min(doc_id))
+    numbered = docs.select(doc_id.alias("id"), range_number(doc_id, [least, *cuts]).alias("range"))
+    firsts = numbered.groupBy("range").min("id")
     return sorted(first for _, first in firsts.collect() if first is not None)
-
-
-def range_number(doc_id: Column, starts: Sequence[int]) -> Column:
-    """The place of the last of `starts` at or below an id, by binary search. Null ids get 0."""
-    if len(starts) < 2:
-        return F.when(doc_id.isNull(), 0).otherwise(0)
-    known = F.expr(f"array({', '.join(f'{start}L' for start in starts)})")
-    steps = F.lit([1 << bit for bit in reversed(range(len(starts).bit_length()))])
-    return F.aggregate(
-        steps,
-        F.lit(0),
-        lambda at, step: F.when(F.get(known, at + step) <= doc_id, at + step).otherwise(at),
-    )

@@ -44,7 +44,7 @@ def word_features(words: pa.Array) -> np.ndarray:
 
 
 class Chains:
-    """Chains of words, reordered so that all first words come first, then all second ones, and so on.
+    """Chains of words, reordered as all their first words, then all second ones, and so on.
 
     Longer chains lead, so those that go on from one position are a prefix of that position's.
     """

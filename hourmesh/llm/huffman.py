@@ -57,7 +57,7 @@ class HuffmanCode:
 
     @cached_property
     def _table(self) -> np.ndarray:
-        """For every value of the next `bits` bits: the id they start with, times 32, plus its length."""
+        """By the next `bits` bits: the id that they start with, times 32, plus its length."""
         entries = np.repeat(self._ids << 5 | self.lengths[self._ids], self._spans)
         return np.pad(entries, (0, (1 << self.bits) - len(entries))).astype(np.uint32)
 

@@ -52,13 +52,13 @@ def find_near_duplicates(
     texts = texts_of(docs, text_key())
     rows = _sketched(texts, shingle_words)
     first = F.min(F.struct(F.isnull("doc_id").alias("no_id"), "doc_id", "text_key", "row_no"))
-    nodes = rows.groupBy("set_key", "sketch").agg(first.alias("first"), F.count("*").alias("copies"))
+    copies = F.count("*").alias("copies")
+    nodes = rows.groupBy("set_key", "sketch").agg(first.alias("first"), copies)
     nodes = staged(nodes.withColumn("node", F.col("first.row_no")), "shingle-sets")
 
     members = _with_roots(search.ties(nodes)).withColumnRenamed("root", "hood").join(nodes, "node")
-    members = materialize(
-        members.select("node", "hood", "copies", "first.*").select("node", "hood", "copies", row_key())
-    )
+    members = members.select("*", "first.*").select("node", "hood", "copies", row_key())
+    members = materialize(members)
     members = lookup(texts.select(row_key(), "text"), members, ["row_key"], "inner")
     members = staged(members.drop("row_key").dropDuplicates(["node"]), "neighbourhoods")
     links = materialize(_exact_links(members, shingle_words, search.threshold, block_docs))
@@ -70,7 +70,8 @@ def find_near_duplicates(
         .join(links.groupBy("node").agg(F.sum("links").alias("links")), "node", "left")
         .selectExpr("set_key", "first", "copies", "links", "coalesce(root, node) AS root")
     )
-    classes = linked.groupBy("root").agg(F.min("first").alias("head"), F.sum("copies").alias("size"))
+    head, size = F.min("first").alias("head"), F.sum("copies").alias("size")
+    classes = linked.groupBy("root").agg(head, size)
     verdicts = linked.join(classes, "root").selectExpr(
         "set_key",
         "size",
@@ -92,7 +93,8 @@ def drop_near_duplicates(
     docs: DataFrame, shingle_words: int = 5, search: PathSearch = PathSearch()
 ) -> DataFrame:
     """The rows that `find_near_duplicates` keeps, unchanged and with all their columns."""
-    return keep_rows(docs, find_near_duplicates(docs, shingle_words, search).where("class_size > 1"))
+    verdicts = find_near_duplicates(docs, shingle_words, search)
+    return keep_rows(docs, verdicts.where("class_size > 1"))
 
 
 def _sketched(texts: DataFrame, shingle_words: int) -> DataFrame:
@@ -103,7 +105,8 @@ def _sketched(texts: DataFrame, shingle_words: int) -> DataFrame:
         sketches = arrays.as_binary(tokens.ravel(), np.arange(len(bounds)) * SKETCH_TOKENS)
         return {"set_key": digests, "sketch": sketches}
 
-    rows = map_texts(texts, sketch, "set_key string, sketch binary", ["doc_id", "text_key"], 1 << 20)
+    schema = "set_key string, sketch binary"
+    rows = map_texts(texts, sketch, schema, ["doc_id", "text_key"], BATCH_BYTES // 2)
     return staged(rows.withColumn("row_no", F.monotonically_increasing_id()), "sketches")
 
 
@@ -129,13 +132,14 @@ def _exact_links(
         F.expr("min(if(in_core, node, NULL)) AS core_root"),
     )
     members = lookup(members, materialize(layouts), ["hood"])
-    own_block = "if(in_core, rim_blocks + pmod(hash(node), core_blocks), pmod(hash(node), rim_blocks))"
+    among_its_kind = "pmod(hash(node), if(in_core, core_blocks, rim_blocks))"
+    own_block = f"if(in_core, rim_blocks, 0) + {among_its_kind}"
     other_blocks = "sequence(0, rim_blocks - 1 + if(in_core, 0, core_blocks))"
+    meeting = F.xxhash64("hood", F.least("block", "other"), F.greatest("block", "other"))
     meetings = (
         members.where("rim_blocks > 0")
         .selectExpr("*", f"{own_block} AS block", f"explode({other_blocks}) AS other")
-        .withColumn("meeting", F.expr("xxhash64(hood, least(block, other), greatest(block, other))"))
-        .select("meeting", "hood", "block", "other", "node", "copies", "text")
+        .select(meeting.alias("meeting"), "hood", "block", "other", "node", "copies", "text")
         .repartition("meeting")
         .sortWithinPartitions("meeting", "hood", "node")
     )
@@ -145,7 +149,8 @@ def _exact_links(
             yield _compare_blocks(batch, shingle_words, threshold)
 
     within_cores = members.where("in_core").selectExpr("node", "core_root", "core_copies - copies")
-    return map_partitions(meetings, compare, "node long, tied_to long, links long").union(within_cores)
+    compared = map_partitions(meetings, compare, "node long, tied_to long, links long")
+    return compared.union(within_cores)
 
 
 def _cores(members: DataFrame, shingle_words: int, radius: float) -> DataFrame:
@@ -160,7 +165,8 @@ def _cores(members: DataFrame, shingle_words: int, radius: float) -> DataFrame:
 
     def measure(batch: pa.RecordBatch) -> Columns:
         centre = batch["centre"].dictionary_encode()
-        shingles, bounds = shingle_sets(pa.concat_arrays([batch["text"], centre.dictionary]), shingle_words)
+        both = pa.concat_arrays([batch["text"], centre.dictionary])
+        shingles, bounds = shingle_sets(both, shingle_words)
         sets, in_core = np.split(shingles, bounds[1:-1]), []
         for own, number in zip(sets, centre.indices.to_numpy() + len(batch)):
             common = len(np.intersect1d(own, sets[number], assume_unique=True))

@@ -93,7 +93,7 @@ def assemble_sequences(pieces: DataFrame) -> DataFrame:
         .agg(parts.alias("parts"), F.sum("cost").alias("cost"))
         .select(
             "sequence_id",
-            F.aggregate("parts.ids", F.lit(b""), lambda ids, more: F.concat(ids, more)).alias("ids"),
+            F.expr("aggregate(parts.ids, X'', (ids, more) -> concat(ids, more)) AS ids"),
             F.col("parts.length").alias("lengths"),
             "cost",
         )

@@ -68,7 +68,7 @@ class PiiTagger:
         for _, start, end in taken:
             is_taken[start:end] = b"\1" * (end - start)
         places = (word.span() for word in _WORD.finditer(line))
-        tagged = [(tag and tag * (1 not in is_taken[a:b]), a, b) for tag, (a, b) in zip(tags, places)]
+        tagged = [(0 if 1 in is_taken[a:b] else tag, a, b) for tag, (a, b) in zip(tags, places)]
         spans = []
         for tag, run in groupby(tagged, key=lambda word: word[0]):
             words = list(run)
@@ -114,7 +114,8 @@ def find_personal_data(docs: DataFrame, tagger: PiiTagger) -> DataFrame:
         found = zip(("pattern_spans", "added_spans"), shared.value.find(batch["text"]))
         return {name: [spans[row] for row in range(len(batch))] for name, spans in found}
 
-    return map_texts(texts_of(docs), find, f"pattern_spans {SPANS}, added_spans {SPANS}", ["doc_id"])
+    schema = f"pattern_spans {SPANS}, added_spans {SPANS}"
+    return map_texts(texts_of(docs), find, schema, keep=["doc_id"])
 
 
 def redact_personal_data(docs: DataFrame, tagger: PiiTagger) -> DataFrame:

@@ -95,11 +95,11 @@ def made_up_examples(docs: DataFrame, count: int = 3600, seed: int = 0) -> DataF
     """`count` lines of `text` with their `spans`, among words from as many sampled documents."""
     texts = texts_of(docs, F.xxhash64("text", F.lit(seed)).alias("draw"))
     place = "1 + CAST(pmod(draw, greatest(length(text) - 160, 1)) AS int)"
-    excerpts = texts.selectExpr("draw", f"substring(text, {place}, 160)").orderBy("draw").take(count)
+    excerpts = texts.selectExpr("draw", f"substring(text, {place}, 160)").orderBy("draw")
     # Words that might be personal themselves would be wrongly labelled as ordinary.
     settings = [
         [word for word in excerpt.split()[1:-1] if not re.search("[0-9@=]|[A-Z]{18}", word)]
-        for _, excerpt in excerpts
+        for _, excerpt in excerpts.take(count)
     ]
     settings = [*filter(None, settings), _FILLER]
     draw = random.Random(seed)
@@ -108,7 +108,7 @@ def made_up_examples(docs: DataFrame, count: int = 3600, seed: int = 0) -> DataF
 
 
 def _plain(words: list[str], draw: random.Random) -> tuple[str, list]:
-    """Words that are not personal, however they are set: as a headline, shouted, adorned or echoed."""
+    """Ordinary words, however they are set: as a headline, shouted, adorned or echoed."""
     case = draw.choice([str, str, str.capitalize, str.capitalize, str.upper])
     mark = draw.choice(["", "", ".", ",", draw.choice(string.punctuation) * draw.randint(1, 4)])
     joint, echoes = draw.choice([1, 1, 1, 2, 3]), draw.choice([1, 1, 1, 8])
@@ -128,7 +128,8 @@ def _example(words: list[str], draw: random.Random) -> tuple[str, list[tuple[str
     kind, form = draw.choice(forms)
     cut = draw.randint(0, len(words))
     value = _SLOT.sub(fill, form) + draw.choice(["", "", "", ".", ","])
-    before, after = words[max(cut - draw.randint(0, 7), 0) : cut], words[cut : cut + draw.randint(0, 7)]
+    before = words[max(cut - draw.randint(0, 7), 0) : cut]
+    after = words[cut : cut + draw.randint(0, 7)]
     start = sum(len(word) + 1 for word in before)
     spans = [(kind, start + value.index("<"), start + value.index(">") - 1)] if kind else []
     return " ".join([*before, re.sub("[<>]", "", value), *after]), spans

@@ -117,7 +117,8 @@ def hashed_features(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray
     follows = np.diff(row, prepend=-1) == 0
     repeats = follows & (np.diff(words.codes, prepend=-1) == 0)
     pairs = np.where(repeats, 1, shapes + np.uint64(3) * np.roll(shapes, 1) * follows)
-    of_words = lower_case_hashes(words.distinct)[words.codes], ~shapes, pairs * arrays.ODD_MULTIPLIER
+    spellings = lower_case_hashes(words.distinct)[words.codes]
+    of_words = spellings, ~shapes, pairs * arrays.ODD_MULTIPLIER
     of_texts = arrays.mix(np.log2(sizes + 1).astype(np.int64) + 2)
 
     def keys(rows: np.ndarray, hashes: np.ndarray) -> np.ndarray:

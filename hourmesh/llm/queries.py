@@ -85,7 +85,7 @@ def personal_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's pattern matches, counted and digested, and all spans as `kind:start:end`."""
     docs = read_documents(spark, data_dir)
     found = find_personal_data(docs, train_pii_tagger(made_up_examples(docs)))
-    by_kind = {kind: F.expr(f"filter(pattern_spans, s -> s.kind = '{kind}')") for kind in PATTERN_KINDS}
+    by_kind = {k: F.expr(f"filter(pattern_spans, s -> s.kind = '{k}')") for k in PATTERN_KINDS}
     matched = F.concat(*by_kind.values())
 
     def listed(spans: Column) -> Column:

@@ -32,6 +32,7 @@ from hourmesh.session import materialize
 # Shards and hashing strides of this size stay in the processor's cache.
 SHARD_BYTES = 80_000
 STRIDE_BYTES = 32_768
+_HASH_BASE = 0x2545F491
 
 
 def remove_repeats(docs: DataFrame, min_bytes: int = 200, shard_tiles: int = 4096) -> DataFrame:
@@ -85,7 +86,7 @@ def _repeats(
 
     def tiles_of(wanted: DataFrame) -> DataFrame:
         numbers = lookup(anchors, wanted.select("anchor"), ["anchor"], "left_semi")
-        numbers = materialize(numbers.groupBy("passage").agg(F.collect_set("number").alias("numbers")))
+        numbers = materialize(numbers.groupBy("passage").agg(F.expr("collect_set(number) numbers")))
         schema = "anchor long, row_key array<long>, start int, text binary"
         return map_texts(lookup(passages, numbers, ["passage"], "inner"), cut_tiles, schema)
 
@@ -142,7 +143,7 @@ class _Tiles:
         self._firsts = np.searchsorted(self.row, np.arange(len(bounds)))
         self.number = np.arange(len(run)) - self._firsts[self.row]
         self.offset = self._starts - bounds[self.row]
-        self.uses = 1 + (np.searchsorted(echoes, self._starts) < np.searchsorted(echoes, self._ends))
+        self.uses = 1 + (echoes.searchsorted(self._starts) < echoes.searchsorted(self._ends))
 
     def numbered(self, numbers: pa.ListArray) -> np.ndarray:
         """The tiles that have the listed numbers in each row."""
@@ -171,7 +172,8 @@ def _least_hashes(data: np.ndarray, window: int, anchor_size: int) -> tuple[np.n
         hashes = (hashes ^ (hashes >> np.uint64(32)))[: len(hashes) - span + 1].view(np.int64)
         while span < anchor_size:
             step = min(span, anchor_size - span)
-            hashes, span = hashes[:-step] * (pow(0x2545F491, span, 2**63)) + hashes[step:], span + step
+            hashes = hashes[:-step] * pow(_HASH_BASE, span, 2**63) + hashes[step:]
+            span += step
         lows = hashes
         while span < window:
             step = min(span - anchor_size + 1, window - span)

@@ -25,7 +25,8 @@ def shingle_sets(texts: pa.Array, size: int) -> tuple[np.ndarray, np.ndarray]:
     for offset in range(size):
         runs = runs * arrays.ODD_MULTIPLIER + hashes[offset : offset + len(runs)]
     counts = np.diff(word_bounds) - size + 1
-    shingles, bounds = arrays.mix(runs[arrays.ranges(word_bounds[:-1], counts)]), arrays.bounds_of(counts)
+    shingles = arrays.mix(runs[arrays.ranges(word_bounds[:-1], counts)])
+    bounds = arrays.bounds_of(counts)
     for first, end in zip(bounds, bounds[1:]):
         shingles[first:end].sort()
     distinct = arrays.run_bounds(shingles, arrays.owners(bounds))[:-1]
@@ -33,7 +34,7 @@ def shingle_sets(texts: pa.Array, size: int) -> tuple[np.ndarray, np.ndarray]:
 
 
 def min_hashes(shingles: np.ndarray, bounds: np.ndarray, count: int) -> np.ndarray:
-    """`count` sampled members per set. Two sets agree in each as often as their Jaccard similarity."""
+    """`count` sampled members per set. Two sets agree in each as often as they are similar."""
     short = shingles.astype(np.uint32)
     orders = arrays.mix(np.arange(1, count + 1)).astype(np.uint32) | np.uint32(1)
     return np.stack([np.minimum.reduceat(short * order, bounds[:-1]) for order in orders], axis=1)

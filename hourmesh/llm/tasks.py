@@ -63,9 +63,13 @@ def rewrite_rows(docs: DataFrame, work: Callable[[pa.RecordBatch], pa.RecordBatc
     """Filter or change documents in bounded batches that keep their schema, without a shuffle."""
     _ship_package(docs.sparkSession)
     # Only `text` keeps its name on the way, as Arrow maps fail on names that need quoting.
-    plain = docs.toDF(*("text" if c.lower() == "text" else f"c{n}" for n, c in enumerate(docs.columns)))
-    done = plain.mapInArrow(lambda rows: map(work, bounded(rows, "text", BATCH_BYTES)), plain.schema)
-    return done.toDF(*docs.columns)
+    names = ["text" if name.lower() == "text" else f"c{n}" for n, name in enumerate(docs.columns)]
+    plain = docs.toDF(*names)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return map(work, bounded(batches, "text", BATCH_BYTES))
+
+    return plain.mapInArrow(run, plain.schema).toDF(*docs.columns)
 
 
 def bounded(batches: Iterable[pa.RecordBatch], column: str, size: int) -> Iterator[pa.RecordBatch]:

@@ -20,10 +20,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hourmesh.llm.arrays import as_binary, as_lists, bounds_of, flatten
-from hourmesh.llm.corpus import range_number, range_starts, shuffle_partitions, staged
+from hourmesh.llm.corpus import range_starts, shuffle_partitions, staged
 from hourmesh.llm.huffman import HuffmanCode, code_lengths
 from hourmesh.llm.tasks import BATCH_BYTES, Columns, bounded, map_partitions
 from hourmesh.llm.tokens import TextEncoder, tokenize
+from hourmesh.operators.ordering import range_number
 
 SEGMENTS = (
     "first_token long, min_doc_id long, max_doc_id long, doc_ids array<long>, "
@@ -93,7 +94,7 @@ def write_token_stream(
 def read_token_stream(
     spark: SparkSession, path: str, doc_ids: tuple[int, int] | None = None
 ) -> DataFrame:
-    """Per document: its `start` in the stream, `n_tokens`, and `ids` as little-endian 32-bit numbers.
+    """Per document: its `start` in the stream, `n_tokens`, and `ids` as 32-bit little-endians.
 
     `doc_ids` may give a first and a last id. Only the blocks that hold those are then decoded.
     """

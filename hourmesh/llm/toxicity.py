@@ -100,8 +100,8 @@ def train_toxicity_model(
     space = TfIdf(vocabulary, _inverse_frequencies(docs, vocabulary))
 
     def describe(batch: pa.RecordBatch) -> Columns:
-        term, weight, bounds = space.vectors(batch["text"])
-        return {"terms": arrays.as_binary(term, bounds), "weights": arrays.as_binary(weight, bounds)}
+        *vectors, bounds = space.vectors(batch["text"])
+        return dict(zip(("terms", "weights"), (arrays.as_binary(v, bounds) for v in vectors)))
 
     described = map_texts(examples, describe, "terms binary, weights binary", ["doc_id", "label"])
     table = described.toArrow().sort_by("doc_id")
@@ -130,11 +130,15 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     one whose neighbours are all clean.
     """
     shared = docs.sparkSession.sparkContext.broadcast(model)
-    return map_texts(texts_of(docs), lambda rows: shared.value.score(rows["text"]), SCORES, ["doc_id"])
+
+    def score(batch: pa.RecordBatch) -> Columns:
+        return shared.value.score(batch["text"])
+
+    return map_texts(texts_of(docs), score, SCORES, keep=["doc_id"])
 
 
 def _term_counts(texts: pa.Array, vocabulary: pa.Array | None = None) -> tuple:
-    """(vocabulary, text, term, count) for each term in each text; by default over all their terms."""
+    """(vocabulary, text, term, count) for each term in each text; by default for all terms."""
     words = split_words(texts)
     spelled = terms(words.distinct).cast(pa.string())
     vocabulary = spelled.unique() if vocabulary is None else vocabulary
@@ -153,13 +157,14 @@ def _without_near_copies(examples: DataFrame) -> pa.Table:
 
     def sample(batch: pa.RecordBatch) -> Columns:
         hashes = min_hashes(*shingle_sets(batch["text"], 5), _COPY_HASHES)
-        return {"hashes": arrays.as_binary(hashes.ravel(), np.arange(len(batch) + 1) * _COPY_HASHES)}
+        bounds = np.arange(len(batch) + 1) * _COPY_HASHES
+        return {"hashes": arrays.as_binary(hashes.ravel(), bounds)}
 
     table = map_texts(examples, sample, "hashes binary", ["doc_id", "label"]).toArrow()
     table = table.sort_by("doc_id")
-    hashes = arrays.flatten(table["hashes"].combine_chunks(), np.uint32)[0].reshape(-1, _COPY_HASHES)
+    hashes, _ = arrays.flatten(table["hashes"].combine_chunks(), np.uint32)
     firsts = np.zeros(len(table), dtype=int)
-    for column in hashes.T.astype(np.int64):
+    for column in hashes.reshape(-1, _COPY_HASHES).T.astype(np.int64):
         firsts[np.unique(2 * column + table["label"].to_numpy(), return_index=True)[1]] += 1
     return table.filter(firsts == _COPY_HASHES).drop_columns("hashes")
 
@@ -174,13 +179,13 @@ def _telling_terms(examples: DataFrame, counted: pa.Table, max_terms: int) -> pa
     def count(batch: pa.RecordBatch) -> Columns:
         batch = batch.filter(pc.is_in(batch["doc_id"], doc_ids))
         spelled, row, term, _ = _term_counts(batch["text"])
-        is_toxic = batch["label"].to_numpy()[row] == 1
-        hits, misses = (np.bincount(term[of], minlength=len(spelled)) for of in (is_toxic, ~is_toxic))
-        return {"term": spelled, "toxic": hits, "clean": misses}
+        hits = np.bincount(term[batch["label"].to_numpy()[row] == 1], minlength=len(spelled))
+        return {"term": spelled, "toxic": hits, "clean": np.bincount(term) - hits}
 
     def information(first: Column, second: Column) -> Column:
         """The log-likelihood of two counts under their own rates."""
-        return sum(F.when(n > 0, n * F.log(n / (first + second))).otherwise(0) for n in (first, second))
+        both = first + second
+        return sum(F.when(n > 0, n * F.log(n / both)).otherwise(0) for n in (first, second))
 
     hits, misses = F.sum("toxic"), F.sum("clean")
     ratio = 2 * (
@@ -189,7 +194,7 @@ def _telling_terms(examples: DataFrame, counted: pa.Table, max_terms: int) -> pa
         - information(F.lit(toxic), F.lit(total - toxic))
     )
     chosen = (
-        map_texts(examples, count, "term string, toxic long, clean long", batch_bytes=4 * BATCH_BYTES)
+        map_texts(examples, count, "term string, toxic long, clean long", (), 4 * BATCH_BYTES)
         .groupBy("term")
         .agg(F.when(hits / toxic > misses / (total - toxic), ratio).alias("ratio"))
         .where(F.col("ratio") >= 2 * math.log(total))
@@ -224,6 +229,7 @@ def _fit_curve(votes: np.ndarray, truth: np.ndarray) -> tuple[float, float]:
 
     def loss_and_gradient(curve: np.ndarray) -> tuple[float, np.ndarray]:
         logits = inputs @ curve
-        return (np.logaddexp(0, logits) - targets * logits).sum(), (sigmoid(logits) - targets) @ inputs
+        loss = np.logaddexp(0, logits).sum() - targets @ logits
+        return loss, (sigmoid(logits) - targets) @ inputs
 
     return tuple(minimize(loss_and_gradient, np.zeros(2), tolerance=1e-10))

@@ -6,13 +6,16 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from hourmesh.llm import arrays, tokens
-from hourmesh.llm.corpus import range_number, range_starts
+from hourmesh.llm.corpus import range_starts
 from hourmesh.llm.optimize import minimize
 from hourmesh.llm.tasks import bounded, whole_groups
 from hourmesh.llm.words import shape_hashes, split_words
+from hourmesh.operators.ordering import range_number
 from tests.llm.corpora import odd_rows, prose
 
-PARTS = [*"aAbJsS \n\t.,'1-é漢̌́ İΣ", "<|endoftext|>", "ll", "The"]
+# Letters, white space, marks that combine or reorder, and pieces with rules of their own.
+PARTS = [*"aAbJsS \n\t\xa0.,'1-é漢İΣཱི̣́̌̈́가"]
+PARTS += ["<|endoftext|>", "ll", "The"]
 TEXTS = st.lists(st.none() | st.lists(st.sampled_from(PARTS), max_size=14).map("".join), min_size=1)
 
 
@@ -23,7 +26,7 @@ def encoder(request):
 
 def assert_encodes_like_the_library(encoder, texts):
     ids, bounds = encoder.encode(pa.array(texts, pa.string()))
-    expected = [encoder.tokenizer.encode(text or "", add_special_tokens=False).ids for text in texts]
+    expected = [encoder.tokenizer.encode(t or "", add_special_tokens=False).ids for t in texts]
     assert [own.tolist() for own in np.split(ids, bounds[1:-1])] == expected
 
 
@@ -56,8 +59,8 @@ def test_batches_are_bounded_and_then_end_between_groups():
     keys = [1, 1, 2, 2, 2, 2, 2, 3, 4, 4]
     batch = pa.record_batch({"key": keys, "text": ["ab"] * 9 + [None]})
     assert [len(part) for part in bounded([batch], "text", 4)] == [2] * 5
-    regrouped = [part["key"].to_pylist() for part in whole_groups(bounded([batch], "text", 4), "key")]
-    assert regrouped == [[1, 1], [2] * 5, [3], [4, 4]]
+    regrouped = whole_groups(bounded([batch], "text", 4), "key")
+    assert [part["key"].to_pylist() for part in regrouped] == [[1, 1], [2] * 5, [3], [4, 4]]
 
 
 def test_ranges_start_at_ids_and_keep_their_order(spark):

@@ -29,7 +29,8 @@ def test_roots_equal_those_of_a_plain_tree_and_need_no_python(spark):
     trees = fingerprint_documents(documents(spark, rows))
     assert bag(trees, "doc_id", "tree.root") == Counter((n, plain_root(text)) for n, text in rows)
     assert len({plain_root(text) for text in spaced}) == len(spaced)
-    assert not re.search("Python|Arrow|Exchange", trees._jdf.queryExecution().executedPlan().toString())
+    plan = trees._jdf.queryExecution().executedPlan().toString()
+    assert not re.search("Python|Arrow|Exchange", plan)
     assert fingerprint_documents(documents(spark, [])).isEmpty()
 
 
@@ -59,7 +60,7 @@ def test_differing_branches_locate_the_edits(spark):
     edited = [*LINES[:10], *LINES[11:40], "Changed.", *LINES[41:]]
     before = [(1, "\n".join(LINES)), (2, "same"), (2, "same"), (3, "gone"), (5, None)]
     after = [(1, "\n".join(edited)), (2, "same"), (None, "new"), (5, "")]
-    edits = locate_edits(*(fingerprint_documents(documents(spark, rows)) for rows in (before, after)))
-    assert bag(edits, "doc_id", "change", "paragraph") == Counter(
-        [(1, "removed", 10), (1, "removed", 40), (1, "added", 39), (3, "removed", 0), (None, "added", 0)]
-    )
+    edits = locate_edits(*(fingerprint_documents(documents(spark, v)) for v in (before, after)))
+    removed = [(1, "removed", 10), (1, "removed", 40), (3, "removed", 0)]
+    added = [(1, "added", 39), (None, "added", 0)]
+    assert bag(edits, "doc_id", "change", "paragraph") == Counter(removed + added)

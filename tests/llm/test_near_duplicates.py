@@ -49,7 +49,8 @@ def numbered(first: int, end: int) -> str:
 
 
 def test_overlaps_are_exact_and_sketches_estimate_them():
-    texts = [numbered(0, 104), numbered(20, 104).upper(), numbered(50, 154), "a b", "a  B", None, " "]
+    texts = [numbered(0, 104), numbered(20, 104).upper(), numbered(50, 154)]
+    texts += ["a b", "a  B", None, " "]
     shingles, bounds = shingle_sets(pa.array(texts), 5)
     sets = list(map(plain_shingles, texts))
     expected = np.array([[len(a & b) / len(a | b) for a in sets] for b in sets])
@@ -84,8 +85,8 @@ def test_crowds_that_span_many_tasks_lose_no_link(spark, no_broadcasts):
 
 
 def test_recall_at_the_threshold_meets_its_target(spark):
-    pairs = [(numbered(100 * n, 100 * n + 54), numbered(100 * n, 100 * n + 44)) for n in range(3000)]
-    docs = documents(spark, enumerate(text for pair in pairs for text in pair))
+    texts = [numbered(100 * n, 100 * n + words) for n in range(3000) for words in (54, 44)]
+    docs = documents(spark, enumerate(texts))
     linked = bag(find_near_duplicates(docs), "n_links")
     assert set(linked) <= {(0,), (1,)} and linked[1,] >= 0.999 * 6000
 

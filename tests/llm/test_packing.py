@@ -38,7 +38,8 @@ def test_a_piece_that_fits_nowhere_is_cut_instead_of_opening_a_sequence():
 
 def test_costs_are_more_even_than_when_packing_in_order():
     draw, cost = random.Random(1), AttentionCost()
-    lengths = [draw.choice([draw.randint(5, 60)] * 9 + [draw.randint(300, 900)]) for _ in range(4000)]
+    lengths = [draw.randint(5, 60) if n % 10 else draw.randint(300, 900) for n in range(4000)]
+    draw.shuffle(lengths)
     balanced = Counter()
     for _, _, length, sequence, _ in place_pieces(lengths, 2048, cost):
         balanced[sequence] += cost.of(length)

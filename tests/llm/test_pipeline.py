@@ -28,7 +28,8 @@ def test_each_stage_acts_on_what_the_last_one_kept(spark, tmp_path, library_ids)
     for name, stage in corpus_pipeline.STAGES[:-1]:
         result = staged(stage(spark, docs, folder), name)
         assert result.schema == docs.schema
-        docs, kept[name] = result, sorted(row.doc_id for row in result.where("doc_id BETWEEN 0 AND 999").collect())
+        docs = result
+        kept[name] = sorted(row.doc_id for row in docs.where("doc_id BETWEEN 0 AND 999").collect())
     assert kept == {
         "quality": [*range(60), 200, 201, 202],
         "exact_dedup": [*range(60), 201, 202],

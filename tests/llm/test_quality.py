@@ -13,8 +13,8 @@ from tests.llm.corpora import bag, documents, odd_rows, prose
 def spoiled(seed: int, grade: int) -> str:
     """Prose that is deliberately corrupted for the test, the more the lower its grade."""
     words = prose(seed, 120).split()
-    share = {1: 0.8, 3: 0.3, 5: 0.0}[grade]
-    return " ".join(f"{word.upper()}##" if n < 120 * share else word for n, word in enumerate(words))
+    count = {1: 96, 3: 36, 5: 0}[grade]
+    return " ".join(f"{word.upper()}##" if n < count else word for n, word in enumerate(words))
 
 
 def ratings(spark, rows):
@@ -33,7 +33,8 @@ def test_the_fit_recovers_the_model_that_drew_the_grades():
     draw = np.random.default_rng(0)
     features, weights = draw.integers(0, 3, 20_000), np.array([-2.0, 0.5, 1.5])
     values = draw.normal(size=len(features))
-    levels = np.searchsorted([-1, 0.5, 2], weights[features] * values + draw.logistic(size=len(values)))
+    latent = weights[features] * values + draw.logistic(size=len(values))
+    levels = np.searchsorted([-1, 0.5, 2], latent)
     bounds = np.arange(len(features) + 1)
     thresholds, found = quality.fit_cumulative_link(features, values, bounds, levels, 0.01)
     np.testing.assert_allclose([*thresholds, *found[:3]], [-1, 0.5, 2, *weights], atol=0.12)
@@ -72,8 +73,10 @@ def test_fewer_than_two_grades_give_a_constant_model(spark, rated, expected):
 
 def test_held_out_documents_of_the_corpus_are_told_from_junk(spark, data_dir):
     docs, labels = read_documents(spark, data_dir), read_labels(spark, data_dir)
-    model = quality.train_quality_model(docs, quality.ratings_from_marks(labels.where("doc_id % 3 > 0")))
+    training = quality.ratings_from_marks(labels.where("doc_id % 3 > 0"))
+    model = quality.train_quality_model(docs, training)
     graded = quality.grade_documents(docs, model, quality.READABLE)
     held_out = graded.join(labels.where("doc_id % 3 = 0"), "doc_id")
-    assert held_out.selectExpr("avg(int((tail_probability >= 0.5) = (quality = 1)))").first()[0] > 0.95
+    accuracy = held_out.selectExpr("avg(int((tail_probability >= 0.5) = (quality = 1)))")
+    assert accuracy.first()[0] > 0.95
     assert quality_grades(spark, data_dir).count() == docs.count()

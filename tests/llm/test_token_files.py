@@ -15,7 +15,7 @@ from tests.llm.corpora import documents, odd_rows, prose
 
 
 @settings(deadline=None, max_examples=60)
-@given(st.lists(st.sampled_from([1, 1, 2, 3, 9, 40, 900]), min_size=1, max_size=6), st.integers(3, 4))
+@given(st.lists(st.sampled_from([1, 2, 3, 9, 40, 900]), min_size=1, max_size=6), st.integers(3, 4))
 def test_code_lengths_are_the_best_within_the_limit(counts, max_bits):
     feasible = (
         lengths
@@ -39,7 +39,7 @@ def test_codes_count_up_by_length_and_then_by_id():
 
 
 @settings(deadline=None)
-@given(st.lists(st.integers(0, 39), min_size=1, max_size=300), st.integers(1, 20), st.integers(6, 24))
+@given(st.lists(st.integers(0, 39), min_size=1), st.integers(1, 20), st.integers(6, 24))
 def test_each_block_decodes_by_itself(ids, block_ids, max_bits):
     code = HuffmanCode(code_lengths(2 ** np.arange(40), max_bits))
     payload, checkpoints = code.encode(np.array(ids), block_ids)
@@ -50,7 +50,8 @@ def test_each_block_decodes_by_itself(ids, block_ids, max_bits):
 
 def test_odd_rows_make_the_round_trip_in_id_order(spark, tmp_path, word_bpe, library_ids):
     rows = odd_rows(300_000) + [(n * 7 % 400, prose(n, n % 70)) for n in range(400)]
-    write_token_stream(documents(spark, rows), str(tmp_path), word_bpe, 1, max_bits=14, block_ids=32)
+    docs = documents(spark, rows)
+    write_token_stream(docs, str(tmp_path), word_bpe, 1, max_bits=14, block_ids=32)
 
     def read(*doc_ids):
         stream = read_token_stream(spark, str(tmp_path), doc_ids or None).orderBy("start").collect()
