@@ -49,12 +49,12 @@ class Folder:
         finally:
             stream.close()
 
-    def publish(self, name: str, text: str) -> None:
+    def publish(self, name: str, text: str | bytes) -> None:
         """Make a new file appear with all of its text at once. An existing file is an error."""
         draft, target = self._file(f".draft-{uuid.uuid4().hex}"), self._file(name)
         stream = self._fs.create(draft, False)
         try:
-            stream.write(bytearray(text.encode()))
+            stream.write(bytearray(text.encode() if isinstance(text, str) else text))
         finally:
             stream.close()
         if self._fs.exists(target) or not self._fs.rename(draft, target):
