@@ -56,22 +56,30 @@ def keep_rows(docs: DataFrame, verdicts: DataFrame) -> DataFrame:
     return kept.select("row.*")
 
 
+def sample_by_id(rows: DataFrame, size: int) -> DataFrame:
+    """At most `size` rows: those whose `doc_id` has the least hash, in that order.
+
+    A filter first leaves about twice as many, so the final sort does not grow with the partitions.
+    """
+    draw = F.xxhash64("doc_id") / 2.0**64 + 0.5
+    share = (2 * size + 100) / max(rows.count(), 1)
+    return rows.where(draw < share).orderBy(draw, *rows.columns).limit(size)
+
+
 def labelled_sample(docs: DataFrame, labels: DataFrame, column: str, size: int) -> DataFrame:
     """The `doc_id`, `text` and `label` of at most `size` labelled documents, chosen by hash.
 
     Null ids and labels are left out. Of several labels or texts for an id, the greatest counts.
     """
     texts = texts_of(docs)
-    chosen = (
+    labelled = (
         labels.select(F.col("doc_id").cast("bigint"), F.col(column).cast("int").alias("label"))
         .dropna()
         .groupBy("doc_id")
         .agg(F.max("label").alias("label"))
         .join(texts.select("doc_id").distinct(), "doc_id")
-        .orderBy(F.xxhash64("doc_id"))
-        .limit(size)
     )
-    examples = texts.join(F.broadcast(chosen), "doc_id")
+    examples = texts.join(F.broadcast(sample_by_id(materialize(labelled), size)), "doc_id")
     return examples.groupBy("doc_id", "label").agg(F.max("text").alias("text"))
 
 

@@ -11,9 +11,8 @@ import re
 import string
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from hourmesh.llm.corpus import texts_of
+from hourmesh.llm.corpus import sample_by_id, texts_of
 
 EXAMPLES = "text string, spans array<struct<kind: string, start: int, end: int>>"
 
@@ -93,13 +92,12 @@ _SLOT = re.compile(r"\{(?:([9xXhKk])(\d+)(?:-(\d+))?|([^{}]*))\}")
 
 def made_up_examples(docs: DataFrame, count: int = 3600, seed: int = 0) -> DataFrame:
     """`count` lines of `text` with their `spans`, among words from as many sampled documents."""
-    texts = texts_of(docs, F.xxhash64("text", F.lit(seed)).alias("draw"))
-    place = "1 + CAST(pmod(draw, greatest(length(text) - 160, 1)) AS int)"
-    excerpts = texts.selectExpr("draw", f"substring(text, {place}, 160)").orderBy("draw")
+    place = "1 + CAST(pmod(xxhash64(text), greatest(length(text) - 160, 1)) AS int)"
+    excerpts = texts_of(docs).selectExpr("doc_id", f"substring(text, {place}, 160) AS excerpt")
     # Words that might be personal themselves would be wrongly labelled as ordinary.
     settings = [
         [word for word in excerpt.split()[1:-1] if not re.search("[0-9@=]|[A-Z]{18}", word)]
-        for _, excerpt in excerpts.take(count)
+        for _, excerpt in sample_by_id(excerpts, count).collect()
     ]
     settings = [*filter(None, settings), _FILLER]
     draw = random.Random(seed)

@@ -35,20 +35,23 @@ STRIDE_BYTES = 32_768
 _HASH_BASE = 0x2545F491
 
 
-def remove_repeats(docs: DataFrame, min_bytes: int = 200, shard_tiles: int = 4096) -> DataFrame:
+def remove_repeats(
+    docs: DataFrame, min_bytes: int = 200, anchor_bytes: int = 1_600_000
+) -> DataFrame:
     """Each row's UTF-8 bytes without those in a string of `min_bytes` that also starts elsewhere.
 
     All occurrences go, also overlapping ones within a document, and no string spans documents.
     Returns `doc_id`, `n_bytes`, `n_removed`, the maximal removed runs from `span_starts` up to
     `span_ends`, and the `kept` bytes, which may begin or end inside a character. Null, empty and
     short texts lose nothing. Repeated rows are copies of each other, and null ids are carried.
-    An anchor with more than `shard_tiles` tiles is split further.
+    An anchor whose tiles may exceed `anchor_bytes` is split further.
     """
     if min_bytes < 1:
         raise ValueError("a repeat must be at least one byte long")
     texts = texts_of(docs, row_key(text_key())).withColumn("text", F.col("text").cast("binary"))
     passages = texts.select("row_key", F.lit(0).alias("start"), "text")
     anchor_sizes = [max(min_bytes * share // 100, 1) for share in (32, 80, 100, 100)]
+    shard_tiles = max(anchor_bytes // (2 * min_bytes), 1)
     spans = materialize(_merged(_repeats(passages, min_bytes, anchor_sizes, shard_tiles)))
     schema = (
         "n_bytes long, n_removed long, span_starts array<int>, span_ends array<int>, kept binary"
@@ -114,7 +117,7 @@ def _repeats(
         .agg(F.count("*").alias("copies"), F.min(F.struct("row_key", "start")).alias("first"))
         .select("first.*", "text", "copies")
     )
-    copies = crowd.join(distinct.where("copies > 1"), "text", "left_semi")
+    copies = lookup(crowd, distinct.where("copies > 1").select("text"), ["text"], "left_semi")
     return found.union(copies.selectExpr("row_key", "start", "start + length(text)")).union(
         _repeats(distinct.drop("copies"), window, longer, shard_tiles)
     )

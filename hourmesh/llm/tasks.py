@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-import tempfile
+import io
 import zipfile
 from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from pathlib import Path
@@ -15,6 +15,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from hourmesh.session import scratch_folder
+from hourmesh.storage.files import Folder
+
 Columns = Mapping[str, Any]
 
 # Array code needs some tens of bytes of working memory for each byte of text.
@@ -105,8 +108,10 @@ def _ship_package(spark: SparkSession) -> None:
     """Send the package to the executors once, unless it was itself submitted as an archive."""
     package, context = Path(__file__).parents[1], spark.sparkContext
     if package.is_dir() and not any(name.endswith(_ARCHIVE) for name in context.listFiles):
-        path = Path(tempfile.mkdtemp(prefix="hourmesh-code-"), _ARCHIVE)
-        with zipfile.ZipFile(path, "w", strict_timestamps=False) as archive:
+        content = io.BytesIO()
+        with zipfile.ZipFile(content, "w", strict_timestamps=False) as archive:
             for module in package.rglob("*.py"):
                 archive.write(module, module.relative_to(package.parent))
-        context.addPyFile(path.resolve().as_uri())
+        folder = scratch_folder(spark, "code")
+        Folder(spark, folder).publish(_ARCHIVE, content.getvalue())
+        context.addPyFile(f"{folder}/{_ARCHIVE}")

@@ -6,12 +6,12 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from hourmesh.llm import arrays, tokens
-from hourmesh.llm.corpus import range_starts
+from hourmesh.llm.corpus import labelled_sample, range_starts
 from hourmesh.llm.optimize import minimize
 from hourmesh.llm.tasks import bounded, whole_groups
 from hourmesh.llm.words import shape_hashes, split_words
 from hourmesh.operators.ordering import range_number
-from tests.llm.corpora import odd_rows, prose
+from tests.llm.corpora import documents, odd_rows, prose
 
 # Letters, white space, marks that combine or reorder, and pieces with rules of their own.
 PARTS = [*"aAbJsS \n\t\xa0.,'1-é漢İΣཱི̣́̌̈́가"]
@@ -72,6 +72,16 @@ def test_ranges_start_at_ids_and_keep_their_order(spark):
     assert numbers == {None: 0} | {n: sum(start <= n for start in starts) - 1 for n in ids}
 
 
+def test_a_labelled_sample_has_its_size_and_ignores_the_partitioning(spark):
+    docs = documents(spark, [(n % 900, "text") for n in range(1000)])
+    labels = spark.range(400, 2000).selectExpr("id AS doc_id", "1 AS mark")
+    first, second = (
+        sorted(row.doc_id for row in labelled_sample(rows, labels, "mark", 30).collect())
+        for rows in (docs, docs.repartition(7))
+    )
+    assert first == second and len(set(first)) == 30 and 400 <= first[0] < first[-1] < 900
+
+
 def test_minimize_finds_the_bottom_of_a_stretched_bowl():
     scales, bottom = np.array([1, 30, 900.0]), np.array([3, -2, 0.5])
     found = minimize(lambda x: (scales @ (x - bottom) ** 2, 2 * scales * (x - bottom)), np.zeros(3))

@@ -76,7 +76,7 @@ def test_texts_of_two_letters_full_of_overlaps(spark, size):
 def test_a_passage_in_most_documents_is_split_up_and_still_exact(spark, no_broadcasts):
     shared = prose(1, 70), prose(2, 24)
     rows = [(n, f"{prose(100 + n, 40)} {shared[n % 2]} {prose(n % 50, 9)}") for n in range(120)]
-    assert_matches_counting(spark, rows + [(500, "ab" * 3000)], 200, shard_tiles=2)
+    assert_matches_counting(spark, rows + [(500, "ab" * 3000)], 200, anchor_bytes=800)
 
 
 def test_no_documents_give_no_rows(spark):
