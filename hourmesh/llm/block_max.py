@@ -1,8 +1,8 @@
 """Exact nearest neighbours among sparse unit vectors, by a block-max index (Ding and Suel, 2011).
 
 Vectors are grouped into blocks, and each term's postings record their greatest weight per block. A
-query's product with those maxima bounds its similarity to a whole block. Blocks are opened best
-bound first, until no bound left can reach the neighbours already found.
+query's product with those maxima bounds its similarity to a whole block. Each query opens its most
+promising block first, and then only those whose bound reaches the neighbours that it already has.
 """
 
 from __future__ import annotations
@@ -11,8 +11,9 @@ import numpy as np
 
 from hourmesh.llm import arrays
 
-# Similarities are compared at this many decimals, so that ties do not depend on summation order.
-_DECIMALS = 6
+# Similarities are compared in millionths, so that ties do not depend on the order of summation.
+_STEPS = 1e6
+_LAST_NUMBER = 2**32 - 1
 
 
 class BlockMaxIndex:
@@ -22,49 +23,50 @@ class BlockMaxIndex:
         weights: np.ndarray,
         bounds: np.ndarray,
         term_count: int,
-        block_size: int = 64,
+        block_size: int = 128,
     ) -> None:
         """Index vectors of positive weights; vector `i` has the terms `bounds[i]:bounds[i + 1]`."""
-        vector = arrays.owners(bounds)
-        filled = np.flatnonzero(np.diff(bounds))
-        # Vectors with the same heaviest term share blocks, which keeps the bounds tight.
-        heaviest = terms[np.lexsort((-weights, vector))[bounds[filled]]]
-        self._vectors = filled[np.argsort(heaviest, kind="stable")]
+        vector, filled = arrays.owners(bounds), np.flatnonzero(np.diff(bounds))
+        # Vectors with the same heaviest term, and as much of it, share blocks for tight bounds.
+        heaviest = np.lexsort((-weights, vector))[bounds[filled]]
+        self._vectors = filled[np.lexsort((weights[heaviest], terms[heaviest]))]
         place = np.zeros(len(bounds), dtype=np.int64)
         place[self._vectors] = np.arange(len(filled))
+        block, slot = np.divmod(place[vector], block_size)
 
-        self._block_size, self._blocks = block_size, -(-len(filled) // block_size)
-        cell = terms.astype(np.int64) * self._blocks + place[vector] // block_size
-        order = np.argsort(cell, kind="stable")
-        self._slots = (place[vector] % block_size).astype(np.int16)[order]
-        self._weights = weights[order]
-        self._cell_bounds = arrays.bounds_of(np.bincount(cell, minlength=term_count * self._blocks))
-        self._maxima = np.zeros((term_count, self._blocks), dtype=weights.dtype)
-        np.maximum.at(self._maxima.reshape(-1), cell, weights)
+        order = np.lexsort((terms, block))
+        self._block_size, self._block_bounds = block_size, arrays.run_bounds(block[order])
+        self._postings = terms[order], slot[order].astype(np.int16), weights[order]
+        self._maxima = np.zeros((term_count, len(self._block_bounds) - 1))
+        np.maximum.at(self._maxima, (terms, block), weights)
 
     def nearest(
-        self, terms: np.ndarray, weights: np.ndarray, count: int
+        self, terms: np.ndarray, weights: np.ndarray, bounds: np.ndarray, count: int
     ) -> tuple[np.ndarray, np.ndarray]:
-        """The `count` most similar vectors that share a term, ties by number, and their cosines."""
-        weights = weights.astype(np.float64)
-        limits = weights @ self._maxima[terms]
-        waiting = np.argsort(-limits)[: np.count_nonzero(limits)]
-        best, cosines, wave = np.zeros(0, np.int64), np.zeros(0), 4
-        while len(waiting):
-            opened, waiting = waiting[:wave], waiting[wave:]
-            cells = (terms[:, None].astype(np.int64) * self._blocks + opened).ravel()
-            sizes = self._cell_bounds[cells + 1] - self._cell_bounds[cells]
-            postings = arrays.ranges(self._cell_bounds[cells], sizes)
-            term, block = np.divmod(np.arange(len(cells)), len(opened))
-            slots = np.repeat(block * self._block_size, sizes) + self._slots[postings]
-            products = np.repeat(weights[term], sizes) * self._weights[postings]
-            sums = np.bincount(slots, products).round(_DECIMALS)
-            hits = np.flatnonzero((sums > 0) & (sums >= (cosines[-1] if len(best) == count else 0)))
-            block, slot = np.divmod(hits, self._block_size)
-            best = np.append(best, self._vectors[opened[block] * self._block_size + slot])
-            cosines = np.append(cosines, sums[hits])
-            top = np.lexsort((best, -cosines))[:count]
-            best, cosines, wave = best[top], cosines[top], 4 * wave
-            if len(best) == count:
-                waiting = waiting[limits[waiting] >= cosines[-1] - 10.0**-_DECIMALS]
-        return best, cosines
+        """A row per query of its `count` most similar vectors, ties by number, and their cosines.
+
+        Where fewer vectors share a term with it, the rest of the row is -1 with a cosine of 0.
+        """
+        queries = np.zeros((len(bounds) - 1, len(self._maxima)))
+        queries[arrays.owners(bounds), terms] = weights
+        limits = np.ceil(queries @ self._maxima * _STEPS)
+        is_first = (limits == limits.max(axis=1, keepdims=True, initial=0)) & (limits > 0)
+        # A neighbour is one number that sorts by similarity and then in reverse by its own number.
+        best = np.zeros((len(queries), count), dtype=np.int64)
+        for is_due in (is_first, ~is_first & (limits > 0)):
+            for block in np.flatnonzero(is_due.any(axis=0)):
+                asking = np.flatnonzero(is_due[:, block] & (limits[:, block] >= best[:, 0] >> 32))
+                found = np.hstack([best[asking], self._scored(queries[asking], block)])
+                best[asking] = np.sort(found)[:, -count:]
+        steps, reversed_number = np.divmod(best[:, ::-1], 2**32)
+        return np.where(steps > 0, _LAST_NUMBER - reversed_number, -1), steps / _STEPS
+
+    def _scored(self, queries: np.ndarray, block: int) -> np.ndarray:
+        own = slice(*self._block_bounds[block : block + 2])
+        terms, slots, weights = (column[own] for column in self._postings)
+        vectors = self._vectors[block * self._block_size :][: self._block_size]
+        lists = arrays.run_bounds(terms)
+        unpacked = np.zeros((len(lists) - 1, len(vectors)))
+        unpacked[arrays.owners(lists), slots] = weights
+        steps = np.rint(queries[:, terms[lists[:-1]]] @ unpacked * _STEPS).astype(np.int64)
+        return steps << 32 | _LAST_NUMBER - vectors

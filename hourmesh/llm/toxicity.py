@@ -2,7 +2,7 @@
 
 Texts are TF-IDF vectors, compared by exact cosine through a block-max index. An insult is a few
 words in a text about anything, so over all words the neighbours would share the topic and not the
-tone. The vectors therefore span the terms that toxic examples use significantly more often.
+tone. The vectors therefore span the terms that toxic examples use clearly more often.
 
 Neighbours vote with their similarity. A logistic curve, fitted to the votes that examples get from
 the other examples, turns the vote into a probability.
@@ -33,6 +33,8 @@ SCORES = (
     "evidence array<struct<doc_id: long, label: int, similarity: double>>"
 )
 CALIBRATION_EXAMPLES = 10_000
+# A term must be so many times as common in toxic texts. In a large sample, any gap is significant.
+MIN_LIFT = 2
 _COPY_HASHES = 4
 
 
@@ -61,23 +63,22 @@ class ToxicityModel:
     neighbours: int
     curve: tuple[float, float] = (0.0, 0.0)
 
-    def vote(self, examples: np.ndarray, cosines: np.ndarray) -> float:
+    def votes(self, examples: np.ndarray, cosines: np.ndarray) -> np.ndarray:
         """The weighted share of toxic neighbours. One more clean vote discounts thin evidence."""
-        return cosines @ self.labels[examples] / (cosines.sum() + 1)
+        return (cosines * np.append(self.labels, 0)[examples]).sum(1) / (cosines.sum(1) + 1)
 
     def score(self, texts: pa.Array) -> Columns:
         term, weight, bounds = self.space.vectors(texts)
-        votes, evidence = np.zeros(len(texts)), [[] for _ in range(len(texts))]
-        for row in np.flatnonzero(np.diff(bounds)):
-            own = slice(bounds[row], bounds[row + 1])
-            found, cosines = self.index.nearest(term[own], weight[own], self.neighbours)
-            votes[row] = self.vote(found, cosines)
-            evidence[row] = list(zip(self.doc_ids[found], self.labels[found], cosines))
-        slope, offset = self.curve
+        examples, cosines = self.index.nearest(term, weight, bounds, self.neighbours)
+        found, (slope, offset) = examples[cosines > 0], self.curve
+        evidence = pa.StructArray.from_arrays(
+            [self.doc_ids[found], self.labels[found], cosines[cosines > 0]],
+            ["doc_id", "label", "similarity"],
+        )
         return {
-            "score": sigmoid(slope * votes + offset),
+            "score": sigmoid(slope * self.votes(examples, cosines) + offset),
             "terms": arrays.as_lists(self.space.vocabulary.take(term), bounds),
-            "evidence": evidence,
+            "evidence": arrays.as_lists(evidence, arrays.bounds_of((cosines > 0).sum(1))),
         }
 
 
@@ -113,12 +114,11 @@ def train_toxicity_model(
 
     tested = np.searchsorted(doc_ids, originals["doc_id"].to_numpy())
     tested = tested[np.argsort(arrays.mix(doc_ids[tested]))[:CALIBRATION_EXAMPLES]]
-    votes = np.zeros(len(tested))
-    for n, example in enumerate(tested):
-        own = slice(bounds[example], bounds[example + 1])
-        found, cosines = index.nearest(term[own], weight[own], neighbours + 1)
-        others = np.flatnonzero(found != example)[:neighbours]
-        votes[n] = model.vote(found[others], cosines[others])
+    sizes = np.diff(bounds)[tested]
+    own = arrays.ranges(bounds[tested], sizes)
+    found, cosines = index.nearest(term[own], weight[own], arrays.bounds_of(sizes), neighbours + 1)
+    is_other = found != tested[:, None]
+    votes = model.votes(found, cosines * (is_other & (is_other.cumsum(axis=1) <= neighbours)))
     return replace(model, curve=_fit_curve(votes, truth[tested]))
 
 
@@ -193,10 +193,11 @@ def _telling_terms(examples: DataFrame, counted: pa.Table, max_terms: int) -> pa
         + information(toxic - hits, total - toxic - misses)
         - information(F.lit(toxic), F.lit(total - toxic))
     )
+    is_telling = hits / toxic >= MIN_LIFT * misses / (total - toxic)
     chosen = (
         map_texts(examples, count, "term string, toxic long, clean long", (), 4 * BATCH_BYTES)
         .groupBy("term")
-        .agg(F.when(hits / toxic > misses / (total - toxic), ratio).alias("ratio"))
+        .agg(F.when(is_telling, ratio).alias("ratio"))
         .where(F.col("ratio") >= 2 * math.log(total))
         .orderBy(F.desc("ratio"), "term")
         .take(max_terms)

@@ -42,13 +42,13 @@ def test_the_index_finds_the_same_neighbours_as_comparing_all(block_size):
     dense = draw.integers(1, 3, (600, 30)) * (draw.random((600, 30)) < 0.07)
     dense = (dense / np.maximum(np.linalg.norm(dense, axis=1, keepdims=True), 1)).astype(np.float32)
     bounds = arrays.bounds_of(np.count_nonzero(dense, axis=1))
-    index = BlockMaxIndex(np.nonzero(dense)[1], dense[dense > 0], bounds, 30, block_size)
-    for query in dense:
-        cosines = (dense.astype(float) @ query.astype(float)).round(6)
-        expected = np.argsort(-cosines, kind="stable")[: min(10, np.count_nonzero(cosines))]
-        found, similarities = index.nearest(np.flatnonzero(query), query[query > 0], 10)
-        assert found.tolist() == expected.tolist()
-        np.testing.assert_allclose(similarities, cosines[expected])
+    vectors = np.nonzero(dense)[1], dense[dense > 0], bounds
+    found, similarities = BlockMaxIndex(*vectors, 30, block_size).nearest(*vectors, 10)
+    cosines = (dense.astype(float) @ dense.T.astype(float)).round(6)
+    nearest = np.argsort(-cosines, kind="stable")[:, :10]
+    expected = np.take_along_axis(cosines, nearest, axis=1)
+    np.testing.assert_array_equal(found, np.where(expected > 0, nearest, -1))
+    np.testing.assert_allclose(similarities, expected)
 
 
 def test_insults_are_terms_but_the_words_of_a_much_copied_text_are_not(model):
