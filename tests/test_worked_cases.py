@@ -8,11 +8,25 @@ from pytest import approx
 from hourmesh import schemas
 from hourmesh.analytics import queries as analytics
 from hourmesh.config import SOURCES, TIME_ZONE_SETTING, WEATHER
+from hourmesh.geo import queries as geo
 from hourmesh.ingest import queries as ingest
 from hourmesh.plans import queries as plans
 from hourmesh.quality import queries as quality
 from hourmesh.storage.table import Table
-from tests.builders import DAY, INF, NAN, at, cell, fact, loads, postal_line, save, values
+from tests.builders import (
+    DAY,
+    INF,
+    NAN,
+    area_rows,
+    at,
+    box,
+    cell,
+    fact,
+    loads,
+    postal_line,
+    save,
+    values,
+)
 
 SCHEMAS = {
     **{s.loads_table: schemas.load_schema(s.variables) for s in SOURCES},
@@ -22,6 +36,7 @@ SCHEMAS = {
     "job_orders": schemas.JOB_ORDERS,
     "output_files": schemas.OUTPUT_FILES,
     "fetch_requests": schemas.FETCH_REQUESTS,
+    "admin_areas": schemas.ADMIN_AREAS,
     "postal_lines": schemas.POSTAL_LINES,
 }
 
@@ -323,3 +338,9 @@ def test_failures_are_classed_by_their_whole_message(given):
         ("weather", "fatal", "hourly", 1, 1, 0, at(1)),
         ("weather", "retryable", "x" * 300, 3, 2, 1, at(1)),
     ]
+
+
+def test_a_mesh_keeps_the_points_within_the_coast(given):
+    island = area_rows([[box(70, 10.5, 78, 13.5)]])
+    summary = geo.grid_resolution_summary(*given(admin_areas=island), [1.0])
+    assert values(summary) == [(1, 960, 14, 11.5, 12.5, 71, 77, 1, approx(946 / 960), 126)]
