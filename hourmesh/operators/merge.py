@@ -54,7 +54,7 @@ def overwrite(
     """Last write wins: the columns that `incoming` has replace stored values, even with null.
 
     Columns that it lacks keep their stored values and are null in new rows. Both sides must
-    have one row per key. If `incoming_rows` were counted and are few, stored rows are not shuffled.
+    have one row per key. If `incoming_rows` were counted and are few, their keys are broadcast.
     """
     key = list(key)
     new_keys = incoming.select(*key)
