@@ -4,6 +4,9 @@ Each stage takes `(spark, docs, sf_dir)` and works on all that the stage before
 the folder with `documents.parquet` and `labels.parquet`. To run it and keep the result:
 
     spark-submit corpus_pipeline.py /path/to/tables /path/to/pieces
+
+All stages but the last return the columns that they were given, whatever those are called or hold.
+Texts of any length are taken whole, a null text counts as empty, and no rows give no rows.
 """
 
 from __future__ import annotations
@@ -31,29 +34,38 @@ from hourmesh.session import build_session
 
 
 def keep_readable(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that the quality classifier takes for junk."""
+    """Drop the documents that the quality classifier takes for junk. Without labels, all stay."""
     model = train_quality_model(docs, ratings_from_marks(read_labels(spark, sf_dir)))
     return select_by_quality(docs, model, READABLE)
 
 
 def keep_one_copy(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Of texts that differ only in white space, keep the one with the least id."""
+    """Of texts that differ only in white space, keep the one with the least id.
+
+    Null ids come last, and of repeated rows one stays.
+    """
     return drop_copies(docs)
 
 
 def keep_one_near_duplicate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Of each class of near duplicates, keep the document with the least id."""
+    """Of each class of near duplicates, keep the document with the least id.
+
+    Null ids come last, and of repeated rows one stays. Blank texts form one class.
+    """
     return drop_near_duplicates(docs)
 
 
 def redact(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace personal data by its kind, and count the characters anew."""
+    """Replace personal data by its kind, and count the characters anew. A null text stays null."""
     redacted = redact_personal_data(docs, train_pii_tagger(made_up_examples(docs)))
     return redacted.withColumn("n_chars", F.length("text").cast("bigint"))
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Tokenize the documents, and place their pieces in sequences of 2,048 tokens."""
+    """Tokenize the documents, and place their pieces in sequences of 2,048 tokens.
+
+    Every row is packed, and an empty text is the end id alone.
+    """
     pieces = pack_documents(docs, tokenizer_file(TOKENIZER), END_ID)
     return pieces.withColumn("ids_crc32", F.crc32("ids"))
 
