@@ -1,5 +1,6 @@
 """Preparing text corpora for language-model training. Nothing else in hourmesh depends on this.
 
 Unless it says otherwise, an operator takes documents with a whole-number `doc_id` and a `text`,
-reads a null text as empty, and ignores all other columns, whatever they are called.
+reads a null text as empty, and ignores all other columns, whatever they are called. Texts of any
+length are processed whole, and an empty table gives an empty result.
 """

@@ -8,7 +8,8 @@ neighbours. The array is built in shards that Spark deals out so that equal wind
 2. An anchor that the corpus has once cannot belong to a repeat across tiles, so only the other
    tiles are shuffled, by anchor.
 3. Each shard is sorted by the difference-cover algorithm, and adjacent prefixes are compared byte
-   by byte. Hashes only route the suffixes; they never decide.
+   by byte. Equal tiles are sorted once, and a suffix that stands for several is its own neighbour.
+   Hashes only route the suffixes; they never decide.
 4. The tiles of an anchor that is too common for one task are reduced to the distinct ones, and go
    through the same steps with longer anchors, which pull them apart.
 """

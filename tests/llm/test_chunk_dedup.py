@@ -12,7 +12,7 @@ from tests.compare import assert_matches_sql
 from tests.llm.corpora import bag, documents, odd_rows, prose
 
 ROWS = odd_rows() + [
-    *enumerate(["a b", "a \t\r\n b", " a b", "a b ", "A b", "a b", "\n", "ab"]),
+    *enumerate(["a b", "a \t\r\n b", " a b", "a b ", "A b", "a\u00a0b", "\n", "ab"]),
     (None, "a b"),
     (20, prose(9007, 40_000).replace("\n", "  ")),
     (21, prose(9007, 40_000)[:-1] + "!"),

@@ -14,7 +14,7 @@ from hourmesh.operators.ordering import range_number
 from tests.llm.corpora import documents, odd_rows, prose
 
 # Letters, white space, marks that combine or reorder, and pieces with rules of their own.
-PARTS = [*"aAbJsS \n\t\xa0.,'1-é漢İΣཱི̣́̌̈́가"]
+PARTS = [*"aAbJsS \n\t\xa0.,'1-é漢İΣ\u0301\u030c\u0323\u0344\u0f73\u1100\u1161"]
 PARTS += ["<|endoftext|>", "ll", "The"]
 TEXTS = st.lists(st.none() | st.lists(st.sampled_from(PARTS), max_size=14).map("".join), min_size=1)
 
