@@ -2,9 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from hourmesh.operators.joins import lookup
 from hourmesh.session import materialize
 
 
@@ -13,28 +14,29 @@ def component_roots(links: DataFrame) -> DataFrame:
 
     Alternates the large-star and small-star steps of Kiveris et al., "Connected Components in
     MapReduce and Beyond" (2014), which need a number of passes logarithmic in the longest chain.
+    The root of a large component is a hot key, so links meet their parents through a lookup.
     """
+    least = F.min("parent").over(Window.partitionBy("piece"))
     while True:
         links = materialize(links)
-        if _are_stars(links):
+        unsettled = materialize(_unsettled(links))
+        if unsettled.isEmpty():
             return links
-        grandparents = _least_parents(links).withColumnRenamed("piece", "parent")
-        lifted = links.join(grandparents, "parent", "left").select(
-            "piece", F.coalesce("least", "parent").alias("parent")
-        )
         links = (
-            lifted.join(_least_parents(lifted), "piece")
+            lookup(links, unsettled, ["parent"])
+            .select("piece", F.coalesce("grandparent", "parent").alias("parent"))
+            .withColumn("least", least)
             .selectExpr("if(parent = least, piece, parent) AS piece", "least AS parent")
             .distinct()
         )
 
 
-def _least_parents(links: DataFrame) -> DataFrame:
-    return links.groupBy("piece").agg(F.min("parent").alias("least"))
-
-
-def _are_stars(links: DataFrame) -> bool:
-    """Whether every piece that has a parent appears in that one link only."""
-    ends = links.select(F.posexplode(F.array("parent", "piece")).alias("is_child", "end"))
-    uses = ends.groupBy("end").agg(F.max("is_child").alias("is_child"), F.count("*").alias("n"))
-    return uses.where("is_child = 1 AND n > 1").isEmpty()
+def _unsettled(links: DataFrame) -> DataFrame:
+    """As `parent`, the pieces with a parent and any other link, and the least above each."""
+    ends = links.selectExpr("stack(2, piece, parent, parent, NULL) AS (parent, grandparent)")
+    return (
+        ends.groupBy("parent")
+        .agg(F.min("grandparent").alias("grandparent"), F.count("*").alias("n"))
+        .where("grandparent IS NOT NULL AND n > 1")
+        .drop("n")
+    )
