@@ -25,13 +25,14 @@ from pyspark.sql import functions as F
 
 from hourmesh.llm import arrays
 from hourmesh.llm.tasks import Columns, map_partitions, whole_groups
+from hourmesh.operators.joins import lookup
 from hourmesh.operators.merge import union_by_name
 from hourmesh.session import materialize
 
 SKETCH_TOKENS = 128
 # Splits made before the first shuffle. Two 16-bit tokens tell apart billions of unrelated sets.
 FIRST_DEPTH = 2
-_OUTCOMES = "node long, tied_to long, run int, depth int, next_bucket long"
+_OUTCOMES = "node long, tied_to long, run int, depth int, next_bucket long, sketch binary"
 
 
 @dataclass(frozen=True)
@@ -87,16 +88,16 @@ class PathSearch:
         token = f"substring(sketch, 2 * CAST(pmod(bucket, {SKETCH_TOKENS}) AS int) + 1, 2)"
         for _ in range(FIRST_DEPTH):
             paths = paths.withColumn("bucket", F.expr(f"xxhash64(bucket, {token})"))
-        outcomes = []
+        members = self._in_parts(paths.select("node", "run", "bucket"))
+        members, outcomes = members.join(sets.select("node", "sketch"), "node"), []
         while True:
-            paths = paths.selectExpr("node", "run", "bucket")
-            members = self._in_parts(paths).join(sets.select("node", "sketch"), "node")
             members = members.withColumn("depth", F.lit(FIRST_DEPTH + len(outcomes)))
             members = members.repartition("part").sortWithinPartitions("part", "draw")
             outcomes.append(materialize(map_partitions(members, self._explore, _OUTCOMES)))
-            paths = outcomes[-1].selectExpr("node", "run", "next_bucket AS bucket").dropna()
+            paths = outcomes[-1].selectExpr("node", "run", "next_bucket bucket", "sketch").dropna()
             if paths.isEmpty():
                 return outcomes
+            members = self._in_parts(paths)
 
     def _in_parts(self, paths: DataFrame) -> DataFrame:
         """Deal buckets into bounded parts, with the first and last by `draw` as guests in each."""
@@ -109,7 +110,7 @@ class PathSearch:
         )
         visited = "if(draw IN (first, last), sequence(0, parts - 1), array(pmod(draw, parts)))"
         return (
-            paths.join(buckets, "bucket")
+            lookup(paths, materialize(buckets), ["bucket"], "inner")
             .withColumn("draw", draw)
             .withColumn("number", F.explode(F.expr(visited)))
             .selectExpr(
@@ -145,12 +146,14 @@ class PathSearch:
             tied_to = nodes[roots[number]]
             depth[is_guest] = FIRST_DEPTH
             told = np.flatnonzero((tied_to != node) | (depth > FIRST_DEPTH))
+            has_ended = (is_guest | ~goes_on)[told]
             yield {
                 "node": node[told],
                 "tied_to": tied_to[told],
                 "run": batch["run"].take(told),
                 "depth": depth[told],
-                "next_bucket": pa.array(bucket[told], mask=(is_guest | ~goes_on)[told]),
+                "next_bucket": pa.array(bucket[told], mask=has_ended),
+                "sketch": batch["sketch"].take(pa.array(told, mask=has_ended)),
             }
 
     def _settle(

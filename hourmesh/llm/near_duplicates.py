@@ -1,17 +1,12 @@
 """Joining documents by the Jaccard similarity of their word n-grams.
 
 Documents with equal shingle sets become one *node*, so copies are never expanded into pairs. The
-chosen-path search ties nodes into *neighbourhoods*. Within those, similarity is then computed
-exactly, in blocks of bounded size that report each node's number of links and a spanning forest.
-
-The *core* of a large neighbourhood lies within half the allowed distance of one centre. By the
-triangle inequality all of it is linked, so it is counted without being compared with itself.
+chosen-path search ties nodes into *neighbourhoods*, the links within those are computed exactly,
+and what they connect is a class.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
 import numpy as np
 import pyarrow as pa
 import xxhash
@@ -21,15 +16,9 @@ from pyspark.sql import functions as F
 from hourmesh.llm import arrays
 from hourmesh.llm.chosen_path import SKETCH_TOKENS, PathSearch
 from hourmesh.llm.corpus import keep_rows, row_key, staged, text_key, texts_of
-from hourmesh.llm.shingles import jaccard_matrix, min_hashes, shingle_sets
-from hourmesh.llm.tasks import (
-    BATCH_BYTES,
-    Columns,
-    bounded,
-    map_partitions,
-    map_texts,
-    whole_groups,
-)
+from hourmesh.llm.exact_links import Linker
+from hourmesh.llm.shingles import min_hashes, shingle_sets
+from hourmesh.llm.tasks import BATCH_BYTES, Columns, map_texts
 from hourmesh.operators.components import component_roots
 from hourmesh.operators.joins import lookup
 from hourmesh.session import materialize
@@ -39,6 +28,7 @@ def find_near_duplicates(
     docs: DataFrame,
     shingle_words: int = 5,
     search: PathSearch = PathSearch(),
+    count_links: bool = True,
     block_docs: int = 768,
 ) -> DataFrame:
     """One row per input row, with the class that its links connect it to.
@@ -47,7 +37,8 @@ def find_near_duplicates(
     columns are `doc_id`, `class_id` (the least id of the class), `n_links` (to other rows, copies
     included), `class_size`, `kept` and `text_key`. A text of too few words is one shingle, and null
     and blank texts are copies of each other. Exactly one row of a class is `kept`, also among
-    repeated rows. A null id comes last.
+    repeated rows. A null id comes last. Without `count_links`, `n_links` is null and large groups
+    of near copies cost much less.
     """
     texts = texts_of(docs, text_key())
     rows = _sketched(texts, shingle_words)
@@ -61,7 +52,8 @@ def find_near_duplicates(
     members = materialize(members)
     members = lookup(texts.select(row_key(), "text"), members, ["row_key"], "inner")
     members = staged(members.drop("row_key").dropDuplicates(["node"]), "neighbourhoods")
-    links = materialize(_exact_links(members, shingle_words, search.threshold, block_docs))
+    linker = Linker(shingle_words, search.threshold, count_links, block_docs)
+    links = materialize(linker.links(members))
 
     roots = _with_roots(links.where("node != tied_to").select("node", "tied_to").distinct())
     linked = materialize(
@@ -71,18 +63,18 @@ def find_near_duplicates(
         .selectExpr("set_key", "first", "copies", "links", "coalesce(root, node) AS root")
     )
     head, size = F.min("first").alias("head"), F.sum("copies").alias("size")
-    classes = linked.groupBy("root").agg(head, size)
-    verdicts = linked.join(classes, "root").selectExpr(
+    classes = materialize(linked.groupBy("root").agg(head, size))
+    verdicts = lookup(linked, classes, ["root"]).selectExpr(
         "set_key",
         "size",
         "head.doc_id AS head_id",
         "head.row_no AS head_row",
         "coalesce(links, 0) + copies - 1 AS links",
     )
-    return lookup(rows.drop("sketch"), materialize(verdicts), ["set_key"]).selectExpr(
+    return lookup(rows.drop("sketch"), verdicts, ["set_key"]).selectExpr(
         "doc_id",
         "if(size IS NULL, doc_id, head_id) AS class_id",
-        "coalesce(links, 0) AS n_links",
+        f"if({count_links}, coalesce(links, 0), NULL) AS n_links",
         "coalesce(size, 1) AS class_size",
         "coalesce(row_no = head_row, true) AS kept",
         "text_key",
@@ -93,7 +85,7 @@ def drop_near_duplicates(
     docs: DataFrame, shingle_words: int = 5, search: PathSearch = PathSearch()
 ) -> DataFrame:
     """The rows that `find_near_duplicates` keeps, unchanged and with all their columns."""
-    verdicts = find_near_duplicates(docs, shingle_words, search)
+    verdicts = find_near_duplicates(docs, shingle_words, search, count_links=False)
     return keep_rows(docs, verdicts.where("class_size > 1"))
 
 
@@ -115,78 +107,3 @@ def _with_roots(ties: DataFrame) -> DataFrame:
     stars = component_roots(ties.selectExpr("node AS piece", "tied_to AS parent"))
     centres = stars.select("parent").distinct().selectExpr("parent AS piece", "parent")
     return stars.unionByName(centres).selectExpr("piece AS node", "parent AS root")
-
-
-def _exact_links(
-    members: DataFrame, shingle_words: int, threshold: float, block_docs: int
-) -> DataFrame:
-    """Rows that each give a `node` some of its `links`, and a node that it is `tied_to`."""
-    load = F.greatest(F.lit(1 / block_docs), F.octet_length("text") / BATCH_BYTES)
-    members = members.withColumn("load", F.least(load, F.lit(1)))
-    in_core = materialize(_cores(members, shingle_words, (1 - threshold) / 2))
-    members = lookup(members, in_core, ["node"]).fillna({"in_core": False})
-    layouts = members.groupBy("hood").agg(
-        F.expr("ceil(sum(if(in_core, 0, load))) AS rim_blocks"),
-        F.expr("ceil(sum(if(in_core, load, 0))) AS core_blocks"),
-        F.expr("sum(if(in_core, copies, 0)) AS core_copies"),
-        F.expr("min(if(in_core, node, NULL)) AS core_root"),
-    )
-    members = lookup(members, materialize(layouts), ["hood"])
-    among_its_kind = "pmod(hash(node), if(in_core, core_blocks, rim_blocks))"
-    own_block = f"if(in_core, rim_blocks, 0) + {among_its_kind}"
-    other_blocks = "sequence(0, rim_blocks - 1 + if(in_core, 0, core_blocks))"
-    meeting = F.xxhash64("hood", F.least("block", "other"), F.greatest("block", "other"))
-    meetings = (
-        members.where("rim_blocks > 0")
-        .selectExpr("*", f"{own_block} AS block", f"explode({other_blocks}) AS other")
-        .select(meeting.alias("meeting"), "hood", "block", "other", "node", "copies", "text")
-        .repartition("meeting")
-        .sortWithinPartitions("meeting", "hood", "node")
-    )
-
-    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
-        for batch in whole_groups(bounded(batches, "text", BATCH_BYTES), "meeting"):
-            yield _compare_blocks(batch, shingle_words, threshold)
-
-    within_cores = members.where("in_core").selectExpr("node", "core_root", "core_copies - copies")
-    compared = map_partitions(meetings, compare, "node long, tied_to long, links long")
-    return compared.union(within_cores)
-
-
-def _cores(members: DataFrame, shingle_words: int, radius: float) -> DataFrame:
-    """The nodes within `radius` of the most copied node, in neighbourhoods of more than a block."""
-    centres = (
-        members.groupBy("hood")
-        .agg(F.sum("load").alias("load"), F.expr("max_by(node, (copies, node)) AS node"))
-        .where("load > 1")
-    )
-    centres = lookup(members, materialize(centres.select("node")), ["node"], "left_semi")
-    centres = materialize(centres.selectExpr("hood", "text AS centre"))
-
-    def measure(batch: pa.RecordBatch) -> Columns:
-        centre = batch["centre"].dictionary_encode()
-        both = pa.concat_arrays([batch["text"], centre.dictionary])
-        shingles, bounds = shingle_sets(both, shingle_words)
-        sets, in_core = np.split(shingles, bounds[1:-1]), []
-        for own, number in zip(sets, centre.indices.to_numpy() + len(batch)):
-            common = len(np.intersect1d(own, sets[number], assume_unique=True))
-            in_core.append(1 - common / (len(own) + len(sets[number]) - common) < radius)
-        return {"in_core": in_core}
-
-    rows = lookup(members, centres, ["hood"], "inner")
-    return map_texts(rows, measure, "in_core boolean", keep=["node"]).where("in_core")
-
-
-def _compare_blocks(batch: pa.RecordBatch, shingle_words: int, threshold: float) -> Columns:
-    meeting, hood, block, other, node, copies = (
-        batch[name].to_numpy() for name in ("meeting", "hood", "block", "other", "node", "copies")
-    )
-    shingles, bounds = shingle_sets(batch["text"], shingle_words)
-    tied_to, links = np.empty_like(node), np.empty_like(copies)
-    cuts = arrays.run_bounds(meeting, hood)
-    for own in map(slice, cuts, cuts[1:]):
-        is_link = jaccard_matrix(shingles, bounds[own.start : own.stop + 1]) >= threshold
-        is_link &= other[own, None] == block[own]
-        links[own] = is_link @ copies[own]
-        tied_to[own] = node[own][arrays.first_connected(len(is_link), *np.nonzero(is_link))]
-    return {"node": node, "tied_to": tied_to, "links": links}

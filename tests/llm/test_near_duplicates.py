@@ -82,6 +82,8 @@ def test_crowds_that_span_many_tasks_lose_no_link(spark, no_broadcasts):
     rows, search = tight + loose + template, PathSearch(brute_force_sets=12, task_sets=40)
     found = find_near_duplicates(documents(spark, rows), search=search, block_docs=16)
     assert bag(found, *COLUMNS) == by_comparing_all(rows)
+    classes = find_near_duplicates(documents(spark, rows), count_links=False, block_docs=16)
+    assert bag(classes, "doc_id", "class_id") == bag(found, "doc_id", "class_id")
 
 
 def test_recall_at_the_threshold_meets_its_target(spark):
