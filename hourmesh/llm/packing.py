@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hourmesh.llm.arrays import as_binary, bounds_of, flatten, run_bounds
-from hourmesh.llm.corpus import texts_of
+from hourmesh.llm.corpus import shuffle_partitions, texts_of
 from hourmesh.llm.tasks import Columns, map_partitions, whole_groups
 from hourmesh.llm.tokens import TextEncoder, tokenize
 
@@ -79,7 +79,7 @@ def pack_documents(
     pieces = (
         tokenize(docs, encoder, end_id, piece_tokens=capacity)
         .withColumn("pool", F.expr(f"pmod(xxhash64(doc_id, start, spark_partition_id()), {pools})"))
-        .repartition("pool")
+        .repartitionById(min(pools, shuffle_partitions(docs.sparkSession)), F.expr("int(pool)"))
         .sortWithinPartitions("pool", "doc_id", "start", "doc_tokens", "ids")
     )
     return map_partitions(pieces, pack, PIECES)
