@@ -8,6 +8,7 @@ from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from tokenizers import Tokenizer
 
@@ -16,8 +17,10 @@ from hourmesh.llm.corpus import texts_of
 from hourmesh.llm.tasks import Columns, map_texts
 from hourmesh.llm.words import split_words
 
-# About 100 MB in each Python worker.
-CACHED_WORDS = 700_000
+# Enough for about a million words in each Python worker.
+CACHE_BYTES = 36 << 20
+_WORDS_PER_CALL = 2048
+_COMMON_MARKS = ",.;:!?*#$%&)"
 _SPACING_PROBE = " It's  a\tprobe:\n\n12 3 , .\r\nÉté - x "
 
 
@@ -35,7 +38,7 @@ class TextEncoder:
 
     def __init__(self, definition: str) -> None:
         self.definition = definition
-        self._known: dict[str, bytes] = {}
+        self._cache = pa.array([], pa.large_string()), pa.array([], pa.large_binary())
 
     @classmethod
     def from_file(cls, path: str):
@@ -62,43 +65,61 @@ class TextEncoder:
 
     @cached_property
     def ignores_spacing(self) -> bool:
-        def ids(text: str) -> list[int]:
-            return self.tokenizer.encode(text, add_special_tokens=False).ids
-
-        added = self.tokenizer.get_added_tokens_decoder().values()
-        if any(token.content.split() != [token.content] for token in added):
-            return False
-        return ids(_SPACING_PROBE) == [n for word in _SPACING_PROBE.split() for n in ids(word)]
+        spans_words = any(token.split() != [token] for token in self._added_tokens)
+        return not spans_words and self._is_same_apart(_SPACING_PROBE, _SPACING_PROBE.split())
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts in a row, and the bounds of each text's ids."""
         if not self.ignores_spacing:
-            encoded = self.encode_each(texts.fill_null("").to_pylist())
-            return flatten(pa.array(encoded, pa.large_binary()), self.id_type)
-        words = split_words(texts)
-        encoded = self._encode_cached(words.distinct.to_numpy(zero_copy_only=False).tolist())
-        ids, bounds = flatten(pa.array(encoded, pa.large_binary()).take(words.codes), self.id_type)
+            packed = [self._packed([text or ""]) for text in texts.to_pylist()]
+            return flatten(pa.concat_arrays(packed), self.id_type)
+        words = split_words(texts, self._loose_marks)
+        ids, bounds = flatten(self._encode_cached(words.distinct).take(words.codes), self.id_type)
         return ids, bounds[words.bounds]
 
-    def encode_each(self, texts: list[str]) -> list[bytes]:
-        """The packed ids of each text."""
-        encoding = self.tokenizer.encode(texts, is_pretokenized=True, add_special_tokens=False)
-        bounds = np.searchsorted(encoding.word_ids, np.arange(len(texts) + 1))
-        packed = as_binary(np.array(encoding.ids, self.id_type), bounds)
-        return packed.to_numpy(zero_copy_only=False).tolist()
-
-    def _encode_cached(self, words: list[str]) -> list[bytes]:
-        encoded = list(map(self._known.get, words))
-        missing = [place for place, ids in enumerate(encoded) if ids is None]
-        if len(self._known) + len(missing) > CACHED_WORDS:
-            # Frequent words come early, so the later half is the cheaper one to lose.
-            while len(self._known) > CACHED_WORDS // 2:
-                self._known.popitem()
-        for first in range(0, len(missing), 1024):
-            places = missing[first : first + 1024]
-            for place, ids in zip(places, self.encode_each([words[n] for n in places])):
-                encoded[place] = self._known[words[place]] = ids
-        return encoded
+    def encode_each(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """Like `encode`, for one text or for the words of a tokenizer that ignores spacing."""
+        encoding = self.tokenizer.encode(" ".join(texts), add_special_tokens=False)
+        # One long text is encoded much faster than many short ones. Offsets tell them apart again.
+        blanks = bounds_of([len(text) + 1 for text in texts]) - 1
+        bounds = np.searchsorted([start for start, _ in encoding.offsets], blanks)
+        return np.array(encoding.ids), np.append(bounds[:-1], len(encoding))
+
+    @cached_property
+    def _added_tokens(self) -> list[str]:
+        return [token.content for token in self.tokenizer.get_added_tokens_decoder().values()]
+
+    @cached_property
+    def _loose_marks(self) -> bytes:
+        """Punctuation that does not join the letter before it, and so need not make a new word."""
+        marks = set(_COMMON_MARKS).difference(*self._added_tokens)
+        return bytes(ord(m) for m in marks if self._is_same_apart(f"the{m}s", ["the", f"{m}s"]))
+
+    def _is_same_apart(self, text: str, parts: list[str]) -> bool:
+        whole, *apart = (self.tokenizer.encode(t, add_special_tokens=False) for t in [text, *parts])
+        word_counts = [len(set(encoding.word_ids)) for encoding in apart]
+        is_cut_alike = len(set(whole.word_ids)) == sum(word_counts)
+        return is_cut_alike and whole.ids == [n for encoding in apart for n in encoding.ids]
+
+    def _packed(self, texts: list[str]) -> pa.Array:
+        ids, bounds = self.encode_each(texts)
+        return as_binary(ids.astype(self.id_type), bounds)
+
+    def _encode_cached(self, words: pa.Array) -> pa.Array:
+        """The packed ids of distinct words. Frequent words come early, so a full cache stays."""
+        known, packed = self._cache
+        found = pc.index_in(known, words)
+        places = np.full(len(words), -1)
+        places[found.drop_null().to_numpy()] = pc.indices_nonzero(found.is_valid()).to_numpy()
+        missing = words.filter(places < 0)
+        places[places < 0] = len(known) + np.arange(len(missing))
+
+        texts = missing.to_numpy(zero_copy_only=False).tolist()
+        calls = (texts[n : n + _WORDS_PER_CALL] for n in range(0, len(texts), _WORDS_PER_CALL))
+        packed = pa.concat_arrays([packed, *map(self._packed, calls)])
+        if known.nbytes + missing.nbytes + packed.nbytes <= CACHE_BYTES:
+            self._cache = pa.concat_arrays([known, missing]), packed
+        return packed.take(places)
 
 
 def tokenize(

@@ -33,13 +33,19 @@ def is_space(data: np.ndarray) -> np.ndarray:
     return (data == 32) | (data - np.uint8(9) < 5)
 
 
-def split_words(texts: pa.Array) -> Words:
-    """Cut texts at ASCII white space. Null and blank texts have no words."""
+def split_words(texts: pa.Array, loose_marks: bytes = b"") -> Words:
+    """Cut texts at ASCII white space, and before `loose_marks` that follow an ASCII letter.
+
+    Null and blank texts have no words.
+    """
     data, text_bounds = flatten(texts)
     solid = ~is_space(data)
     is_gap = np.ones(len(data) + 1, dtype=bool)
     is_gap[1:-1] = ~(solid[1:] & solid[:-1])
     is_gap[text_bounds] = True
+    if loose_marks:
+        is_mark = np.logical_or.reduce([data[1:] == mark for mark in loose_marks])
+        is_gap[1:-1] |= is_mark & ((data[:-1] | 32) - np.uint8(ord("a")) < 26)
     starts, lasts = np.flatnonzero(solid & is_gap[:-1]), np.flatnonzero(solid & is_gap[1:])
     coded = as_binary(data[solid], bounds_of(lasts + 1 - starts)).dictionary_encode()
     distinct = coded.dictionary.cast(pa.large_string())

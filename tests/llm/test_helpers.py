@@ -37,7 +37,7 @@ def test_encoding_word_by_word_equals_encoding_whole_texts(encoder, texts):
 
 
 def test_a_full_word_cache_changes_no_ids(encoder, monkeypatch):
-    monkeypatch.setattr(tokens, "CACHED_WORDS", 50)
+    monkeypatch.setattr(tokens, "CACHE_BYTES", 50)
     for seed in range(3):
         assert_encodes_like_the_library(encoder, [prose(seed, 300), *(t for _, t in odd_rows(500))])
 
