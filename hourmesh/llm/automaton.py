@@ -15,8 +15,14 @@ from __future__ import annotations
 from array import array
 from collections.abc import Mapping, Sequence
 
+import numpy as np
+
+from hourmesh.llm import arrays
+
 PAGE_BITS = 9
 START = 0
+NO_STATE = -1
+_Rules = Sequence[tuple[int, int, int]]
 
 
 class TokenAutomaton:
@@ -24,76 +30,84 @@ class TokenAutomaton:
         self, vocabulary: Mapping[str, int], merges: Sequence[Sequence[str]], word_end: str = ""
     ) -> None:
         """Compile merges, most urgent first. `word_end` marks the last character of each word."""
-        self.vocabulary, self.word_end = vocabulary, word_end
         rules = [(vocabulary[u], vocabulary[v], vocabulary[u + v]) for u, v in merges]
         made_at = {made: rank for rank, (_, _, made) in enumerate(rules)}
         for rank, (left, right, made) in enumerate(rules):
             if made_at[made] != rank or max(made_at.get(left, -1), made_at.get(right, -1)) > rank:
                 raise ValueError(f"merge {rank} repeats a token or uses one that is made later")
-
-        size = max(vocabulary.values()) + 1
-        characters = {n for label, n in vocabulary.items() if self._is_character(label)}
-        self._column = _columns(size, rules)
-        self._target = [START] * size
-        self._arcs = {START: array("I", [0]) * ((size >> PAGE_BITS) + 1)}
-        self._pages = [(1 << (1 << PAGE_BITS)) - 1]
-        self._page_numbers = {self._pages[0]: 0}
-        self._labelled = characters - made_at.keys()
-        self._add_gadgets(rules)
-
-        # Each beginning of a label, with the token that it spells inside a word and at its end.
-        self._spelled: dict[str, list[int]] = {}
-        for label, token in vocabulary.items():
-            if token in self._labelled:
-                self._index_label(label, token)
-
-    def step(self, state: int, token: int) -> int | None:
-        """The state that the arc labelled `token` leads to, or None if there is no such arc."""
-        page, bit = divmod(self._column[token], 1 << PAGE_BITS)
-        return self._target[token] if self._pages[self._arcs[state][page]] >> bit & 1 else None
-
-    def encode(self, word: str) -> list[int]:
-        """The labels of the only path that spells a word.
-
-        Each beginning of the word also has just one path, so one pass from left to right that
-        keeps one state per position finds it.
+        characters = {n for label, n in vocabulary.items() if label[1:] in ("", word_end)}
+        built = _Construction(max(vocabulary.values()) + 1, characters - made_at.keys(), rules)
+
+        live, self._target = np.unique([*built.target, START], return_inverse=True)
+        self._target[list(set(range(len(built.target))) - built.labelled)] = NO_STATE
+        self._column = np.array(built.column)
+        self._arcs = np.array([built.arcs[state] for state in live], dtype=np.uint32)
+        pages = b"".join(page.to_bytes(1 << PAGE_BITS - 3, "little") for page in built.pages)
+        self._pages = np.frombuffer(pages, np.uint8).reshape(len(built.pages), -1)
+        labels = {label: token for label, token in vocabulary.items() if token in built.labelled}
+        self._labels = _LabelTrie(labels, word_end)
+
+    def step(self, states: np.ndarray, tokens: np.ndarray) -> np.ndarray:
+        """The state that each token's arc leads to, or `NO_STATE` if there is no such arc."""
+        page, bit = np.divmod(self._column[tokens], 1 << PAGE_BITS)
+        has_arc = self._pages[self._arcs[states, page], bit >> 3] >> (bit & 7) & 1
+        return np.where(has_arc & (states != NO_STATE), self._target[tokens], NO_STATE)
+
+    def encode(self, words: Sequence[str]) -> tuple[np.ndarray, np.ndarray]:
+        """The labels of the only path that spells each word, and the bounds of each word's.
+
+        Each beginning of a word also has just one path, so one pass from left to right that keeps
+        a state per position finds it. All words make that pass side by side.
         """
-        size = len(word)
-        states: list[int | None] = [START] + [None] * size
-        arrivals = [(0, 0)] * (size + 1)
-        for start, state in enumerate(states):
-            if state is None:
-                continue
-            for end in range(start + 1, size + 1):
-                spelled = self._spelled.get(word[start:end])
-                if spelled is None:
-                    break
-                token = spelled[end == size]
-                if token >= 0 and states[end] is None:
-                    states[end], arrivals[end] = self.step(state, token), (start, token)
-        if states[size] is None:
-            raise ValueError(f"the vocabulary lacks a character of {word[:100]!r}")
-        tokens = []
-        while size:
-            size, token = arrivals[size]
-            tokens.append(token)
-        return tokens[::-1]
-
-    def _is_character(self, label: str) -> bool:
-        return len(label) == 1 or label[1:] == self.word_end
-
-    def _add_gadgets(self, rules: Sequence[tuple[int, int, int]]) -> None:
+        sizes = np.fromiter(map(len, words), np.int64, len(words))
+        bounds = arrays.bounds_of(sizes + 1)
+        firsts, lasts = bounds[:-1], bounds[1:] - 1
+        letters = np.frombuffer(" ".join([*words, ""]).encode("utf-32-le"), np.uint32)
+        start, end, token = self._labels.matches(letters, np.repeat(lasts, sizes + 1))
+
+        depth = start - np.repeat(firsts, sizes + 1)[start]
+        order = np.argsort(depth.astype(np.min_scalar_type(sizes.max(initial=0))), kind="stable")
+        states, arrivals = np.full(len(letters), NO_STATE), np.full(len(letters), -1)
+        states[firsts] = START
+        for arcs in np.split(order, arrays.run_bounds(depth[order])[1:-1]):
+            reached = self.step(states[start[arcs]], token[arcs])
+            arcs, reached = arcs[reached != NO_STATE], reached[reached != NO_STATE]
+            states[end[arcs]], arrivals[end[arcs]] = reached, arcs
+        if (states[lasts] == NO_STATE).any():
+            unspelled = words[np.argmin(states[lasts])]
+            raise ValueError(f"the vocabulary lacks a character of {unspelled[:100]!r}")
+
+        is_on_path, arcs = np.zeros(len(letters), dtype=bool), arrivals[lasts]
+        while len(arcs := arcs[arcs >= 0]):
+            is_on_path[end[arcs]] = True
+            arcs = arrivals[start[arcs]]
+        ends = np.flatnonzero(is_on_path)
+        return token[arrivals[ends]], np.searchsorted(ends, bounds)
+
+
+class _Construction:
+    """Adds the gadgets. `arcs[state]` lists its pages, and `labelled` the tokens that have arcs."""
+
+    def __init__(self, size: int, characters: set[int], rules: _Rules) -> None:
+        self.column, self.target, self.labelled = _columns(size, rules), [START] * size, characters
+        self.arcs = {START: array("I", [0]) * ((size >> PAGE_BITS) + 1)}
+        self.pages = [(1 << (1 << PAGE_BITS)) - 1]
+        self._page_numbers = {self.pages[0]: 0}
+
         # A token shares its arcs with the tokens still to be grown from it, whose columns follow.
-        family_end = _family_ends(self._column, rules)
+        family_end = [column + n for column, n in zip(self.column, _family_sizes(size, rules))]
         for fresh, (left, right, made) in enumerate(rules, start=START + 1):
-            removed = self._column[right], family_end[right]
-            family_end[left] = self._column[made]
-            if {left, right} <= self._labelled and self.step(self._target[left], right) is not None:
-                self._labelled.add(made)
-                self._target[made] = self._target[right]
-                self._arcs[fresh] = self._without(self._arcs[self._target[left]], *removed)
-                self._target[left] = fresh
-        self._arcs = {state: self._arcs[state] for state in {START, *self._target}}
+            removed = self.column[right], family_end[right]
+            family_end[left] = self.column[made]
+            if {left, right} <= self.labelled and self._has_arc(self.target[left], right):
+                self.labelled.add(made)
+                self.target[made] = self.target[right]
+                self.arcs[fresh] = self._without(self.arcs[self.target[left]], *removed)
+                self.target[left] = fresh
+
+    def _has_arc(self, state: int, token: int) -> bool:
+        page, bit = divmod(self.column[token], 1 << PAGE_BITS)
+        return bool(self.pages[self.arcs[state][page]] >> bit & 1)
 
     def _without(self, arcs: array, first: int, end: int) -> array:
         """A copy of a state's arcs that lacks the columns from `first` to just before `end`."""
@@ -101,35 +115,51 @@ class TokenAutomaton:
         for page in range(first >> PAGE_BITS, ((end - 1) >> PAGE_BITS) + 1):
             low = max(first - (page << PAGE_BITS), 0)
             high = min(end - (page << PAGE_BITS), 1 << PAGE_BITS)
-            bits = self._pages[copy[page]] & ~((1 << high) - (1 << low))
-            copy[page] = self._page_numbers.setdefault(bits, len(self._pages))
-            if copy[page] == len(self._pages):
-                self._pages.append(bits)
+            bits = self.pages[copy[page]] & ~((1 << high) - (1 << low))
+            copy[page] = self._page_numbers.setdefault(bits, len(self.pages))
+            if copy[page] == len(self.pages):
+                self.pages.append(bits)
         return copy
 
-    def _index_label(self, label: str, token: int) -> None:
-        letters = label.removesuffix(self.word_end)
-        for length in range(1, len(letters) + 1):
-            self._spelled.setdefault(letters[:length], [-1, -1])
-        if letters == label:
-            self._spelled[letters][0] = token
-        if label.endswith(self.word_end):
-            self._spelled[letters][1] = token
 
-
-def _family_sizes(size: int, rules: Sequence[tuple[int, int, int]]) -> list[int]:
-    """For each token, how many tokens are grown from it by merging to the right, itself included."""
+class _LabelTrie:
+    """Finds the labels that a text spells. Nodes are numbered like their sorted edges, from 1."""
+
+    def __init__(self, labels: Mapping[str, int], word_end: str) -> None:
+        spellings = {label.removesuffix(word_end) for label in labels}
+        beginnings = {letters[:n] for letters in spellings for n in range(len(letters) + 1)}
+        nodes = sorted(beginnings, key=lambda letters: (len(letters), letters))
+        number = {letters: n for n, letters in enumerate(nodes)}
+        edges = (number[letters[:-1]] << 32 | ord(letters[-1]) for letters in nodes[1:])
+        self._edges = np.array([-1, *edges, 2**62])
+        self._inner = np.array([labels.get(letters, -1) for letters in nodes])
+        self._final = np.array([labels.get(letters + word_end, -1) for letters in nodes])
+
+    def matches(self, letters: np.ndarray, word_ends: np.ndarray) -> np.ndarray:
+        """Rows of the start, end and token of every label that lies within a word."""
+        start = end = np.flatnonzero(np.arange(len(letters)) < word_ends)
+        node, found = np.zeros_like(start), [np.zeros((3, 0), dtype=np.int64)]
+        while len(start):
+            edge = node << 32 | letters[end]
+            node = np.searchsorted(self._edges, edge)
+            is_spelled = self._edges[node] == edge
+            start, end, node = start[is_spelled], end[is_spelled] + 1, node[is_spelled]
+            goes_on = end < word_ends[start]
+            token = np.where(goes_on, self._inner[node], self._final[node])
+            found.append(np.stack([start, end, token]).compress(token >= 0, axis=1))
+            start, end, node = start[goes_on], end[goes_on], node[goes_on]
+        return np.hstack(found)
+
+
+def _family_sizes(size: int, rules: _Rules) -> list[int]:
+    """For each token, how many are grown from it by merging to the right, itself included."""
     sizes = [1] * size
     for left, _, made in reversed(rules):
         sizes[left] += sizes[made]
     return sizes
 
 
-def _family_ends(columns: Sequence[int], rules: Sequence[tuple[int, int, int]]) -> list[int]:
-    return [column + size for column, size in zip(columns, _family_sizes(len(columns), rules))]
-
-
-def _columns(size: int, rules: Sequence[tuple[int, int, int]]) -> list[int]:
+def _columns(size: int, rules: _Rules) -> list[int]:
     """Number the tokens so that each is followed by those grown from it, the latest first."""
     sizes, merged = _family_sizes(size, rules), {made for _, _, made in rules}
     columns, ends, taken = [0] * size, [0] * size, 0

@@ -8,9 +8,10 @@ from __future__ import annotations
 
 import json
 import re
-from array import array
+import string
 from collections.abc import Iterator
 from functools import cached_property
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -29,7 +30,7 @@ _ADDED_TOKEN_OPTIONS = ("single_word", "lstrip", "rstrip")
 
 
 class AutomatonCodec(TextEncoder):
-    """Gives the ids and texts of the `tokenizers` library, for BPE files that cover all characters."""
+    """Agrees with the `tokenizers` library on BPE files that cover all characters."""
 
     def __init__(self, definition: str) -> None:
         super().__init__(definition)
@@ -56,9 +57,17 @@ class AutomatonCodec(TextEncoder):
     def _labels(self) -> pa.Array:
         return pa.array(map(self.tokenizer.id_to_token, range(self.id_count)), pa.string())
 
-    def encode_each(self, texts: list[str]) -> list[bytes]:
-        type_code = np.dtype(self.id_type).char
-        return [array(type_code, self._ids(text)).tobytes() for text in texts]
+    def encode_each(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        pieces = list(map(self._pieces, texts))
+        flat = list(chain.from_iterable(pieces))
+        added = [n for n, piece in enumerate(flat) if isinstance(piece, int)]
+        added_ids = [flat[n] for n in added]
+        for n in added:
+            flat[n] = ""
+        ids, bounds = self.automaton.encode(flat)
+        firsts = bounds_of(list(map(len, pieces)))
+        text_bounds = bounds[firsts] + np.searchsorted(added, firsts)
+        return np.insert(ids, bounds[added], added_ids), text_bounds
 
     def decode(self, ids: np.ndarray, bounds: np.ndarray) -> pa.Array:
         """The text of each run of ids. Ids that the vocabulary lacks are skipped."""
@@ -71,17 +80,28 @@ class AutomatonCodec(TextEncoder):
             return pc.binary_join(paths, " ")
         return pa.array(map(decoder.decode, paths.to_pylist()), pa.string())
 
-    def _ids(self, text: str) -> list[int]:
-        normalizer, splitter = self.tokenizer.normalizer, self.tokenizer.pre_tokenizer
-        ids = []
-        for part in filter(None, self._at_added.split(text)):
+    def _pieces(self, text: str) -> list[str | int]:
+        """A text's normalized words, and between them the ids of its added tokens."""
+        pieces = []
+        for part in self._at_added.split(text):
             if part in self._added:
-                ids.append(self._added[part])
-                continue
-            part = part if normalizer is None else normalizer.normalize_str(part)
-            for word, _ in [(part, None)] if splitter is None else splitter.pre_tokenize_str(part):
-                ids += self.automaton.encode(word)
-        return ids
+                pieces.append(self._added[part])
+            elif self._keeps_plain_words and part.isascii() and part.isalpha() and part.islower():
+                pieces.append(part)
+            else:
+                pieces += self._words(part)
+        return pieces
+
+    @cached_property
+    def _keeps_plain_words(self) -> bool:
+        """Whether a run of small ASCII letters is one word as it stands, which saves two calls."""
+        probe = string.ascii_lowercase * 40
+        return self._words(probe) == [probe]
+
+    def _words(self, text: str) -> list[str]:
+        normalizer, splitter = self.tokenizer.normalizer, self.tokenizer.pre_tokenizer
+        text = text if normalizer is None else normalizer.normalize_str(text)
+        return [text] if splitter is None else [word for word, _ in splitter.pre_tokenize_str(text)]
 
 
 def encode_documents(docs: DataFrame, tokenizer_path: str, decoded: bool = False) -> DataFrame:

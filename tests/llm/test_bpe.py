@@ -2,13 +2,15 @@ import itertools
 import json
 import random
 from collections import Counter
+from functools import reduce
 from hashlib import sha256
 from pathlib import Path
 
+import numpy as np
 import pytest
 from tokenizers import Tokenizer
 
-from hourmesh.llm.automaton import START, TokenAutomaton
+from hourmesh.llm.automaton import NO_STATE, START, TokenAutomaton
 from hourmesh.llm.bpe import AutomatonCodec, decode_documents, encode_documents
 from hourmesh.llm.corpus import read_documents
 from hourmesh.llm.queries import bpe_round_trip
@@ -34,13 +36,14 @@ def test_the_automaton_accepts_exactly_what_merging_produces(seed):
             merges.append(merge)
             labels.append("".join(merge))
     automaton = TokenAutomaton({label: n for n, label in enumerate(labels)}, merges)
-    for path in itertools.product(range(len(labels)), repeat=3):
-        spelled, state = [labels[token] for token in path], START
-        for token in path:
-            state = None if state is None else automaton.step(state, token)
+    paths = np.array(list(itertools.product(range(len(labels)), repeat=3)))
+    states = reduce(automaton.step, paths.T, np.full(len(paths), START))
+    spellings = [[labels[token] for token in path] for path in paths]
+    ids, bounds = automaton.encode(["".join(spelled) for spelled in spellings])
+    for spelled, state, found in zip(spellings, states, np.split(ids, bounds[1:-1]), strict=True):
         expected = merged_in_turn("".join(spelled), merges)
-        assert (state is not None) == (spelled == expected)
-        assert [labels[token] for token in automaton.encode("".join(spelled))] == expected
+        assert (state != NO_STATE) == (spelled == expected)
+        assert [labels[token] for token in found] == expected
 
 
 def test_what_cannot_be_compiled_or_spelled_is_refused(word_bpe):
@@ -48,7 +51,7 @@ def test_what_cannot_be_compiled_or_spelled_is_refused(word_bpe):
     with pytest.raises(ValueError, match="made later"):
         TokenAutomaton(vocabulary, [("aa", "a"), ("a", "a")])
     with pytest.raises(ValueError, match="lacks a character"):
-        TokenAutomaton(vocabulary, [("a", "a")]).encode("ab")
+        TokenAutomaton(vocabulary, [("a", "a")]).encode(["a", "ab"])
     definition = json.loads(Path(word_bpe).read_text(encoding="utf-8"))
     definition["model"]["dropout"] = 0.1
     with pytest.raises(ValueError, match="plain BPE"):
