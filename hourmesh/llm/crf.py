@@ -112,7 +112,7 @@ class Crf:
         return tags
 
 
-def train_crf(words: Words, tags: np.ndarray, tag_count: int, penalty: float = 0.1) -> Crf:
+def train_crf(words: Words, tags: np.ndarray, tag_count: int, penalty: float = 0.02) -> Crf:
     """Maximize the conditional likelihood of the words' tags, less `penalty` on squared weights."""
     chains, hashed = Chains(words), word_features(words.distinct)
     seen, counts = np.unique(hashed[words.codes], return_counts=True)

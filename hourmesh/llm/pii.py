@@ -39,7 +39,7 @@ class PiiTagger:
 
     kinds: tuple[str, ...]
     crf: Crf
-    caution: float = 1.5
+    caution: float = 1.0
 
     def find(self, texts: pa.Array) -> tuple[dict[int, list[Span]], dict[int, list[Span]]]:
         """By the place of each text that has any: the spans of the patterns, and the added ones."""

@@ -10,7 +10,10 @@ import random
 import re
 import string
 
+import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from hourmesh.llm.corpus import sample_by_id, texts_of
 
@@ -24,6 +27,8 @@ _ALPHABETS = {
     "h": "0123456789abcdef",
     "K": string.ascii_uppercase + "234567",
     "k": string.ascii_letters + string.digits,
+    "s": "!#$%&()*+,-./:;?[]^_|~",
+    "u": "äéñßжяΩλ漢字😀€…",
 }
 _TEMPLATES = {
     "mailbox": (
@@ -85,12 +90,14 @@ _DECOYS = (
     '{x3-9} = "{x3-12}"',
     "https://{x4-9}.org/{x3-9}/{92-6}",
     "{x2-6}{91-2}",
+    "{x0-6}{s1-3}{x2-12}{s1-3}{x0-6}",
+    "{X0-2}{u1-6}{x0-5}{s0-2}{u1-6}{x0-5}",
 )
 _FILLER = "we sent the note to them and it was on file for a week with no reply".split()
-_SLOT = re.compile(r"\{(?:([9xXhKk])(\d+)(?:-(\d+))?|([^{}]*))\}")
+_SLOT = re.compile(r"\{(?:([9xXhKksu])(\d+)(?:-(\d+))?|([^{}]*))\}")
 
 
-def made_up_examples(docs: DataFrame, count: int = 3600, seed: int = 0) -> DataFrame:
+def made_up_examples(docs: DataFrame, count: int = 6000, seed: int = 0) -> DataFrame:
     """`count` lines of `text` with their `spans`, among words from as many sampled documents."""
     place = "1 + CAST(pmod(xxhash64(text), greatest(length(text) - 160, 1)) AS int)"
     excerpts = texts_of(docs).selectExpr("doc_id", f"substring(text, {place}, 160) AS excerpt")
@@ -102,7 +109,8 @@ def made_up_examples(docs: DataFrame, count: int = 3600, seed: int = 0) -> DataF
     settings = [*filter(None, settings), _FILLER]
     draw = random.Random(seed)
     rows = [(_example if n % 3 else _plain)(draw.choice(settings), draw) for n in range(count)]
-    return docs.sparkSession.createDataFrame(rows, EXAMPLES)
+    fields = pa.struct(to_arrow_schema(StructType.fromDDL(EXAMPLES)))
+    return docs.sparkSession.createDataFrame(pa.Table.from_struct_array(pa.array(rows, fields)))
 
 
 def _plain(words: list[str], draw: random.Random) -> tuple[str, list]:

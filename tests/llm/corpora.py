@@ -36,7 +36,7 @@ def odd_rows(long_words: int = 40_000) -> list[tuple]:
         (9004, prose(9004, 60)),
         (9005, prose(9005, 50)),
         (9005, prose(9006, 50)),
-        (-(2**62), "ΟΔΟΣ İstanbul J\u030c e\u0301 \u0301x 漢字😀\u00a0nb\u2003sp\x85\x1c\x00 it's I'LL"),
+        (-(2**62), "ΟΔΟΣ İstanbul J\u030c e\u0301 \u0301x 漢😀\u00a0n\u2003s\x85\x1c\x00 it's I'LL"),
         (2**62 + 1, "a<|endoftext|>b <|ENDOFTEXT|> <|startoftext|>. 12.5% </w> x</w>, A, ..., 's."),
         (9007, prose(9007, long_words)),
         (9008, "a" * 20_000),
