@@ -46,7 +46,7 @@ class PathSearch:
     threshold: float = 0.8
     recall: float = 0.999
     brute_force_sets: int = 128
-    task_sets: int = 1024
+    task_sets: int = 8192
 
     def __post_init__(self) -> None:
         if not (0 < self.threshold <= 1 and 0 < self.recall < 1 and self.brute_force_sets > 0):
