@@ -22,6 +22,7 @@ Columns = Mapping[str, Any]
 
 # Array code needs some tens of bytes of working memory for each byte of text.
 BATCH_BYTES = 2 << 20
+_ARROW_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 _ARCHIVE = "hourmesh-tasks.zip"
 
 
@@ -31,7 +32,7 @@ def map_partitions(
     schema: str | StructType,
 ) -> DataFrame:
     """Turn each partition's Arrow batches into any number of batches, given as named arrays."""
-    _ship_package(rows.sparkSession)
+    _prepare(rows.sparkSession)
     fields = StructType.fromDDL(schema) if isinstance(schema, str) else schema
     arrow_schema = to_arrow_schema(fields)
 
@@ -64,7 +65,7 @@ def map_texts(
 
 def rewrite_rows(docs: DataFrame, work: Callable[[pa.RecordBatch], pa.RecordBatch]) -> DataFrame:
     """Filter or change documents in bounded batches that keep their schema, without a shuffle."""
-    _ship_package(docs.sparkSession)
+    _prepare(docs.sparkSession)
     # Only `text` keeps its name on the way, as Arrow maps fail on names that need quoting.
     names = ["text" if name.lower() == "text" else f"c{n}" for n, name in enumerate(docs.columns)]
     plain = docs.toDF(*names)
@@ -84,6 +85,8 @@ def bounded(batches: Iterable[pa.RecordBatch], column: str, size: int) -> Iterat
         firsts = np.unique((np.cumsum(sizes) - sizes) // size, return_index=True)[1]
         for first, end in zip(firsts, [*firsts[1:], batch.num_rows]):
             yield batch.slice(first, end - first)
+            # Arrow's allocator would otherwise hold on to the buffers of earlier batches.
+            pa.default_memory_pool().release_unused()
 
 
 def whole_groups(batches: Iterable[pa.RecordBatch], key: str) -> Iterator[pa.RecordBatch]:
@@ -104,6 +107,13 @@ def whole_groups(batches: Iterable[pa.RecordBatch], key: str) -> Iterator[pa.Rec
         yield pa.concat_batches(open_parts)
 
 
+def _prepare(spark: SparkSession) -> None:
+    """Keep Arrow batches small, unless the session has its own size, and ship the code."""
+    if spark.conf.get(_ARROW_BYTES_SETTING, None) is None:
+        spark.conf.set(_ARROW_BYTES_SETTING, 4 * BATCH_BYTES)
+    _ship_package(spark)
+
+
 def _ship_package(spark: SparkSession) -> None:
     """Send the package to the executors once, unless it was itself submitted as an archive."""
     package, context = Path(__file__).parents[1], spark.sparkContext

@@ -17,8 +17,8 @@ from hourmesh.llm.corpus import texts_of
 from hourmesh.llm.tasks import Columns, map_texts
 from hourmesh.llm.words import split_words
 
-# Enough for about a million words in each Python worker.
-CACHE_BYTES = 36 << 20
+# Enough for about 700,000 words in each Python worker.
+CACHE_BYTES = 24 << 20
 _WORDS_PER_CALL = 2048
 _COMMON_MARKS = ",.;:!?*#$%&)"
 _SPACING_PROBE = " It's  a\tprobe:\n\n12 3 , .\r\nÉté - x "
