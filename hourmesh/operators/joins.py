@@ -5,12 +5,14 @@ from __future__ import annotations
 from collections.abc import Sequence
 from weakref import WeakKeyDictionary
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from hourmesh.session import materialize
 
 BROADCAST_BYTES = 64 * 1024 * 1024
+_BINS_PER_PARTITION = 32
 
 # A DataFrame's files are fixed when it is made, so one that serves many loads is measured once.
 _sizes: WeakKeyDictionary[DataFrame, int] = WeakKeyDictionary()
@@ -55,35 +57,49 @@ def _join(
 
 
 def _measured_bytes(table: DataFrame) -> int:
-    """The size in memory of a table of numbers, texts, arrays of numbers and small structs."""
-    parts = [str(8 * (len(table.columns) + 1))]
-    for name, kind in table.dtypes:
-        if kind in ("string", "binary"):
-            parts.append(f"greatest(octet_length({name}), 0)")
-        elif kind.startswith("array"):
-            parts.append(f"greatest(8L * size({name}), 0)")
-        elif kind.startswith("struct"):
-            parts.append(f"greatest(2L * octet_length(to_json({name})), 0)")
-    return table.selectExpr(f"sum({' + '.join(parts)})").first()[0] or 0
+    rows = table.select(F.struct("*").alias("row"))
+    return rows.select(F.sum(_bytes_of(F.col("row"), table.schema))).first()[0] or 0
+
+
+def _bytes_of(value: Column, kind: T.DataType) -> Column | int:
+    """The size of a value in memory: a slot of eight bytes, and all that the slot points to."""
+    match kind:
+        case T.StringType() | T.BinaryType():
+            content = F.octet_length(value)
+        case T.StructType():
+            content = F.lit(sum(_bytes_of(value[field.name], field.dataType) for field in kind))
+        case T.MapType():
+            entry = T.StructType().add("key", kind.keyType).add("value", kind.valueType)
+            content = _bytes_of(F.map_entries(value), T.ArrayType(entry))
+        case T.ArrayType(elementType=T.NumericType()):
+            content = 8 * F.array_size(value).cast("bigint")
+        case T.ArrayType(elementType=element):
+            content = F.aggregate(value, F.expr("0L"), lambda n, item: n + _bytes_of(item, element))
+        case _:
+            return 8
+    return 8 + F.coalesce(content, F.expr("0L"))
 
 
 def _salted(rows: DataFrame, dimension: DataFrame, on: Sequence[str]) -> list[DataFrame]:
     """Both sides with a `_salt` that splits each key into parts of one partition's share of rows.
 
-    Fewer keys than there are partitions can exceed that share, which bounds the broadcast of the
-    hot keys. A row's salt follows from the partition that it is read in. Unlike a random salt that
-    is the same when a task is retried, and unlike a hash it also spreads identical rows.
+    Rows are counted in a fixed number of hash bins, not per key, so the counts do not grow with the
+    data. A bin above that share is salted whole, which repeats only the few other keys in it. Fewer
+    bins than there are partitions can be so full, and that bounds their broadcast.
+
+    A row's salt follows from the partition that it is read in. Unlike a random salt that is the
+    same when a task is retried, and unlike a hash it also spreads identical rows.
     """
     partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    key_hash = F.xxhash64(*on).alias("_key_hash")
-    counts = materialize(rows.groupBy(key_hash).count())
+    key_bin = F.pmod(F.xxhash64(*on), F.lit(_BINS_PER_PARTITION * partitions)).alias("_bin")
+    counts = materialize(rows.groupBy(key_bin).count())
     share = max((counts.agg(F.sum("count")).first()[0] or 0) / partitions, 1)
     hot = counts.where(F.col("count") > share).select(
-        "_key_hash", F.ceil(F.col("count") / share).alias("_salts")
+        "_bin", F.ceil(F.col("count") / share).alias("_salts")
     )
 
     def with_salt_count(side: DataFrame) -> DataFrame:
-        return side.select("*", key_hash).join(F.broadcast(hot), "_key_hash", "left")
+        return side.select("*", key_bin).join(F.broadcast(hot), "_bin", "left")
 
     salts = "coalesce(_salts, 1)"
     same_types = {name: F.col(name).cast(dict(rows.dtypes)[name]) for name in on}

@@ -77,6 +77,17 @@ def test_lookup_broadcasts_only_what_it_measured_as_small(spark, monkeypatch, ca
         assert ("_salt" in plan_of(joins.lookup(spark.range(100), names, ["id"]), capsys)) == salted
 
 
+@pytest.mark.parametrize(
+    "nested", ["array(text, NULL)", "map(1, text)", "array(struct(array(text)))", "struct(text)"]
+)
+def test_lookup_measures_texts_inside_nested_values(spark, monkeypatch, capsys, nested):
+    monkeypatch.setattr(joins, "BROADCAST_BYTES", 5_000)
+    for length, salted in ((100, False), (1_000, True)):
+        texts = spark.range(10).selectExpr("id", f"repeat('x', {length}) AS text")
+        names = texts.selectExpr("id", f"if(id > 0, {nested}, NULL) AS names")
+        assert ("_salt" in plan_of(joins.lookup(spark.range(100), names, ["id"]), capsys)) == salted
+
+
 def test_lookup_spreads_identical_rows_over_tasks(spark, many_partitions, no_broadcasts):
     rows = spark.range(8_000, numPartitions=16).selectExpr("7L AS id")
     joined = joins.lookup(rows, spark.range(10).withColumn("double", F.col("id") * 2), ["id"])
