@@ -3,8 +3,9 @@
 from __future__ import annotations
 
 import logging
+import math
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Collection, Iterator
 from dataclasses import replace
 from datetime import date
 
@@ -15,6 +16,7 @@ from pyspark.sql.types import LongType, StringType, StructType
 from hourmesh.config import HISTORICAL, WEATHER, Source
 from hourmesh.ingest.pulls import Pull
 from hourmesh.ingest.responses import Landing, hour_rows, once_each
+from hourmesh.operators.merge import union_by_name
 from hourmesh.operators.ordering import consecutive_ranges
 from hourmesh.schemas import LINEAGE_COLUMNS, load_schema, struct
 from hourmesh.session import materialize
@@ -24,6 +26,8 @@ from hourmesh.storage.warehouse import Warehouse
 logger = logging.getLogger(__name__)
 
 DEFAULT_WAVES = 8
+# Spark commits and lists one folder per batch in the submitting process, so waves are kept small.
+WAVE_BATCHES = 20_000
 _MANIFEST = struct(attempt=StringType(), batch_id=LongType())
 
 
@@ -62,10 +66,14 @@ class Backfill:
             logger.info("backfill: wrote %s/attempt=%s", self._batches, attempt)
 
     def waves(self, count: int = DEFAULT_WAVES) -> Iterator[str]:
-        """Write the pending batches wave by wave, yielding the name of each recorded attempt."""
+        """Write the pending batches wave by wave, yielding the name of each recorded attempt.
+
+        There are more waves than `count` where each would hold more than `WAVE_BATCHES`.
+        """
         pending = self._landing.requests.where("error IS NULL").join(
             self.manifest.read(), "batch_id", "left_anti"
         )
+        count = max(count, math.ceil(pending.count() / WAVE_BATCHES))
         for wave in consecutive_ranges(pending, "batch_id", count):
             yield self._write(replace(self._landing, requests=pending).of_batches(wave))
 
@@ -81,11 +89,20 @@ class Backfill:
         return attempt
 
     def rows(self) -> DataFrame:
-        """The hour rows of all finished batches, with their `batch_id`."""
+        """The hour rows of all finished batches, with their `batch_id`. See also `summarize`."""
+        return self._read(self.manifest.latest().folders)
+
+    def summarize(self, per_batch: Callable[[DataFrame], DataFrame]) -> DataFrame:
+        """What `per_batch` makes of `rows`, with only one wave's folders listed at a time."""
+        attempts = self.manifest.latest().folders
+        summaries = [materialize(per_batch(self._read([attempt]))) for attempt in attempts]
+        return union_by_name(summaries or [per_batch(self._read([]))])
+
+    def _read(self, attempts: Collection[str]) -> DataFrame:
         unwritten = ("load_id", *LINEAGE_COLUMNS)
         columns = [c for c in load_schema(self._source.variables) if c.name not in unwritten]
         schema = StructType([*columns, *_MANIFEST])
-        paths = [f"{self._batches}/attempt={name}" for name in self.manifest.latest().folders]
+        paths = [f"{self._batches}/attempt={name}" for name in attempts]
         if not paths:
             return self._spark.createDataFrame([], schema).drop("attempt")
         reader = self._spark.read.schema(schema).option("basePath", self._batches)

@@ -154,10 +154,8 @@ def backfill_batches(
     next(Backfill(landing, warehouse, DEFAULTS.region.name, start, end).waves(2), None)
     resumed = Backfill(landing, warehouse, DEFAULTS.region.name, start, end)
     resumed.run(waves=1)
-    contents = (
-        resumed.rows()
-        .groupBy("batch_id")
-        .agg(
+    contents = resumed.summarize(
+        lambda rows: rows.groupBy("batch_id").agg(
             F.count_distinct("cell_id").alias("n_cells"),
             F.count("*").alias("n_rows"),
             finite_sum("temperature_2m").alias("temperature_sum"),

@@ -68,7 +68,7 @@ def consecutive_ranges(rows: DataFrame, column: str, parts: int) -> list[Column]
     if parts == 1:
         return [F.lit(True)]
     shares = [n / parts for n in range(1, parts)]
-    cuts, last = rows.agg(F.percentile_approx(column, shares, 100), F.max(column)).first()
+    cuts, last = rows.agg(F.percentile_approx(column, shares, 50 * parts), F.max(column)).first()
     ends = sorted({*cuts, last}) if cuts else []
     above = [F.lit(True), *(F.col(column) > end for end in ends)]
     return [low & (F.col(column) <= end) for low, end in zip(above, ends)]
