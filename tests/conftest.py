@@ -11,7 +11,10 @@ from hourmesh.storage.warehouse import ZONE_BYTES_SETTING, Warehouse
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
-    """A session whose time zone is neither UTC nor the local one, as no result may depend on it."""
+    """A session whose time zone is neither UTC nor the local one, as no result may depend on it.
+
+    As on a cluster, a failed task is tried again.
+    """
     conf = {
         "spark.sql.shuffle.partitions": "8",
         "spark.driver.memory": "6g",
@@ -20,7 +23,7 @@ def spark(tmp_path_factory):
         "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("catalog")),
     }
-    session = build_session("local[*]", conf)
+    session = build_session("local[*,2]", conf)
     session.sparkContext.setLogLevel("ERROR")
     return session
 
