@@ -2,12 +2,19 @@
 
 from __future__ import annotations
 
+import json
+import math
+import uuid
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hourmesh.operators.joins import lookup
-from hourmesh.operators.ordering import range_number
 from hourmesh.session import materialize, scratch_folder
+from hourmesh.storage.files import Folder
+
+TASK_BYTES = 512 << 20
 
 
 def read_documents(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -85,26 +92,35 @@ def labelled_sample(docs: DataFrame, labels: DataFrame, column: str, size: int)
 
 def staged(rows: DataFrame, label: str) -> DataFrame:
     """Write bulky rows to the shared folder as compressed Parquet, and read them from there."""
-    path = scratch_folder(rows.sparkSession, label)
-    rows.write.option("parquet.block.size", 32 << 20).parquet(path, compression="zstd")
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+    return _write(rows, scratch_folder(rows.sparkSession, label))
+
+
+def staged_once(folder: Folder, name: str, source: str, compute: Callable[[], DataFrame]) -> str:
+    """The path of the Parquet table that `compute` gives, unless an earlier run has finished it.
+
+    Each attempt writes to a new place, and `<name>.json` then names it and counts its rows. A
+    table that was made from another `source` is refused.
+    """
+    record_name = f"{name}.json"
+    if not folder.exists(record_name):
+        table = f"{name}-{uuid.uuid4().hex}"
+        rows = _write(compute(), f"{folder.path}/{table}").count()
+        folder.publish(record_name, json.dumps({"source": source, "table": table, "rows": rows}))
+    record = json.loads(folder.read(record_name))
+    if record["source"] != source:
+        raise ValueError(f"{folder.path} holds the results of {record['source']}, not of {source}")
+    return f"{folder.path}/{record['table']}"
 
 
 def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
-def range_starts(docs: DataFrame, parts: int) -> list[int]:
-    """Ids that cut the documents into at most `parts` ranges of about as many rows.
+def tasks_for(spark: SparkSession, size_bytes: int) -> int:
+    """The session's shuffle partitions, or more where each would get above `TASK_BYTES`."""
+    return max(shuffle_partitions(spark), math.ceil(size_bytes / TASK_BYTES))
 
-    Each is the id of a document, and the first is the least. Only the id column is read.
-    """
-    doc_id = F.col("doc_id").cast("bigint")
-    shares = F.expr(f"array({', '.join(f'{n / parts}D' for n in range(parts))})")
-    least, cuts = docs.agg(F.min(doc_id), F.percentile_approx(doc_id, shares, 10 * parts)).first()
-    if least is None:
-        return []
-    # Percentiles pass through doubles, so a cut between large ids need not be an id itself.
-    numbered = docs.select(doc_id.alias("id"), range_number(doc_id, [least, *cuts]).alias("range"))
-    firsts = numbered.groupBy("range").min("id")
-    return sorted(first for _, first in firsts.collect() if first is not None)
+
+def _write(rows: DataFrame, path: str) -> DataFrame:
+    rows.write.option("parquet.block.size", 32 << 20).parquet(path, compression="zstd")
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)

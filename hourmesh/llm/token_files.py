@@ -1,10 +1,11 @@
 """A corpus as one Huffman-coded stream of token ids, in ascending `doc_id` order.
 
-The stream is a folder of two Parquet tables, so Spark's committers write it to any file system:
+The stream is a folder of three Parquet tables, so Spark's committers write it to any file system:
 
-- `segments`: runs of whole documents. A row has the `first_token` of the run within the stream,
-  its `doc_ids` and `doc_tokens`, the coded `payload`, and `checkpoints`: the bit at which each
-  block of `block_ids` ids starts. Files and rows are in stream order.
+- `segments`: runs of whole documents. A row has its `file` and the `offset` of its first token
+  there, its `doc_ids` and `doc_tokens`, the coded `payload`, and `checkpoints`: the bit at which
+  each block of `block_ids` ids starts. Files and rows are in stream order.
+- `files`: the `tokens` in each `file`, which place the files within the stream.
 - `code`: the code length in `bits` of each `id`, from the counts of the whole corpus. It is written
   last, so a stream that has it is complete.
 """
@@ -20,16 +21,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hourmesh.llm.arrays import as_binary, as_lists, bounds_of, flatten
-from hourmesh.llm.corpus import range_starts, shuffle_partitions, staged
+from hourmesh.llm.corpus import staged, tasks_for
 from hourmesh.llm.huffman import HuffmanCode, code_lengths
 from hourmesh.llm.tasks import BATCH_BYTES, Columns, bounded, map_partitions
 from hourmesh.llm.tokens import TextEncoder, tokenize
-from hourmesh.operators.ordering import range_number
 
 SEGMENTS = (
-    "first_token long, min_doc_id long, max_doc_id long, doc_ids array<long>, "
+    "file int, offset long, min_doc_id long, max_doc_id long, doc_ids array<long>, "
     "doc_tokens array<long>, block_ids int, checkpoints array<long>, payload binary"
 )
+FILES = "file int, tokens long"
 CODE = "id int, bits int"
 DOCUMENTS = "doc_id long, start long, n_tokens long, ids binary"
 SEGMENT_BYTES = 1 << 20
@@ -53,18 +54,15 @@ def write_token_stream(
     """Tokenize all documents, each followed by `end_id`, into a new stream at `path`.
 
     A null or empty text is `end_id` alone. Every row is written: null ids come first, and rows
-    with one id are ordered by their tokens. No rows give an empty stream.
+    with one id are ordered by a hash of their tokens. No rows give an empty stream. The number of
+    files grows with the corpus, and the rows of a much-repeated id are spread over several.
     """
     spark, encoder = docs.sparkSession, TextEncoder.from_file(tokenizer_path)
     id_type = encoder.id_type
-    tokens = staged(tokenize(docs, encoder, end_id), "tokens")
-    lengths = code_lengths(_id_counts(tokens, id_type, encoder.id_count), max_bits)
-
-    starts = range_starts(tokens, shuffle_partitions(spark))
-    files = max(len(starts), 1)
-    tokens = tokens.withColumn("file", range_number(F.col("doc_id"), starts))
-    sizes = dict(tokens.groupBy("file").agg(F.sum("doc_tokens")).collect())
-    file_starts = bounds_of([sizes.get(file, 0) for file in range(files)])
+    tokens = staged(tokenize(docs, encoder, end_id).drop("start"), "tokens")
+    counts = _id_counts(tokens, id_type, encoder.id_count)
+    lengths = code_lengths(counts, max_bits)
+    files = tasks_for(spark, int(counts.sum()) * np.dtype(id_type).itemsize)
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
         code, written = HuffmanCode(lengths), 0
@@ -72,7 +70,8 @@ def write_token_stream(
             ids, _ = flatten(run["ids"], id_type)
             payload, checkpoints = code.encode(ids, block_ids)
             yield {
-                "first_token": [file_starts[run["file"][0].as_py()] + written],
+                "file": run["file"][:1],
+                "offset": [written],
                 "min_doc_id": [pc.min(run["doc_id"])],
                 "max_doc_id": [pc.max(run["doc_id"])],
                 "doc_ids": as_lists(run["doc_id"], [0, len(run)]),
@@ -83,9 +82,10 @@ def write_token_stream(
             }
             written += len(ids)
 
-    ordered = tokens.repartitionById(files, "file").sortWithinPartitions("doc_id", "ids")
-    segments = map_partitions(ordered, encode, SEGMENTS)
+    segments = map_partitions(_in_stream_order(tokens, files), encode, SEGMENTS)
     segments.write.options(**_WRITE_OPTIONS).parquet(f"{path}/segments")
+    size = F.expr("sum(aggregate(doc_tokens, 0L, (total, n) -> total + n)) AS tokens")
+    _read_segments(spark, path).groupBy("file").agg(size).write.parquet(f"{path}/files")
     used = np.flatnonzero(lengths)
     code_table = spark.createDataFrame(pa.table({"id": used, "bits": lengths[used]}), CODE)
     code_table.coalesce(1).write.parquet(f"{path}/code")
@@ -100,7 +100,7 @@ def read_token_stream(
     """
     table = spark.read.schema(CODE).parquet(f"{path}/code").toArrow()
     lengths = np.bincount(table["id"].to_numpy(), table["bits"].to_numpy()).astype(np.uint8)
-    segments = spark.read.schema(SEGMENTS).parquet(f"{path}/segments")
+    file_starts, segments = _file_starts(spark, path), _read_segments(spark, path)
     if doc_ids:
         segments = segments.where(f"max_doc_id >= {doc_ids[0]} AND min_doc_id <= {doc_ids[1]}")
 
@@ -108,13 +108,33 @@ def read_token_stream(
         code = HuffmanCode(lengths)
         for batch in batches:
             for segment in batch.to_struct_array():
-                yield _decode_segment(code, segment, doc_ids)
+                first_token = file_starts[segment["file"].as_py()] + segment["offset"].as_py()
+                yield _decode_segment(code, segment, first_token, doc_ids)
 
     return map_partitions(segments, decode, DOCUMENTS)
 
 
+def _in_stream_order(tokens: DataFrame, files: int) -> DataFrame:
+    """The rows in sorted ranges, one per `file`. Copies are told apart by where they were read."""
+    return (
+        tokens.withColumns({"content": F.xxhash64("ids"), "read_in": F.spark_partition_id()})
+        .repartitionByRange(files, "doc_id", "content", "read_in")
+        .sortWithinPartitions("doc_id", "content")
+        .select("doc_id", "doc_tokens", "ids", F.spark_partition_id().alias("file"))
+    )
+
+
+def _read_segments(spark: SparkSession, path: str) -> DataFrame:
+    return spark.read.schema(SEGMENTS).parquet(f"{path}/segments")
+
+
+def _file_starts(spark: SparkSession, path: str) -> dict[int, int]:
+    sizes = spark.read.schema(FILES).parquet(f"{path}/files").toArrow().sort_by("file")
+    return dict(zip(sizes["file"].to_pylist(), bounds_of(sizes["tokens"].to_numpy()).tolist()))
+
+
 def _decode_segment(
-    code: HuffmanCode, segment: pa.StructScalar, doc_ids: tuple[int, int] | None
+    code: HuffmanCode, segment: pa.StructScalar, first_token: int, doc_ids: tuple[int, int] | None
 ) -> Columns:
     held = segment["doc_ids"].values
     first, end = 0, len(held)
@@ -129,7 +149,7 @@ def _decode_segment(
     ids = code.decode(segment["payload"].as_py(), checkpoints, block_ids)
     return {
         "doc_id": held[first:end],
-        "start": segment["first_token"].as_py() + bounds[:-1],
+        "start": first_token + bounds[:-1],
         "n_tokens": np.diff(bounds),
         "ids": as_binary(ids.ravel(), bounds - blocks.start * block_ids),
     }

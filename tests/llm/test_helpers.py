@@ -3,14 +3,12 @@ import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
-from pyspark.sql import functions as F
 
 from hourmesh.llm import arrays, tokens
-from hourmesh.llm.corpus import labelled_sample, range_starts
+from hourmesh.llm.corpus import labelled_sample
 from hourmesh.llm.optimize import minimize
 from hourmesh.llm.tasks import bounded, whole_groups
 from hourmesh.llm.words import shape_hashes, split_words
-from hourmesh.operators.ordering import range_number
 from tests.llm.corpora import documents, odd_rows, prose
 
 # Letters, white space, marks that combine or reorder, and pieces with rules of their own.
@@ -63,15 +61,6 @@ def test_batches_are_bounded_and_then_end_between_groups():
     assert [part["key"].to_pylist() for part in regrouped] == [[1, 1], [2] * 5, [3], [4, 4]]
 
 
-def test_ranges_start_at_ids_and_keep_their_order(spark):
-    ids = [2**62 + 3 * n + 1 for n in range(0, 60_000, 300)] + [-5]
-    docs = spark.createDataFrame([(n,) for n in [*ids, None]], "doc_id long")
-    starts = range_starts(docs, 7)
-    assert len(starts) > 3 and starts[0] == -5 and set(starts) <= set(ids)
-    numbers = dict(docs.select("doc_id", range_number(F.col("doc_id"), starts)).collect())
-    assert numbers == {None: 0} | {n: sum(start <= n for start in starts) - 1 for n in ids}
-
-
 def test_a_labelled_sample_has_its_size_and_ignores_the_partitioning(spark):
     docs = documents(spark, [(n % 900, "text") for n in range(1000)])
     labels = spark.range(400, 2000).selectExpr("id AS doc_id", "1 AS mark")

@@ -4,6 +4,7 @@ import zlib
 import numpy as np
 import pyarrow.parquet as pq
 import pytest
+import xxhash
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
@@ -58,7 +59,8 @@ def test_odd_rows_make_the_round_trip_in_id_order(spark, tmp_path, word_bpe, lib
         return [(row.doc_id, row.start, np.frombuffer(row.ids, "<u4").tolist()) for row in stream]
 
     def place(row):
-        return row[0] is not None, row[0] or 0, np.array(row[1], "<u2").tobytes()
+        content = xxhash.xxh64_digest(np.array(row[1], "<u2").tobytes(), seed=42)
+        return row[0] is not None, row[0] or 0, int.from_bytes(content, signed=True)
 
     expected = sorted(((doc_id, library_ids(text)) for doc_id, text in rows), key=place)
     starts = itertools.accumulate((len(ids) for _, ids in expected), initial=0)
@@ -76,6 +78,16 @@ def test_odd_rows_make_the_round_trip_in_id_order(spark, tmp_path, word_bpe, lib
     assert 8 * sum(len(segment["payload"]) for segment in segments) < 1.03 * entropy_bits
 
 
+def test_files_stay_small_where_half_of_the_rows_are_copies(spark, tmp_path, word_bpe, monkeypatch):
+    monkeypatch.setattr("hourmesh.llm.corpus.TASK_BYTES", 1_200)
+    docs = spark.range(2_400, numPartitions=8).selectExpr("id * (id % 2) doc_id", "'a word' text")
+    write_token_stream(docs, str(tmp_path), word_bpe, 1)
+    sizes = pq.read_table(tmp_path / "files")["tokens"].to_pylist()
+    assert len(sizes) > 8 and max(sizes) < sum(sizes) / 3
+    stream = read_token_stream(spark, str(tmp_path)).orderBy("doc_id", "start").collect()
+    assert [row.start for row in stream] == list(range(0, 3 * 2_400, 3))
+
+
 @pytest.mark.parametrize("rows", [[], [(None, None), (None, "")]])
 def test_streams_of_no_id_and_of_one_id(spark, tmp_path, word_bpe, rows):
     write_token_stream(documents(spark, rows), str(tmp_path), word_bpe, 1)
