@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hourmesh.llm.arrays import as_binary, bounds_of, flatten, run_bounds
-from hourmesh.llm.corpus import shuffle_partitions, texts_of
+from hourmesh.llm.corpus import tasks_for, texts_of
 from hourmesh.llm.tasks import Columns, map_partitions, whole_groups
 from hourmesh.llm.tokens import TextEncoder, tokenize
 
@@ -68,6 +68,7 @@ def pack_documents(
     id_type = encoder.id_type
     text_bytes = texts_of(docs).agg(F.sum(F.octet_length("text") + 1)).first()[0] or 0
     pools = text_bytes // pool_bytes + 1
+    tasks = min(pools, tasks_for(docs.sparkSession, text_bytes))
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
         for batch in whole_groups(batches, "pool"):
@@ -79,7 +80,7 @@ def pack_documents(
     pieces = (
         tokenize(docs, encoder, end_id, piece_tokens=capacity)
         .withColumn("pool", F.expr(f"pmod(xxhash64(doc_id, start, spark_partition_id()), {pools})"))
-        .repartitionById(min(pools, shuffle_partitions(docs.sparkSession)), F.expr("int(pool)"))
+        .repartitionById(tasks, F.expr("int(pool)"))
         .sortWithinPartitions("pool", "doc_id", "start", "doc_tokens", "ids")
     )
     return map_partitions(pieces, pack, PIECES)

@@ -70,6 +70,15 @@ def test_every_id_of_odd_rows_lies_in_exactly_one_piece(spark, word_bpe, library
     assert {row.sequence_id: row.ids for row in assemble_sequences(packed).collect()} == expected
 
 
+def test_a_larger_corpus_is_packed_by_more_tasks(spark, word_bpe, monkeypatch):
+    docs = documents(spark, [(n, prose(n, 50)) for n in range(200)])
+    few = pack_documents(docs, word_bpe, 1, capacity=128, pool_bytes=2_000)
+    monkeypatch.setattr("hourmesh.llm.corpus.TASK_BYTES", 5_000)
+    many = pack_documents(docs, word_bpe, 1, capacity=128, pool_bytes=2_000)
+    assert many.rdd.getNumPartitions() > few.rdd.getNumPartitions()
+    assert sorted(many.collect()) == sorted(few.collect())
+
+
 def test_no_documents_give_no_pieces(spark, word_bpe):
     assert pack_documents(documents(spark, []), word_bpe, 1).isEmpty()
 
