@@ -131,7 +131,11 @@ def _chunks(texts: DataFrame, chunking: Chunking) -> DataFrame:
 
 
 def _verified(recipes: DataFrame, chunks: DataFrame) -> DataFrame:
-    """Give chunks that differ but share a fingerprint identifiers of their own, below zero."""
+    """Give chunks that differ but share a fingerprint identifiers of their own, below zero.
+
+    Among billions of chunks a few such collisions are to be expected, and one may hit a chunk that
+    much of the corpus has. Lookups split that chunk's rows, and leave the recipes where they are.
+    """
     distinct = chunks.select("fingerprint", "content").distinct()
     shared = materialize(distinct.groupBy("fingerprint").count().where("count > 1"))
     if shared.isEmpty():
@@ -139,11 +143,11 @@ def _verified(recipes: DataFrame, chunks: DataFrame) -> DataFrame:
     suspects = materialize(lookup(chunks, shared, ["fingerprint"], "left_semi"))
     fresh_id = -1 - F.monotonically_increasing_id()
     names = materialize(suspects.select("content").distinct().withColumn("id", fresh_id))
-    renamed = (
-        suspects.join(names, "content")
+    renamed = materialize(
+        lookup(suspects, names, ["content"], "inner")
         .groupBy("row_key")
         .agg(F.map_from_entries(F.collect_set(F.struct("place", "id"))).alias("renamed"))
     )
     recipe = F.expr("transform(recipe, (id, n) -> coalesce(try_element_at(renamed, n), id))")
-    patched = recipes.select("*", row_key()).join(renamed, "row_key", "left")
+    patched = lookup(recipes.select("*", row_key()), renamed, ["row_key"])
     return materialize(patched.withColumn("recipe", recipe).select(*recipes.columns))
