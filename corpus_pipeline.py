@@ -5,6 +5,8 @@ the folder with `documents.parquet` and `labels.parquet`. To run it and keep the
 
     spark-submit corpus_pipeline.py /path/to/tables /path/to/pieces
 
+With `--stages FOLDER`, a run that was stopped goes on after the last stage that it finished.
+
 All stages but the last return the columns that they were given, whatever those are called or hold.
 Texts of any length are taken whole, a null text counts as empty, and no rows give no rows.
 """
@@ -12,12 +14,13 @@ Texts of any length are taken whole, a null text counts as empty, and no rows gi
 from __future__ import annotations
 
 import argparse
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hourmesh.llm.chunk_dedup import drop_copies
-from hourmesh.llm.corpus import read_documents, read_labels, staged
+from hourmesh.llm.corpus import read_documents, read_labels, staged_once
 from hourmesh.llm.near_duplicates import drop_near_duplicates
 from hourmesh.llm.packing import pack_documents
 from hourmesh.llm.pii import redact_personal_data, train_pii_tagger
@@ -30,7 +33,8 @@ from hourmesh.llm.quality import (
 )
 from hourmesh.llm.queries import END_ID, TOKENIZER
 from hourmesh.llm.tokens import tokenizer_file
-from hourmesh.session import build_session
+from hourmesh.session import build_session, scratch_folder
+from hourmesh.storage.files import Folder
 
 
 def keep_readable(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -79,11 +83,17 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """The pieces of the cleaned corpus. Each stage is written to the shared folder and reread."""
+def run(spark: SparkSession, sf_dir: str, stages_dir: str | None = None) -> DataFrame:
+    """The pieces of the cleaned corpus. Each stage is written as Parquet and reread.
+
+    The stages go to `stages_dir`, by default a new place in the shared folder. Those that are
+    already finished there are not run again, so take a new one when the tables have changed.
+    """
+    folder = Folder(spark, stages_dir or scratch_folder(spark, "pipeline"))
     docs = read_documents(spark, sf_dir)
     for name, stage in STAGES:
-        docs = staged(stage(spark, docs, sf_dir), name)
+        written = staged_once(folder, name, sf_dir.rstrip("/"), partial(stage, spark, docs, sf_dir))
+        docs = spark.read.parquet(written)
     return docs
 
 
@@ -91,5 +101,6 @@ if __name__ == "__main__":
     parser = argparse.ArgumentParser(description="Clean and pack a corpus.")
     parser.add_argument("tables", help="folder with documents.parquet and labels.parquet")
     parser.add_argument("output", help="new folder for the packed pieces")
+    parser.add_argument("--stages", help="shared folder that keeps finished stages for a restart")
     arguments = parser.parse_args()
-    run(build_session(), arguments.tables).write.parquet(arguments.output)
+    run(build_session(), arguments.tables, arguments.stages).write.parquet(arguments.output)
