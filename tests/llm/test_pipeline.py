@@ -1,6 +1,8 @@
+import json
 import re
 
 import numpy as np
+import pytest
 
 import corpus_pipeline
 from hourmesh.llm.corpus import read_documents, staged
@@ -48,3 +50,24 @@ def test_each_stage_acts_on_what_the_last_one_kept(spark, tmp_path, library_ids)
 
 def test_an_empty_corpus_gives_no_pieces(spark, tmp_path):
     assert corpus_pipeline.run(spark, write_tables(spark, tmp_path, [], [])).isEmpty()
+
+
+def test_a_stopped_run_goes_on_after_its_last_finished_stage(spark, tmp_path, monkeypatch):
+    tables = write_tables(spark, tmp_path, [(n, prose(n, 5)) for n in range(6)], [])
+    stages_dir, started = tmp_path / "stages", []
+
+    def run_filters(folder, **conditions):
+        def stage(name):
+            return name, lambda spark, docs, _: started.append(name) or docs.where(conditions[name])
+
+        monkeypatch.setattr(corpus_pipeline, "STAGES", [stage(name) for name in conditions])
+        return corpus_pipeline.run(spark, folder, str(stages_dir))
+
+    with pytest.raises(Exception, match="stopped"):
+        run_filters(tables, even="doc_id % 2 = 0", high="doc_id < 4 OR raise_error('stopped')")
+    resumed = run_filters(tables, even="doc_id % 2 = 0", high="doc_id > 1")
+    assert sorted(row.doc_id for row in resumed.collect()) == [2, 4]
+    assert started == ["even", "high", "high"]
+    assert json.loads((stages_dir / "even.json").read_text())["rows"] == 3
+    with pytest.raises(ValueError, match="holds the results of"):
+        run_filters(write_tables(spark, tmp_path / "other", [], []), even="true")
