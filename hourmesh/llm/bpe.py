@@ -8,7 +8,6 @@ from __future__ import annotations
 
 import json
 import re
-import string
 from collections.abc import Iterator
 from functools import cached_property
 from itertools import chain
@@ -69,6 +68,9 @@ class AutomatonCodec(TextEncoder):
         text_bounds = bounds[firsts] + np.searchsorted(added, firsts)
         return np.insert(ids, bounds[added], added_ids), text_bounds
 
+    def encode_words(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        return self.automaton.encode(words)
+
     def decode(self, ids: np.ndarray, bounds: np.ndarray) -> pa.Array:
         """The text of each run of ids. Ids that the vocabulary lacks are skipped."""
         is_known = (ids >= 0) & (ids < self.id_count)
@@ -86,23 +88,10 @@ class AutomatonCodec(TextEncoder):
         for part in self._at_added.split(text):
             if part in self._added:
                 pieces.append(self._added[part])
-            elif self._keeps_plain_words and part.isascii() and part.isalpha() and part.islower():
-                pieces.append(part)
             else:
                 pieces += self._words(part)
         return pieces
 
-    @cached_property
-    def _keeps_plain_words(self) -> bool:
-        """Whether a run of small ASCII letters is one word as it stands, which saves two calls."""
-        probe = string.ascii_lowercase * 40
-        return self._words(probe) == [probe]
-
-    def _words(self, text: str) -> list[str]:
-        normalizer, splitter = self.tokenizer.normalizer, self.tokenizer.pre_tokenizer
-        text = text if normalizer is None else normalizer.normalize_str(text)
-        return [text] if splitter is None else [word for word, _ in splitter.pre_tokenize_str(text)]
-
 
 def encode_documents(docs: DataFrame, tokenizer_path: str, decoded: bool = False) -> DataFrame:
     """The `doc_id` and token `ids` of every row. A null or empty text has none.

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import string
 from functools import cached_property
 from pathlib import Path
 
@@ -21,6 +22,7 @@ from hourmesh.llm.words import split_words
 CACHE_BYTES = 24 << 20
 _WORDS_PER_CALL = 2048
 _COMMON_MARKS = ",.;:!?*#$%&)"
+_LATIN_LETTERS = string.ascii_letters + "".join(filter(str.isalpha, map(chr, range(0xC0, 0x100))))
 _SPACING_PROBE = " It's  a\tprobe:\n\n12 3 , .\r\nÉté - x "
 
 
@@ -71,7 +73,7 @@ class TextEncoder:
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts in a row, and the bounds of each text's ids."""
         if not self.ignores_spacing:
-            packed = [self._packed([text or ""]) for text in texts.to_pylist()]
+            packed = [self._packed(*self.encode_each([text or ""])) for text in texts.to_pylist()]
             return flatten(pa.concat_arrays(packed), self.id_type)
         words = split_words(texts, self._loose_marks)
         ids, bounds = flatten(self._encode_cached(words.distinct).take(words.codes), self.id_type)
@@ -85,6 +87,31 @@ class TextEncoder:
         bounds = np.searchsorted([start for start, _ in encoding.offsets], blanks)
         return np.array(encoding.ids), np.append(bounds[:-1], len(encoding))
 
+    def encode_words(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """Like `encode`, for words that are already normalized and split."""
+        ids, bounds, model = [], [0], self.tokenizer.model
+        for word in words:
+            ids += [token.id for token in model.tokenize(word)]
+            bounds.append(len(ids))
+        return np.array(ids), np.array(bounds)
+
+    def _words(self, text: str) -> list[str]:
+        normalizer, splitter = self.tokenizer.normalizer, self.tokenizer.pre_tokenizer
+        text = text if normalizer is None else normalizer.normalize_str(text)
+        return [text] if splitter is None else [word for word, _ in splitter.pre_tokenize_str(text)]
+
+    @cached_property
+    def _spelling(self) -> dict[int, str]:
+        """How the model sees each Latin letter, or nothing unless any run of them is one word.
+
+        Normalizing and splitting a word costs more than merging it, and this table skips both.
+        """
+        spelling = {ord(letter): "".join(self._words(letter)) for letter in _LATIN_LETTERS}
+        pairs = "".join(first + second for first in _LATIN_LETTERS for second in _LATIN_LETTERS)
+        is_one_word = self._words(pairs) == [pairs.translate(spelling)]
+        may_hold_added = any(map(set(string.punctuation).isdisjoint, self._added_tokens))
+        return spelling if is_one_word and not may_hold_added else {}
+
     @cached_property
     def _added_tokens(self) -> list[str]:
         return [token.content for token in self.tokenizer.get_added_tokens_decoder().values()]
@@ -101,8 +128,7 @@ class TextEncoder:
         is_cut_alike = len(set(whole.word_ids)) == sum(word_counts)
         return is_cut_alike and whole.ids == [n for encoding in apart for n in encoding.ids]
 
-    def _packed(self, texts: list[str]) -> pa.Array:
-        ids, bounds = self.encode_each(texts)
+    def _packed(self, ids: np.ndarray, bounds: np.ndarray) -> pa.Array:
         return as_binary(ids.astype(self.id_type), bounds)
 
     def _encode_cached(self, words: pa.Array) -> pa.Array:
@@ -111,16 +137,31 @@ class TextEncoder:
         found = pc.index_in(known, words)
         places = np.full(len(words), -1)
         places[found.drop_null().to_numpy()] = pc.indices_nonzero(found.is_valid()).to_numpy()
-        missing = words.filter(places < 0)
-        places[places < 0] = len(known) + np.arange(len(missing))
+        new = np.flatnonzero(places < 0)
+        places[new] = len(known) + np.arange(len(new))
 
-        texts = missing.to_numpy(zero_copy_only=False).tolist()
-        calls = (texts[n : n + _WORDS_PER_CALL] for n in range(0, len(texts), _WORDS_PER_CALL))
-        packed = pa.concat_arrays([packed, *map(self._packed, calls)])
+        missing = words.take(new)
+        packed = pa.concat_arrays([packed, self._encode_new(missing)])
         if known.nbytes + missing.nbytes + packed.nbytes <= CACHE_BYTES:
             self._cache = pa.concat_arrays([known, missing]), packed
         return packed.take(places)
 
+    def _encode_new(self, words: pa.Array) -> pa.Array:
+        """The packed ids of words. Those of letters only go straight to the model."""
+        rest = pc.utf8_ltrim(words, "".join(map(chr, self._spelling)))
+        is_mixed = pc.binary_length(rest).to_numpy() > 0
+        packed = [pa.array([], pa.large_binary())]
+        for call in _calls(words.filter(~is_mixed)):
+            spelled = " ".join(call).translate(self._spelling).split(" ")
+            packed.append(self._packed(*self.encode_words(spelled)))
+        packed += [self._packed(*self.encode_each(call)) for call in _calls(words.filter(is_mixed))]
+        return pa.concat_arrays(packed).take(np.argsort(np.argsort(is_mixed, kind="stable")))
+
+
+def _calls(words: pa.Array) -> list[list[str]]:
+    texts = words.to_numpy(zero_copy_only=False).tolist()
+    return [texts[n : n + _WORDS_PER_CALL] for n in range(0, len(texts), _WORDS_PER_CALL)]
+
 
 def tokenize(
     docs: DataFrame, encoder: TextEncoder, end_id: int, piece_tokens: int = 2**62

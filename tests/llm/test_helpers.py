@@ -34,6 +34,18 @@ def test_encoding_word_by_word_equals_encoding_whole_texts(encoder, texts):
     assert_encodes_like_the_library(encoder, texts)
 
 
+@settings(deadline=None, max_examples=150)
+@given(st.lists(st.text(st.characters(categories=["L"], max_codepoint=0x10F)), min_size=1))
+def test_words_of_latin_letters_are_encoded_like_whole_texts(encoder, texts):
+    assert_encodes_like_the_library(encoder, texts)
+
+
+def test_an_added_token_is_found_inside_a_word(word_bpe):
+    tokenizer = tokens.TextEncoder.from_file(word_bpe).tokenizer
+    tokenizer.add_tokens(["qzx"])
+    assert_encodes_like_the_library(tokens.TextEncoder(tokenizer.to_str()), ["Aqzxb plain QZX"])
+
+
 def test_a_full_word_cache_changes_no_ids(encoder, monkeypatch):
     monkeypatch.setattr(tokens, "CACHE_BYTES", 50)
     for seed in range(3):
