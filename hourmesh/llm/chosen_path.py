@@ -32,7 +32,7 @@ from hourmesh.session import materialize
 SKETCH_TOKENS = 128
 # Splits made before the first shuffle. Two 16-bit tokens tell apart billions of unrelated sets.
 FIRST_DEPTH = 2
-_OUTCOMES = "node long, tied_to long, run int, depth int, next_bucket long, sketch binary"
+_OUTCOMES = "node long, tied_to long, run int, depth int, next_bucket long, draw long, sketch binary"
 
 
 @dataclass(frozen=True)
@@ -40,7 +40,7 @@ class PathSearch:
     """Finds a pair at `threshold` with a chance of `recall`, and a closer one more surely.
 
     A task recurses by itself in buckets of up to `task_sets`. Larger ones are spread over tasks,
-    and split one level per shuffle.
+    and split one level per shuffle, along the same paths and with the same pivots.
     """
 
     threshold: float = 0.8
@@ -70,7 +70,9 @@ class PathSearch:
             # either of its sets has met the target, so only the others run again.
             short = materialize(
                 union_by_name(outcomes)
-                .where(f"depth > {FIRST_DEPTH} AND next_bucket IS NULL")
+                .where(f"depth > {FIRST_DEPTH}")
+                .groupBy("node", "run")
+                .agg(F.max("depth").alias("depth"))
                 .groupBy("node")
                 .agg((F.sum(lost_by_depth) + runs.stop * per_run).alias("log_miss"))
                 .where(F.col("log_miss") > allowed)
@@ -88,20 +90,22 @@ class PathSearch:
         token = f"substring(sketch, 2 * CAST(pmod(bucket, {SKETCH_TOKENS}) AS int) + 1, 2)"
         for _ in range(FIRST_DEPTH):
             paths = paths.withColumn("bucket", F.expr(f"xxhash64(bucket, {token})"))
-        members = self._in_parts(paths.select("node", "run", "bucket"))
+        paths = paths.withColumn("draw", F.xxhash64("bucket", "node"))
+        members = self._in_parts(paths.select("node", "run", "bucket", "draw"))
         members, outcomes = members.join(sets.select("node", "sketch"), "node"), []
         while True:
             members = members.withColumn("depth", F.lit(FIRST_DEPTH + len(outcomes)))
             members = members.repartition("part").sortWithinPartitions("part", "draw")
             outcomes.append(materialize(map_partitions(members, self._explore, _OUTCOMES)))
-            paths = outcomes[-1].selectExpr("node", "run", "next_bucket bucket", "sketch").dropna()
+            paths = outcomes[-1].withColumnRenamed("next_bucket", "bucket")
+            paths = paths.drop("tied_to", "depth").dropna()
             if paths.isEmpty():
                 return outcomes
             members = self._in_parts(paths)
 
     def _in_parts(self, paths: DataFrame) -> DataFrame:
         """Deal buckets into bounded parts, with the first and last by `draw` as guests in each."""
-        draw = F.xxhash64("bucket", "node")
+        draw = F.col("draw")
         buckets = (
             paths.groupBy("bucket")
             .agg(F.count("*").alias("size"), F.min(draw).alias("first"), F.max(draw).alias("last"))
@@ -111,11 +115,9 @@ class PathSearch:
         visited = "if(draw IN (first, last), sequence(0, parts - 1), array(pmod(draw, parts)))"
         return (
             lookup(paths, materialize(buckets), ["bucket"], "inner")
-            .withColumn("draw", draw)
             .withColumn("number", F.explode(F.expr(visited)))
             .selectExpr(
                 *paths.columns,
-                "draw",
                 "xxhash64(bucket, number) AS part",
                 "parts = 1 AS is_whole",
                 "number != pmod(draw, parts) AS is_guest",
@@ -139,7 +141,7 @@ class PathSearch:
                 depth[rows] += 1
                 goes_on[rows[~is_whole[rows]]] = True
                 rows = rows[is_whole[rows]]
-                rows = rows[np.lexsort((arrays.mix(bucket[rows] ^ node[rows]), bucket[rows]))]
+                rows = rows[np.lexsort((_draws(bucket[rows], node[rows]), bucket[rows]))]
 
             nodes, number = np.unique(node, return_inverse=True)
             roots = arrays.first_connected(len(nodes), *number[np.hstack(links)])
@@ -153,6 +155,7 @@ class PathSearch:
                 "run": batch["run"].take(told),
                 "depth": depth[told],
                 "next_bucket": pa.array(bucket[told], mask=has_ended),
+                "draw": pa.array(_draws(bucket[told], node[told]), mask=has_ended),
                 "sketch": batch["sketch"].take(pa.array(told, mask=has_ended)),
             }
 
@@ -176,3 +179,8 @@ class PathSearch:
         tied = np.flatnonzero(is_dense & (distance <= 2 * self.radius))
         links.append([tied, pivot[tied]])
         return np.hstack(links), ~is_small & ~(is_dense & (distance <= self.radius))
+
+
+def _draws(bucket: np.ndarray, node: np.ndarray) -> np.ndarray:
+    """The order of the sets within a bucket. The first is its pivot."""
+    return arrays.mix(bucket ^ node).view(np.int64)

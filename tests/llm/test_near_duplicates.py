@@ -48,6 +48,16 @@ def numbered(first: int, end: int) -> str:
     return " ".join(f"w{n}" for n in range(first, end))
 
 
+def sharing_passages(passages: int, crowd: int) -> list[tuple]:
+    """For each passage, a pair at exactly 0.8 and a crowd of longer texts that link to nothing."""
+    texts = []
+    for n in range(passages):
+        for own_words in [n % 2, 2 - n % 2] + [6] * crowd:
+            own = [f"own{len(texts)}x{m}" for m in range(own_words)]
+            texts.append(" ".join([numbered(12 * n, 12 * n + 12), *own]))
+    return list(enumerate(texts))
+
+
 def test_overlaps_are_exact_and_sketches_estimate_them():
     texts = [numbered(0, 104), numbered(20, 104).upper(), numbered(50, 154)]
     texts += ["a b", "a  B", None, " "]
@@ -93,6 +103,14 @@ def test_recall_at_the_threshold_meets_its_target(spark):
     assert set(linked) <= {(0,), (1,)} and linked[1,] >= 0.999 * 6000
 
 
+def test_the_size_of_tasks_does_not_change_the_links(spark):
+    docs = documents(spark, sharing_passages(300, 12))
+    # With a low target, each run that a set is given or denied shows in the links.
+    searches = [PathSearch(recall=0.5, brute_force_sets=2, task_sets=n) for n in (8192, 5)]
+    whole, split = (bag(find_near_duplicates(docs, search=one), *COLUMNS) for one in searches)
+    assert (whole - split).total() == (split - whole).total() == 0
+
+
 def test_no_documents_give_no_rows(spark):
     assert drop_near_duplicates(documents(spark, [])).isEmpty()
 
