@@ -3,7 +3,8 @@
 Each set is represented by a sketch of sampled tokens. A *run* starts with all sets in one bucket. A
 bucket's path picks a place of the sketch, and its sets are split by the token that they have there,
 so a pair stays together as often as it is similar. Splitting recurses until a bucket is small
-enough for brute force. Runs are repeated until every set has met the target recall.
+enough for brute force. A set that is *short* of the target recall runs again, against all sets that
+fall into its buckets, until it has met the target.
 
 A bucket of near copies would hardly shrink. If two sampled members show it to be dense, all members
 are compared with one of them, the pivot. Those close to it leave the bucket, and everything that
@@ -24,7 +25,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hourmesh.llm import arrays
-from hourmesh.llm.tasks import Columns, map_partitions, whole_groups
+from hourmesh.llm.corpus import staged
+from hourmesh.llm.tasks import BATCH_BYTES, Columns, bounded, map_partitions, whole_groups
 from hourmesh.operators.joins import lookup
 from hourmesh.operators.merge import union_by_name
 from hourmesh.session import materialize
@@ -32,7 +34,13 @@ from hourmesh.session import materialize
 SKETCH_TOKENS = 128
 # Splits made before the first shuffle. Two 16-bit tokens tell apart billions of unrelated sets.
 FIRST_DEPTH = 2
-_OUTCOMES = "node long, tied_to long, run int, depth int, next_bucket long, draw long, sketch binary"
+# A set's need is judged from the runs so far, so it is judged anew once they have grown so much.
+_GROWTHS = (2, 4, 8, 16)
+_OUTCOMES = (
+    "node long, tied_to long, run int, depth int, is_short boolean, "
+    "next_bucket long, draw long, sketch binary"
+)
+_SHORT = "node long, runs long, due long"
 
 
 @dataclass(frozen=True)
@@ -60,43 +68,69 @@ class PathSearch:
 
     def ties(self, sets: DataFrame) -> DataFrame:
         """Links from a `node` to a smaller `tied_to` that connect sets with a similar `sketch`."""
-        chance = min(self.threshold, 0.99)
-        allowed, per_run = math.log(1 - self.recall), math.log(1 - chance**FIRST_DEPTH)
-        lost_by_depth = F.log1p(-F.pow(F.lit(chance), "depth")) - per_run
-        runs = range(math.ceil(allowed / math.log(1 - chance ** (FIRST_DEPTH + 1))))
-        outcomes = self._follow(sets, runs)
+        chance = min(self.threshold, 0.99) ** (FIRST_DEPTH + 1)
+        runs = range(math.ceil(math.log(1 - self.recall) / math.log(1 - chance)))
+        sets = sets.select("node", "sketch")
+        paths = _first_buckets(sets.withColumn("due", F.lit(len(runs))), runs)
+        outcomes, short = [], None
         while True:
-            # A set that went deep had fewer chances to keep its partners. A pair is safe once
-            # either of its sets has met the target, so only the others run again.
-            short = materialize(
-                union_by_name(outcomes)
-                .where(f"depth > {FIRST_DEPTH}")
-                .groupBy("node", "run")
-                .agg(F.max("depth").alias("depth"))
-                .groupBy("node")
-                .agg((F.sum(lost_by_depth) + runs.stop * per_run).alias("log_miss"))
-                .where(F.col("log_miss") > allowed)
-            )
-            if short.isEmpty():
-                ties = union_by_name(outcomes).where("node != tied_to")
-                return ties.select("node", "tied_to").distinct()
-            runs = range(runs.stop, 2 * runs.stop)
-            outcomes += self._follow(materialize(sets.join(short, "node", "left_semi")), runs)
-
-    def _follow(self, sets: DataFrame, runs: range) -> list[DataFrame]:
+            outcomes += self._follow(sets, paths)
+            told = union_by_name(outcomes)
+            if short is None:
+                judged = _depths(told).withColumn("runs", F.lit(len(runs)))
+            else:
+                judged = _depths(told).join(short.drop("due"), "node")
+            short = materialize(map_partitions(judged, self._judge, _SHORT).where("due > 0"))
+            most = short.agg(F.max("due")).first()[0]
+            if most is None:
+                return told.where("node != tied_to").select("node", "tied_to").distinct()
+            runs = range(runs.stop, runs.stop + most)
+            marked = lookup(sets, short, ["node"]).fillna({"due": 0})
+            wanted = _first_buckets(marked.where("due > 0"), runs).where("is_short")
+            wanted = materialize(wanted.select("bucket").distinct())
+            paths = lookup(_first_buckets(marked, runs), wanted, ["bucket"], "left_semi")
+
+    def _judge(self, batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+        """How many more runs each set is `due`, and how many `runs` it will then have had."""
+        for batch in bounded(filter(len, batches), "depths", BATCH_BYTES):
+            had, allowed = batch["runs"].to_numpy().astype(np.int64), 1 - self.recall
+            missed, weights = self._miss_chances(batch["depths"], had)
+            is_short, runs = missed @ weights > allowed, had
+            for growth in _GROWTHS:
+                runs = np.where(is_short, growth * had, runs)
+                # A third of the runs is spare, so that few sets turn out short once more.
+                is_short &= missed ** (growth / 1.5) @ weights > allowed
+            yield {"node": batch["node"], "runs": runs, "due": runs - had}
+
+    def _miss_chances(self, depths: pa.Array, runs: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Each set's chances to have missed a partner, from the depths of its runs that went deep.
+
+        A set often ends a run early on the very token that its partner lacks. So the runs that end
+        first count as those that lost the partner, and only the rest of them as having found it.
+        Runs share one sketch, so there is a column, and a weight, for each count of equal tokens.
+        """
+        size, similar = SKETCH_TOKENS, self.threshold
+        agreeing = range(max(math.ceil(size - self.radius), 1), size + 1)
+        weights = [math.comb(size, n) * similar**n * (1 - similar) ** (size - n) for n in agreeing]
+        stays = np.array(agreeing) / size
+        own, ends = depths.value_parent_indices().to_numpy(), depths.flatten().to_numpy()
+        together, found = stays**FIRST_DEPTH, np.zeros((len(depths), len(stays)))
+        for depth in range(FIRST_DEPTH, ends.max() + 1):
+            deeper = np.bincount(own[ends > depth], minlength=len(depths)) / runs
+            going_on = np.minimum(together, deeper[:, None])
+            found += together - going_on
+            together = going_on * stays
+        return (1 - found) ** runs[:, None], np.array(weights)
+
+    def _follow(self, sets: DataFrame, paths: DataFrame) -> list[DataFrame]:
         """Take several runs to their end together. Only sets that share a bucket are shuffled."""
-        paths = sets.withColumn("run", F.explode(F.lit(list(runs))))
-        paths = paths.withColumn("bucket", F.xxhash64("run"))
-        token = f"substring(sketch, 2 * CAST(pmod(bucket, {SKETCH_TOKENS}) AS int) + 1, 2)"
-        for _ in range(FIRST_DEPTH):
-            paths = paths.withColumn("bucket", F.expr(f"xxhash64(bucket, {token})"))
-        paths = paths.withColumn("draw", F.xxhash64("bucket", "node"))
-        members = self._in_parts(paths.select("node", "run", "bucket", "draw"))
+        members = self._in_parts(paths)
         members, outcomes = members.join(sets.select("node", "sketch"), "node"), []
         while True:
             members = members.withColumn("depth", F.lit(FIRST_DEPTH + len(outcomes)))
             members = members.repartition("part").sortWithinPartitions("part", "draw")
-            outcomes.append(materialize(map_partitions(members, self._explore, _OUTCOMES)))
+            # A checkpoint would keep the planner's size estimate, whose digits double each level.
+            outcomes.append(staged(map_partitions(members, self._explore, _OUTCOMES), "paths"))
             paths = outcomes[-1].withColumnRenamed("next_bucket", "bucket")
             paths = paths.drop("tied_to", "depth").dropna()
             if paths.isEmpty():
@@ -105,11 +139,12 @@ class PathSearch:
 
     def _in_parts(self, paths: DataFrame) -> DataFrame:
         """Deal buckets into bounded parts, with the first and last by `draw` as guests in each."""
-        draw = F.col("draw")
+        ends = F.min("draw").alias("first"), F.max("draw").alias("last")
         buckets = (
             paths.groupBy("bucket")
-            .agg(F.count("*").alias("size"), F.min(draw).alias("first"), F.max(draw).alias("last"))
-            .where("size > 1")
+            .agg(F.count("*").alias("size"), *ends, F.bool_or("is_short").alias("is_wanted"))
+            .where("size > 1 AND is_wanted")
+            .drop("is_wanted")
             .withColumn("parts", F.ceil(F.col("size") / self.task_sets))
         )
         visited = "if(draw IN (first, last), sequence(0, parts - 1), array(pmod(draw, parts)))"
@@ -126,14 +161,16 @@ class PathSearch:
 
     def _explore(self, batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
         for batch in whole_groups(batches, "part"):
-            node, part, bucket, depth, is_whole, is_guest = (
+            node, part, bucket, depth, is_whole, is_guest, is_short = (
                 batch[name].to_numpy(zero_copy_only=False, writable=True)
-                for name in ("node", "part", "bucket", "depth", "is_whole", "is_guest")
+                for name in ("node", "part", "bucket", "depth", "is_whole", "is_guest", "is_short")
             )
             sketches = arrays.flatten(batch["sketch"], np.uint16)[0].reshape(-1, SKETCH_TOKENS)
             rows, goes_on, links = np.arange(len(batch)), np.zeros(len(batch), bool), []
             while len(rows):
-                found, is_left = self._settle(sketches[rows], part[rows], is_whole[rows])
+                found, is_left = self._settle(
+                    sketches[rows], part[rows], is_whole[rows], is_short[rows]
+                )
                 links.append(rows[found])
                 rows = rows[is_left]
                 token = sketches[rows, bucket[rows] % SKETCH_TOKENS]
@@ -146,7 +183,7 @@ class PathSearch:
             nodes, number = np.unique(node, return_inverse=True)
             roots = arrays.first_connected(len(nodes), *number[np.hstack(links)])
             tied_to = nodes[roots[number]]
-            depth[is_guest] = FIRST_DEPTH
+            depth[is_guest | ~(is_short | goes_on)] = FIRST_DEPTH
             told = np.flatnonzero((tied_to != node) | (depth > FIRST_DEPTH))
             has_ended = (is_guest | ~goes_on)[told]
             yield {
@@ -154,13 +191,14 @@ class PathSearch:
                 "tied_to": tied_to[told],
                 "run": batch["run"].take(told),
                 "depth": depth[told],
+                "is_short": is_short[told],
                 "next_bucket": pa.array(bucket[told], mask=has_ended),
                 "draw": pa.array(_draws(bucket[told], node[told]), mask=has_ended),
                 "sketch": batch["sketch"].take(pa.array(told, mask=has_ended)),
             }
 
     def _settle(
-        self, sketches: np.ndarray, part: np.ndarray, is_whole: np.ndarray
+        self, sketches: np.ndarray, part: np.ndarray, is_whole: np.ndarray, is_short: np.ndarray
     ) -> tuple[np.ndarray, np.ndarray]:
         """One level over many buckets: the links found, as two rows, and which sets go deeper."""
         bounds = arrays.run_bounds(part)
@@ -171,14 +209,44 @@ class PathSearch:
         links, rows = [], np.flatnonzero(is_small)
         for gap in range(1, self.brute_force_sets):
             rows = rows[rows + gap < end[rows]]
-            near = rows[(sketches[rows] != sketches[rows + gap]).sum(axis=1) <= self.radius]
+            due = rows[is_short[rows] | is_short[rows + gap]]
+            near = due[(sketches[due] != sketches[due + gap]).sum(axis=1) <= self.radius]
             links.append([near, near + gap])
 
         distance = (sketches != sketches[pivot]).sum(axis=1)
-        is_dense = ~is_small & (distance[end - 1] <= self.radius)
+        has_short = np.logical_or.reduceat(is_short, bounds[:-1])[own]
+        is_open = ~is_small & (has_short | ~is_whole)
+        is_dense = is_open & (distance[end - 1] <= self.radius)
         tied = np.flatnonzero(is_dense & (distance <= 2 * self.radius))
         links.append([tied, pivot[tied]])
-        return np.hstack(links), ~is_small & ~(is_dense & (distance <= self.radius))
+        return np.hstack(links), is_open & ~(is_dense & (distance <= self.radius))
+
+
+def _first_buckets(sets: DataFrame, runs: range) -> DataFrame:
+    """Each set's `bucket` in each of the runs after the first splits, and its `draw` there.
+
+    A set `is_short` in as many of the runs as it is `due`. In the others it can only be found.
+    """
+    paths = sets.withColumn("run", F.explode(F.sequence(F.lit(runs[0]), F.lit(runs[-1]))))
+    paths = paths.withColumn("is_short", F.col("run") < runs.start + F.col("due"))
+    paths = paths.withColumn("bucket", F.xxhash64("run"))
+    token = f"substring(sketch, 2 * CAST(pmod(bucket, {SKETCH_TOKENS}) AS int) + 1, 2)"
+    for _ in range(FIRST_DEPTH):
+        paths = paths.withColumn("bucket", F.expr(f"xxhash64(bucket, {token})"))
+    return paths.selectExpr("node", "run", "is_short", "bucket", "xxhash64(bucket, node) AS draw")
+
+
+def _depths(outcomes: DataFrame) -> DataFrame:
+    """Each set's `depths` in its own runs that went deep. A split bucket tells every level."""
+    return (
+        outcomes.where(f"is_short AND depth > {FIRST_DEPTH}")
+        .select("node", "run", "depth")
+        .repartition("node")
+        .groupBy("node", "run")
+        .agg(F.max("depth").alias("depth"))
+        .groupBy("node")
+        .agg(F.collect_list("depth").alias("depths"))
+    )
 
 
 def _draws(bucket: np.ndarray, node: np.ndarray) -> np.ndarray:

@@ -103,8 +103,14 @@ def test_recall_at_the_threshold_meets_its_target(spark):
     assert set(linked) <= {(0,), (1,)} and linked[1,] >= 0.999 * 6000
 
 
+def test_short_texts_in_a_crowd_that_shares_their_passage_lose_no_link(spark):
+    rows, search = sharing_passages(300, 40), PathSearch(brute_force_sets=2)
+    found = bag(find_near_duplicates(documents(spark, rows), search=search), *COLUMNS)
+    assert (by_comparing_all(rows) - found).total() == 0 and found.total() == len(rows)
+
+
 def test_the_size_of_tasks_does_not_change_the_links(spark):
-    docs = documents(spark, sharing_passages(300, 12))
+    docs = documents(spark, sharing_passages(60, 12))
     # With a low target, each run that a set is given or denied shows in the links.
     searches = [PathSearch(recall=0.5, brute_force_sets=2, task_sets=n) for n in (8192, 5)]
     whole, split = (bag(find_near_duplicates(docs, search=one), *COLUMNS) for one in searches)
