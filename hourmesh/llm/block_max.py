@@ -3,10 +3,13 @@
 Vectors are grouped into blocks, and each term's postings record their greatest weight per block. A
 query's product with those maxima bounds its similarity to a whole block. Each query opens its most
 promising block first, and then only those whose bound reaches the neighbours that it already has.
+Queries and maxima are sparse too, so no array has a cell for every term of every query or block.
 """
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 import numpy as np
 
 from hourmesh.llm import arrays
@@ -14,6 +17,7 @@ from hourmesh.llm import arrays
 # Similarities are compared in millionths, so that ties do not depend on the order of summation.
 _STEPS = 1e6
 _LAST_NUMBER = 2**32 - 1
+_PRODUCTS_AT_ONCE = 1 << 20
 
 
 class BlockMaxIndex:
@@ -37,8 +41,11 @@ class BlockMaxIndex:
         order = np.lexsort((terms, block))
         self._block_size, self._block_bounds = block_size, arrays.run_bounds(block[order])
         self._postings = terms[order], slot[order].astype(np.int16), weights[order]
-        self._maxima = np.zeros((term_count, len(self._block_bounds) - 1))
-        np.maximum.at(self._maxima, (terms, block), weights)
+
+        order = np.lexsort((-weights, block, terms))
+        greatest = order[arrays.run_bounds(terms[order], block[order])[:-1]]
+        self._maxima = block[greatest], weights[greatest]
+        self._term_bounds = arrays.bounds_of(np.bincount(terms[greatest], minlength=term_count))
 
     def nearest(
         self, terms: np.ndarray, weights: np.ndarray, bounds: np.ndarray, count: int
@@ -47,26 +54,51 @@ class BlockMaxIndex:
 
         Where fewer vectors share a term with it, the rest of the row is -1 with a cosine of 0.
         """
-        queries = np.zeros((len(bounds) - 1, len(self._maxima)))
-        queries[arrays.owners(bounds), terms] = weights
-        limits = np.ceil(queries @ self._maxima * _STEPS)
+        lists = self._term_bounds[terms], self._term_bounds[terms + 1]
+        block_count = len(self._block_bounds) - 1
+        limits = np.ceil(_products(weights, bounds, lists, self._maxima, block_count) * _STEPS)
         is_first = (limits == limits.max(axis=1, keepdims=True, initial=0)) & (limits > 0)
         # A neighbour is one number that sorts by similarity and then in reverse by its own number.
-        best = np.zeros((len(queries), count), dtype=np.int64)
+        best = np.zeros((len(limits), count), dtype=np.int64)
         for is_due in (is_first, ~is_first & (limits > 0)):
             for block in np.flatnonzero(is_due.any(axis=0)):
                 asking = np.flatnonzero(is_due[:, block] & (limits[:, block] >= best[:, 0] >> 32))
-                found = np.hstack([best[asking], self._scored(queries[asking], block)])
-                best[asking] = np.sort(found)[:, -count:]
+                sizes = bounds[asking + 1] - bounds[asking]
+                own = arrays.ranges(bounds[asking], sizes)
+                scored = self._scored(terms[own], weights[own], arrays.bounds_of(sizes), block)
+                best[asking] = np.sort(np.hstack([best[asking], scored]))[:, -count:]
         steps, reversed_number = np.divmod(best[:, ::-1], 2**32)
         return np.where(steps > 0, _LAST_NUMBER - reversed_number, -1), steps / _STEPS
 
-    def _scored(self, queries: np.ndarray, block: int) -> np.ndarray:
+    def _scored(
+        self, terms: np.ndarray, weights: np.ndarray, bounds: np.ndarray, block: int
+    ) -> np.ndarray:
         own = slice(*self._block_bounds[block : block + 2])
-        terms, slots, weights = (column[own] for column in self._postings)
+        listed, *postings = (column[own] for column in self._postings)
         vectors = self._vectors[block * self._block_size :][: self._block_size]
-        lists = arrays.run_bounds(terms)
-        unpacked = np.zeros((len(lists) - 1, len(vectors)))
-        unpacked[arrays.owners(lists), slots] = weights
-        steps = np.rint(queries[:, terms[lists[:-1]]] @ unpacked * _STEPS).astype(np.int64)
-        return steps << 32 | _LAST_NUMBER - vectors
+        lists = np.searchsorted(listed, terms), np.searchsorted(listed, terms, "right")
+        cosines = _products(weights, bounds, lists, postings, len(vectors))
+        return np.rint(cosines * _STEPS).astype(np.int64) << 32 | _LAST_NUMBER - vectors
+
+
+def _products(
+    weights: np.ndarray,
+    bounds: np.ndarray,
+    lists: Sequence[np.ndarray],
+    postings: Sequence[np.ndarray],
+    width: int,
+) -> np.ndarray:
+    """The product of sparse queries with `width` sparse columns, a bounded part at a time.
+
+    `postings` are (columns, values), and `lists` are their (firsts, ends) for each query weight.
+    """
+    (firsts, ends), (columns, values) = lists, postings
+    rows, sums = arrays.owners(bounds), np.zeros((len(bounds) - 1, width))
+    step = _PRODUCTS_AT_ONCE // (width + 1) + 1
+    for start in range(0, len(weights), step):
+        own = slice(start, start + step)
+        sizes = ends[own] - firsts[own]
+        met = arrays.ranges(firsts[own], sizes)
+        cells = np.repeat(rows[own] * width, sizes) + columns[met]
+        np.add.at(sums.ravel(), cells, np.repeat(weights[own].astype(float), sizes) * values[met])
+    return sums

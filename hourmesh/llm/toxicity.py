@@ -87,17 +87,16 @@ def train_toxicity_model(
     labels: DataFrame,
     neighbours: int = 15,
     max_examples: int = 50_000,
-    max_terms: int = 1024,
 ) -> ToxicityModel:
     """Index at most `max_examples` of the documents whose `toxic` in `labels` is 0 or 1.
 
-    The index, which every executor gets, has at most `max_terms` weights for each of them.
+    The index, which every executor gets, has a weight for each telling term in each of them.
     Document frequencies come from all documents. With no examples, every score is one half.
     """
     marked = labels.where(F.col("toxic").cast("int").isin(0, 1))
     examples = staged(labelled_sample(docs, marked, "toxic", max_examples), "examples")
     originals = _without_near_copies(examples)
-    vocabulary = _telling_terms(examples, originals, max_terms)
+    vocabulary = _telling_terms(examples, originals)
     space = TfIdf(vocabulary, _inverse_frequencies(docs, vocabulary))
 
     def describe(batch: pa.RecordBatch) -> Columns:
@@ -169,8 +168,8 @@ def _without_near_copies(examples: DataFrame) -> pa.Table:
     return table.filter(firsts == _COPY_HASHES).drop_columns("hashes")
 
 
-def _telling_terms(examples: DataFrame, counted: pa.Table, max_terms: int) -> pa.Array:
-    """The terms that go with toxic examples beyond chance, by falling likelihood ratio."""
+def _telling_terms(examples: DataFrame, counted: pa.Table) -> pa.Array:
+    """All terms that go with toxic examples beyond chance, by falling likelihood ratio."""
     total, toxic = len(counted), int(counted["label"].to_numpy().sum())
     if toxic in (0, total):
         return pa.array([], pa.string())
@@ -199,10 +198,10 @@ def _telling_terms(examples: DataFrame, counted: pa.Table, max_terms: int) -> pa
         .groupBy("term")
         .agg(F.when(is_telling, ratio).alias("ratio"))
         .where(F.col("ratio") >= 2 * math.log(total))
-        .orderBy(F.desc("ratio"), "term")
-        .take(max_terms)
+        .toArrow()
+        .sort_by([("ratio", "descending"), ("term", "ascending")])
     )
-    return pa.array([term for term, _ in chosen], pa.string())
+    return chosen["term"].combine_chunks().cast(pa.string())
 
 
 def _inverse_frequencies(docs: DataFrame, vocabulary: pa.Array) -> np.ndarray:

@@ -2,6 +2,7 @@
 
 import random
 from collections import Counter
+from itertools import product
 
 import numpy as np
 import pyarrow as pa
@@ -56,6 +57,19 @@ def test_insults_are_terms_but_the_words_of_a_much_copied_text_are_not(model):
     assert set(vocabulary[:5]) == set(INSULTS) and "harmless" not in vocabulary
 
 
+def test_every_telling_term_is_kept_however_many_there_are(spark):
+    insults = ["oaf" + "".join(letters) for letters in product("abcdefghijk", repeat=3)]
+    draw = random.Random(0)
+    words = [word for _ in range(6) for word in draw.sample(insults, len(insults))]
+    toxic = [" ".join(words[n : n + 25]) for n in range(0, len(words), 25)]
+    rows = list(enumerate(toxic + [prose(n, 10) for n in range(3000)]))
+    labels = marks(spark, [(n, int(n < len(toxic))) for n, _ in rows])
+    model = train_toxicity_model(documents(spark, rows), labels)
+    assert len(model.space.vocabulary) == len(insults)
+    scored = model.score(pa.array([" ".join(insults[-25:])]))
+    assert scored["score"][0] >= 0.7 and len(scored["evidence"][0]) == 15
+
+
 def test_unseen_and_odd_rows_get_a_score_from_their_text_and_evidence(spark, model):
     rows = odd_rows(50) + [(1, rude(7001)), (2, prose(7002, 110)), (3, "oaf " * 50_000)]
     scored = score_toxicity(documents(spark, rows), model)
