@@ -10,6 +10,8 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import BooleanType, FloatType, LongType, StringType, TimestampType
 
 from hourmesh.functions.values import nan_as_null
+from hourmesh.operators.joins import measured_bytes
+from hourmesh.operators.sizing import task_count
 from hourmesh.schemas import FACT_KEY, struct
 from hourmesh.session import materialize
 from hourmesh.storage.table import Table
@@ -34,7 +36,7 @@ class RunPairs(StreamJob):
     Either side may come first by any delay, so no row can ever be forgotten. Spark's own join of
     two streams would hold them all in the executors' state for good. Here they rest in a table,
     with the increment in which each first arrived. An increment reads only its own days and zones,
-    and joins only what it brought.
+    and adds only the pairs of what it brought.
     """
 
     weather_variable: str = "wind_speed_10m"
@@ -69,17 +71,16 @@ class RunPairs(StreamJob):
         parts = arrivals.partitions_of(rows)
         numbered = rows.withColumn("arrived", F.lit(increment))
         arrivals.upsert_ranked(numbered, F.asc("arrived"), partitions=parts)
-        known, is_new = arrivals.read(parts), F.col("arrived") == increment
+        known = arrivals.read(parts)
+        tasks = task_count(self.spark, measured_bytes(known))
 
         def side(name: str, condition: str, variable: str) -> DataFrame:
-            names = {"load_id": f"{name}_load_id", "value": variable}
-            return known.where(condition).drop("is_weather").withColumnsRenamed(names)
-
-        def paired(left: DataFrame, right: DataFrame) -> DataFrame:
-            return left.drop("arrived").join(right.drop("arrived"), list(_SHARED))
+            names = {"load_id": f"{name}_load_id", "value": variable, "arrived": f"{name}_arrived"}
+            own = known.where(condition).drop("is_weather").withColumnsRenamed(names)
+            return own.repartition(tasks, *_SHARED)
 
         weather = side("weather", "is_weather", self.weather_variable)
         air = side("air", "NOT is_weather", self.air_variable)
-        by_weather = paired(weather.where(is_new), air)
-        by_air = paired(weather.where(~is_new), air.where(is_new))
-        self.table.upsert_ranked(materialize(by_weather.unionByName(by_air)))
+        is_new = F.lit(increment).isin(F.col("weather_arrived"), F.col("air_arrived"))
+        pairs = weather.join(air.hint("merge"), list(_SHARED)).where(is_new)
+        self.table.upsert_ranked(materialize(pairs.select(*self.table.schema.names)))
