@@ -65,7 +65,7 @@ def current_rows(loads: DataFrame) -> DataFrame:
 
 def without_repeats(loads: DataFrame) -> DataFrame:
     """Delivered rows, each once. Rows of one load that share a fact key are copies."""
-    return first_per_key(loads, (*FACT_KEY, "load_id"), "load_id")
+    return first_per_key_sized(loads, ("load_id", *FACT_KEY), "load_id")
 
 
 def latest_fetch_first() -> Column:
