@@ -11,7 +11,7 @@ from pyspark.sql.types import StructType
 
 from hourmesh import schemas
 from hourmesh.config import HISTORICAL, SOURCES, Source
-from hourmesh.operators.merge import current_rows, first_per_key, union_by_name
+from hourmesh.operators.merge import current_rows, first_per_key_sized, union_by_name
 from hourmesh.session import concurrently
 
 
@@ -42,7 +42,7 @@ class Tables:
         """
         archive = self._read(source.archive_table, schemas.load_schema(source.variables))
         rows = self.loads(source).where(F.col("data_type") == HISTORICAL).unionByName(archive)
-        latest = first_per_key(rows, ["cell_id", "valid_time"], F.desc_nulls_last("load_id"))
+        latest = first_per_key_sized(rows, ["cell_id", "valid_time"], F.desc_nulls_last("load_id"))
         return latest.select("cell_id", "valid_time", *source.variables)
 
     def grid_master(self) -> DataFrame:
