@@ -93,7 +93,8 @@ def variable_profile(
     """A profile of every variable, to find those that are empty and not worth fetching."""
     tables = open_tables(spark, data)
     return tables.per_source(
-        lambda source: values.profile(tables.store(source), source.variables), settings.sources
+        lambda source: values.profile(tables.store(source, all_variables=True), source.variables),
+        settings.sources,
     )
 
 
