@@ -231,13 +231,16 @@ class GridForecaster:
                        area_{v} - {v} AS to_area) AS {v}"""
             for v in VARIABLES
         ]
-        return materialize(
+        # The predictors double a row's size, so each reader derives them after its shuffle by cell.
+        hours = materialize(
             values(self.weather)
             .join(values(self.air), list(FACT_KEY), "full")
             .join(self._cells(), "cell_id")
             .select("*", local_day(), local_hour())
             .withColumns({f"area_{v}": F.avg(v).over(same_area) for v in VARIABLES})
-            .repartition("cell_id")
+        )
+        return (
+            hours.repartition("cell_id")
             .withColumns({f"day_{v}": F.avg(v).over(same_day) for v in VARIABLES})
             .selectExpr("cell_id", "local_day", "local_hour", *described)
         )
