@@ -10,7 +10,8 @@ A bucket of near copies would hardly shrink. If two sampled members show it to b
 are compared with one of them, the pivot. Those close to it leave the bucket, and everything that
 could be close to one of those is tied to the pivot as well, so no pair is lost.
 
-The search only ties sets into neighbourhoods. It never lists all pairs.
+The search only ties sets into neighbourhoods. It never lists all pairs. A set's *home* is the least
+set that earlier runs tied it to, and ties between sets of one home are not told again.
 """
 
 from __future__ import annotations
@@ -38,7 +39,7 @@ FIRST_DEPTH = 2
 _GROWTHS = (2, 4, 8, 16)
 _OUTCOMES = (
     "node long, tied_to long, run int, depth int, is_short boolean, "
-    "next_bucket long, draw long, sketch binary"
+    "next_bucket long, draw long, sketch binary, home long"
 )
 _SHORT = "node long, runs long, due long"
 
@@ -72,9 +73,9 @@ class PathSearch:
         runs = range(math.ceil(math.log(1 - self.recall) / math.log(1 - chance)))
         sets = sets.select("node", "sketch")
         paths = _first_buckets(sets.withColumn("due", F.lit(len(runs))), runs)
-        outcomes, short = [], None
+        outcomes, short, homed = [], None, sets.withColumn("home", F.col("node"))
         while True:
-            outcomes += self._follow(sets, paths)
+            outcomes += self._follow(homed, paths)
             told = union_by_name(outcomes)
             if short is None:
                 judged = _depths(told).withColumn("runs", F.lit(len(runs)))
@@ -82,8 +83,11 @@ class PathSearch:
                 judged = _depths(told).join(short.drop("due"), "node")
             short = materialize(map_partitions(judged, self._judge, _SHORT).where("due > 0"))
             most = short.agg(F.max("due")).first()[0]
+            ties = told.where("node != tied_to").select("node", "tied_to")
             if most is None:
-                return told.where("node != tied_to").select("node", "tied_to").distinct()
+                return ties.distinct()
+            homes = ties.groupBy("node").agg(F.min("tied_to").alias("home"))
+            homed = sets.join(homes, "node", "left").withColumn("home", F.coalesce("home", "node"))
             runs = range(runs.stop, runs.stop + most)
             marked = lookup(sets, short, ["node"]).fillna({"due": 0})
             wanted = _first_buckets(marked.where("due > 0"), runs).where("is_short")
@@ -125,7 +129,7 @@ class PathSearch:
     def _follow(self, sets: DataFrame, paths: DataFrame) -> list[DataFrame]:
         """Take several runs to their end together. Only sets that share a bucket are shuffled."""
         members = self._in_parts(paths)
-        members, outcomes = members.join(sets.select("node", "sketch"), "node"), []
+        members, outcomes = members.join(sets.select("node", "sketch", "home"), "node"), []
         while True:
             members = members.withColumn("depth", F.lit(FIRST_DEPTH + len(outcomes)))
             members = members.repartition("part").sortWithinPartitions("part", "draw")
@@ -183,8 +187,9 @@ class PathSearch:
             nodes, number = np.unique(node, return_inverse=True)
             roots = arrays.first_connected(len(nodes), *number[np.hstack(links)])
             tied_to = nodes[roots[number]]
+            is_news = _joins_homes(batch["home"].to_numpy(), number, roots[number])
             depth[is_guest | ~(is_short | goes_on)] = FIRST_DEPTH
-            told = np.flatnonzero((tied_to != node) | (depth > FIRST_DEPTH))
+            told = np.flatnonzero(is_news | (depth > FIRST_DEPTH))
             has_ended = (is_guest | ~goes_on)[told]
             yield {
                 "node": node[told],
@@ -195,6 +200,7 @@ class PathSearch:
                 "next_bucket": pa.array(bucket[told], mask=has_ended),
                 "draw": pa.array(_draws(bucket[told], node[told]), mask=has_ended),
                 "sketch": batch["sketch"].take(pa.array(told, mask=has_ended)),
+                "home": batch["home"].take(told),
             }
 
     def _settle(
@@ -249,6 +255,14 @@ def _depths(outcomes: DataFrame) -> DataFrame:
     )
 
 
+def _joins_homes(home: np.ndarray, own: np.ndarray, root: np.ndarray) -> np.ndarray:
+    """Mark one row for each home that is tied to a root of another. Sets are given by number."""
+    home_of, is_first = np.zeros(len(home), np.int64), np.zeros(len(home), bool)
+    home_of[own] = home
+    is_first[np.unique(np.stack([home, root]), axis=1, return_index=True)[1]] = True
+    return is_first & (home != home_of[root])
+
+
 def _draws(bucket: np.ndarray, node: np.ndarray) -> np.ndarray:
     """The order of the sets within a bucket. The first is its pivot."""
     return arrays.mix(bucket ^ node).view(np.int64)

@@ -124,3 +124,18 @@ def test_no_documents_give_no_rows(spark):
 def test_the_corpus_matches_comparing_all_pairs(spark, data_dir):
     rows = read_documents(spark, data_dir).select("doc_id", "text").collect()
     assert bag(near_duplicate_classes(spark, data_dir), *COLUMNS) == by_comparing_all(rows)
+
+
+def test_further_runs_do_not_tell_the_ties_of_a_crowd_again():
+    crowd, newcomer = range(300), 300
+    flags = {"is_short": False, "is_whole": True, "is_guest": False, "depth": 2}
+    members = [
+        flags
+        | {"node": n, "draw": n, "run": run, "bucket": run, "part": run, "sketch": bytes(256)}
+        | ({"home": n, "is_short": True} if n == newcomer else {"home": 0})
+        for run in range(20)
+        for n in (*crowd, newcomer)
+    ]
+    told = PathSearch()._explore(iter([pa.RecordBatch.from_pylist(members)]))
+    ties = [tie for columns in told for tie in zip(columns["node"], columns["tied_to"])]
+    assert set(ties) == {(newcomer, 0)} and len(ties) <= 20
