@@ -62,7 +62,8 @@ def write_token_stream(
     tokens = staged(tokenize(docs, encoder, end_id).drop("start"), "tokens")
     counts = _id_counts(tokens, id_type, encoder.id_count)
     lengths = code_lengths(counts, max_bits)
-    files = tasks_for(spark, int(counts.sum()) * np.dtype(id_type).itemsize)
+    total = int(counts.sum())
+    files = min(tasks_for(spark, total * np.dtype(id_type).itemsize), total // block_ids + 1)
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
         code, written = HuffmanCode(lengths), 0
