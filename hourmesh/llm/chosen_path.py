@@ -3,8 +3,11 @@
 Each set is represented by a sketch of sampled tokens. A *run* starts with all sets in one bucket. A
 bucket's path picks a place of the sketch, and its sets are split by the token that they have there,
 so a pair stays together as often as it is similar. Splitting recurses until a bucket is small
-enough for brute force. A set that is *short* of the target recall runs again, against all sets that
-fall into its buckets, until it has met the target.
+enough for brute force.
+
+A set that went deep is *short* of the target recall. Its first buckets are then split again along
+other paths, their *forks*, against all their sets, until it has met the target. A bucket is
+shuffled once for all the forks that it is due, and its task takes them one after the other.
 
 A bucket of near copies would hardly shrink. If two sampled members show it to be dense, all members
 are compared with one of them, the pivot. Those close to it leave the bucket, and everything that
@@ -17,8 +20,10 @@ set that earlier runs tied it to, and ties between sets of one home are not told
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
+from collections import defaultdict
+from collections.abc import Iterator, Mapping
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -35,13 +40,15 @@ from hourmesh.session import materialize
 SKETCH_TOKENS = 128
 # Splits made before the first shuffle. Two 16-bit tokens tell apart billions of unrelated sets.
 FIRST_DEPTH = 2
-# A set's need is judged from the runs so far, so it is judged anew once they have grown so much.
+# How much of the allowed loss may go to pairs that share no first bucket. No fork finds those.
+_FIRST_LOSS = 0.75
+# A set's need is judged from the forks so far, so it is judged anew once they have grown so much.
 _GROWTHS = (2, 4, 8, 16)
 _OUTCOMES = (
-    "node long, tied_to long, run int, depth int, is_short boolean, "
-    "next_bucket long, draw long, sketch binary, home long"
+    "node long, tied_to long, bucket long, reached array<long>, "
+    "next_bucket long, due long, draw long, sketch binary, home long"
 )
-_SHORT = "node long, runs long, due long"
+_SHORT = "node long, forks long, due long"
 
 
 @dataclass(frozen=True)
@@ -67,88 +74,92 @@ class PathSearch:
         mean = SKETCH_TOKENS * (1 - self.threshold)
         return mean + 4 * math.sqrt(mean * self.threshold)
 
+    @property
+    def runs(self) -> int:
+        """Enough runs to meet the target for a set that needs one more split after the first."""
+        chance, allowed = min(self.threshold, 0.99) ** (FIRST_DEPTH + 1), 1 - self.recall
+        runs = math.ceil(math.log(allowed) / math.log(1 - chance))
+        stays, weights = self._agreements()
+        while (1 - stays**FIRST_DEPTH) ** runs @ weights > _FIRST_LOSS * allowed:
+            runs += 1
+        return runs
+
     def ties(self, sets: DataFrame) -> DataFrame:
         """Links from a `node` to a smaller `tied_to` that connect sets with a similar `sketch`."""
-        chance = min(self.threshold, 0.99) ** (FIRST_DEPTH + 1)
-        runs = range(math.ceil(math.log(1 - self.recall) / math.log(1 - chance)))
         sets = sets.select("node", "sketch")
-        paths = _first_buckets(sets.withColumn("due", F.lit(len(runs))), runs)
-        outcomes, short, homed = [], None, sets.withColumn("home", F.col("node"))
+        homed = sets.withColumn("home", F.col("node"))
+        outcomes = self._follow(homed, _first_buckets(sets, self.runs))
+        crowded = outcomes[0].where("size(reached) > 0").select("node", "bucket")
+        short, first_fork = None, 1
         while True:
-            outcomes += self._follow(homed, paths)
             told = union_by_name(outcomes)
             if short is None:
-                judged = _depths(told).withColumn("runs", F.lit(len(runs)))
+                judged = _reached(told).withColumn("forks", F.lit(1))
             else:
-                judged = _depths(told).join(short.drop("due"), "node")
-            short = materialize(map_partitions(judged, self._judge, _SHORT).where("due > 0"))
+                judged = _reached(told).join(short.drop("due"), "node")
+            short = materialize(map_partitions(judged, self._judge, _SHORT))
             most = short.agg(F.max("due")).first()[0]
             ties = told.where("node != tied_to").select("node", "tied_to")
             if most is None:
                 return ties.distinct()
             homes = ties.groupBy("node").agg(F.min("tied_to").alias("home"))
             homed = sets.join(homes, "node", "left").withColumn("home", F.coalesce("home", "node"))
-            runs = range(runs.stop, runs.stop + most)
-            marked = lookup(sets, short, ["node"]).fillna({"due": 0})
-            wanted = _first_buckets(marked.where("due > 0"), runs).where("is_short")
-            wanted = materialize(wanted.select("bucket").distinct())
-            paths = lookup(_first_buckets(marked, runs), wanted, ["bucket"], "left_semi")
-
-    def _judge(self, batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
-        """How many more runs each set is `due`, and how many `runs` it will then have had."""
-        for batch in bounded(filter(len, batches), "depths", BATCH_BYTES):
-            had, allowed = batch["runs"].to_numpy().astype(np.int64), 1 - self.recall
-            missed, weights = self._miss_chances(batch["depths"], had)
-            is_short, runs = missed @ weights > allowed, had
-            for growth in _GROWTHS:
-                runs = np.where(is_short, growth * had, runs)
-                # A third of the runs is spare, so that few sets turn out short once more.
-                is_short &= missed ** (growth / 1.5) @ weights > allowed
-            yield {"node": batch["node"], "runs": runs, "due": runs - had}
-
-    def _miss_chances(self, depths: pa.Array, runs: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Each set's chances to have missed a partner, from the depths of its runs that went deep.
+            paths = crowded.join(short.drop("forks"), "node", "left").fillna({"due": 0})
+            outcomes += self._follow(homed, paths, first_fork)
+            first_fork += most
 
-        A set often ends a run early on the very token that its partner lacks. So the runs that end
-        first count as those that lost the partner, and only the rest of them as having found it.
-        Runs share one sketch, so there is a column, and a weight, for each count of equal tokens.
-        """
+    def _agreements(self) -> tuple[np.ndarray, np.ndarray]:
+        """The shares of equal tokens that a pair at the threshold may have, and their chances."""
         size, similar = SKETCH_TOKENS, self.threshold
         agreeing = range(max(math.ceil(size - self.radius), 1), size + 1)
         weights = [math.comb(size, n) * similar**n * (1 - similar) ** (size - n) for n in agreeing]
-        stays = np.array(agreeing) / size
-        own, ends = depths.value_parent_indices().to_numpy(), depths.flatten().to_numpy()
-        together, found = stays**FIRST_DEPTH, np.zeros((len(depths), len(stays)))
-        for depth in range(FIRST_DEPTH, ends.max() + 1):
-            deeper = np.bincount(own[ends > depth], minlength=len(depths)) / runs
-            going_on = np.minimum(together, deeper[:, None])
-            found += together - going_on
-            together = going_on * stays
-        return (1 - found) ** runs[:, None], np.array(weights)
-
-    def _follow(self, sets: DataFrame, paths: DataFrame) -> list[DataFrame]:
-        """Take several runs to their end together. Only sets that share a bucket are shuffled."""
-        members = self._in_parts(paths)
+        return np.array(agreeing) / size, np.array(weights)
+
+    def _judge(self, batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+        """The short sets, each with the forks that it is `due` and the `forks` it will then have.
+
+        Runs share one sketch, so a chance to miss is worked out for each share of equal tokens.
+        """
+        (stays, weights), runs = self._agreements(), self.runs
+
+        def falls_short(deep: np.ndarray, lost: np.ndarray, forks: np.ndarray) -> np.ndarray:
+            missed = 1 - stays**FIRST_DEPTH + deep * lost ** forks[:, None]
+            return missed**runs @ weights > 1 - self.recall
+
+        for batch in bounded(filter(len, batches), "reached", BATCH_BYTES):
+            had = batch["forks"].to_numpy().astype(np.int64)
+            chances = _deep_chances(batch["reached"], runs * had, stays)
+            is_short, forks = falls_short(*chances, had), had
+            for growth in _GROWTHS:
+                forks = np.where(is_short, growth * had, forks)
+                # A third of the forks is spare, so that few sets turn out short once more.
+                is_short &= falls_short(*chances, growth * had / 1.5)
+            node, is_due = batch["node"].to_numpy(), forks > had
+            yield {"node": node[is_due], "forks": forks[is_due], "due": (forks - had)[is_due]}
+
+    def _follow(self, sets: DataFrame, paths: DataFrame, first_fork: int = 0) -> list[DataFrame]:
+        """Take several paths to their end together. Only sets that share a bucket are shuffled."""
+        members = self._in_parts(paths.withColumn("draw", F.xxhash64("bucket", "node")))
         members, outcomes = members.join(sets.select("node", "sketch", "home"), "node"), []
+        explore = partial(self._explore, first_fork=first_fork)
         while True:
             members = members.withColumn("depth", F.lit(FIRST_DEPTH + len(outcomes)))
             members = members.repartition("part").sortWithinPartitions("part", "draw")
             # A checkpoint would keep the planner's size estimate, whose digits double each level.
-            outcomes.append(staged(map_partitions(members, self._explore, _OUTCOMES), "paths"))
-            paths = outcomes[-1].withColumnRenamed("next_bucket", "bucket")
-            paths = paths.drop("tied_to", "depth").dropna()
+            outcomes.append(staged(map_partitions(members, explore, _OUTCOMES), "paths"))
+            paths = outcomes[-1].drop("tied_to", "bucket", "reached").dropna()
             if paths.isEmpty():
                 return outcomes
-            members = self._in_parts(paths)
+            members = self._in_parts(paths.withColumnRenamed("next_bucket", "bucket"))
+            explore = self._explore
 
     def _in_parts(self, paths: DataFrame) -> DataFrame:
         """Deal buckets into bounded parts, with the first and last by `draw` as guests in each."""
         ends = F.min("draw").alias("first"), F.max("draw").alias("last")
         buckets = (
             paths.groupBy("bucket")
-            .agg(F.count("*").alias("size"), *ends, F.bool_or("is_short").alias("is_wanted"))
-            .where("size > 1 AND is_wanted")
-            .drop("is_wanted")
+            .agg(F.count("*").alias("size"), *ends, F.max("due").alias("most_due"))
+            .where("size > 1 AND most_due > 0")
             .withColumn("parts", F.ceil(F.col("size") / self.task_sets))
         )
         visited = "if(draw IN (first, last), sequence(0, parts - 1), array(pmod(draw, parts)))"
@@ -157,51 +168,56 @@ class PathSearch:
             .withColumn("number", F.explode(F.expr(visited)))
             .selectExpr(
                 *paths.columns,
+                "most_due",
+                "due > 0 AS is_short",
                 "xxhash64(bucket, number) AS part",
                 "parts = 1 AS is_whole",
                 "number != pmod(draw, parts) AS is_guest",
             )
         )
 
-    def _explore(self, batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+    def _explore(self, batches: Iterator[pa.RecordBatch], first_fork: int = 0) -> Iterator[Columns]:
+        """Settle and split buckets. With a `first_fork`, they are settled and only fork anew."""
         for batch in whole_groups(batches, "part"):
             node, part, bucket, depth, is_whole, is_guest, is_short = (
                 batch[name].to_numpy(zero_copy_only=False, writable=True)
                 for name in ("node", "part", "bucket", "depth", "is_whole", "is_guest", "is_short")
             )
             sketches = arrays.flatten(batch["sketch"], np.uint16)[0].reshape(-1, SKETCH_TOKENS)
-            rows, goes_on, links = np.arange(len(batch)), np.zeros(len(batch), bool), []
-            while len(rows):
-                found, is_left = self._settle(
-                    sketches[rows], part[rows], is_whole[rows], is_short[rows]
-                )
-                links.append(rows[found])
-                rows = rows[is_left]
-                token = sketches[rows, bucket[rows] % SKETCH_TOKENS]
-                part[rows] = bucket[rows] = arrays.mix(bucket[rows] + token + 1).view(np.int64)
-                depth[rows] += 1
-                goes_on[rows[~is_whole[rows]]] = True
-                rows = rows[is_whole[rows]]
-                rows = rows[np.lexsort((_draws(bucket[rows], node[rows]), bucket[rows]))]
-
             nodes, number = np.unique(node, return_inverse=True)
-            roots = arrays.first_connected(len(nodes), *number[np.hstack(links)])
-            tied_to = nodes[roots[number]]
+            if first_fork:
+                roots, forks = np.arange(len(nodes)), _forks(batch, first_fork)
+            else:
+                found, is_left = self._settle(sketches, part, is_whole, is_short)
+                roots = arrays.first_connected(len(nodes), *number[found])
+                forks = [(is_left, bucket, is_short)]
+
+            reached = defaultdict(partial(np.zeros, len(batch), np.int64))
+            for is_left, path, is_due in forks:
+                spread = np.flatnonzero(is_left & ~is_whole & ~is_guest)
+                if len(spread):
+                    below = _split(sketches, spread, path)
+                    yield _outcomes(batch, spread, node, {depth[0]: is_due}) | {
+                        "next_bucket": below,
+                        "due": is_due[spread].astype(np.int64),
+                        "draw": _draws(below, node[spread]),
+                        "sketch": batch["sketch"].take(spread),
+                        "home": batch["home"].take(spread),
+                    }
+                rows, level = np.flatnonzero(is_left & is_whole), depth[0]
+                while len(rows):
+                    path[rows] = _split(sketches, rows, path)
+                    reached[level][rows] += is_due[rows]
+                    rows = rows[np.lexsort((_draws(path[rows], node[rows]), path[rows]))]
+                    found, goes_on = self._settle(
+                        sketches[rows], path[rows], is_whole[rows], is_due[rows]
+                    )
+                    roots = arrays.first_connected(len(nodes), *roots[number[rows[found]]])[roots]
+                    rows, level = rows[goes_on], level + 1
+
             is_news = _joins_homes(batch["home"].to_numpy(), number, roots[number])
-            depth[is_guest | ~(is_short | goes_on)] = FIRST_DEPTH
-            told = np.flatnonzero(is_news | (depth > FIRST_DEPTH))
-            has_ended = (is_guest | ~goes_on)[told]
-            yield {
-                "node": node[told],
-                "tied_to": tied_to[told],
-                "run": batch["run"].take(told),
-                "depth": depth[told],
-                "is_short": is_short[told],
-                "next_bucket": pa.array(bucket[told], mask=has_ended),
-                "draw": pa.array(_draws(bucket[told], node[told]), mask=has_ended),
-                "sketch": batch["sketch"].take(pa.array(told, mask=has_ended)),
-                "home": batch["home"].take(told),
-            }
+            told = np.flatnonzero(is_news | (reached[depth[0]] > 0))
+            yield _outcomes(batch, told, nodes[roots[number]], reached)
 
     def _settle(
         self, sketches: np.ndarray, part: np.ndarray, is_whole: np.ndarray, is_short: np.ndarray
@@ -228,33 +244,86 @@ class PathSearch:
         return np.hstack(links), is_open & ~(is_dense & (distance <= self.radius))
 
 
-def _first_buckets(sets: DataFrame, runs: range) -> DataFrame:
-    """Each set's `bucket` in each of the runs after the first splits, and its `draw` there.
-
-    A set `is_short` in as many of the runs as it is `due`. In the others it can only be found.
-    """
-    paths = sets.withColumn("run", F.explode(F.sequence(F.lit(runs[0]), F.lit(runs[-1]))))
-    paths = paths.withColumn("is_short", F.col("run") < runs.start + F.col("due"))
+def _first_buckets(sets: DataFrame, runs: int) -> DataFrame:
+    """Each set's `bucket` in each run after the first splits. It is `due` one path from there."""
+    paths = sets.withColumn("run", F.explode(F.sequence(F.lit(0), F.lit(runs - 1))))
     paths = paths.withColumn("bucket", F.xxhash64("run"))
     token = f"substring(sketch, 2 * CAST(pmod(bucket, {SKETCH_TOKENS}) AS int) + 1, 2)"
     for _ in range(FIRST_DEPTH):
         paths = paths.withColumn("bucket", F.expr(f"xxhash64(bucket, {token})"))
-    return paths.selectExpr("node", "run", "is_short", "bucket", "xxhash64(bucket, node) AS draw")
+    return paths.selectExpr("node", "bucket", "1L AS due")
 
 
-def _depths(outcomes: DataFrame) -> DataFrame:
-    """Each set's `depths` in its own runs that went deep. A split bucket tells every level."""
+def _forks(batch: pa.RecordBatch, first: int) -> Iterator[tuple[np.ndarray, ...]]:
+    """For each fork: the members that take it, their path, and those that are short in it.
+
+    A set is short in as many of its bucket's forks as it is due. In the others it can be found.
+    """
+    bucket, due, most_due = (batch[name].to_numpy() for name in ("bucket", "due", "most_due"))
+    for fork in range(most_due.max()):
+        path = arrays.mix(arrays.mix(bucket) + np.uint64(first + fork)).view(np.int64)
+        yield most_due > fork, path, due > fork
+
+
+def _split(sketches: np.ndarray, rows: np.ndarray, path: np.ndarray) -> np.ndarray:
+    """The buckets of these rows one level further down."""
+    token = sketches[rows, path[rows] % SKETCH_TOKENS]
+    return arrays.mix(path[rows] + token + 1).view(np.int64)
+
+
+def _outcomes(
+    batch: pa.RecordBatch, rows: np.ndarray, tied_to: np.ndarray, reached: Mapping[int, np.ndarray]
+) -> dict:
+    """Outcomes that lead to no next bucket. `reached` counts the paths that went past a depth."""
+    counts = np.zeros((len(rows), max(reached) - FIRST_DEPTH + 1), np.int64)
+    for depth, paths in reached.items():
+        counts[:, depth - FIRST_DEPTH] = paths[rows]
+    is_listed = counts[:, ::-1].cumsum(axis=1)[:, ::-1] > 0
+    return {
+        "node": batch["node"].to_numpy()[rows],
+        "tied_to": tied_to[rows],
+        "bucket": batch["bucket"].take(rows),
+        "reached": arrays.as_lists(counts[is_listed], arrays.bounds_of(is_listed.sum(axis=1))),
+        **dict.fromkeys(["next_bucket", "due", "draw", "sketch", "home"], pa.nulls(len(rows))),
+    }
+
+
+def _reached(outcomes: DataFrame) -> DataFrame:
+    """For each set that went deep, how many of its own paths `reached` each further depth."""
+    lists = "collect_list(transform(reached, paths -> paths * count))"
+    add = "(a, b) -> zip_with(a, b, (x, y) -> coalesce(x, 0) + coalesce(y, 0))"
     return (
-        outcomes.where(f"is_short AND depth > {FIRST_DEPTH}")
-        .select("node", "run", "depth")
+        outcomes.where("size(reached) > 0")
+        .select("node", "reached")
         .repartition("node")
-        .groupBy("node", "run")
-        .agg(F.max("depth").alias("depth"))
+        .groupBy("node", "reached")
+        .count()
         .groupBy("node")
-        .agg(F.collect_list("depth").alias("depths"))
+        .agg(F.expr(f"aggregate({lists}, array(0L), {add}) AS reached"))
     )
 
 
+def _deep_chances(
+    reached: pa.Array, paths: np.ndarray, stays: np.ndarray
+) -> tuple[np.ndarray, np.ndarray]:
+    """The chances that a set and its partner go deep in a run, and that a fork then parts them.
+
+    A set often ends a path early on the very token that its partner lacks. So the paths that end
+    first count as those that lost the partner, and only the rest of them as having found it.
+    """
+    sizes = reached.value_lengths().to_numpy()
+    counts = np.zeros((len(reached), sizes.max()))
+    counts[np.arange(sizes.max()) < sizes[:, None]] = reached.flatten().to_numpy()
+    shares = counts / paths[:, None]
+    deep = together = np.minimum(stays**FIRST_DEPTH, shares[:, :1])
+    lost = np.zeros_like(deep)
+    for deeper in shares.T:
+        going_on = np.minimum(together, deeper[:, None])
+        together = going_on * stays
+        lost += going_on - together
+    return deep, lost / deep
+
+
 def _joins_homes(home: np.ndarray, own: np.ndarray, root: np.ndarray) -> np.ndarray:
     """Mark one row for each home that is tied to a root of another. Sets are given by number."""
     home_of, is_first = np.zeros(len(home), np.int64), np.zeros(len(home), bool)

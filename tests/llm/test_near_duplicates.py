@@ -139,3 +139,17 @@ def test_further_runs_do_not_tell_the_ties_of_a_crowd_again():
     told = PathSearch()._explore(iter([pa.RecordBatch.from_pylist(members)]))
     ties = [tie for columns in told for tie in zip(columns["node"], columns["tied_to"])]
     assert set(ties) == {(newcomer, 0)} and len(ties) <= 20
+
+
+def test_a_crowd_is_shuffled_once_for_all_its_further_paths(spark, monkeypatch):
+    rows, dealt, deal = sharing_passages(2, 400), [], PathSearch._in_parts
+
+    def counted(search, paths):
+        members = deal(search, paths)
+        dealt.append(members.count())
+        return members
+
+    monkeypatch.setattr(PathSearch, "_in_parts", counted)
+    found = find_near_duplicates(documents(spark, rows), search=PathSearch(brute_force_sets=2))
+    assert bag(found, *COLUMNS) == by_comparing_all(rows)
+    assert len(dealt) > 1 and max(dealt) == dealt[0] <= 10 * len(rows)
