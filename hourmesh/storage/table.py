@@ -24,10 +24,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructType
 
 from hourmesh.operators import merge
+from hourmesh.operators.joins import measured_bytes
 from hourmesh.schemas import LINEAGE_COLUMNS, extended
 from hourmesh.storage.files import Folder, numbered_name
 from hourmesh.storage.zones import Part, overlapping, part_name
 
+PLAIN_CSV_BYTES_SETTING = "spark.hourmesh.plainCsvBytes"
 _PART = "part"
 _WHOLE_TABLE = "all"
 
@@ -47,13 +49,15 @@ _READ_OPTIONS = {
     "parquet": {},
     "csv": {"header": True, "escape": '"', "lineSep": "\n", "nullValue": "\0", "mode": "FAILFAST"},
 }
+_GZIP = {"compression": "gzip", "zlib.compress.level": "THREE"}
 
 
 @dataclass(frozen=True)
 class Version:
     """One state of a table. Number 0 is the empty table before anything was published.
 
-    CSV files can be split between tasks unless a text in them `has_line_breaks`.
+    Plain CSV files can be split between tasks unless a text in them `has_line_breaks`. From its
+    first large merge on, a CSV table `is_gzipped`: its new files are written as `.csv.gz`.
     """
 
     number: int
@@ -63,6 +67,7 @@ class Version:
     cuts: tuple[int, ...] = ()
     time_zone: str | None = None
     has_line_breaks: bool = False
+    is_gzipped: bool = False
 
 
 @dataclass(frozen=True, eq=False)
@@ -198,9 +203,18 @@ class Table:
             partitions = self.partitions_of(rows)
         touched = overlapping(base.folders, partitions)
         stored = _shaped(self.read(touched, base), self._widened(base.schema))
-        base = replace(base, cuts=self._finer_cuts(base, touched))
+        is_gzipped = base.is_gzipped or self._outgrows_plain_csv(base, touched, rows)
+        base = replace(base, cuts=self._finer_cuts(base, touched), is_gzipped=is_gzipped)
         return base, touched, stored, len(partitions or ())
 
+    def _outgrows_plain_csv(self, base: Version, touched: Collection[str], rows: DataFrame) -> bool:
+        """Whether a merge rewrites too much to leave as text, as every version stays on disk."""
+        if self.file_format != "csv":
+            return False
+        folder = Folder(self.spark, self.path)
+        size = measured_bytes(rows) + sum(folder.size(base.folders[name]) for name in touched)
+        return size > int(self.spark.conf.get(PLAIN_CSV_BYTES_SETTING, str(32 << 20)))
+
     def _records(self) -> Folder:
         return Folder(self.spark, f"{self.path}/_versions")
 
@@ -253,7 +267,7 @@ class Table:
             return rows.hint("rebalance", _PART, "_lane").drop("_lane")
         return rows
 
-    def _save(self, rows: DataFrame, name: str) -> bool:
+    def _save(self, rows: DataFrame, name: str, is_gzipped: bool) -> bool:
         """Write the files of one version, and tell whether they are CSV with line breaks."""
         texts = [column for column, kind in rows.dtypes if kind == "string"]
         breaks = Observation() if self.file_format == "csv" and texts else None
@@ -264,7 +278,7 @@ class Table:
         by_part = self._by_part
         if by_part or self.key:
             rows = rows.sortWithinPartitions(*by_part, *self.key)
-        options = _WRITE_OPTIONS[self.file_format]
+        options = _WRITE_OPTIONS[self.file_format] | (_GZIP if is_gzipped else {})
         rows.write.save(f"{self.path}/{name}", self.file_format, partitionBy=by_part, **options)
         return bool(breaks and breaks.get["rows"])
 
@@ -283,7 +297,7 @@ class Table:
             raise ValueError(f"{self.path} has the days of {base.time_zone}, not {self.time_zone}")
         schema = self._widened(base.schema)
         name = f"version={base.number + 1}-{uuid.uuid4().hex[:8]}"
-        has_line_breaks = self._save(rows, name)
+        has_line_breaks = self._save(rows, name, base.is_gzipped)
         written = self._folders_in(name) if self._is_split else {_WHOLE_TABLE: name}
         if replaced is None:
             replaced = overlapping(base.folders, {Part.named(part).partition for part in written})
