@@ -1,13 +1,16 @@
 """What large merges leave on disk."""
 
 import gzip
+from datetime import timedelta
 from pathlib import Path
 
 import pytest
 
 from hourmesh.config import AIR_QUALITY
+from hourmesh.ingest.pulls import Pull
+from hourmesh.jobs.combined import load_history_and_forecasts
 from hourmesh.storage.warehouse import to_csv_names
-from tests.builders import INF, fact, loads, values
+from tests.builders import DAY, INF, LandingBuilder, fact, loads, values
 
 
 @pytest.fixture
@@ -41,3 +44,14 @@ def test_a_dataset_is_gzipped_from_its_first_large_merge_on(spark, warehouse, li
     assert suffixes_after(fact(201, pm10=0.0, insertion_id="two\nlines")) == {".gz"}
     assert values(dataset.read(), "pm10") == [(n / 8,) for n in range(201)] + [(INF,)]
     assert values(dataset.read().where("cell_id = 201"), "insertion_id") == [("two\nlines",)]
+
+
+def test_the_primary_job_gzips_large_loads(spark, warehouse, little_plain_csv):
+    builder, days = LandingBuilder(), (DAY, DAY + timedelta(1))
+    for value, day in enumerate(days):
+        builder.add(Pull.forecast(AIR_QUALITY, day), cells=(1,), value=float(value), hours=48)
+    landing, dataset = builder.build(spark), warehouse.dataset(AIR_QUALITY)
+    for day in days:
+        load_history_and_forecasts(landing, warehouse, day, target="csv")
+        assert {file.suffix for file in files_of(dataset)} == {".gz"}
+    assert values(dataset.read(), "pm10") == [(0,)] * 24 + [(1,)] * 48
