@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from hourmesh import schemas
 from hourmesh.config import SOURCES, WEATHER
+from hourmesh.jobs import queries as jobs
 from hourmesh.operators import blocks, merge
 from hourmesh.operators.blocks import Descending
 from hourmesh.streaming.stores import RevisionStore
@@ -98,3 +99,10 @@ def test_revisions_are_shuffled_compactly(spark, tmp_path, folder, small_blocks)
         store.start(feed(spark, folder, WEATHER)).awaitTermination()
     assert 0 < seen.bytes < 60 * KEYS
     assert values(store.table.read(), "load_id") == [(2,)] * KEYS
+
+
+def test_imported_loads_are_shuffled_compactly(spark, folder, small_blocks):
+    with shuffled(spark) as seen:
+        report = jobs.harden_store(spark, folder).where("rule_name = 'fk:cell_id'")
+    assert 0 < seen.bytes < 60 * KEYS * len(SOURCES)
+    assert values(report, "n_checked", "n_broken") == [(KEYS, HOURS)] * len(SOURCES)
