@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from hourmesh import schemas
 from hourmesh.config import SOURCES, WEATHER
+from hourmesh.ingest import queries as ingest
 from hourmesh.jobs import queries as jobs
 from hourmesh.operators import blocks, merge
 from hourmesh.operators.blocks import Descending
@@ -106,3 +107,13 @@ def test_imported_loads_are_shuffled_compactly(spark, folder, small_blocks):
         report = jobs.harden_store(spark, folder).where("rule_name = 'fk:cell_id'")
     assert 0 < seen.bytes < 60 * KEYS * len(SOURCES)
     assert values(report, "n_checked", "n_broken") == [(KEYS, HOURS)] * len(SOURCES)
+
+
+@pytest.mark.parametrize(
+    "query, most", [(ingest.upsert_last_write, 180), (ingest.upsert_latest_fetch, 90)]
+)
+def test_replayed_loads_are_shuffled_compactly(spark, folder, small_blocks, query, most):
+    with shuffled(spark) as seen:
+        stored = query(spark, folder)
+    assert 0 < seen.bytes < most * KEYS
+    assert values(stored, "load_id") == [(2,)] * KEYS
