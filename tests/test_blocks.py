@@ -1,17 +1,21 @@
 """Large merges, whose rows are shuffled as compressed blocks."""
 
 from contextlib import contextmanager
+from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
 from pyspark.sql import functions as F
 
 from hourmesh import schemas
-from hourmesh.config import SOURCES, WEATHER
+from hourmesh.config import AIR_QUALITY, SOURCES, WEATHER
 from hourmesh.ingest import queries as ingest
+from hourmesh.ingest.loads import load_dataset
 from hourmesh.jobs import queries as jobs
 from hourmesh.operators import blocks, merge
 from hourmesh.operators.blocks import Descending
+from hourmesh.session import shared_folder
+from hourmesh.sources.tables import Tables
 from hourmesh.streaming.stores import RevisionStore
 from tests.builders import cell, fact, loads, save, values
 from tests.test_shuffles import feed
@@ -117,3 +121,19 @@ def test_replayed_loads_are_shuffled_compactly(spark, folder, small_blocks, quer
         stored = query(spark, folder)
     assert 0 < seen.bytes < most * KEYS
     assert values(stored, "load_id") == [(2,)] * KEYS
+
+
+def test_a_load_into_a_dataset_is_kept_compactly(spark, warehouse, folder, small_blocks):
+    def working_files() -> set[Path]:
+        return set(Path(shared_folder(spark)).rglob("part-*"))
+
+    rows = Tables(spark, folder).loads(AIR_QUALITY).where("load_id = 2")
+    before = working_files()
+    with shuffled(spark) as seen:
+        size = load_dataset(warehouse, AIR_QUALITY, rows.withColumn("dust", F.lit(None)))
+    assert size == KEYS
+    assert sum(file.stat().st_size for file in working_files() - before) < 30 * KEYS
+    assert 0 < seen.bytes < 30 * KEYS
+    stored = warehouse.dataset(AIR_QUALITY).read().where("dust IS NULL")
+    expected = values(rows, "cell_id", "valid_time", "pm10")
+    assert values(stored, "cell_id", "time", "pm10") == expected
